@@ -38,8 +38,10 @@ def predict_decisions(
         _terms().alias("terms"),
     )
     examples = materialize(examples, "examples")
-    label = F.array_position(F.lit(list(ANSWERS)), decision) - 1
-    training = examples.where(decision.isNotNull() & ~F.col("held_out")).withColumn("label", label)
+    # The model has three classes also if the training records lack one of the answers.
+    classes = {"ml_attr": {"type": "nominal", "vals": list(ANSWERS)}}
+    label = (F.array_position(F.lit(list(ANSWERS)), decision) - 1).alias("label", metadata=classes)
+    training = examples.where(decision.isNotNull() & ~F.col("held_out")).select("terms", label)
     if training.isEmpty():
         scored = examples.withColumn("chances", F.lit([1 / len(ANSWERS)] * len(ANSWERS)))
     else:

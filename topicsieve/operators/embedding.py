@@ -59,7 +59,7 @@ class Embedder:
         @F.arrow_udf("array<float>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield self._vectors(texts.to_pylist())
+                yield self.vectors(texts.to_pylist())
 
         rows = rows.repartition(self.max_tasks) if self.max_tasks else spread(rows)
         # Otherwise the optimizer may copy the call into each filter that reads its result.
@@ -67,7 +67,8 @@ class Embedder:
         status = F.when(F.col("embedding").isNull(), "failed").otherwise("embedded")
         return embedded.withColumn("status", status)
 
-    def _vectors(self, texts: list[str | None]) -> pa.ListArray:
+    def vectors(self, texts: list[str | None]) -> pa.ListArray:
+        """Inside a task: one vector per text, null where it is null or failed."""
         distinct = [text for text in dict.fromkeys(texts) if text is not None]
         vectors = np.full((len(distinct) + 1, self.model.vector_length), np.nan, np.float32)
         for start in range(0, len(distinct), self.batch_size):

@@ -40,7 +40,7 @@ def title_pairs(article_files: DataFrame) -> DataFrame:
     return current.select(F.col("title").alias("short_text"), F.col("body_text").alias("long_text"))
 
 
-def _token_rows(text: str, n_rows: int) -> Column:
+def token_rows(text: str, n_rows: int) -> Column:
     """``models.encoder.token_rows`` as an expression."""
     rows = F.transform(F.array_distinct(tokens(text)), lambda token: F.crc32(token) % n_rows)
     return F.array_distinct(rows.cast("array<int>"))
@@ -111,8 +111,8 @@ def train_encoder(
         .repartition(workers, "draw")
         .sortWithinPartitions("draw")
         .select(
-            _token_rows("short_text", n_rows).alias("short_rows"),
-            _token_rows("long_text", n_rows).alias("long_rows"),
+            token_rows("short_text", n_rows).alias("short_rows"),
+            token_rows("long_text", n_rows).alias("long_rows"),
         )
     )
     examples = materialize(examples, "training-pairs").coalesce(workers)

@@ -26,6 +26,7 @@ from topicsieve.sources.files import read_qa_files
 from topicsieve.sources.keyed_json import write_named_keyed_json
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
+from topicsieve.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -173,7 +174,7 @@ def build_topic_datasets(
 def ingest_topic_datasets(folder: str, store: CollectionStore, embedder: Embedder) -> DataFrame:
     """Load exported datasets as the collections ``topic_<id>``; return each record's outcome."""
     collection = F.concat(F.lit("topic_"), _topic_of_file())
-    files = read_qa_files(store.spark.read, folder, collection)
+    files = read_qa_files(store.spark.read, paths.literal(folder), collection)
     records = qa_files.records_of(qa_files.unpack(files.withColumn("topic_id", _topic_of_file())))
     embedded = embedder.documents(records.withColumn("rag_text", retrieval_text()), "rag_text")
     embedded = materialize(embedded, "embedded")
@@ -198,4 +199,4 @@ def split_by_topic(topics: DataFrame, entries: DataFrame, output: str) -> DataFr
     assigned = assign_to_topics(topics, entries).withColumn("topic", folder)
     writer = assigned.hint("rebalance", "topic").write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{output}/entries", mode="overwrite", partitionBy="topic")
-    return topics.sparkSession.read.schema(assigned.schema).parquet(f"{output}/entries")
+    return read_parquet(topics.sparkSession, assigned.schema, f"{output}/entries")

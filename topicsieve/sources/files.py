@@ -5,10 +5,11 @@ folder of files, read whole. Neither an XML document nor a keyed JSON object can
 corpus scales by the number of its files.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from topicsieve.functions.text import strip
 from topicsieve.schemas import TABLES
 
 Reader = DataFrameReader | DataStreamReader
@@ -51,6 +52,18 @@ def read_qa_files(reader: Reader, path: str, collection: Column | str | None = N
     return files if collection is None else files.withColumn("collection_name", F.lit(collection))
 
 
+def read_topics(spark: SparkSession, path: str) -> DataFrame:
+    """A table of topics, or a text file with one description per line.
+
+    A line's ``topic_id`` is a hash of its text, so a topic keeps its id when the list is edited.
+    """
+    if is_table(path):
+        return spark.read.schema(TABLES["topics"]).parquet(path)
+    lines = spark.read.text(path).where(strip("value") != "").distinct()
+    topic_id = F.shiftrightunsigned(F.xxhash64("value"), 1)
+    return lines.select(topic_id.alias("topic_id"), F.col("value").alias("topic_text"))
+
+
 def quarantined(checked_files: DataFrame) -> DataFrame:
     """The files that could not be read, with their path, the reason and their unchanged text."""
     unreadable = checked_files.where(F.col("status") != "ok")

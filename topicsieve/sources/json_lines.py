@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.functions.names import folder_name
+from topicsieve.sources.paths import literal
 
 RECORDS_PER_FILE = 1000
 
@@ -38,7 +39,7 @@ def write_by_category(articles: DataFrame, path: str) -> None:
 def read_by_category(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
     """Read category folders back; a record's category is the name of its folder."""
     schema = f"{record_schema}, long_category string, category_partition string"
-    return with_full_category(spark.read.schema(schema).json(path, mode="FAILFAST"))
+    return with_full_category(spark.read.schema(schema).json(literal(path), mode="FAILFAST"))
 
 
 def write_bounded_files(rows: DataFrame, path: str, max_records: int = RECORDS_PER_FILE) -> None:

@@ -1,8 +1,9 @@
 """The few file-system calls that Spark's readers and writers don't offer, for any Hadoop URI."""
 
+import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,9 +24,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def from_uri(uri: str) -> str:
-    """A name from ``DataFrame.inputFiles`` as a path that a reader accepts."""
-    return unquote(uri)
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def files_of(table: DataFrame) -> list[str]:
+    """The sorted paths of the files that a scan reads."""
+    return sorted(map(unquote, table.inputFiles()))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.sources import paths
+from topicsieve.sources.tables import read_parquet
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -54,4 +55,4 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from topicsieve.schemas import DOCUMENT_KEY, TABLES
 from topicsieve.sources import paths
 from topicsieve.sources.table_set import TableSet
+from topicsieve.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +82,10 @@ class CollectionStore:
 
     def entries_in_steps(self, files_per_step: int) -> Iterator[DataFrame]:
         """All entries in portions that each scan their own files, for jobs that save progress."""
-        files = sorted(self.tables.read("entries", ENTRY_SCHEMA).inputFiles())
+        files = paths.files_of(self.tables.read("entries", ENTRY_SCHEMA))
         for start in range(0, len(files), files_per_step):
-            portion = map(paths.from_uri, files[start : start + files_per_step])
-            yield self._without_removed(self.spark.read.schema(ENTRY_SCHEMA).parquet(*portion))
+            portion = read_parquet(self.spark, ENTRY_SCHEMA, *files[start : start + files_per_step])
+            yield self._without_removed(portion)
 
     def _without_removed(self, entries: DataFrame) -> DataFrame:
         if not self.tables.has("removed"):

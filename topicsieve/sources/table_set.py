@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicsieve.sources import paths
-from topicsieve.sources.tables import empty_table
+from topicsieve.sources.tables import empty_table, read_parquet
 
 
 class TableSet:
@@ -38,14 +38,13 @@ class TableSet:
         """The table's committed rows; none if it was never written."""
         if not self.has(table):
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if partitioned:
-            reader = reader.option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*map(self._resolve, self.folders[table])).drop("write")
+        options = {"basePath": f"{self.root}/{table}"} if partitioned else {}
+        folders = map(self._resolve, self.folders[table])
+        return read_parquet(self.spark, schema, *folders, **options).drop("write")
 
     def read_staged(self, folder: str, schema: StructType | str) -> DataFrame:
         """The rows of a folder that ``stage`` returned."""
-        return self.spark.read.schema(schema).parquet(self._resolve(folder))
+        return read_parquet(self.spark, schema, self._resolve(folder))
 
     def _resolve(self, folder: str) -> str:
         """Own folders are listed relative to the root, so that a set can be moved or copied."""

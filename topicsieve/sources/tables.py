@@ -2,23 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicsieve.schemas import TABLES
+from topicsieve.sources.paths import literal
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, **options) -> DataFrame:
+    return spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables from a folder that holds them as ``<name>.parquet``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_parquet(spark, TABLES[name], table_path(folder, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output table in place of its earlier run's, and return a scan of it."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
