@@ -258,6 +258,9 @@ def test_merge_moves_a_revised_article_and_ignores_late_and_repeated_loads(spark
     table = ArticleTable(spark, str(tmp_path))
     assert column_by(table.read(), "file_id", "category_partition") == {20: "new"}
     assert column_by(table.set_aside(), "file_id", "status") == dict.fromkeys([1, 11, 21], "no_id")
+    table.compact()
+    assert column_by(table.read(), "file_id", "category_partition") == {20: "new"}
+    assert len(table.read().inputFiles()) == 1
 
 
 def test_ingest(spark, folder, current):

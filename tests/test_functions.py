@@ -54,7 +54,7 @@ def test_length_check_counts_code_points_after_stripping(spark):
 
 
 def test_words_digest_ignores_only_white_space(spark):
-    texts = ["a b", "\n a\xa0\tb ", "ab", "a B", None]
+    texts = ["a b", f"\n a{text.UNICODE_SPACE}b ", "ab", "a B", None]
     same, spaced, joined, upper, null = evaluate(spark, text.words_digest, texts)
     assert same == spaced and same not in (joined, upper) and null is None
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from topicsieve.operators.embedding import Embedder
+from topicsieve.operators.search import self_retrieval
 from topicsieve.queries import (
     collections,
     collections_sql,
@@ -16,6 +18,7 @@ from topicsieve.queries import (
     topics,
     topics_sql,
 )
+from topicsieve.sources.tables import read_table
 
 from .helpers import assert_same_rows, run_sql
 
@@ -35,12 +38,14 @@ STATEMENTS = {
     embedding.question_self_retrieval: embedding_sql.QUESTION_SELF_RETRIEVAL,
     collections.collection_inventory: collections_sql.COLLECTION_INVENTORY,
     collections.collection_append: collections_sql.COLLECTION_APPEND,
+    collections.collection_drop: collections_sql.COLLECTION_DROP,
     collections.collection_merge: collections_sql.COLLECTION_MERGE,
     collections.collection_reconcile: collections_sql.COLLECTION_RECONCILE,
     collections.collection_reembed: collections_sql.COLLECTION_REEMBED,
     collections.metadata_restore: collections_sql.METADATA_RESTORE,
     collections.mesh_profile: collections_sql.MESH_PROFILE,
     search.nearest_documents: search_sql.NEAREST_DOCUMENTS,
+    search.semantic_search: search_sql.SEMANTIC_SEARCH,
     search.files_to_search: search_sql.FILES_TO_SEARCH,
     topics.topic_knn: topics_sql.TOPIC_KNN,
     topics.topic_knn_metrics: topics_sql.TOPIC_KNN_METRICS,
@@ -67,3 +72,8 @@ def test_query_equals_sql(spark, sf_dir, query):
     result = query(spark, sf_dir)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+
+
+def test_self_retrieval_stays_exact_when_it_goes_through_growing_pools(spark, sf_dir):
+    result = self_retrieval(read_table(spark, sf_dir, "qa_records"), Embedder(), first_pool_rows=12)
+    assert_same_rows(result, run_sql(embedding_sql.QUESTION_SELF_RETRIEVAL, sf_dir))

@@ -12,6 +12,8 @@ _OTHER_SPACE = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 UNICODE_SPACE = ASCII_SPACE + "".join(map(chr, _OTHER_SPACE))
+# The same set inside a regular expression, where a list of characters would be slow.
+_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 MIN_EMBEDDABLE_CHARS = 5
 
@@ -28,7 +30,7 @@ def is_embeddable(text: Column | str) -> Column:
 
 def first_word(text: Column | str) -> Column:
     """The first run of characters that are not white space; '' for blank text."""
-    return F.regexp_extract(text, f"[^{UNICODE_SPACE}]+", 0)
+    return F.regexp_extract(text, f"[^{_SPACE_CLASS}]+", 0)
 
 
 def words_digest(text: Column | str) -> Column:
@@ -36,7 +38,7 @@ def words_digest(text: Column | str) -> Column:
 
     Joins that only compare two texts shuffle this in their place.
     """
-    return F.unhex(F.sha2(F.regexp_replace(strip(text), f"[{UNICODE_SPACE}]+", " "), 256))
+    return F.unhex(F.sha2(F.regexp_replace(strip(text), f"[{_SPACE_CLASS}]+", " "), 256))
 
 
 def tokens(text: Column | str) -> Column:

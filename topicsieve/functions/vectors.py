@@ -3,12 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topicsieve.functions.arrays import let
+
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is non-empty and holds only finite numbers. Never null."""
-    # Spark orders NaN above infinity, so one comparison rejects both.
-    finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
-    return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
+    # Unlike ``forall``, these two compile into the scan. The maximum is null for an empty vector
+    # and NaN ranks above infinity; ``array_contains`` gives null, not false, if an item is null.
+    below = F.array_max(vector) < float("inf")
+    above = ~F.array_contains(vector, F.lit(float("-inf")).cast("float"))
+    return F.coalesce(below & above, F.lit(False))
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:
@@ -20,3 +24,9 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
 def squared_norm(vector: Column | str) -> Column:
     """The sum of squares of a vector of doubles."""
     return F.aggregate(vector, F.lit(0.0), lambda total, number: total + number * number)
+
+
+def unit_length(vector: Column) -> Column:
+    """The vector's direction as floats; a zero vector stays zero."""
+    length = F.greatest(F.sqrt(squared_norm(vector.cast("array<double>"))), F.lit(1e-100))
+    return let(length, lambda divisor: F.transform(vector, lambda x: (x / divisor).cast("float")))

@@ -53,6 +53,22 @@ def rows_by_key(table: pa.Table, key: Sequence[str]) -> dict[tuple, np.ndarray]:
     return dict(zip(values, np.split(rows.values.to_numpy(), rows.offsets.to_numpy()[1:-1])))
 
 
-def sum_by_label(labels: np.ndarray, matrix: np.ndarray, n_labels: int) -> np.ndarray:
-    """For each label from 0, the double-precision sum of the matrix rows that have it."""
-    return np.column_stack([np.bincount(labels, column, n_labels) for column in matrix.T])
+def split_by_key(table: pa.Table, key: Sequence[str]) -> dict[tuple, pa.Table]:
+    """The rows of each value of the key columns, as slices of one copy of the table at most."""
+    groups = rows_by_key(table, key)
+    if len(groups) > 1:
+        table = table.take(np.concatenate(list(groups.values())))
+    starts = np.cumsum([0, *map(len, groups.values())])
+    return {value: table.slice(at, len(rows)) for (value, rows), at in zip(groups.items(), starts)}
+
+
+def sum_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct labels, and for each the sum of its matrix rows followed by their count."""
+    found, numbers, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    return found, np.column_stack([*(np.bincount(numbers, column) for column in matrix.T), counts])
+
+
+def find_copies(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row number per distinct vector, and for every row the number of its vector."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
+    return np.unique(as_bytes, return_index=True, return_inverse=True)[1:]

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from topicsieve.operators.arrow_blocks import gather_blocks, rows_by_key
+from topicsieve.operators.arrow_blocks import gather_blocks, split_by_key
 from topicsieve.sources.scratch import materialize
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.topicsieve.broadcastBytes", str(32 * 2**20))
 TILE_ROWS = ("spark.topicsieve.tileRows", "16384")
 
-MAX_PUSHED_VALUES = 256
+MAX_PUSHED_NUMBERS = 20_000
+MAX_PUSHED_TEXTS = 256
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -67,33 +68,43 @@ def block_join(
     Blocks are never empty, and all their rows share one value of ``on``, which must not be null.
     A small side is broadcast and ``rows`` is not shuffled at all; the kernel then sees all side
     rows of the key at once. Otherwise both tables are cut into tiles of bounded size, a large key
-    into many, and only the kernel's own merge of their results is complete.
+    into many, and the caller must merge what the tiles find for a row.
     """
     if side.local is None:
         return _join_tiles(rows, side.rows, list(on), kernel, schema)
     shared = rows.sparkSession.sparkContext.broadcast(side.local)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partners = rows_by_key(shared.value, on)
+        partners = split_by_key(shared.value, on)
         for block in gather_blocks(batches):
-            results = [
-                kernel(block.take(members), shared.value.take(partners[key]))
-                for key, members in rows_by_key(block, on).items()
-                if key in partners
-            ]
+            parts = split_by_key(block, on).items()
+            results = [kernel(part, partners[key]) for key, part in parts if key in partners]
             if results:
                 yield from pa.concat_tables(results).combine_chunks().to_batches()
 
     return _prune(rows, side.local, on).mapInArrow(scan, schema)
 
 
+def map_blocks(
+    rows: DataFrame, on: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``kernel`` on blocks of rows that are equal in ``on``, without shuffling them."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gather_blocks(batches):
+            for part in split_by_key(block, on).values():
+                yield from kernel(part).to_batches()
+
+    return rows.mapInArrow(scan, schema)
+
+
 def _prune(rows: DataFrame, side: pa.Table, on: Sequence[str]) -> DataFrame:
     """Let the scan skip folders and row groups whose keys the side doesn't have."""
     for name in on:
         values = side[name].unique().to_pylist()
-        if values and pa.types.is_integer(side[name].type):
+        if pa.types.is_integer(side[name].type) and 0 < len(values) <= MAX_PUSHED_NUMBERS:
             rows = rows.where(f"{name} IN ({', '.join(map(str, values))})")
-        elif len(values) <= MAX_PUSHED_VALUES:
+        elif len(values) <= MAX_PUSHED_TEXTS:
             rows = rows.where(F.col(name).isin(values))
     return rows
 

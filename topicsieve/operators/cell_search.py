@@ -31,38 +31,53 @@ def describe_cells(cell_sums: DataFrame) -> DataFrame:
     return described.withColumnRenamed("mean", "embedding")
 
 
+def _reach(
+    distances: np.ndarray, sizes: np.ndarray, spread: float, k: int, effort: float
+) -> np.ndarray:
+    """For each query, the distance up to which it visits cell centres."""
+    wanted = min(max(k, MIN_CANDIDATES * min(effort / DEFAULT_EFFORT, 1)), sizes.sum())
+    last_cell = distances.argmin(axis=1)
+    short = np.flatnonzero(sizes[last_cell] < wanted)
+    order = np.argsort(distances[short], axis=1)
+    enough = (np.cumsum(sizes[order], axis=1) >= wanted).argmax(axis=1)
+    last_cell[short] = order[np.arange(len(short)), enough]
+    needed = distances[np.arange(len(distances)), last_cell]
+    return needed + effort * np.sqrt(np.maximum(needed, spread) * spread)
+
+
 def choose_cells(
-    queries: DataFrame, cells: Side, group: Sequence[str], k: int, effort: float
+    queries: DataFrame, cells: Side, group: Sequence[str], k: int, efforts: Sequence[float]
 ) -> DataFrame:
-    """Each row of ``queries`` once per cell that it should visit, with ``cell_id`` and ``n_rows``.
+    """Each row of ``queries`` once per cell that it visits at any of the ``efforts``.
+
+    Adds the cell's ``cell_id`` and ``n_rows``, and the ``least_effort`` that visits it.
 
-    At ``effort`` 0 a query visits just enough cells to have k candidates. Higher effort adds a
-    margin, measured in the spread of the cells, so that it needs no tuning to the data's scale.
-    Queries in dense areas then visit many cells, and isolated ones few. Infinity visits all.
+    At effort 0 a query visits just enough cells to have k candidates. Higher effort adds a margin,
+    measured in the spread of the cells, so that it needs no tuning to the data's scale. Queries in
+    dense areas then visit many cells, and isolated ones few. Infinity visits all.
     """
-    if effort < 0:
+    if min(efforts) < 0:
         raise ValueError("effort cannot be negative")
-    columns = queries.columns
-    wanted = max(k, MIN_CANDIDATES * min(effort / DEFAULT_EFFORT, 1))
+    columns, levels = queries.columns, np.sort(np.array(efforts, float))
 
     def choose(block: pa.Table, own: pa.Table) -> pa.Table:
         sizes = own["n_rows"].to_numpy()
         spread = max(np.average(own["spread"].to_numpy(), weights=sizes), 1e-100)
-        visits = []
         vectors, centres = to_matrix(block["embedding"]), to_matrix(own["embedding"])
+        visits = []
         for start, distances, _ in estimate(vectors, centres, precision=np.float64):
-            order = np.argsort(distances, axis=1)
-            enough = (np.cumsum(sizes[order], axis=1) >= min(wanted, sizes.sum())).argmax(axis=1)
-            rows = np.arange(len(distances))
-            reach = distances[rows, order[rows, enough]]
-            reach += effort * np.sqrt(np.maximum(reach, spread) * spread)
-            visits.append(np.argwhere(distances <= reach[:, None]) + [start, 0])
-        query, cell = np.concatenate(visits).T
+            reaches = np.column_stack([_reach(distances, sizes, spread, k, e) for e in levels])
+            query, cell = np.nonzero(distances <= reaches[:, -1:])
+            level = (distances[query, cell, None] > reaches[query]).sum(axis=1)
+            visits.append((query + start, cell, levels[level]))
+        query, cell, least_effort = map(np.concatenate, zip(*visits))
         return pa.table(
-            take_columns(block, columns, query) | take_columns(own, ["cell_id", "n_rows"], cell)
+            take_columns(block, columns, query)
+            | take_columns(own, ["cell_id", "n_rows"], cell)
+            | {"least_effort": least_effort}
         )
 
-    schema = f"{column_types(queries, columns)}, cell_id int, n_rows bigint"
+    schema = f"{column_types(queries, columns)}, cell_id int, n_rows bigint, least_effort double"
     return block_join(queries, cells, group, choose, schema)
 
 
@@ -78,18 +93,16 @@ def related_entries(
     vectors = usable_vectors(entries, "entry_id", "collection_name")
     centres = fit_cells(vectors, group, lambda rows: F.least(F.sqrt(rows), rows / min_cell_rows))
     # Of many copies of a vector only the first few can be anyone's neighbours.
-    targets = top_k(vectors, [*group, "embedding"], ["entry_id"], k + 1).drop("hit_rank")
+    hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
+    targets = top_k(hashed, ["hash", *group, "embedding"], ["entry_id"], k + 1)
+    targets = targets.select(*vectors.columns)
     targets = with_cell(targets, Side.measure(centres), group=group, row_key=["entry_id"])
     targets = materialize(targets.withColumnRenamed("entry_id", "neighbour_id"), "cells")
     cells = describe_cells(mean_vectors(targets, group, "cell_id")).drop("sums")
     cells = materialize(cells, "centres")
-    visits = materialize(choose_cells(vectors, Side.measure(cells), group, k + 1, effort), "visits")
-    search = SimilarityJoin.between(
-        visits,
-        targets,
-        query_key=["entry_id"],
-        target_key=["neighbour_id"],
-        within=[*group, "cell_id"],
-    )
+    visits = choose_cells(vectors, Side.measure(cells), group, k + 1, [effort])
+    visits = materialize(visits.drop("n_rows", "least_effort"), "visits")
+    cell = [*group, "cell_id"]
+    search = SimilarityJoin(Side.measure(visits), targets, ["entry_id"], ["neighbour_id"], cell)
     others = search.candidates(k + 1).where(F.col("entry_id") != F.col("neighbour_id"))
     return search.rank(others, k).select("entry_id", "hit_rank", "neighbour_id", "distance")

@@ -8,7 +8,7 @@ from topicsieve.functions.qa import answer, retrieval_text, year_number
 from topicsieve.functions.text import is_embeddable, words_digest
 from topicsieve.functions.vectors import is_usable
 from topicsieve.operators import export_ids
-from topicsieve.operators.grouping import first_per_key, number_rows
+from topicsieve.operators.grouping import first_per_key, having_key_in, number_rows
 from topicsieve.operators.partitioning import spread
 from topicsieve.operators.qa_records import last_versions
 from topicsieve.schemas import DOCUMENT_KEY
@@ -96,7 +96,7 @@ def judge_adds(adds: DataFrame, entries: DataFrame, catalog: DataFrame) -> DataF
     """
     checked = with_fault(adds, materialize(_effective_tags(adds, catalog), "tags"))
     valid = checked.where(F.col("fault").isNull()).select(*DOCUMENT_KEY, *ADD_ORDER)
-    stored = entries.join(adds, DOCUMENT_KEY, "left_semi").select(*DOCUMENT_KEY).distinct()
+    stored = having_key_in(entries, adds, DOCUMENT_KEY).select(*DOCUMENT_KEY).distinct()
     documents = (
         first_per_key(valid, DOCUMENT_KEY, ADD_ORDER)
         .join(stored.withColumn("is_stored", F.lit(True)), DOCUMENT_KEY, "left")
@@ -139,7 +139,7 @@ def merge_by_model(entries: DataFrame, catalog: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Each document's ``state``: 'same', 'outdated', 'missing', 'too_short' or 'no_source'."""
     delivered = last_versions(
-        records.withColumn("text", retrieval_text()),
+        spread(records).withColumn("text", retrieval_text()),
         is_embeddable("text").alias("embeddable"),
         words_digest("text").alias("sent_words"),
     )
@@ -166,7 +166,7 @@ def export_records(entries: DataFrame) -> DataFrame:
     )
     placed = ["entry_id", "collection_name", "export_position"]
     wanted = numbered.select(*placed, wanted_export_id(F.col("export_position")).alias("wanted_id"))
-    keyed = export_ids.assign(materialize(wanted, "positions"), "collection_name", "export_position")
+    keyed = export_ids.assign(wanted, "collection_name", "export_position")
     records = keyed.join(entries.select("entry_id", "meta"), "entry_id")
     return records.select(*placed, "export_id", *restore_record())
 
@@ -183,7 +183,7 @@ def heading_profile(entries: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_entries"),
             F.count_distinct("doc_id").alias("n_documents"),
-            F.size(F.collect_set("collection_name")).cast("long").alias("n_collections"),
+            F.count_distinct("collection_name").alias("n_collections"),
             F.count("answer").alias("n_answered"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),

@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.vectors import squared_norm
 from topicsieve.operators.arrow_blocks import repeat_key, to_lists, to_matrix
 from topicsieve.operators.block_join import Side, block_join, column_types
-from topicsieve.operators.kmeans import count_vectors, fit_sample, vector_draw
+from topicsieve.operators.kmeans import count_vectors, fit_sample, in_training_sample
 from topicsieve.operators.partitioning import one_task_per_group
 from topicsieve.operators.scoring import measure, nearest
 from topicsieve.sources.scratch import materialize
@@ -23,16 +22,13 @@ SAMPLE_ROWS = 8192
 def fit_codebooks(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's ``codebook``: 256 codewords for every piece of its vectors, laid end to end.
 
-    Each piece is fitted by its own task, on a sample of bounded size. Unusually long vectors are
-    the likelier to be in it, since they would dominate the error.
+    Each piece is fitted by its own task, on a sample of bounded size.
     """
-    energy = squared_norm(F.col("embedding").cast("array<double>"))
-    totals = materialize(count_vectors(vectors, group, energy=F.sum(energy)), "vector-totals")
-    weight = F.greatest(1 / F.col("n_distinct"), F.try_divide(energy, F.col("energy")))
+    totals = materialize(count_vectors(vectors, group), "vector-counts")
     piece = F.slice("embedding", F.col("start") + 1, PIECE_LENGTH)
     pieces = (
         vectors.join(totals, list(group))
-        .where(vector_draw() < SAMPLE_ROWS * weight)
+        .where(in_training_sample(SAMPLE_ROWS))
         .select(*group, "embedding")
         .distinct()
         .withColumn(

@@ -57,7 +57,7 @@ def distance_quantiles(
         return pa.table(
             {
                 "topic_id": queries["topic_id"],
-                "block_id": repeat_key(block, ["entry_id"], len(kept))["entry_id"],
+                "block_id": np.full(len(kept), block["entry_id"].to_numpy().min()),
                 "distances": to_lists(kept),
                 "weights": to_lists(weights),
             }

@@ -1,10 +1,9 @@
 """Embedding a text column with a replaceable model."""
 
 import logging
-import threading
 import time
 from collections.abc import Iterator
-from concurrent.futures import Future
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -71,14 +70,17 @@ class Embedder:
         """Inside a task: one vector per text, null where it is null or failed."""
         distinct = [text for text in dict.fromkeys(texts) if text is not None]
         vectors = np.full((len(distinct) + 1, self.model.vector_length), np.nan, np.float32)
+        # One thread does all calls; a further one starts only while a timed-out call still hangs.
+        threads = ThreadPoolExecutor(self.attempts * len(texts) + 1)
         for start in range(0, len(distinct), self.batch_size):
             batch = distinct[start : start + self.batch_size]
-            vectors[start : start + len(batch)] = self._call_with_retries(batch)
+            vectors[start : start + len(batch)] = self._call_with_retries(threads, batch)
+        threads.shutdown(wait=False)
         row_of = {text: row for row, text in enumerate([*distinct, None])}
         vectors = vectors[[row_of[text] for text in texts]]
         return to_lists(vectors, missing=~np.isfinite(vectors).all(axis=1))
 
-    def _call_with_retries(self, texts: list[str]) -> np.ndarray:
+    def _call_with_retries(self, threads: ThreadPoolExecutor, texts: list[str]) -> np.ndarray:
         """A row per text, not finite where all attempts failed."""
         vectors = np.full((len(texts), self.model.vector_length), np.nan, np.float32)
         calls = [np.arange(len(texts))]
@@ -88,7 +90,7 @@ class Embedder:
             again = []
             for rows in calls:
                 try:
-                    vectors[rows] = self._call([texts[row] for row in rows])
+                    vectors[rows] = self._call(threads, [texts[row] for row in rows])
                     again.append(rows[~np.isfinite(vectors[rows]).all(axis=1)])
                 except Exception as error:
                     # One bad text can sink a whole call, so its texts go on singly.
@@ -98,19 +100,10 @@ class Embedder:
                 break
         return vectors
 
-    def _call(self, texts: list[str]) -> np.ndarray:
-        answer = Future()
-
-        def ask() -> None:
-            try:
-                answer.set_result(self.model.embed(texts))
-            except Exception as error:
-                answer.set_exception(error)
-
-        threading.Thread(target=ask, daemon=True).start()
-        replies = answer.result(self.timeout)
-        vectors = np.full((len(texts), self.model.vector_length), np.nan, np.float32)
-        for vector, reply in zip(vectors, replies, strict=True):
-            if reply is not None and len(reply) == len(vector):
-                vector[:] = reply
-        return vectors
+    def _call(self, threads: ThreadPoolExecutor, texts: list[str]) -> np.ndarray:
+        replies = threads.submit(self.model.embed, texts).result(self.timeout)
+        length = self.model.vector_length
+        if not isinstance(replies, np.ndarray):
+            failed = [np.nan] * length
+            replies = [failed if one is None or len(one) != length else one for one in replies]
+        return np.asarray(replies, np.float32).reshape(len(texts), length)

@@ -87,7 +87,7 @@ def _train_epoch(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"row": rows, "embedding": to_lists(copy[rows] - shared.value[rows])})
 
     changes = examples.mapInArrow(train_copy, "row bigint, embedding array<float>")
-    sized = changes.withColumn("vector_length", F.size("embedding")).repartition("row")
+    sized = changes.withColumn("vector_length", F.size("embedding"))
     averaged = mean_vectors(sized, ["vector_length"], "row").select("row", "mean").toArrow()
     shared.destroy()
     trained = weights.copy()

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -52,9 +52,14 @@ def assign(
     parallel. Only deciding the skips is sequential, and it sees one short row per distinct id
     that is a slot of another wanted id.
 
-    ``rows`` is read several times.
+    Ids can only clash if they share a stem, so a row that is alone with its stem skips all this.
+    ``rows`` is read three times.
     """
-    counted = materialize(_count_turns(rows, group, position, rows_per_chunk), "turns")
+    stems = rows.select(group, position, "wanted_id", _stem("wanted_id"))
+    shared = stems.groupBy(group, "stem").count().where(F.col("count") > 1)
+    rivals = stems.join(materialize(shared, "shared-stems"), [group, "stem"], "left_semi")
+    rivals = materialize(rivals, "rivals")
+    counted = materialize(_count_turns(rivals, group, position, rows_per_chunk), "turns")
     turn = F.col("turn")
     may_move = counted.where(F.col("slot").isNull()).select(
         group, "id", position, (F.col("seen") - 1).alias("turn"), F.lit(0).alias("skips")
@@ -76,6 +81,11 @@ def assign(
     return joined.withColumn("export_id", F.coalesce("export_id", "wanted_id"))
 
 
+def _stem(wanted: str) -> Column:
+    """An id without any of its numeric suffixes."""
+    return F.regexp_replace(wanted, r"(?:_[0-9]++)++\z", "").alias("stem")
+
+
 def _count_turns(rows: DataFrame, group: str, position: str, rows_per_chunk: int) -> DataFrame:
     """Each row under its wanted ``id``, and a row wanting ``a_2`` again as a claim on a ``slot``.
 
@@ -110,7 +120,7 @@ def _skips(counted: DataFrame, group: str) -> DataFrame:
         counted.where(F.col("slot").isNotNull())
         .groupBy(group, "id", "slot")
         .agg(F.min("seen").alias("seen"))
-        .withColumn("stem", F.regexp_replace("id", r"(?<![_0-9])[_0-9]++\z", ""))
+        .select("*", _stem("id"))
     )
     schema = pa.schema({group: pa.string(), "id": pa.string(), "turn": pa.int64()})
 

@@ -1,7 +1,8 @@
 """Per-key selection, ranking and totals that stay parallel when one key holds most rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,14 @@ def salt(rows: DataFrame, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(partitions))
 
 
+def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, however often it does.
+
+    Use it to narrow a large table to a batch: a small batch is broadcast, and the table stays put.
+    """
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable, totals: dict
 ) -> DataFrame:
@@ -106,17 +115,37 @@ def with_running_total(
 
 
 def number_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows of each key from 1 by ``order``, however many the key has."""
+    """Number all rows of each key from 1 by ``order``, however many the key has.
+
+    The rows are sorted once, in parallel ranges. A small table then says what to add to a row's
+    place in its range.
+    """
+    ranged = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
+    places = {"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     # Range bounds are sampled anew on every evaluation, so the ranges are fixed by writing them.
-    ranged = rows.repartitionByRange(*key, *order).withColumn("range_no", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    numbered = with_running_total(ranged, key, F.col("range_no"), order, F.lit(1))
-    return numbered.withColumnRenamed("running_total", name).drop("range_no", "key_total")
-
-
-def sum_arrays(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """Add up each key's arrays position by position."""
-    numbers = rows.select(*key, F.posexplode(column).alias("position", "number"))
-    sums = numbers.groupBy(*key, "position").agg(F.sum("number").alias("number"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "number")))
-    return sums.groupBy(*key).agg(in_order["number"].alias(column))
+    ranged = materialize(ranged.withColumns(places), "ranges")
+    run = F.struct(*key, "range_no").alias("run")
+    last_number = F.sum("n_rows").over(Window.partitionBy(*key).orderBy("range_no"))
+    offsets = (
+        ranged.groupBy(*key, "range_no")
+        .agg(F.count("*").alias("n_rows"), F.max("place").alias("last_place"))
+        .select(run, (last_number - F.col("last_place")).alias("offset"))
+    )
+    shifted = ranged.select("*", run).join(materialize(offsets, "range-offsets"), "run")
+    return shifted.select(*rows.columns, (F.col("place") + F.col("offset")).alias(name))
+
+
+def sum_arrays(partials: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Add up each key's arrays position by position. They should be sums of blocks already."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            values = zip(*(batch[name].to_pylist() for name in key))
+            for value, numbers in zip(values, batch[column].to_numpy(zero_copy_only=False)):
+                totals[value] = totals.get(value, 0) + numbers
+        if totals:
+            yield pa.record_batch([*zip(*totals), list(totals.values())], batch.schema)
+
+    grouped = partials.select(*key, column).repartition(*key)
+    return grouped.mapInArrow(add_up, grouped.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.arrays import or_empty
 from topicsieve.functions.metadata import headings
 from topicsieve.functions.qa import is_held_out
+from topicsieve.functions.vectors import unit_length
 from topicsieve.operators.block_join import Side
 from topicsieve.operators.grouping import top_k
 from topicsieve.operators.kmeans import fit_cells, with_cell
@@ -15,11 +16,15 @@ from topicsieve.sources.scratch import materialize
 
 
 def labelled_vectors(entries: DataFrame) -> DataFrame:
-    """A written table of usable vectors with their ``headings``, ``held_out`` and ``trains``."""
+    """A written table of usable vectors with their ``headings``, ``held_out`` and ``trains``.
+
+    The vectors are scaled to unit length, so that a few very long ones can't sway a model.
+    """
     used = entries.select("entry_id", "doc_id", "embedding", F.struct("meta.meshes").alias("meta"))
     labelled = (
         usable_vectors(spread(used), "entry_id", "doc_id", "meta")
         .withColumns({"headings": headings(), "held_out": is_held_out("doc_id")})
+        .withColumn("embedding", unit_length(F.col("embedding")))
         .withColumn("trains", (F.size("headings") > 0) & ~F.col("held_out"))
     )
     return materialize(labelled.drop("doc_id", "meta"), "labelled-vectors")

@@ -5,7 +5,7 @@ collection or model gets its own, in the same few jobs. ``group`` always include
 and ``vectors`` holds usable vectors only.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,41 +13,40 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from topicsieve.operators.arrow_blocks import (
-    gather_blocks,
+    find_copies,
     repeat_key,
-    rows_by_key,
     sum_by_label,
     to_lists,
     to_matrix,
 )
-from topicsieve.operators.block_join import Side, block_join, column_types
+from topicsieve.operators.block_join import Side, block_join, column_types, map_blocks
 from topicsieve.operators.grouping import sum_arrays
 from topicsieve.operators.neighbours import with_nearest
 from topicsieve.operators.partitioning import one_task_per_group
-from topicsieve.operators.scoring import MATRIX_CELLS, nearest, squared_norms
+from topicsieve.operators.scoring import nearest, squared_norms
 from topicsieve.sources.scratch import materialize
 
-SAMPLE_PER_CENTRE = 64
+SAMPLE_PER_CENTRE = 40
 CENTRES_PER_TASK = 1024
 REGIONS_PER_SPLIT = 16
 
 
 def fit_sample(sample: np.ndarray, k: int, iterations: int = 10) -> np.ndarray:
     """Inside a task: up to k centres by greedy k-means++ and Lloyd's algorithm, repeatably."""
-    sample = np.unique(sample, axis=0).astype(np.float64)
+    sample = sample[find_copies(sample)[0]].astype(np.float64)
     if len(sample) <= k:
         return sample
     middle = sample.mean(axis=0)
     scale = np.abs(sample - middle).max()
     random = np.random.default_rng(0)
     points = random.permutation((sample - middle) / scale).astype(np.float32)
-    centres = _seed_centres(points[: max(16 * k, 4096)], k, random)
-    chunks = np.array_split(points, 1 + len(points) * k // MATRIX_CELLS)
+    centres = _seed_centres(points[: max(8 * k, 2048)], k, random)
+    chunks = np.array_split(points, 1 + len(points) // 512)
     for _ in range(iterations):
         half_norms = (centres**2).sum(axis=1) / 2
         labels = np.concatenate([(chunk @ centres.T - half_norms).argmax(1) for chunk in chunks])
-        sizes = np.bincount(labels, minlength=k)
-        centres[sizes > 0] = sum_by_label(labels, points, k)[sizes > 0] / sizes[sizes > 0, None]
+        used, sums = sum_by_label(labels, points)
+        centres[used] = sums[:, :-1] / sums[:, -1:]
     return centres.astype(np.float64) * scale + middle
 
 
@@ -65,20 +64,33 @@ def _seed_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np
     return points[chosen]
 
 
-def vector_draw(seed: int = 0) -> Column:
+def _draw(seed: int = 0) -> Column:
     """A repeatable number in [0, 1) that all copies of a vector share."""
     return F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(2**40)) / 2**40
 
 
-def count_vectors(vectors: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
-    """Each group's ``n_rows`` and, roughly, its ``n_distinct`` vectors."""
+def _magnitude() -> Column:
+    return F.pow(F.greatest(F.array_max("embedding"), -F.array_min("embedding")), 2)
+
+
+def count_vectors(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's ``n_rows``, roughly its ``n_distinct`` vectors, and their total magnitude."""
     return vectors.groupBy(*group).agg(
         F.count("*").alias("n_rows"),
         F.approx_count_distinct(F.xxhash64("embedding"), rsd=0.08).alias("n_distinct"),
-        *[total.alias(name) for name, total in totals.items()],
+        F.sum(_magnitude()).alias("magnitude"),
     )
 
 
+def in_training_sample(size: Column | int) -> Column:
+    """True for about ``size`` distinct vectors of a group; reads the ``count_vectors`` columns.
+
+    Unusually long vectors are the likelier to be chosen, since they would dominate the error.
+    """
+    by_magnitude = F.try_divide(_magnitude(), 2 * F.col("magnitude"))
+    return _draw() < size * F.greatest(1 / F.col("n_distinct"), by_magnitude)
+
+
 def fit_cells(
     vectors: DataFrame,
     group: Sequence[str],
@@ -92,15 +104,15 @@ def fit_cells(
     side by side.
     """
     cells = F.greatest(F.round(n_cells(F.col("n_rows"))), F.lit(1))
-    rate = F.least(cells * SAMPLE_PER_CENTRE / F.col("n_distinct"), F.lit(1.0))
+    sample_size = cells * SAMPLE_PER_CENTRE
     largest = Observation()
-    plan = count_vectors(vectors, group).observe(largest, F.max(cells).alias("cells"))
-    plan = plan.select(*group, rate.alias("rate"), (cells / rate / F.col("n_distinct")).alias("due"))
+    counts = count_vectors(vectors, group).observe(largest, F.max(cells).alias("cells"))
     # Every sampled vector is due a fraction of a centre; a region gets the sum of its vectors'.
+    due = cells / F.least(sample_size, "n_distinct")
     sample = (
-        vectors.join(materialize(plan, "cell-plan"), list(group))
-        .where(vector_draw() < F.col("rate"))
-        .select(*group, F.lit(0).cast("long").alias("region"), "due", "embedding")
+        vectors.join(materialize(counts, "vector-counts"), list(group))
+        .where(in_training_sample(sample_size))
+        .select(*group, F.lit(0).cast("long").alias("region"), due.alias("due"), "embedding")
         .distinct()
     )
     if (largest.get["cells"] or 0) <= centres_per_task:
@@ -141,7 +153,7 @@ def _split_regions(sample: DataFrame, group: Sequence[str], limit: int) -> DataF
         rate = F.least(REGIONS_PER_SPLIT * SAMPLE_PER_CENTRE / F.col("n_rows"), F.lit(1.0))
         few = (
             sample.join(materialize(crowded, "crowded"), key)
-            .where(vector_draw(depth) < rate)
+            .where(_draw(depth) < rate)
             .withColumn("due", REGIONS_PER_SPLIT / rate / F.col("n_rows"))
         )
         pivots = Side.measure(materialize(_fit_regions(few, group), "pivots"))
@@ -169,23 +181,18 @@ def with_cell(
 
 def _block_sums(block: pa.Table, group: Sequence[str], label: str, labels: np.ndarray) -> pa.Table:
     matrix = to_matrix(block["embedding"])
-    found, numbers = np.unique(labels, return_inverse=True)
-    extras = np.column_stack([squared_norms(matrix), np.ones(len(matrix))])
-    sums = np.hstack([sum_by_label(numbers, part, len(found)) for part in (matrix, extras)])
+    found, sums = sum_by_label(labels, np.column_stack([matrix, squared_norms(matrix)]))
     return pa.table(repeat_key(block, group, len(found)) | {label: found, "sums": to_lists(sums)})
 
 
 def partial_sums(vectors: DataFrame, group: Sequence[str], label: str) -> DataFrame:
-    """Per block and label, ``sums`` of the vectors, then of their squared norms, then their count."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gather_blocks(batches):
-            for members in rows_by_key(block, group).values():
-                part = block.take(members)
-                yield from _block_sums(part, group, label, part[label].to_numpy()).to_batches()
-
-    schema = f"{column_types(vectors, [*group, label])}, sums array<double>"
-    return vectors.select(*group, label, "embedding").mapInArrow(add_up, schema)
+    """Per block and label, ``sums``: of the vectors, then of their squared norms, then a count."""
+    return map_blocks(
+        vectors.select(*group, label, "embedding"),
+        group,
+        lambda block: _block_sums(block, group, label, block[label].to_numpy()),
+        f"{column_types(vectors, [*group, label])}, sums array<double>",
+    )
 
 
 def combine_sums(partials: DataFrame, group: Sequence[str], label: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ def usable_vectors(rows: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SimilarityJoin:
-    """Queries and targets, ready to be compared. Build one with ``between``.
+    """Queries and targets, ready to be compared where they are equal in ``on``.
 
+    Build one with ``between``, or directly from tables that ``usable_vectors`` has checked.
     Results hold the two keys and ``distance``. At equal distance the lower target key wins.
     """
 
@@ -45,7 +47,7 @@ class SimilarityJoin:
     query_key: list[str]
     target_key: list[str]
     on: list[str]
-    distance: Distance
+    distance: Distance = Distance()
 
     @classmethod
     def between(
@@ -80,12 +82,14 @@ class SimilarityJoin:
         query_key, target_key = self.query_key, self.target_key
 
         def kernel(targets: pa.Table, queries: pa.Table) -> pa.Table:
-            targets = targets.sort_by([(name, "ascending") for name in target_key])
-            vectors = to_matrix(queries["embedding"]), to_matrix(targets["embedding"])
-            pairs = choose(*vectors, targets)
+            # The scoring breaks ties by position, so the targets go to it in key order.
+            order = pc.sort_indices(targets, [(name, "ascending") for name in target_key]).to_numpy()
+            keys = targets.select(target_key).take(order)
+            vectors = to_matrix(queries["embedding"]), to_matrix(targets["embedding"])[order]
+            pairs = choose(*vectors, keys)
             return pa.table(
                 take_columns(queries, query_key, pairs.query)
-                | take_columns(targets, target_key, pairs.target)
+                | take_columns(keys, target_key, pairs.target)
                 | {"distance": pairs.distance}
             )
 

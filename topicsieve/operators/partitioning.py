@@ -1,23 +1,31 @@
-"""Keeping all cores busy on small inputs."""
+"""Keeping all cores busy on inputs that are small in bytes but costly to work on."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
-SMALL_BYTES_PER_CORE = 8 * 2**20
+# From this much input per core, Spark makes enough tasks by itself.
+AMPLE_BYTES_PER_CORE = 8 * 2**20
+MIN_BYTES_PER_TASK = 16 * 2**10
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from; no job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small input out to the cores ahead of costly per-row work.
 
     A few compressed files make only a few scan tasks. A large input has enough of them already
     and is not shuffled.
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _source_bytes(rows)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else rows
 
 
 def one_task_per_group(rows: DataFrame, key: Sequence[str]) -> GroupedData:

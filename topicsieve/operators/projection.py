@@ -1,38 +1,30 @@
 """Principal component analysis for many groups of vectors at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.operators.arrow_blocks import (
-    gather_blocks,
-    repeat_key,
-    rows_by_key,
-    to_lists,
-    to_matrix,
-)
-from topicsieve.operators.block_join import Side, block_join, column_types
-from topicsieve.operators.grouping import sum_arrays
+from topicsieve.operators.arrow_blocks import repeat_key, to_lists, to_matrix
+from topicsieve.operators.block_join import Side, block_join, column_types, map_blocks
+from topicsieve.operators.grouping import salt, sum_arrays
 from topicsieve.operators.scoring import squared_norms
 
 
 def second_moments(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's ``moments``: the sum of the outer products of its vectors, extended by a 1."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in gather_blocks(batches):
-            for members in rows_by_key(block, group).values():
-                part = block.take(members)
-                extended = np.column_stack([to_matrix(part["embedding"]), np.ones(len(part))])
-                moments = to_lists((extended.T @ extended).reshape(1, -1))
-                yield from pa.table(repeat_key(part, group) | {"moments": moments}).to_batches()
+    def add_up(block: pa.Table) -> pa.Table:
+        extended = np.column_stack([to_matrix(block["embedding"]), np.ones(len(block))])
+        return pa.table(repeat_key(block, group) | {"moments": [(extended.T @ extended).ravel()]})
 
     schema = f"{column_types(vectors, group)}, moments array<double>"
-    partials = vectors.select(*group, "embedding").mapInArrow(add_up, schema)
-    return sum_arrays(partials, group, "moments")
+    partials = map_blocks(vectors.select(*group, "embedding"), group, add_up, schema)
+    # A group has one large array per block, so many tasks share the adding before one finishes it.
+    shared = partials.withColumn("share", salt(partials, F.spark_partition_id()))
+    return sum_arrays(sum_arrays(shared, [*group, "share"], "moments"), group, "moments")
 
 
 def mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

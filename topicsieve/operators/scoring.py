@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from topicsieve.operators.arrow_blocks import find_copies
+
 METRICS = ("l2", "cosine", "inner_product")
 
 MATRIX_CELLS = 2**21
@@ -128,12 +130,6 @@ def _nearest(queries: np.ndarray, targets: np.ndarray, k: int, distance: Distanc
     return _concatenate([pairs.first(k) for pairs in chunks])
 
 
-def _copies(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row number per distinct vector, and for every row the number of its vector."""
-    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
-    return np.unique(as_bytes, return_index=True, return_inverse=True)[1:]
-
-
 def nearest(
     queries: np.ndarray, targets: np.ndarray, k: int, distance: Distance = Distance()
 ) -> Pairs:
@@ -141,8 +137,8 @@ def nearest(
     if min(len(queries), len(targets)) < MIN_ROWS_TO_SKIP_COPIES:
         return _nearest(queries, targets, k, distance)
     # Equal queries are answered once, and only the first k copies of a target can be hits.
-    distinct, query_vector = _copies(queries)
-    _, target_vector = _copies(targets)
+    distinct, query_vector = find_copies(queries)
+    _, target_vector = find_copies(targets)
     by_vector = np.argsort(target_vector, kind="stable")
     kept = np.sort(by_vector[_places(target_vector[by_vector]) < k])
     found = _nearest(queries[distinct], targets[kept], k, distance)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicsieve.functions.arrays import or_empty
@@ -21,6 +21,9 @@ SEARCH_SIZE = 5
 # Freshly computed float vectors are good to about six decimals; finer differences count as ties.
 TEXT_DISTANCE = Distance(decimals=6)
 
+FIRST_POOL_ROWS = 16_000
+POOL_GROWTH = 16
+
 
 def nearest_to_vector(
     rows: DataFrame, vector: Sequence[float], key: str, k: int = SEARCH_SIZE
@@ -36,23 +39,28 @@ def nearest_to_vector(
     )
 
 
-def request_join(requests: DataFrame, entries: DataFrame) -> SimilarityJoin:
-    """Each embedded request against the collection that it names."""
-    return SimilarityJoin.between(
+def search_vectors(
+    requests: DataFrame,
+    entries: DataFrame,
+    k: int = SEARCH_SIZE,
+    payload: Sequence[str] = ("doc_id", "doc_text"),
+) -> DataFrame:
+    """The exact k nearest entries of each embedded request, in the collection that it names."""
+    hits = SimilarityJoin.between(
         requests,
         entries,
         query_key=["request_id"],
         target_key=["entry_id"],
         within=["collection_name"],
-    )
+    ).nearest(k)
+    return with_payload(hits, entries, ["entry_id"], *payload)
 
 
 def answer_requests(requests: DataFrame, entries: DataFrame, k: int = SEARCH_SIZE) -> DataFrame:
-    """One reply per distinct request: its status and parallel lists of its hits' values."""
-    hits = request_join(requests, entries).nearest(k)
+    """One reply per request: its status and parallel lists of its hits' values."""
     hit = F.struct("hit_rank", "doc_id", "doc_text", "distance")
     lists = (
-        with_payload(hits, entries, ["entry_id"], "doc_id", "doc_text")
+        search_vectors(requests, entries, k)
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     )
@@ -89,29 +97,49 @@ def search_passages(
     )
 
 
-def self_retrieval(records: DataFrame, embedder: Embedder) -> DataFrame:
+def _own_ranks(documents: DataFrame, first_pool_rows: int) -> DataFrame:
+    """The ``hit_rank`` of every question (``asked``) whose own passage is among its nearest five.
+
+    Five nearer passages anywhere settle a question. So each is first compared with a small pool
+    of its collection that includes its own passage, and only those still in the top five go on to
+    a larger pool. The last pool is the whole collection, which makes the ranks exact.
+    """
+    largest = Observation()
+    sizes = documents.groupBy("collection_name").agg(F.count("*").alias("n_documents"))
+    sizes = materialize(sizes.observe(largest, F.max("n_documents").alias("rows")), "sizes")
+    passages = documents.join(sizes, "collection_name")
+    questions = passages.drop("embedding").withColumnsRenamed({"asked": "embedding"})
+    pool_rows = first_pool_rows
+    while True:
+        pool = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_documents") / pool_rows))
+        hits = SimilarityJoin.between(
+            questions.withColumns({"pool": pool, "own_id": F.col("doc_id")}),
+            passages.withColumn("pool", pool),
+            query_key=["own_id", "collection_name"],
+            target_key=["doc_id"],
+            within=["collection_name", "pool"],
+            distance=TEXT_DISTANCE,
+        ).nearest(SEARCH_SIZE)
+        found = hits.where(F.col("own_id") == F.col("doc_id"))
+        if pool_rows >= (largest.get["rows"] or 0):
+            return found.select("collection_name", "hit_rank")
+        questions = materialize(questions.join(found, DOCUMENT_KEY, "left_semi"), "questions")
+        pool_rows *= POOL_GROWTH
+
+
+def self_retrieval(
+    records: DataFrame, embedder: Embedder, first_pool_rows: int = FIRST_POOL_ROWS
+) -> DataFrame:
     """Per collection, how often a document's question finds its own passage in the top five."""
     documents = last_versions(records, "question", passage_text().alias("passage"))
     documents = documents.where(is_embeddable("question") & is_embeddable("passage"))
-    with_question = embedder.documents(documents, "question").withColumnRenamed("embedding", "asked")
-    embedded = embedder.documents(with_question, "passage")
+    asked = embedder.documents(documents, "question").withColumnRenamed("embedding", "asked")
+    embedded = embedder.documents(asked, "passage")
     embedded = materialize(embedded.select(*DOCUMENT_KEY, "asked", "embedding"), "documents")
-    questions = embedded.select(
-        "collection_name", F.col("doc_id").alias("own_id"), F.col("asked").alias("embedding")
-    )
-    hits = SimilarityJoin.between(
-        questions,
-        embedded,
-        query_key=["collection_name", "own_id"],
-        target_key=["doc_id"],
-        within=["collection_name"],
-        distance=TEXT_DISTANCE,
-    ).nearest(SEARCH_SIZE)
-    found = hits.where(F.col("own_id") == F.col("doc_id")).select("collection_name", "hit_rank")
-    asked = embedded.select("collection_name")
     n_questions = F.count_if(F.col("hit_rank").isNull())
     return (
-        found.unionByName(asked, allowMissingColumns=True)
+        _own_ranks(embedded, first_pool_rows)
+        .unionByName(embedded.select("collection_name"), allowMissingColumns=True)
         .groupBy("collection_name")
         .agg(
             n_questions.alias("n_questions"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.qa import answer
 from topicsieve.functions.text import strip
 from topicsieve.operators.block_join import Side
-from topicsieve.operators.grouping import number_rows
+from topicsieve.operators.grouping import having_key_in, number_rows
 from topicsieve.operators.kmeans import mean_vectors, move_centres
 from topicsieve.operators.neighbours import (
     SimilarityJoin,
@@ -96,13 +96,12 @@ def seeded_clusters(topics: DataFrame, entries: DataFrame, iterations: int = 10)
         centre_id="topic_id",
     )
     best = F.get("nearest", 0)
-    started = _with_nearest_topics(vectors, seeds, 1).select(
+    comparable = having_key_in(vectors, seeds.rows, ["vector_length"])
+    started = _with_nearest_topics(comparable, seeds, 1).select(
         "entry_id", "embedding", best["topic_id"].alias("first_topic_id")
     )
-    ended = _with_nearest_topics(started, centres, 1)
-    return ended.select("entry_id", F.inline("nearest"), "first_topic_id").select(
-        "entry_id", "topic_id", "distance", "first_topic_id"
-    )
+    ended = _with_nearest_topics(started, centres, 1).withColumn("best", best)
+    return ended.select("entry_id", "best.topic_id", "best.distance", "first_topic_id")
 
 
 def refined_selection(

@@ -9,6 +9,7 @@ from topicsieve.functions.text import strip
 from topicsieve.operators import articles
 from topicsieve.operators.articles import ARTICLE_COLUMNS, UPLOAD_ORDER
 from topicsieve.operators.embedding import Embedder
+from topicsieve.operators.grouping import having_key_in
 from topicsieve.sources.files import quarantined
 from topicsieve.sources.json_lines import (
     read_by_category,
@@ -101,7 +102,7 @@ class ArticleTable:
     def merge(self, files: DataFrame) -> None:
         """Convert these files only; a version replaces the stored one if it was uploaded later."""
         converted = materialize(articles.convert(files), "articles")
-        stored = self.read().join(converted, "pmc_id", "left_semi")
+        stored = having_key_in(self.read(), converted, ["pmc_id"])
         version = F.struct(*UPLOAD_ORDER)
         winners = (
             articles.current_versions(converted, *ARTICLE_COLUMNS)
@@ -109,14 +110,21 @@ class ArticleTable:
             .where(F.col("stored").isNull() | (version > F.col("stored")))
         )
         winners = materialize(winners, "winners")
-        rows = with_category_folder(winners.drop("stored")).hint("rebalance", "category_partition")
         replaced = winners.where(F.col("stored").isNotNull()).select("pmc_id", "stored.*")
         no_id = (F.col("status") == "ok") & F.col("pmc_id").isNull()
         checked = converted.withColumn("status", F.when(no_id, "no_id").otherwise(F.col("status")))
         self.tables.commit(
             append={
-                "articles": self.tables.stage("articles", rows, partition_by="category_partition"),
+                "articles": self._stage_articles(winners.drop("stored")),
                 "replaced": self.tables.stage("replaced", replaced),
                 "set_aside": self.tables.stage("set_aside", quarantined(checked)),
             }
         )
+
+    def compact(self) -> None:
+        """Rewrite the current articles alone, once replaced versions have piled up."""
+        self.tables.commit(replace={"articles": [self._stage_articles(self.read())], "replaced": []})
+
+    def _stage_articles(self, versions: DataFrame) -> str:
+        by_category = with_category_folder(versions).hint("rebalance", "category_partition")
+        return self.tables.stage("articles", by_category, partition_by="category_partition")

@@ -13,7 +13,7 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.keyed_json import RECORDS_PER_FILE, write_keyed_json
 from topicsieve.sources.scratch import materialize
-from topicsieve.sources.store import ENTRY_SCHEMA, CollectionStore
+from topicsieve.sources.store import CollectionStore
 from topicsieve.sources.tables import write_table
 
 
@@ -46,6 +46,20 @@ def with_collection_size(rows: DataFrame, store: CollectionStore, name: str) ->
     return sized.fillna({name: 0})
 
 
+def retire_other_models(store: CollectionStore, model_name: str) -> DataFrame:
+    """Drop every collection that is tagged with another model; list all, before and after."""
+    before = with_collection_size(store.catalog(), store, "n_entries_before")
+    dropped = F.coalesce(F.col("model_name") != model_name, F.lit(False))
+    store.drop_all(store.catalog().where(dropped))
+    return with_collection_size(before, store, "n_entries_after").select(
+        "collection_name",
+        "model_name",
+        dropped.alias("dropped"),
+        "n_entries_before",
+        "n_entries_after",
+    )
+
+
 def merge_collections(store: CollectionStore) -> DataFrame:
     """Add one collection ``merged_<model>_<length>`` per model, holding each id's first entry.
 

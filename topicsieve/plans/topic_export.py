@@ -88,12 +88,16 @@ def export_topic_datasets(
     collection: str | None = None,
     entry_key: Sequence[str] = ("entry_id",),
     distance: Distance = Distance(),
+    wanted_id: Column | None = None,
 ) -> TopicExport:
     """Select each topic's k nearest entries and write them to a new run folder under ``output``.
 
     ``datasets/topic<id>_<label>.json`` holds one topic's records in rank order, in the format that
     the ingest reads. ``manifest`` lists every topic, also those skipped for lack of a vector or of
-    hits. ``entry_key`` identifies entries and breaks ties. By default all collections are searched.
+    hits.
+
+    All collections are searched unless one is named. ``entry_key`` identifies entries and breaks
+    ties. A record is keyed by ``wanted_id``: by default its metadata id, else its rank.
     """
     spark = store.spark
     run_folder = f"{output}/{datetime.now(UTC).strftime(RUN_FOLDER_FORMAT)}"
@@ -104,9 +108,8 @@ def export_topic_datasets(
     hits = SimilarityJoin.between(
         topics, entries, query_key=["topic_id"], target_key=entry_key, distance=distance
     ).nearest(k)
-    wanted = with_payload(hits, entries, entry_key, "meta").withColumn(
-        "wanted_id", wanted_export_id(F.col("hit_rank"))
-    )
+    wanted_id = wanted_export_id(F.col("hit_rank")) if wanted_id is None else wanted_id
+    wanted = with_payload(hits, entries, entry_key, "meta").withColumn("wanted_id", wanted_id)
     labels = topics.select("topic_id", file_label("topic_text").alias("file_label"))
     records = (
         export_ids.assign_in_small_groups(wanted, "topic_id", "hit_rank")
@@ -155,6 +158,7 @@ def export_described_topics(
         collection=collection,
         entry_key=DOCUMENT_KEY,
         distance=TEXT_DISTANCE,
+        wanted_id=F.col("doc_id"),
     )
 
 
@@ -197,6 +201,6 @@ def split_by_topic(topics: DataFrame, entries: DataFrame, output: str) -> DataFr
     """Write every entry under its nearest topic, to ``<output>/entries/topic=<id or unassigned>``."""
     folder = F.coalesce(F.col("topic_id").cast("string"), F.lit("unassigned"))
     assigned = assign_to_topics(topics, entries).withColumn("topic", folder)
-    writer = assigned.hint("rebalance", "topic").write.option("partitionOverwriteMode", "static")
+    writer = assigned.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{output}/entries", mode="overwrite", partitionBy="topic")
     return read_parquet(topics.sparkSession, assigned.schema, f"{output}/entries")

@@ -10,12 +10,13 @@ from topicsieve.functions.vectors import squared_distance
 from topicsieve.operators import kmeans
 from topicsieve.operators.block_join import Side, column_types
 from topicsieve.operators.cell_search import DEFAULT_EFFORT, choose_cells, describe_cells
+from topicsieve.operators.grouping import having_key_in, top_k
 from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.table_set import TableSet
 
 CELLS_PER_FOLDER = 32
-REPORT_EFFORTS = (0.0, 0.2, 0.4, DEFAULT_EFFORT, 1.0, 2.0)
+REPORT_EFFORTS = (0.0, 0.2, 0.4, DEFAULT_EFFORT, 1.0, 1.5)
 
 
 def _cell_folder(cell_id: Column) -> Column:
@@ -86,7 +87,7 @@ class VectorIndex:
         """
         row_key = [*self.group, *self.key]
         offered = usable_vectors(entries, *row_key)
-        indexed = self.entries().join(offered, row_key, "left_semi")
+        indexed = having_key_in(self.entries(), offered, row_key)
         new = offered.dropDuplicates(row_key).join(indexed, row_key, "left_anti")
         new = materialize(new, "new-vectors")
         if new.isEmpty():
@@ -154,20 +155,16 @@ class VectorIndex:
         Distances are true ones. More ``effort`` visits more cells and misses fewer entries.
         """
         vectors = usable_vectors(queries, query_key, *self.group)
-        visits = choose_cells(vectors, self._centres(), self.group, k, effort)
-        return self._search_cells(materialize(visits, "visits"), [query_key], k)
+        visits = choose_cells(vectors, self._centres(), self.group, k, [effort])
+        return self._join_cells(materialize(visits, "visits"), [query_key]).nearest(k)
 
     def _centres(self) -> Side:
         return Side.measure(self.cells().drop("sums"))
 
-    def _search_cells(self, visits: DataFrame, query_key: list[str], k: int) -> DataFrame:
-        return SimilarityJoin.between(
-            visits.withColumn("cell_folder", _cell_folder(F.col("cell_id"))),
-            self.entries(),
-            query_key=query_key,
-            target_key=[*self.key, "load_no"],
-            within=[*self.group, "cell_folder", "cell_id"],
-        ).nearest(k)
+    def _join_cells(self, visits: DataFrame, query_key: list[str]) -> SimilarityJoin:
+        located = Side.measure(visits.withColumn("cell_folder", _cell_folder(F.col("cell_id"))))
+        cell = [*self.group, "cell_folder", "cell_id"]
+        return SimilarityJoin(located, self.entries(), query_key, [*self.key, "load_no"], cell)
 
     def recall_report(
         self, queries: DataFrame, query_key: str, k: int, efforts: Sequence[float] = REPORT_EFFORTS
@@ -176,25 +173,29 @@ class VectorIndex:
 
         A hit counts as right if it is no farther than the last hit of the exact search.
         """
-        vectors, centres = usable_vectors(queries, query_key, *self.group), self._centres()
-        by_effort = [
-            choose_cells(vectors, centres, self.group, k, effort).withColumn("effort", F.lit(effort))
-            for effort in map(float, efforts)
-        ]
-        visits = materialize(reduce(DataFrame.unionByName, by_effort), "visits")
+
+        def at_each_effort(rows: DataFrame) -> DataFrame:
+            """A cell is searched once, and counts for the effort that first visits it and above."""
+            repeated = rows.withColumn("effort", F.explode(F.lit([*map(float, efforts)])))
+            return repeated.where(F.col("effort") >= F.col("least_effort"))
+
+        vectors = usable_vectors(queries, query_key, *self.group)
+        visits = materialize(choose_cells(vectors, self._centres(), self.group, k, efforts), "visits")
+        found = self._join_cells(visits, [query_key, "least_effort"]).candidates(k)
         exact = SimilarityJoin.between(
             vectors, self.entries(), query_key=[query_key], target_key=self.key, within=self.group
         ).nearest(k)
         limits = exact.groupBy(query_key).agg(F.max("distance").alias("limit"))
         recall = (
-            self._search_cells(visits, ["effort", query_key], k)
+            top_k(at_each_effort(found), [query_key, "effort"], ["distance"], k)
             .join(limits, query_key)
             .groupBy("effort")
             .agg(F.avg((F.col("distance") <= F.col("limit")).cast("int")).alias("recall"))
         )
         group_sizes = self.cells().groupBy(*self.group).agg(F.sum("n_rows").alias("n_all"))
         work = (
-            visits.groupBy("effort", query_key, *self.group)
+            at_each_effort(visits)
+            .groupBy("effort", query_key, *self.group)
             .agg(F.count("*").alias("n_cells"), F.sum("n_rows").alias("n_scanned"))
             .join(materialize(group_sizes, "group-sizes"), self.group)
             .groupBy("effort")

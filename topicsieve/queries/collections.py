@@ -1,6 +1,7 @@
 """Queries that inspect and maintain the vector collections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicsieve.functions.metadata import restore_record
 from topicsieve.operators import collections
@@ -10,6 +11,7 @@ from topicsieve.plans.collections import (
     export_collections,
     merge_collections,
     reembed_collections,
+    retire_other_models,
     with_collection_size,
 )
 from topicsieve.schemas import DOCUMENT_KEY
@@ -47,6 +49,13 @@ def collection_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sized.select("add_id", *DOCUMENT_KEY, "outcome", "n_entries_after")
 
 
+def collection_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The collections before and after those that are not on the commonest model were dropped."""
+    store = working_store(spark, sf_dir)
+    (commonest,) = store.catalog().agg(F.mode("model_name", deterministic=True)).first()
+    return retire_other_models(store, commonest)
+
+
 def collection_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All collections of a model combined into one, so that a single search covers them."""
     return merge_collections(working_store(spark, sf_dir))

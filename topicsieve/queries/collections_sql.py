@@ -34,6 +34,16 @@ SELECT add_id, collection_name, doc_id, outcome,
         AS n_entries_after
 FROM judged_adds a"""
 
+COLLECTION_DROP = """WITH commonest AS (
+    SELECT model_name FROM collection_catalog GROUP BY model_name
+    ORDER BY count(model_name) DESC, model_name LIMIT 1),
+listed AS (
+    SELECT collection_name, model_name, coalesce(model_name <> (FROM commonest), false) AS dropped,
+        count(entry_id) AS n_entries_before
+    FROM collection_catalog LEFT JOIN collection_entries USING (collection_name)
+    GROUP BY collection_name, model_name)
+SELECT *, if(dropped, 0, n_entries_before) AS n_entries_after FROM listed"""
+
 COLLECTION_MERGE = f"""SELECT model_name, vector_length, doc_id,
     first(entry_id ORDER BY added_at, entry_id) AS entry_id,
     first(collection_name ORDER BY added_at, entry_id) AS source_collection,

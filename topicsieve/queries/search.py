@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.functions.metadata import restore_column
+from topicsieve.functions.metadata import restore_column, restore_record
 from topicsieve.functions.vectors import is_usable
 from topicsieve.operators import cell_search
 from topicsieve.operators.collections import MODEL_KEY, judge_adds, tagged_entries
 from topicsieve.operators.embedding import Embedder
-from topicsieve.operators.search import SEARCH_SIZE, nearest_to_vector
+from topicsieve.operators.search import SEARCH_SIZE, nearest_to_vector, search_vectors
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans.ingest_files import fill_collections
 from topicsieve.plans.search import search_texts
@@ -40,6 +40,15 @@ def nearest_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("hit_rank", "doc_id", "distance", "text", "lang", "source")
 
 
+def semantic_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact five nearest documents of every search request, with their text and metadata."""
+    entries, payload = read_table(spark, sf_dir, "collection_entries"), ("doc_id", "doc_text", "meta")
+    hits = search_vectors(_requests(spark, sf_dir), entries, payload=payload)
+    return hits.select(
+        "request_id", "hit_rank", "entry_id", "doc_id", "distance", "doc_text", *restore_record()
+    )
+
+
 def files_to_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw QA files and typed questions to each question's five nearest documents."""
     output, embedder = scratch_path(spark, "search"), Embedder()

@@ -1,6 +1,12 @@
 """The results of the exact searches in ``queries.search`` as DuckDB SQL."""
 
-from topicsieve.queries.common_sql import INGESTED, hashed_vector, squared_distance, usable
+from topicsieve.queries.common_sql import (
+    INGESTED,
+    RESTORED_RECORD,
+    hashed_vector,
+    squared_distance,
+    usable,
+)
 
 NEAREST_DOCUMENTS = f"""WITH vectors AS (SELECT * FROM embeddings WHERE {usable("embedding")}),
 scored AS (
@@ -10,6 +16,17 @@ scored AS (
 SELECT (row_number() OVER (ORDER BY distance, doc_id))::INT AS hit_rank, * FROM scored
 QUALIFY hit_rank <= 5"""
 
+SEMANTIC_SEARCH = f"""WITH requests AS (
+    SELECT DISTINCT request_id, collection_name, embedding AS asked FROM search_requests),
+scored AS (
+    SELECT *, {squared_distance("asked", "embedding")} AS distance
+    FROM requests JOIN collection_entries USING (collection_name)
+    WHERE len(asked) = len(embedding) AND {usable("asked")} AND {usable("embedding")})
+SELECT request_id,
+    (row_number() OVER (PARTITION BY request_id ORDER BY distance, entry_id))::INT AS hit_rank,
+    entry_id, doc_id, distance, doc_text, {RESTORED_RECORD}
+FROM scored QUALIFY hit_rank <= 5"""
+
 FILES_TO_SEARCH = f"""WITH {INGESTED},
 stored AS MATERIALIZED (FROM ingested WHERE outcome = 'added'),
 questions AS MATERIALIZED (

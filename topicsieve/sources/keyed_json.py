@@ -27,6 +27,9 @@ def write_keyed_json(
         F.col(order_by).alias("position"),
         F.concat(strict_json.quote(F.col(key)), F.lit(": "), F.to_json(record)).alias("member"),
     )
+    # A fixed count keeps Spark from giving many small files, each slow to open, to one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = members.repartition(tasks, *file_by)
     in_file = Window.partitionBy(*file_by).orderBy("position")
     opening = F.when(F.lag("position").over(in_file).isNull(), "{\n").otherwise("")
     closing = F.when(F.lead("position").over(in_file).isNull(), "\n}").otherwise(",")

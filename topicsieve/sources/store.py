@@ -94,7 +94,7 @@ class CollectionStore:
 
     def matching(self, documents: DataFrame) -> DataFrame:
         """The stored entries that have the collection and id of one of ``documents``."""
-        return self.entries().join(documents, DOCUMENT_KEY, "left_semi")
+        return self.entries().join(documents.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "semi")
 
     def lacking(self, documents: DataFrame) -> DataFrame:
         """Those of ``documents`` whose id their collection doesn't hold yet."""
@@ -122,11 +122,10 @@ class CollectionStore:
         ``lacking``), except those of the entries whose ``entry_id`` is in ``replacing``.
         """
         written = Observation()
-        # Files hold few collections each, so that a scan for one skips most of them.
+        # Sorted, so that Parquet's statistics let a scan for one collection skip the others.
         clustered = (
             entries.select(*NEW_ENTRY_COLUMNS, F.size("embedding").alias("vector_length"))
-            .hint("rebalance", "collection_name")
-            .sortWithinPartitions(*DOCUMENT_KEY)
+            .sortWithinPartitions("collection_name")
             .withColumn("entry_id", F.monotonically_increasing_id() + self._next_entry_id())
             .observe(written, F.count("*").alias("rows"), F.max("entry_id").alias("last_id"))
         )
@@ -200,15 +199,22 @@ class CollectionStore:
 
     def drop(self, collection: str) -> None:
         """Take a collection out of the store. Its name is free again, also for another model."""
-        entry_ids = self.entries(collection).select("entry_id")
-        catalog = self.catalog().where(F.col("collection_name") != collection)
+        others = self.catalog().where(F.col("collection_name") != collection)
+        self._remove(self.entries(collection), others)
+
+    def drop_all(self, collections: DataFrame) -> None:
+        """Take out all collections that are listed in ``collections``, in one step."""
+        entries = self.entries().join(collections, "collection_name", "left_semi")
+        self._remove(entries, self.catalog().join(collections, "collection_name", "left_anti"))
+
+    def _remove(self, entries: DataFrame, remaining_catalog: DataFrame) -> None:
         self.tables.commit(
-            append={"removed": self.tables.stage("removed", entry_ids)},
-            replace={"catalog": [self.tables.stage("catalog", catalog)]},
+            append={"removed": self.tables.stage("removed", entries.select("entry_id"))},
+            replace={"catalog": [self.tables.stage("catalog", remaining_catalog)]},
         )
 
     def compact(self) -> None:
-        """Rewrite the live entries as one folder, after many small adds or large removals."""
+        """Rewrite the live entries, clustered by collection, after many adds or large removals."""
         live = self.entries().hint("rebalance", "collection_name")
         folder = self.tables.stage("entries", live.sortWithinPartitions(*DOCUMENT_KEY))
         # Unfinished work on another model may hold entries that only ``removed`` was hiding.

@@ -8,7 +8,7 @@ from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans.selection_table import SelectionTable
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.table_set import TableSet
-from topicsieve.streaming.running import for_each_batch
+from topicsieve.streaming.running import for_each_batch, unseen
 
 _REPLY_SCHEMA = (
     "request_id bigint, status string, doc_ids array<string>, doc_texts array<string>, "
@@ -27,8 +27,7 @@ def reply_to_requests(
 
     def reply(batch: DataFrame, _: int) -> None:
         tables = TableSet(batch.sparkSession, output)
-        answered = tables.read("replies", _REPLY_SCHEMA).join(batch, "request_id", "left_semi")
-        new = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
+        new = unseen(batch, tables.read("replies", _REPLY_SCHEMA), "request_id")
         replies = answer_requests(materialize(new, "requests"), entries, k)
         tables.commit(append={"replies": tables.stage("replies", replies)})
 
