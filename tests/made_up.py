@@ -35,7 +35,8 @@ def article(meta: str = "", body: str = "", pmc: str | None = None, subjects=())
     if subjects:
         listed = "".join(f"<subject>{subject}</subject>" for subject in subjects)
         meta += f"<article-categories><subj-group>{listed}</subj-group></article-categories>"
-    return f"<article><front><article-meta>{meta}</article-meta></front><body>{body}</body></article>"
+    front = f"<front><article-meta>{meta}</article-meta></front>"
+    return f"<article>{front}<body>{body}</body></article>"
 
 
 def pub_date(year, month, day) -> str:

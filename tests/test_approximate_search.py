@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from topicsieve.operators import cell_search, kmeans, topic_selection
@@ -46,7 +45,8 @@ def judge_requests(hits: list[dict], sf_dir: str, entries: list[dict], key: str)
 
 
 def test_search_recall(spark, sf_dir):
-    hits, entries = rows(queries.ann_search(spark, sf_dir)), stored_rows(sf_dir, "collection_entries")
+    hits = rows(queries.ann_search(spark, sf_dir))
+    entries = stored_rows(sf_dir, "collection_entries")
     right, _ = judge_requests(hits, sf_dir, entries, "entry_id")
     assert np.mean(right) >= 0.9
 

@@ -251,7 +251,8 @@ def test_latest_merge(spark, folder, current):
 
 def test_merge_moves_a_revised_article_and_ignores_late_and_repeated_loads(spark, tmp_path):
     def load(file_id: int, subject: str):
-        return uploaded(spark, [made_up.article(pmc="P", subjects=[subject]), "<article/>"], file_id)
+        version = made_up.article(pmc="P", subjects=[subject])
+        return uploaded(spark, [version, "<article/>"], file_id)
 
     for file_id, subject in [(10, "Old"), (20, "New"), (0, "Late"), (20, "New"), (10, "Old")]:
         ArticleTable(spark, str(tmp_path)).merge(load(file_id, subject))
@@ -307,8 +308,8 @@ def test_passage_search(spark, folder, current):
 def test_link_to_qa_documents(spark, folder, readable):
     details = ["file_id", "pmc_id", "title", "category_partition", "publication_date"]
     by_pmid = grouped([a | {"pmid": dom.typed_id(a["root"], "pmid")} for a in readable], "pmid")
-    expected = []
-    for collection, doc_id in grouped(stored_rows(folder, "qa_records"), "collection_name", "doc_id"):
+    records, expected = stored_rows(folder, "qa_records"), []
+    for collection, doc_id in grouped(records, "collection_name", "doc_id"):
         matches = by_pmid[doc_id] if doc_id else []
         expected.append(
             {"collection_name": collection, "doc_id": doc_id, "n_files": len(matches)}

@@ -173,7 +173,8 @@ def exported(entries: list[dict]) -> list[dict]:
         members.sort(key=lambda member: (member["added_at"], member["entry_id"]))
         keys = unique_ids([wanted_id(member, n) for n, member in enumerate(members, 1)])
         expected += [
-            {"entry_id": e["entry_id"], "collection_name": name, "export_position": n, "export_id": k}
+            {"entry_id": e["entry_id"], "collection_name": name}
+            | {"export_position": n, "export_id": k}
             | restored_record(e["meta"])
             for n, (e, k) in enumerate(zip(members, keys), 1)
         ]

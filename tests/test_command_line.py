@@ -37,7 +37,8 @@ def inputs(spark, tmp_path) -> Path:
         (tmp_path / name).write_bytes(content)
     records = [made_up.record(1, "a", "Does rest help?", long_answer="Rest helps.")]
     pq.write_table(arrow_table("qa_records", records), tmp_path / "records.parquet")
-    pq.write_table(arrow_table("entry_adds", [made_up.add(1, "x", "n")]), tmp_path / "adds.parquet")
+    adds = [made_up.add(1, "x", "n", meta={"question": "Is tea safe?"})]
+    pq.write_table(arrow_table("entry_adds", adds), tmp_path / "adds.parquet")
     return tmp_path
 
 
@@ -81,6 +82,26 @@ def test_store_maintenance(call, inputs):
     call("dump ~/store ~/dump --collection merged_token-hash-64_64")
     (part,) = inputs.glob("dump/collections/*/*/part-*")
     assert len(json.loads(part.read_text())) == 2
+    call("restore ~/dump ~/second-store ~/out")
+    (listed,) = map(json.loads, call("list-collections ~/second-store"))
+    assert (listed["collection_name"], listed["n_entries"]) == ("merged_token-hash-64_64", 2)
+
+
+def test_index_follows_the_store(call, inputs):
+    request = {"request_id": 1, "collection_name": "n", "embedding": [1.0, 1.0]}
+    pq.write_table(arrow_table("search_requests", [request]), inputs / "requests.parquet")
+    call("resume ~/records.parquet ~/store ~/out")
+    call("build-index ~/store ~/index")
+    call("append ~/adds.parquet ~/store ~/out")
+    call("extend-index ~/store ~/index")
+    call("search-index ~/index ~/requests.parquet ~/hits")
+    (hit,) = pq.read_table(inputs / "hits").to_pylist()
+    assert (hit["doc_id"], hit["distance"]) == ("x", 1)
+
+
+def test_any_query_can_be_run(call, inputs, sf_dir):
+    call("query search.nearest_documents", sf_dir, f"{inputs}/result")
+    assert pq.read_table(inputs / "result").num_rows == 5
 
 
 def test_training(call, inputs):

@@ -48,7 +48,8 @@ class ScriptedModel:
 
 
 def test_hashing_model():
-    samples = ["b a a", "A  b_a", "", "?!", "İx ΟΔΟΣ Σ e\N{COMBINING ACUTE ACCENT} 患者 ²Ⅷ", "w " * 9999]
+    scripts = "İx ΟΔΟΣ Σ e\N{COMBINING ACUTE ACCENT} 患者 ²Ⅷ"
+    samples = ["b a a", "A  b_a", "", "?!", scripts, "w " * 9999]
     vectors = HashingModel().embed(samples).astype(np.float32).tolist()
     assert vectors == [hashed_vector(sample) for sample in samples]
     assert vectors[0] == vectors[1] and vectors[2] == [0] * 64
@@ -85,7 +86,8 @@ def test_documents_are_stripped_and_checked_but_queries_are_not(spark):
         return [(row["status"], row["embedding"]) for row in rows(result.orderBy("id"))]
 
     short, failed = ("too_short", None), ("failed", None)
-    assert outcomes(embedder.documents(table, "text")) == [("embedded", [5, 1]), short, short, failed]
+    documents = embedder.documents(table, "text")
+    assert outcomes(documents) == [("embedded", [5, 1]), short, short, failed]
     assert outcomes(embedder.queries(table, "text")) == [
         ("embedded", [7, 1]),
         ("embedded", [6, 1]),
@@ -105,7 +107,8 @@ def test_service_protocol(monkeypatch):
 
     def urlopen(call, timeout):
         sent = json.loads(call.data)
-        assert (call.full_url, call.get_method(), timeout) == ("http://example.invalid/", "POST", 30)
+        assert (call.get_method(), call.full_url) == ("POST", "http://example.invalid/")
+        assert timeout == 30
         assert sent.keys() == {"model", "prompt"} and sent["model"] == "m"
         if sent["prompt"] == "slow":
             raise TimeoutError
@@ -118,7 +121,8 @@ def test_service_protocol(monkeypatch):
 
 def protobuf(*fields: tuple[int, int | bytes]) -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(rest) if rest else bytes([low])
 
     return b"".join(
         varint(tag * 8) + varint(value)
@@ -165,7 +169,8 @@ def assert_all_records_embedded(result, sf_dir: str, length: int) -> None:
 
 
 def test_the_corpus_is_embedded_by_the_configured_model(spark, sf_dir, onnx_folder):
-    chosen = {"kind": "onnx", "location": onnx_folder, "name": "n", "vectorLength": 3, "maxTasks": 2}
+    chosen = {"kind": "onnx", "location": onnx_folder, "name": "lookup"}
+    chosen |= {"vectorLength": 3, "maxTasks": 2}
     with settings(spark, {f"spark.topicsieve.model.{k}": str(v) for k, v in chosen.items()}):
         assert_all_records_embedded(queries.embed_with_model(spark, sf_dir), sf_dir, 3)
 
@@ -189,7 +194,8 @@ def test_training_and_embedding_hash_tokens_alike(spark):
 
 def test_the_encoder_learns_words_that_belong_together(spark, tmp_path):
     pairs = [{"short_text": f"ask{n % 20}", "long_text": f"tell{n % 20} x{n}"} for n in range(4000)]
-    trained = encoder_training.train_encoder(frame(spark, "short_text string, long_text string", pairs))
+    table = frame(spark, "short_text string, long_text string", pairs)
+    trained = encoder_training.train_encoder(table)
     trained.save(spark, f"{tmp_path}/encoder")
     loaded = TextEncoder.load(spark, f"{tmp_path}/encoder")
     asked, told = (loaded.embed([f"{word}{n}" for n in range(20)]) for word in ("ask", "tell"))

@@ -5,7 +5,6 @@ import sys
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from topicsieve.functions import names, qa, strict_json, text
 from topicsieve.functions.metadata import decode_list

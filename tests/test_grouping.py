@@ -82,10 +82,8 @@ def test_export_ids_follow_the_sequential_rule(spark, assign):
     records = []
     for group in range(400):
         stems = chance.sample(["a", "7", "_", "b\n", "é", "a_" + "9" * 20], chance.randint(1, 2))
-        wanted = [
-            chance.choice(stems) + "".join(chance.choices(suffixes, k=chance.choice([0, 0, 1, 2, 3])))
-            for _ in range(chance.choice([1, 4, 12, 60]))
-        ]
+        depths = chance.choices([0, 0, 1, 2, 3], k=chance.choice([1, 4, 12, 60]))
+        wanted = [chance.choice(stems) + "".join(chance.choices(suffixes, k=n)) for n in depths]
         records += [
             {"name": str(group), "place": place, "wanted_id": base, "export_id": given}
             for place, (base, given) in enumerate(zip(wanted, unique_ids(wanted)), 1)

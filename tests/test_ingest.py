@@ -21,7 +21,8 @@ ODD_FILE = r"""{
   "full": {"QUESTION": " Does \"rest\" help? \\", "CONTEXTS": ["We asked.", null, ""],
            "MESHES": [12, true, {"z": " x", "a": [1.5]}, "[1]"], "YEAR": 2001, "year": "no",
            "LONG_ANSWER": "{}", "final_decision": false, "notes": {"QUESTION": "inner"}},
-  "typed": {"QUESTION": ["a"], "LONG_ANSWER": {}, "CONTEXTS": "[\"a\"]", "LABELS": {}, "YEAR": null},
+  "typed": {"QUESTION": ["a"], "LONG_ANSWER": {}, "CONTEXTS": "[\"a\"]", "LABELS": {},
+            "YEAR": null},
   "twice": {"QUESTION": "first"}, "gone": {"QUESTION": "first"},
   "twice": {"QUESTION": "lost", "QUESTION": "second"}, "gone": null,
   "text": "{\"QUESTION\": \"no record\"}", "list": [{}], "": {}
@@ -53,7 +54,8 @@ def test_records_of_an_odd_file(spark):
         "long_answer": "{}",
         "final_decision": "false",
     }
-    expected = [full, {"doc_id": "typed"}, {"doc_id": "twice", "question": "second"}, {"doc_id": ""}]
+    twice = {"doc_id": "twice", "question": "second"}
+    expected = [full, twice, {"doc_id": "typed"}, {"doc_id": ""}]
     assert_same_rows(unpacked.select("doc_id", *QA_COLUMNS), [DEFAULTS | row for row in expected])
     assert "Python" not in physical_plan(unpacked)
 
@@ -140,7 +142,8 @@ RECORDS = [
 
 
 def replies(spark):
-    calls = [(1, 1, 10), (2, 1, 30_001), (2, 3, 10), (2, 2, 30_000), (3, 1, 10), (4, 4, 10), (5, 1, 1)]
+    calls = [(1, 1, 10), (2, 1, 30_001), (2, 3, 10), (2, 2, 30_000)]
+    calls += [(3, 1, 10), (4, 4, 10), (5, 1, 1)]
     logged = [
         {"reply_id": n, "record_id": record_id, "attempt": attempt, "latency_ms": latency}
         | {"called_at": at(n), "http_status": 200, "reply_body": f'{{"embedding": [{attempt}]}}'}

@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicsieve.operators import projection
-from topicsieve.operators.collections import MODEL_KEY
 from topicsieve.operators.decision_model import predict_decisions
 from topicsieve.operators.heading_suggestion import suggest_headings
 from topicsieve.operators.relevance import predict_relevance
 from topicsieve.plans.compact_vectors import compress_vectors, reduce_vectors
 from topicsieve.queries import learning as queries
+from topicsieve.schemas import MODEL_KEY
 from topicsieve.sources.tables import read_table
 
 from . import made_up

@@ -21,7 +21,8 @@ ENTRIES, TOPICS = made_up.tied_entries(), made_up.odd_topics()
 
 @pytest.fixture
 def tables(spark, either_strategy):
-    return frame(spark, "topics", TOPICS), frame(spark, "collection_entries", ENTRIES).repartition(3)
+    entries = frame(spark, "collection_entries", ENTRIES)
+    return frame(spark, "topics", TOPICS), entries.repartition(3)
 
 
 def hits_of(topic: dict, ranked: list) -> list[dict]:
@@ -188,7 +189,8 @@ def assert_quantiles(result, topics, entries, error: float) -> None:
         assert own == sorted(own, key=lambda row: row["distance"])
         for row in own:
             positions = np.flatnonzero(distances == row["distance"]) + 1
-            miss = np.abs(positions - row["per_mille"] / 1000 * len(distances)).min(initial=math.inf)
+            wanted = row["per_mille"] / 1000 * len(distances)
+            miss = np.abs(positions - wanted).min(initial=math.inf)
             assert row["n_compared"] == len(distances) and miss <= 1 + error * len(distances)
 
 

@@ -24,7 +24,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Run a job once per delivery, then once more as if it had died before noting its last batch."""
+    """Run a job once per delivery, then again as if it had died before noting its last batch."""
 
     def with_restarts(table: str, job, *deliveries: list[dict]) -> None:
         inbox = tmp_path / "inbox"
@@ -116,7 +116,8 @@ def test_a_later_entry_can_push_out_an_equally_distant_one(spark, deliver, outpu
 def test_late_calls_correct_their_utc_hour_and_count_once(spark, deliver, output):
     def call(reply_id: int, minute: int, latency, status, attempt: int = 1) -> dict:
         timing = {"called_at": at(minute), "latency_ms": latency, "http_status": status}
-        return timing | {"reply_id": reply_id, "attempt": attempt, "reply_body": '{"embedding":[1]}'}
+        body = '{"embedding":[1]}'
+        return timing | {"reply_id": reply_id, "attempt": attempt, "reply_body": body}
 
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         deliver(

@@ -5,6 +5,7 @@ stand-in model.
 """
 
 import argparse
+import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicsieve.functions.article_fields import CORRECTED, LEGACY
 from topicsieve.models.configured import configured_max_tasks, configured_model
 from topicsieve.models.hashing import HashingModel
+from topicsieve.operators.cell_search import DEFAULT_EFFORT
 from topicsieve.operators.collections import inventory
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.encoder_training import question_pairs, title_pairs, train_encoder
@@ -21,9 +23,15 @@ from topicsieve.operators.search import SEARCH_SIZE
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans import articles, collections, ingest_files, ingest_records, topic_export
 from topicsieve.plans.search import search_text
+from topicsieve.plans.vector_index import VectorIndex
 from topicsieve.schemas import TABLES
 from topicsieve.session import build_session
-from topicsieve.sources.files import read_article_files, read_qa_files, read_topics
+from topicsieve.sources.files import (
+    read_article_files,
+    read_collection_dump,
+    read_qa_files,
+    read_topics,
+)
 from topicsieve.sources.scratch import scratch_scope
 from topicsieve.sources.store import CollectionStore
 from topicsieve.streaming import articles as article_streams
@@ -42,6 +50,12 @@ ARGUMENTS = {
     "checkpoint": {"help": "the folder where the stream keeps its progress"},
     "collection": {"help": "the name of a collection"},
     "text": {"help": "the question to search for"},
+    "name": {"help": "a module and function of topicsieve.queries, such as topics.topic_overlap"},
+    "tables": {"help": "a folder that holds the standard tables as <name>.parquet"},
+    "dump": {"help": "the output folder of an earlier dump"},
+    "index": {"help": "the folder of the vector index"},
+    "requests": {"help": "a Parquet table of embedded search requests"},
+    "--effort": {"type": float, "default": DEFAULT_EFFORT, "help": "more finds more, but slower"},
     "--collection": {"help": "the name of a collection"},
     "--articles": {"help": "journal XML files to learn from as well"},
     "--legacy": {"action": "store_true", "help": "use the older field rules, which lose data"},
@@ -144,6 +158,27 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _print(search_text(store, args.collection, args.text, _embedder(spark), args.hits))
 
 
+@command("store", "index")
+def build_index(spark: SparkSession, args: Namespace) -> None:
+    """Index every collection for approximate search."""
+    entries = CollectionStore.open(spark, args.store).entries()
+    VectorIndex.build(entries, args.index, within=["collection_name"], key=["doc_id"])
+
+
+@command("store", "index")
+def extend_index(spark: SparkSession, args: Namespace) -> None:
+    """Add the store's new entries to its index."""
+    VectorIndex.open(spark, args.index).add(CollectionStore.open(spark, args.store).entries())
+
+
+@command("index", "requests", "output", "--hits", "--effort")
+def search_index(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of requests approximately, and write the hits to a new Parquet folder."""
+    requests = _table(spark, "search_requests", args.requests).dropDuplicates(["request_id"])
+    index = VectorIndex.open(spark, args.index)
+    index.search(requests, "request_id", args.hits, args.effort).write.parquet(args.output)
+
+
 @command("store", "topics", "output", "--size", "--collection", "--stored-vectors")
 def export_topics(spark: SparkSession, args: Namespace) -> None:
     """Write one QA dataset per topic to a new run folder."""
@@ -209,6 +244,14 @@ def dump(spark: SparkSession, args: Namespace) -> None:
     collections.export_collections(entries, args.output)
 
 
+@command("dump", "store", "output")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Embed the records of a dump and add them to the collections that they came from."""
+    files = read_collection_dump(spark, f"{args.dump}/collections")
+    store = CollectionStore(spark, args.store)
+    ingest_files.fill_collections(files, store, _embedder(spark), args.output)
+
+
 @command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the store's live entries after many small changes."""
@@ -224,6 +267,14 @@ def train(spark: SparkSession, args: Namespace) -> None:
     train_encoder(pairs).save(spark, args.output)
 
 
+@command("name", "tables", "output")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries, and write its result to a new Parquet folder."""
+    module, _, function = args.name.partition(".")
+    chosen = getattr(importlib.import_module(f"topicsieve.queries.{module}"), function)
+    chosen(spark, args.tables).write.parquet(args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="topicsieve", description=__doc__)
     parser.add_argument("--master", help="where to run, if not started by spark-submit")

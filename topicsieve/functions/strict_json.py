@@ -73,7 +73,7 @@ def parse_object(text: Column) -> Column:
 
 
 def members(marked_object: Column) -> Column:
-    """One struct per distinct key: its ``name``, last marked ``value`` and if it is ``repeated``."""
+    """Per distinct key: its ``name``, its last marked ``value`` and if it is ``repeated``."""
     return _last_members(F.from_json(marked_object, "map<string,string>", _STRICT))
 
 

@@ -16,11 +16,10 @@ from topicsieve.functions.article_fields import (
 from topicsieve.functions.names import category_partition
 from topicsieve.operators.article_outline import outline_articles
 from topicsieve.operators.grouping import last_per_key, with_key_total
-from topicsieve.schemas import DOCUMENT_KEY
+from topicsieve.schemas import DOCUMENT_KEY, UPLOAD_ORDER
 from topicsieve.sources.scratch import materialize
 
 ARTICLE_COLUMNS = ["file_id", *ARTICLE_FIELDS, "category_partition"]
-UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
 
 def convert(
@@ -149,7 +148,7 @@ def contributors(files: DataFrame) -> DataFrame:
 
 
 def extraction_audit(files: DataFrame) -> DataFrame:
-    """Per category, what the legacy rules lose against the corrected ones. Files are parsed once."""
+    """Per category, what the legacy rules lose against the corrected ones, from one parse."""
     legacy = F.struct(*[field.alias(name) for name, field in LEGACY.fields().items()])
     both = readable(convert(files.select("xml_text"), CORRECTED, keep_parts=LEGACY.parts))
     old = F.col("old")

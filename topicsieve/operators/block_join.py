@@ -52,6 +52,13 @@ class Side:
         ((total,),) = rows.agg(F.sum(row_bytes)).collect()
         return cls(rows, rows.toArrow().combine_chunks() if (total or 0) <= limit else None)
 
+    def stays_whole(self, on: Sequence[str]) -> bool:
+        """Whether a kernel sees all side rows of its key at once, so that its result is final."""
+        if self.local is not None:
+            return True
+        tile_rows = int(self.rows.sparkSession.conf.get(*TILE_ROWS))
+        return self.rows.groupBy(*on).count().where(F.col("count") > tile_rows).isEmpty()
+
     def successor(self, rows: DataFrame) -> "Side":
         """The side of the next iteration, known to be no larger, with its lineage cut."""
         if self.local is None:

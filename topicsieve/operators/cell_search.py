@@ -58,7 +58,7 @@ def choose_cells(
     """
     if min(efforts) < 0:
         raise ValueError("effort cannot be negative")
-    columns, levels = queries.columns, np.sort(np.array(efforts, float))
+    levels = np.sort(np.array(efforts, float))
 
     def choose(block: pa.Table, own: pa.Table) -> pa.Table:
         sizes = own["n_rows"].to_numpy()
@@ -71,23 +71,25 @@ def choose_cells(
             level = (distances[query, cell, None] > reaches[query]).sum(axis=1)
             visits.append((query + start, cell, levels[level]))
         query, cell, least_effort = map(np.concatenate, zip(*visits))
-        return pa.table(
-            take_columns(block, columns, query)
-            | take_columns(own, ["cell_id", "n_rows"], cell)
-            | {"least_effort": least_effort}
-        )
+        columns = take_columns(own, ["cell_id", "n_rows"], cell) | {"least_effort": least_effort}
+        starts = pa.array(np.searchsorted(query, np.arange(len(block) + 1)), pa.int32())
+        items = pa.table(columns).to_struct_array().combine_chunks()
+        return block.append_column("visits", pa.ListArray.from_arrays(starts, items))
 
-    schema = f"{column_types(queries, columns)}, cell_id int, n_rows bigint, least_effort double"
-    return block_join(queries, cells, group, choose, schema)
+    visit_type = "struct<cell_id: int, n_rows: bigint, least_effort: double>"
+    schema = f"{column_types(queries, queries.columns)}, visits array<{visit_type}>"
+    # Written while there is still one row, and so one copy of the vector, per query.
+    chosen = materialize(block_join(queries, cells, group, choose, schema), "visits")
+    return chosen.select(*queries.columns, F.inline("visits"))
 
 
 def related_entries(
-    entries: DataFrame, k: int = 5, effort: float = DEFAULT_EFFORT, min_cell_rows: int = 256
+    entries: DataFrame, k: int = 5, effort: float = 0.5, min_cell_rows: int = 256
 ) -> DataFrame:
     """About the k nearest other entries of every entry, within its collection.
 
     Every entry is a query here, and sending one to a cell costs as much as hundreds of
-    comparisons. So cells are no smaller than ``min_cell_rows``.
+    comparisons. So cells are no smaller than ``min_cell_rows``, and need less effort in turn.
     """
     group = ["collection_name", "vector_length"]
     vectors = usable_vectors(entries, "entry_id", "collection_name")
@@ -97,11 +99,12 @@ def related_entries(
     targets = top_k(hashed, ["hash", *group, "embedding"], ["entry_id"], k + 1)
     targets = targets.select(*vectors.columns)
     targets = with_cell(targets, Side.measure(centres), group=group, row_key=["entry_id"])
-    targets = materialize(targets.withColumnRenamed("entry_id", "neighbour_id"), "cells")
+    targets = targets.drop("distance").withColumnRenamed("entry_id", "neighbour_id")
+    targets = materialize(targets, "cells")
     cells = describe_cells(mean_vectors(targets, group, "cell_id")).drop("sums")
     cells = materialize(cells, "centres")
     visits = choose_cells(vectors, Side.measure(cells), group, k + 1, [effort])
-    visits = materialize(visits.drop("n_rows", "least_effort"), "visits")
+    visits = visits.drop("n_rows", "least_effort")
     cell = [*group, "cell_id"]
     search = SimilarityJoin(Side.measure(visits), targets, ["entry_id"], ["neighbour_id"], cell)
     others = search.candidates(k + 1).where(F.col("entry_id") != F.col("neighbour_id"))

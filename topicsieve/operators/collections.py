@@ -11,13 +11,9 @@ from topicsieve.operators import export_ids
 from topicsieve.operators.grouping import first_per_key, having_key_in, number_rows
 from topicsieve.operators.partitioning import spread
 from topicsieve.operators.qa_records import last_versions
-from topicsieve.schemas import DOCUMENT_KEY
+from topicsieve.schemas import ADD_ORDER, DOCUMENT_KEY, ENTRY_ORDER, MODEL_KEY
 from topicsieve.sources.scratch import materialize
 
-MODEL_KEY = ["model_name", "vector_length"]
-ADD_ORDER = ["sent_at", "add_id"]
-ENTRY_ORDER = ["added_at", "entry_id"]
-
 
 def tagged_entries(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """The entries whose vector is usable and fits their collection's tag, with that tag."""

@@ -85,8 +85,5 @@ def distance_quantiles(
     vectors = usable_vectors(entries, "entry_id")
     summaries = block_join(vectors, queries, ["vector_length"], summarize, _SUMMARY)
     shares = summaries.groupBy("topic_id", salt(summaries, F.col("block_id")))
-    return (
-        shares.applyInArrow(thin, _SUMMARY)
-        .groupBy("topic_id")
-        .applyInArrow(read_off, "topic_id bigint, per_mille int, n_compared bigint, distance double")
-    )
+    schema = "topic_id bigint, per_mille int, n_compared bigint, distance double"
+    return shares.applyInArrow(thin, _SUMMARY).groupBy("topic_id").applyInArrow(read_off, schema)

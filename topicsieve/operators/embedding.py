@@ -101,7 +101,8 @@ class Embedder:
         return vectors
 
     def _call(self, threads: ThreadPoolExecutor, texts: list[str]) -> np.ndarray:
-        replies = threads.submit(self.model.embed, texts).result(self.timeout)
+        # The margin lets a model that has the same timeout report its slow texts one by one.
+        replies = threads.submit(self.model.embed, texts).result(1.02 * self.timeout)
         length = self.model.vector_length
         if not isinstance(replies, np.ndarray):
             failed = [np.nan] * length

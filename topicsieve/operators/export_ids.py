@@ -116,8 +116,10 @@ def _skips(counted: DataFrame, group: str) -> DataFrame:
     Each claim causes one skip. If it comes before the turn that would reach its slot, that slot is
     skipped. If it comes later, the claiming id finds its own slot 0 taken.
     """
+    # An id that one row wants, and that is no slot of another id, never needs a suffix.
+    in_play = (F.col("n_turns") > 1) | F.col("id").rlike(_SUFFIX)
     claims = (
-        counted.where(F.col("slot").isNotNull())
+        counted.where(F.col("slot").isNotNull() & in_play)
         .groupBy(group, "id", "slot")
         .agg(F.min("seen").alias("seen"))
         .select("*", _stem("id"))

@@ -26,6 +26,12 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def in_range_of(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows within a batch's range of ids. Where ids rise with time, the scan skips the rest."""
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    return rows.where(F.col(id_column).between(lowest, highest))
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable, totals: dict
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from topicsieve.functions.qa import is_held_out
 from topicsieve.functions.vectors import unit_length
 from topicsieve.operators.block_join import Side
 from topicsieve.operators.grouping import top_k
-from topicsieve.operators.kmeans import fit_cells, with_cell
-from topicsieve.operators.neighbours import usable_vectors
+from topicsieve.operators.kmeans import fit_cells
+from topicsieve.operators.neighbours import usable_vectors, with_nearest
 from topicsieve.operators.partitioning import spread
 from topicsieve.sources.scratch import materialize
 
@@ -39,13 +39,16 @@ def suggest_headings(entries: DataFrame, n_suggestions: int = 3) -> DataFrame:
     group = ["vector_length"]
     cell = [*group, "cell_id"]
     vectors = labelled_vectors(entries)
-    centres = Side.measure(fit_cells(vectors.where("trains"), group, lambda rows: 2 * F.sqrt(rows)))
+    training = vectors.where("trains")
+    centres = Side.measure(fit_cells(training, group, lambda rows: 2 * F.sqrt(rows)))
 
     def placed(rows: DataFrame) -> DataFrame:
-        return with_cell(rows, centres, group=group, row_key=["entry_id"])
+        found = with_nearest(rows, centres, 1, row_key=["entry_id"], target_id="cell_id")
+        return found.withColumn("cell_id", F.get("nearest", 0)["cell_id"])
 
-    votes = placed(vectors.where("trains")).select(*cell, F.explode("headings").alias("heading"))
-    votes = materialize(votes.groupBy(*cell, "heading").agg((-F.count("*")).alias("rarity")), "votes")
+    cast = placed(training).select(*cell, F.explode("headings").alias("heading"))
+    votes = cast.groupBy(*cell, "heading").agg((-F.count("*")).alias("rarity"))
+    votes = materialize(votes, "votes")
     in_order = F.sort_array(F.collect_list(F.struct("rarity", "heading")))["heading"]
     by_cell = (
         top_k(votes, cell, ["rarity", "heading"], n_suggestions)

@@ -26,6 +26,8 @@ from topicsieve.operators.partitioning import one_task_per_group
 from topicsieve.operators.scoring import nearest, squared_norms
 from topicsieve.sources.scratch import materialize
 
+# With no more cells than this, assigning vectors takes linear time and at most one shuffle.
+MAX_CELLS = 8192
 SAMPLE_PER_CENTRE = 40
 CENTRES_PER_TASK = 1024
 REGIONS_PER_SPLIT = 16
@@ -95,15 +97,16 @@ def fit_cells(
     vectors: DataFrame,
     group: Sequence[str],
     n_cells: Callable[[Column], Column] = F.sqrt,
+    max_cells: int | None = MAX_CELLS,
     centres_per_task: int = CENTRES_PER_TASK,
 ) -> DataFrame:
-    """About ``n_cells(rows)`` centres per group, as ``cell_id`` and ``embedding``.
+    """Each group's centres (``cell_id``, ``embedding``): ``n_cells(rows)``, up to ``max_cells``.
 
     They are learned from a sample of distinct vectors that grows with the number of cells. A
     sample too large for one task is first split into regions of similar vectors, which are fitted
     side by side.
     """
-    cells = F.greatest(F.round(n_cells(F.col("n_rows"))), F.lit(1))
+    cells = F.greatest(F.least(F.round(n_cells(F.col("n_rows"))), F.lit(max_cells)), F.lit(1))
     sample_size = cells * SAMPLE_PER_CENTRE
     largest = Observation()
     counts = count_vectors(vectors, group).observe(largest, F.max(cells).alias("cells"))
@@ -166,6 +169,14 @@ def _split_regions(sample: DataFrame, group: Sequence[str], limit: int) -> DataF
     return sample
 
 
+def _assign(block: pa.Table, centres: pa.Table, centre_id: str) -> tuple[np.ndarray, np.ndarray]:
+    """The id of each vector's nearest centre, ties to the lower, and its distance."""
+    ids = centres[centre_id].to_numpy()
+    order = np.argsort(ids)
+    pairs = nearest(to_matrix(block["embedding"]), to_matrix(centres["embedding"])[order], 1)
+    return ids[order][pairs.target], pairs.distance
+
+
 def with_cell(
     vectors: DataFrame,
     centres: Side,
@@ -174,9 +185,17 @@ def with_cell(
     row_key: Sequence[str],
     centre_id: str = "cell_id",
 ) -> DataFrame:
-    """Add the id of each vector's nearest centre; null if its group has none."""
-    found = with_nearest(vectors, centres, 1, row_key=row_key, target_id=centre_id, within=group)
-    return found.withColumn(centre_id, F.get("nearest", 0)[centre_id]).drop("nearest")
+    """Add each vector's nearest centre and the ``distance``. Groups without centres drop out."""
+
+    def assign(block: pa.Table, own: pa.Table) -> pa.Table:
+        ids, distances = _assign(block, own, centre_id)
+        return block.append_column(centre_id, [ids]).append_column("distance", [distances])
+
+    types = column_types(vectors, vectors.columns), column_types(centres.rows, [centre_id])
+    placed = block_join(vectors, centres, group, assign, ", ".join([*types, "distance double"]))
+    if centres.stays_whole(group):
+        return placed
+    return first_per_key(placed, row_key, ["distance", centre_id])
 
 
 def _block_sums(block: pa.Table, group: Sequence[str], label: str, labels: np.ndarray) -> pa.Table:
@@ -223,19 +242,18 @@ def move_centres(
     schema = f"{column_types(centres.rows, key)}, sums array<double>"
 
     def assign_and_sum(block: pa.Table, own: pa.Table) -> pa.Table:
-        own = own.sort_by(centre_id)
-        pairs = nearest(to_matrix(block["embedding"]), to_matrix(own["embedding"]), 1)
-        return _block_sums(block, group, centre_id, own[centre_id].to_numpy()[pairs.target])
+        return _block_sums(block, group, centre_id, _assign(block, own, centre_id)[0])
 
+    in_one_step = iterations > 0 and centres.stays_whole(group)
     for _ in range(iterations):
-        if centres.local is None:
-            placed = with_cell(vectors, centres, group=group, row_key=row_key, centre_id=centre_id)
-            partials = partial_sums(placed.dropna(subset=centre_id), group, centre_id)
-        else:
+        if in_one_step:
             partials = block_join(vectors, centres, group, assign_and_sum, schema)
+        else:
+            placed = with_cell(vectors, centres, group=group, row_key=row_key, centre_id=centre_id)
+            partials = partial_sums(placed, group, centre_id)
         moved = centres.rows.join(combine_sums(partials, group, centre_id), key, "left")
         moved = moved.withColumn("embedding", F.coalesce("mean", "embedding"))
         before, centres = centres, centres.successor(moved.select(*centres.rows.columns))
-        if centres.local is not None and centres.local.sort_by(order) == before.local.sort_by(order):
+        if centres.local and centres.local.sort_by(order) == before.local.sort_by(order):
             break
     return centres

@@ -80,10 +80,11 @@ class SimilarityJoin:
 
     def _pairs(self, choose: Callable[[np.ndarray, np.ndarray, pa.Table], Pairs]) -> DataFrame:
         query_key, target_key = self.query_key, self.target_key
+        by_key = [(name, "ascending") for name in target_key]
 
         def kernel(targets: pa.Table, queries: pa.Table) -> pa.Table:
             # The scoring breaks ties by position, so the targets go to it in key order.
-            order = pc.sort_indices(targets, [(name, "ascending") for name in target_key]).to_numpy()
+            order = pc.sort_indices(targets, by_key).to_numpy()
             keys = targets.select(target_key).take(order)
             vectors = to_matrix(queries["embedding"]), to_matrix(targets["embedding"])[order]
             pairs = choose(*vectors, keys)

@@ -10,9 +10,7 @@ from topicsieve.functions.replies import MAX_ATTEMPTS, reply_vector
 from topicsieve.functions.text import is_embeddable
 from topicsieve.operators.grouping import last_per_key
 from topicsieve.operators.partitioning import spread
-from topicsieve.schemas import DOCUMENT_KEY
-
-DELIVERY_ORDER = ["sent_at", "record_id"]
+from topicsieve.schemas import DELIVERY_ORDER, DOCUMENT_KEY
 
 
 def deliveries(records: DataFrame) -> DataFrame:

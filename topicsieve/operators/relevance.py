@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.operators.arrow_blocks import repeat_key, take_columns, to_lists, to_matrix
+from topicsieve.operators.arrow_blocks import repeat_key, take_columns, to_matrix
 from topicsieve.operators.block_join import Side, block_join
 from topicsieve.operators.heading_suggestion import labelled_vectors
 from topicsieve.operators.kmeans import mean_vectors
@@ -52,7 +52,8 @@ def _discriminants(topics: DataFrame, training: DataFrame) -> DataFrame:
     relevant = training.withColumn("heading", F.explode("headings")).join(
         topics, [*_GROUP, "heading"]
     )
-    known = mean_vectors(relevant, _GROUP, "topic_id").join(second_moments(training, _GROUP), _GROUP)
+    means = mean_vectors(relevant, _GROUP, "topic_id")
+    known = means.join(second_moments(training, _GROUP), _GROUP)
 
     def solve(topic: pa.Table) -> pa.Table:
         mean, covariance = mean_and_covariance(to_matrix(topic["moments"])[0])
@@ -65,7 +66,8 @@ def _discriminants(topics: DataFrame, training: DataFrame) -> DataFrame:
 
     solved = known.groupBy("topic_id").applyInArrow(solve, "topic_id bigint, weights array<double>")
     zeros = F.array_repeat(F.lit(0.0), F.col("vector_length") + 1)
-    return topics.join(solved, "topic_id", "left").withColumn("weights", F.coalesce("weights", zeros))
+    weights = F.coalesce("weights", zeros)
+    return topics.join(solved, "topic_id", "left").withColumn("weights", weights)
 
 
 def _count_scores(block: pa.Table, topics: pa.Table) -> pa.Table:
@@ -119,7 +121,8 @@ def fit_relevance(topics: DataFrame, vectors: DataFrame) -> DataFrame:
 def _predict(block: pa.Table, models: pa.Table) -> pa.Table:
     unlabelled = pc.list_value_length(block["headings"]).to_numpy() == 0
     predictions = []
-    for row, (scores, relevant) in enumerate(zip(_scores(block, models), _relevance(block, models))):
+    by_topic = zip(_scores(block, models), _relevance(block, models))
+    for row, (scores, relevant) in enumerate(by_topic):
         logits = models["slope"][row].as_py() * scores + models["intercept"][row].as_py()
         columns = take_columns(models, ["topic_id"], np.full(len(block), row)) | {
             "entry_id": block["entry_id"],

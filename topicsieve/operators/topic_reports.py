@@ -1,7 +1,8 @@
 """Reports on topic datasets: what they hold, how they overlap and how well they were chosen.
 
 ``hits`` is a ranked hit list with ``topic_id``, ``hit_rank`` and ``entry_id``, best read from a
-written table, since the reports use it more than once. A *depth* cuts it to each topic's first hits.
+written table, since the reports use it more than once. A *depth* cuts it to each topic's first
+hits.
 """
 
 from collections.abc import Sequence
@@ -134,7 +135,9 @@ def top_headings(hits: DataFrame, entries: DataFrame, n_headings: int = 10) -> D
         .withColumn("n_expected", F.try_divide(scaled_expected, F.lit(corpus_size)))
     )
     best = top_k(compared, ["topic_id"], ["shortfall", "heading"], n_headings, "heading_rank")
-    return best.select("topic_id", "heading_rank", "heading", "n_selected", "n_corpus", "n_expected")
+    return best.select(
+        "topic_id", "heading_rank", "heading", "n_selected", "n_corpus", "n_expected"
+    )
 
 
 def retrieval_quality(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from topicsieve.functions.qa import answer
 from topicsieve.functions.text import strip
 from topicsieve.operators.block_join import Side
-from topicsieve.operators.grouping import having_key_in, number_rows
-from topicsieve.operators.kmeans import mean_vectors, move_centres
+from topicsieve.operators.grouping import number_rows
+from topicsieve.operators.kmeans import mean_vectors, move_centres, with_cell
 from topicsieve.operators.neighbours import (
     SimilarityJoin,
     usable_vectors,
@@ -61,13 +61,10 @@ def within_radius(topics: DataFrame, entries: DataFrame, radius: float) -> DataF
     return ranked.select("topic_id", F.col("hit_rank").cast("int"), "entry_id", "distance")
 
 
-def _with_nearest_topics(entries: DataFrame, topics: Side, k: int) -> DataFrame:
-    return with_nearest(entries, topics, k, row_key=["entry_id"], target_id="topic_id")
-
-
 def assign_to_topics(topics: DataFrame, entries: DataFrame) -> DataFrame:
     """Add each entry's nearest and second nearest topic and their distances; nulls if none."""
-    found = _with_nearest_topics(entries, Side.measure(usable_vectors(topics, "topic_id")), 2)
+    targets = Side.measure(usable_vectors(topics, "topic_id"))
+    found = with_nearest(entries, targets, 2, row_key=["entry_id"], target_id="topic_id")
     first, second = F.get("nearest", 0), F.get("nearest", 1)
     return found.select(
         *entries.columns,
@@ -87,21 +84,11 @@ def seeded_clusters(topics: DataFrame, entries: DataFrame, iterations: int = 10)
     """Run k-means from the topic vectors; return each entry's final and first topic."""
     seeds = Side.measure(_in_double_precision(topics))
     vectors = usable_vectors(entries, "entry_id")
-    centres = move_centres(
-        vectors,
-        seeds,
-        iterations,
-        group=["vector_length"],
-        row_key=["entry_id"],
-        centre_id="topic_id",
-    )
-    best = F.get("nearest", 0)
-    comparable = having_key_in(vectors, seeds.rows, ["vector_length"])
-    started = _with_nearest_topics(comparable, seeds, 1).select(
-        "entry_id", "embedding", best["topic_id"].alias("first_topic_id")
-    )
-    ended = _with_nearest_topics(started, centres, 1).withColumn("best", best)
-    return ended.select("entry_id", "best.topic_id", "best.distance", "first_topic_id")
+    names = {"group": ["vector_length"], "row_key": ["entry_id"], "centre_id": "topic_id"}
+    centres = move_centres(vectors, seeds, iterations, **names)
+    started = with_cell(vectors, seeds, **names).withColumnRenamed("topic_id", "first_topic_id")
+    ended = with_cell(started.drop("distance"), centres, **names)
+    return ended.select("entry_id", "topic_id", "distance", "first_topic_id")
 
 
 def refined_selection(

@@ -7,9 +7,10 @@ from topicsieve.functions.article_fields import ARTICLE_FIELDS, CORRECTED, Artic
 from topicsieve.functions.metadata import metadata
 from topicsieve.functions.text import strip
 from topicsieve.operators import articles
-from topicsieve.operators.articles import ARTICLE_COLUMNS, UPLOAD_ORDER
+from topicsieve.operators.articles import ARTICLE_COLUMNS
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.grouping import having_key_in
+from topicsieve.schemas import UPLOAD_ORDER
 from topicsieve.sources.files import quarantined
 from topicsieve.sources.json_lines import (
     read_by_category,
@@ -123,7 +124,8 @@ class ArticleTable:
 
     def compact(self) -> None:
         """Rewrite the current articles alone, once replaced versions have piled up."""
-        self.tables.commit(replace={"articles": [self._stage_articles(self.read())], "replaced": []})
+        current = self._stage_articles(self.read())
+        self.tables.commit(replace={"articles": [current], "replaced": []})
 
     def _stage_articles(self, versions: DataFrame) -> str:
         by_category = with_category_folder(versions).hint("rebalance", "category_partition")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from topicsieve.functions.qa import file_fields
 from topicsieve.functions.text import is_embeddable
 from topicsieve.operators import collections
-from topicsieve.operators.collections import MODEL_KEY
 from topicsieve.operators.embedding import Embedder
-from topicsieve.schemas import DOCUMENT_KEY
+from topicsieve.operators.grouping import in_range_of
+from topicsieve.schemas import DOCUMENT_KEY, MODEL_KEY
 from topicsieve.sources.keyed_json import RECORDS_PER_FILE, write_keyed_json
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
@@ -76,7 +76,7 @@ def merge_collections(store: CollectionStore) -> DataFrame:
 
 
 def reembed_collections(
-    store: CollectionStore, embedder: Embedder, files_per_step: int = 20_000
+    store: CollectionStore, embedder: Embedder, files_per_step: int | None = None
 ) -> DataFrame:
     """Move all collections to another model, and return each entry's outcome and new vector.
 
@@ -90,8 +90,10 @@ def reembed_collections(
     old_tags = store.catalog().select("collection_name", F.col("model_name").alias("old_model"))
     done = tables.read(pending, "entry_id bigint")
     n_failed = 0
-    for portion in store.entries_in_steps(files_per_step):
-        texts = portion.drop("embedding").join(done, "entry_id", "left_anti")
+    cores = store.spark.sparkContext.defaultParallelism
+    for portion in store.entries_in_steps(files_per_step or 4 * cores):
+        finished = in_range_of(done, portion, "entry_id")
+        texts = portion.drop("embedding").join(finished, "entry_id", "left_anti")
         tried = Observation()
         embedded = embedder.documents(texts, "doc_text").observe(
             tried, F.count_if(F.col("status") == "failed").alias("failed")

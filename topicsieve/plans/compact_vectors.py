@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from topicsieve.operators import compression, projection
-from topicsieve.operators.collections import MODEL_KEY
 from topicsieve.operators.partitioning import spread
+from topicsieve.schemas import MODEL_KEY
 from topicsieve.sources.tables import write_table
 
 

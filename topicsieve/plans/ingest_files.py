@@ -7,10 +7,9 @@ from topicsieve.functions.metadata import encode_record, metadata
 from topicsieve.functions.qa import file_fields, retrieval_text, unstripped_retrieval_text
 from topicsieve.functions.text import is_embeddable
 from topicsieve.operators import qa_files
-from topicsieve.operators.articles import UPLOAD_ORDER
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.grouping import first_per_key, last_per_key
-from topicsieve.schemas import DOCUMENT_KEY, QA_COLUMNS
+from topicsieve.schemas import DOCUMENT_KEY, QA_COLUMNS, UPLOAD_ORDER
 from topicsieve.sources.files import quarantined
 from topicsieve.sources.json_lines import write_bounded_files
 from topicsieve.sources.scratch import materialize

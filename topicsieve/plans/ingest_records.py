@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from topicsieve.functions.metadata import encode_record, metadata
 from topicsieve.functions.qa import file_fields, retrieval_text, with_defaults
 from topicsieve.operators import qa_records
-from topicsieve.operators.collections import ENTRY_ORDER
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.grouping import first_per_key
 from topicsieve.operators.qa_records import ReplyLog
-from topicsieve.schemas import DOCUMENT_KEY, QA_COLUMNS
+from topicsieve.schemas import DOCUMENT_KEY, ENTRY_ORDER, QA_COLUMNS
 from topicsieve.sources.keyed_json import RECORDS_PER_FILE, write_keyed_json
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
@@ -83,6 +82,7 @@ def ingest_records(
     Writes ``<output>/collections``, in files of about ``records_per_file`` records, and lists
     short and failed documents with their reason in ``<output>/rejected``. A rerun replaces both.
     """
+    store.require_model(vectors.model_name, records)
     read = Observation()
     documents = vectors.documents(_documents(records), "rag_text")
     documents = materialize(documents.observe(read, F.count("*").alias("rows")), "documents")
@@ -114,6 +114,7 @@ def resume_ingest(
     Returns each document's ``outcome`` ('stored', 'too_short', 'failed' or 'added') and what the
     collection now holds for it. ``<output>/rejected`` lists those left for a later run.
     """
+    store.require_model(vectors.model_name, records)
     stored = store.matching(records)
     lacking = _documents(records).join(stored, DOCUMENT_KEY, "left_anti")
     tried = materialize(vectors.documents(lacking, "rag_text"), "documents")

@@ -198,7 +198,7 @@ def check_reingested(reingested: DataFrame, export: TopicExport, entries: DataFr
 
 
 def split_by_topic(topics: DataFrame, entries: DataFrame, output: str) -> DataFrame:
-    """Write every entry under its nearest topic, to ``<output>/entries/topic=<id or unassigned>``."""
+    """Write each entry to ``<output>/entries/topic=<its nearest topic's id, or unassigned>``."""
     folder = F.coalesce(F.col("topic_id").cast("string"), F.lit("unassigned"))
     assigned = assign_to_topics(topics, entries).withColumn("topic", folder)
     writer = assigned.write.option("partitionOverwriteMode", "static")

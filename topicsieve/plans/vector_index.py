@@ -55,12 +55,14 @@ class VectorIndex:
         *,
         within: Sequence[str] = (),
         key: Sequence[str] = ("entry_id",),
+        max_cells: int | None = kmeans.MAX_CELLS,
         refinements: int = 0,
     ) -> "VectorIndex":
         """Index ``entries``, in place of whatever the index at ``root`` held.
 
         ``key`` identifies an entry within its group and breaks ties. Centres are learned from a
-        sample; each of the ``refinements`` improves them with a scan of all vectors.
+        sample; each of the ``refinements`` improves them with a scan of all vectors. Past
+        ``max_cells`` in a group, cells grow instead of multiplying, which keeps the build linear.
         """
         group = list(dict.fromkeys([*within, "vector_length"]))
         vectors = usable_vectors(entries, *key, *group)
@@ -71,7 +73,7 @@ class VectorIndex:
             "group_types": column_types(vectors, group),
         }
         index = cls(TableSet(entries.sparkSession, root), layout)
-        centres = Side.measure(kmeans.fit_cells(vectors, group))
+        centres = Side.measure(kmeans.fit_cells(vectors, group, max_cells=max_cells))
         centres = kmeans.move_centres(
             vectors, centres, refinements, group=group, row_key=[*group, *key]
         )
@@ -106,6 +108,7 @@ class VectorIndex:
         """Write vectors by cell; return the folder and the partial sums of its cells."""
         placed = (
             kmeans.with_cell(vectors, centres, group=self.group, row_key=[*self.group, *self.key])
+            .drop("distance")
             .withColumns({"load_no": F.lit(load_no), "cell_folder": _cell_folder(F.col("cell_id"))})
             .hint("rebalance", "cell_folder", *self.group)
             .sortWithinPartitions("cell_folder", *self.group, "cell_id")
@@ -156,7 +159,7 @@ class VectorIndex:
         """
         vectors = usable_vectors(queries, query_key, *self.group)
         visits = choose_cells(vectors, self._centres(), self.group, k, [effort])
-        return self._join_cells(materialize(visits, "visits"), [query_key]).nearest(k)
+        return self._join_cells(visits, [query_key]).nearest(k)
 
     def _centres(self) -> Side:
         return Side.measure(self.cells().drop("sums"))
@@ -180,7 +183,7 @@ class VectorIndex:
             return repeated.where(F.col("effort") >= F.col("least_effort"))
 
         vectors = usable_vectors(queries, query_key, *self.group)
-        visits = materialize(choose_cells(vectors, self._centres(), self.group, k, efforts), "visits")
+        visits = choose_cells(vectors, self._centres(), self.group, k, efforts)
         found = self._join_cells(visits, [query_key, "least_effort"]).candidates(k)
         exact = SimilarityJoin.between(
             vectors, self.entries(), query_key=[query_key], target_key=self.key, within=self.group

@@ -14,20 +14,10 @@ from topicsieve.plans.collections import (
     retire_other_models,
     with_collection_size,
 )
+from topicsieve.queries.inputs import working_store
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.scratch import scratch_path
-from topicsieve.sources.store import CollectionStore
-from topicsieve.sources.tables import read_table, table_path
-
-
-def working_store(spark: SparkSession, sf_dir: str) -> CollectionStore:
-    """A new store that starts with the folder's catalog and entries, and leaves them untouched."""
-    return CollectionStore.adopt(
-        spark,
-        scratch_path(spark, "store"),
-        table_path(sf_dir, "collection_entries"),
-        table_path(sf_dir, "collection_catalog"),
-    )
+from topicsieve.sources.tables import read_table
 
 
 def _entries(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Pieces shared by the ``*_sql`` modules.
 
 Those modules state query results a second time, as plain DuckDB SQL over the same tables. The SQL
-compares everything with everything and is meant for small data: the tests check the jobs against it.
+compares everything with everything and is meant for small data: the tests check the jobs
+against it.
 """
 
 SPACE = (

@@ -11,9 +11,10 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.qa_records import ReplyLog
 from topicsieve.plans.ingest_files import extract_records, ingest_qa_files, validate_qa_files
 from topicsieve.plans.ingest_records import ingest_records, resume_ingest
+from topicsieve.queries.inputs import working_store
 from topicsieve.sources.scratch import scratch_path
 from topicsieve.sources.store import CollectionStore
-from topicsieve.sources.tables import read_table, table_path
+from topicsieve.sources.tables import read_table
 
 
 def qa_file_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,9 +50,7 @@ def qa_ingest_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def qa_ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's outcome when an ingest restarts on the entries stored so far."""
-    output = scratch_path(spark, "ingest")
-    entries_path = table_path(sf_dir, "collection_entries")
-    store = CollectionStore.adopt(spark, f"{output}/store", entries_path)
+    store, output = working_store(spark, sf_dir, catalog=False), scratch_path(spark, "ingest")
     service = ReplyLog(read_table(spark, sf_dir, "embedding_replies"))
     return resume_ingest(read_table(spark, sf_dir, "qa_records"), store, service, output)
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicsieve.operators.collections import MODEL_KEY, tagged_entries
+from topicsieve.operators.collections import tagged_entries
 from topicsieve.operators.decision_model import predict_decisions
 from topicsieve.operators.heading_suggestion import suggest_headings
 from topicsieve.operators.relevance import predict_relevance
 from topicsieve.plans.compact_vectors import compress_vectors, reduce_vectors
+from topicsieve.schemas import MODEL_KEY
 from topicsieve.sources.scratch import scratch_path
 from topicsieve.sources.tables import read_table
 

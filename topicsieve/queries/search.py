@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from topicsieve.functions.metadata import restore_column, restore_record
 from topicsieve.functions.vectors import is_usable
 from topicsieve.operators import cell_search
-from topicsieve.operators.collections import MODEL_KEY, judge_adds, tagged_entries
+from topicsieve.operators.collections import judge_adds, tagged_entries
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.search import SEARCH_SIZE, nearest_to_vector, search_vectors
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans.ingest_files import fill_collections
 from topicsieve.plans.search import search_texts
 from topicsieve.plans.vector_index import VectorIndex
+from topicsieve.schemas import MODEL_KEY
 from topicsieve.sources.scratch import materialize, scratch_path
 from topicsieve.sources.store import CollectionStore
 from topicsieve.sources.tables import read_table
@@ -42,8 +43,8 @@ def nearest_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def semantic_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact five nearest documents of every search request, with their text and metadata."""
-    entries, payload = read_table(spark, sf_dir, "collection_entries"), ("doc_id", "doc_text", "meta")
-    hits = search_vectors(_requests(spark, sf_dir), entries, payload=payload)
+    entries = read_table(spark, sf_dir, "collection_entries")
+    hits = search_vectors(_requests(spark, sf_dir), entries, payload=("doc_id", "doc_text", "meta"))
     return hits.select(
         "request_id", "hit_rank", "entry_id", "doc_id", "distance", "doc_text", *restore_record()
     )
@@ -65,7 +66,8 @@ def ann_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries = read_table(spark, sf_dir, "collection_entries")
     counted = tagged_entries(entries, read_table(spark, sf_dir, "collection_catalog"))
     root = scratch_path(spark, "index")
-    return VectorIndex.build(counted, root, within=MODEL_KEY, refinements=2).centre_distances()
+    index = VectorIndex.build(counted, root, within=MODEL_KEY, max_cells=None, refinements=3)
+    return index.centre_distances()
 
 
 def ann_search(spark: SparkSession, sf_dir: str) -> DataFrame:

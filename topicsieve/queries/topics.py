@@ -10,10 +10,11 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.scoring import Distance
 from topicsieve.plans import topic_export
 from topicsieve.plans.selection_table import SelectionTable
+from topicsieve.queries.inputs import working_store
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.scratch import materialize, scratch_path
 from topicsieve.sources.store import CollectionStore
-from topicsieve.sources.tables import read_table, table_path
+from topicsieve.sources.tables import read_table
 
 SELECTION_RADIUS = 1.0
 
@@ -28,9 +29,7 @@ def _hits_and_entries(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Data
 
 
 def _export(spark: SparkSession, sf_dir: str) -> topic_export.TopicExport:
-    output = scratch_path(spark, "topic-export")
-    entries_path = table_path(sf_dir, "collection_entries")
-    store = CollectionStore.adopt(spark, f"{output}/store", entries_path)
+    store, output = working_store(spark, sf_dir, catalog=False), scratch_path(spark, "topic-export")
     return topic_export.export_topic_datasets(store, read_table(spark, sf_dir, "topics"), output)
 
 

@@ -31,6 +31,14 @@ QA_LIST_COLUMNS = ["contexts", "context_labels", "meshes"]
 
 # A document is named by its collection and its id there.
 DOCUMENT_KEY = ["collection_name", "doc_id"]
+# Vectors can only be mixed where both of these agree.
+MODEL_KEY = ["model_name", "vector_length"]
+
+# What makes one version of a document or article later than another, in each kind of table.
+UPLOAD_ORDER = ["uploaded_at", "file_id"]
+DELIVERY_ORDER = ["sent_at", "record_id"]
+ADD_ORDER = ["sent_at", "add_id"]
+ENTRY_ORDER = ["added_at", "entry_id"]
 
 # ``doc_id`` is an older name for ``id``; the last two keys describe articles.
 METADATA_KEYS = ["id", "doc_id", *QA_METADATA_KEYS.values(), "category", "publication_date"]

@@ -19,17 +19,21 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _whole_files(reader: Reader, path: str, text_column: str) -> DataFrame:
-    files = reader.option("recursiveFileLookup", "true").text(path, wholetext=True)
+def _describe(texts: DataFrame, text_column: str, *others: Column) -> DataFrame:
     file_path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return files.select(
+    return texts.select(
         F.xxhash64(file_path, modified).alias("file_id"),
         file_path.alias("file_path"),
         modified.alias("uploaded_at"),
         F.make_valid_utf8("value").alias(text_column),
+        *others,
     )
 
 
+def _whole_files(reader: Reader, path: str, text_column: str) -> DataFrame:
+    return _describe(reader.text(path, wholetext=True, recursiveFileLookup=True), text_column)
+
+
 def read_article_files(reader: Reader, path: str) -> DataFrame:
     """Journal XML files, through ``spark.read`` or ``spark.readStream``."""
     if is_table(path):
@@ -52,6 +56,13 @@ def read_qa_files(reader: Reader, path: str, collection: Column | str | None = N
     return files if collection is None else files.withColumn("collection_name", F.lit(collection))
 
 
+def read_collection_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed QA files of a dump, each meant for the collection that its folder is named for."""
+    reader = spark.read.schema("value string, collection_name string, part string")
+    collection = F.coalesce("collection_name", F.lit("")).alias("collection_name")
+    return _describe(reader.text(path, wholetext=True), "json_text", collection)
+
+
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
     """A table of topics, or a text file with one description per line.
 

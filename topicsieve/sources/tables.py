@@ -12,7 +12,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, **options) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, *paths: str, **options
+) -> DataFrame:
     return spark.read.schema(schema).options(**options).parquet(*map(literal, paths))
 
 

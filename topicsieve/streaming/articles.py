@@ -11,7 +11,7 @@ from topicsieve.sources.json_lines import read_by_category, with_category_folder
 
 
 def convert_articles(files: DataFrame, output: str) -> DataStreamWriter:
-    """Append articles by category to ``<output>/area=articles``, other files to ``area=quarantine``.
+    """Append articles by category to ``<output>/area=articles``, the rest to ``area=quarantine``.
 
     One file sink writes both areas, so each file is parsed once and recorded exactly once.
     """

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicsieve.operators.collections import ADD_ORDER, with_fault
+from topicsieve.operators.collections import with_fault
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.grouping import first_per_key
 from topicsieve.plans.collections import adds_as_entries
 from topicsieve.plans.ingest_files import update_collections
-from topicsieve.schemas import DOCUMENT_KEY
+from topicsieve.schemas import ADD_ORDER, DOCUMENT_KEY
 from topicsieve.sources.store import CollectionStore
 from topicsieve.sources.tables import write_table
 from topicsieve.streaming.running import for_each_batch
