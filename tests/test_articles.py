@@ -11,6 +11,7 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.plans.articles import ArticleTable, convert_articles, ingest_articles
 from topicsieve.queries import articles as queries
 from topicsieve.queries.streams import stream_article_etl
+from topicsieve.sources.files import read_article_files
 from topicsieve.sources.store import CollectionStore
 
 from . import dom_articles as dom
@@ -99,6 +100,15 @@ def test_write_error_fails_the_job(spark, tmp_path):
         convert_articles(uploaded(spark, [made_up.FULL_ARTICLE]), f"{tmp_path}/taken")
 
 
+def test_files_in_a_folder_are_read_in_their_declared_encoding(spark, tmp_path):
+    (tmp_path / "xml").mkdir()
+    for declared, used in {"ISO-8859-1": "latin-1", "UTF-16": "utf-16", "none": "latin-1"}.items():
+        text = f'<?xml version="1.0" encoding="{declared}"?>' + made_up.article(pmc=f"é {declared}")
+        (tmp_path / "xml" / f"{declared}.xml").write_bytes(text.encode(used))
+    converted = convert_articles(read_article_files(spark.read, f"{tmp_path}/xml"), str(tmp_path))
+    assert {row["pmc_id"] for row in rows(converted)} == {"é ISO-8859-1", "é UTF-16"}
+
+
 def test_external_entities_are_never_read(spark, tmp_path):
     (tmp_path / "outside.txt").write_text("leaked")
     doctype = f'<!DOCTYPE article SYSTEM "a.dtd" [<!ENTITY x SYSTEM "{tmp_path}/outside.txt">]>'

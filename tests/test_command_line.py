@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from topicsieve.cli import main
 
@@ -87,6 +88,19 @@ def test_store_maintenance(call, inputs):
     assert (listed["collection_name"], listed["n_entries"]) == ("merged_token-hash-64_64", 2)
 
 
+def test_saved_vectors_are_loaded_once_and_damage_is_an_error(call, inputs):
+    saved = {"doc_id": "a", "QUESTION": "Why?", "rag_text": "Why?", "embedding": [0.5, 1]}
+    without_vector = saved | {"doc_id": "short", "embedding": []}
+    (inputs / "lines.json").write_text("\n".join(map(json.dumps, [saved, without_vector])))
+    (inputs / "keyed.json").write_text(json.dumps({"a": saved, "b": saved}, indent=2))
+    assert call("reload ~/lines.json ~/store m --collection c") == ["wrote 1 documents"]
+    assert call("reload ~/keyed.json ~/store m --collection c --keyed") == ["wrote 1 documents"]
+    with pytest.raises(PySparkException, match="name the collection"):
+        call("reload ~/lines.json ~/other-store m")
+    with pytest.raises(PySparkException, match="unreadable"):
+        call("reload ~/lines.json ~/other-store m --collection c --keyed")
+
+
 def test_index_follows_the_store(call, inputs):
     request = {"request_id": 1, "collection_name": "n", "embedding": [1.0, 1.0]}
     pq.write_table(arrow_table("search_requests", [request]), inputs / "requests.parquet")

@@ -28,6 +28,8 @@ STATEMENTS = {
     ingest.qa_schema_profile: ingest_sql.QA_SCHEMA_PROFILE,
     ingest.qa_ingest: ingest_sql.QA_INGEST,
     ingest.qa_ingest_keyed: ingest_sql.QA_INGEST_KEYED,
+    ingest.qa_ingest_reload: ingest_sql.QA_INGEST_RELOAD,
+    ingest.qa_ingest_keyed_reload: ingest_sql.QA_INGEST_KEYED_RELOAD,
     ingest.qa_ingest_resume: ingest_sql.QA_INGEST_RESUME,
     ingest.ingest_run_counts: ingest_sql.INGEST_RUN_COUNTS,
     ingest.qa_retrieval_text: ingest_sql.QA_RETRIEVAL_TEXT,

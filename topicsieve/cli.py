@@ -22,6 +22,7 @@ from topicsieve.operators.encoder_training import question_pairs, title_pairs, t
 from topicsieve.operators.search import SEARCH_SIZE
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans import articles, collections, ingest_files, ingest_records, topic_export
+from topicsieve.plans.reload import load_saved, read_saved_keyed, read_saved_lines
 from topicsieve.plans.search import search_text
 from topicsieve.plans.vector_index import VectorIndex
 from topicsieve.schemas import TABLES
@@ -52,6 +53,9 @@ ARGUMENTS = {
     "text": {"help": "the question to search for"},
     "name": {"help": "a module and function of topicsieve.queries, such as topics.topic_overlap"},
     "tables": {"help": "a folder that holds the standard tables as <name>.parquet"},
+    "saved": {"help": "the embedded records that an ingest saved as JSON"},
+    "model": {"help": "the name of the model that made the vectors"},
+    "--keyed": {"action": "store_true", "help": "the files are keyed JSON, not JSON Lines"},
     "dump": {"help": "the output folder of an earlier dump"},
     "index": {"help": "the folder of the vector index"},
     "requests": {"help": "a Parquet table of embedded search requests"},
@@ -151,6 +155,14 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     _print(result.groupBy("outcome").count())
 
 
+@command("saved", "store", "model", "--keyed", "--collection")
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Add records that were saved with their vectors, without embedding them again."""
+    read = read_saved_keyed if args.keyed else read_saved_lines
+    saved = read(spark, args.saved, args.collection)
+    print(f"wrote {load_saved(saved, CollectionStore(spark, args.store), args.model)} documents")
+
+
 @command("store", "collection", "text", "--hits")
 def search(spark: SparkSession, args: Namespace) -> None:
     """Print the documents nearest to a question, with their distance and metadata."""

@@ -3,7 +3,7 @@
 Two habits of ``from_json`` would let bad data through.
 
 It stops after the first value and ignores trailing text. So the text is parsed between two
-seals that hold its own hash: only if it is exactly one value do the seals come out first and
+random seals, which no input can know: only if it is exactly one value do they come out first and
 third.
 
 It reads any value as a string when asked to, so the string ``"[1]"`` and the list ``[1]`` look
@@ -11,6 +11,7 @@ alike. So ``parse_object`` first *marks* every JSON string with a leading space.
 character of a marked value then tells its type, and ``plain_text`` takes the marks off again.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -23,6 +24,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = secrets.token_hex(8)
 _MARKED_STRING = r'" ((?:[^"\\]++|\\.)*+)"'
 
 
@@ -30,15 +32,13 @@ def _parse_sealed(
     text: Column, value_type: str, seal_json: str, read_seal: Callable[[Column], Column]
 ) -> Column:
     """The array ``[seal, value, seal]``; null unless ``text`` is one value of ``value_type``."""
-    digest = F.xxhash64(text).cast("string")
-    before, after = seal_json.split("%s")
-    seal = F.concat(F.lit(before), digest, F.lit(after))
-    wrapped = F.concat(F.lit('{"sealed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    seal = seal_json % _SEAL
+    wrapped = F.concat(F.lit(f'{{"sealed":[{seal},'), text, F.lit(f",{seal}]}}"))
 
     def if_intact(parsed: Column) -> Column:
         values = parsed["sealed"]
         first, third = read_seal(F.get(values, 0)), read_seal(F.get(values, 2))
-        return F.when(parsed["corrupt"].isNull() & (first == digest) & (third == first), values)
+        return F.when(parsed["corrupt"].isNull() & (first == _SEAL) & (third == _SEAL), values)
 
     schema = f"sealed array<{value_type}>, corrupt string"
     return let(F.from_json(wrapped, schema, _STRICT), if_intact)

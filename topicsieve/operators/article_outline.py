@@ -23,7 +23,7 @@ from topicsieve.operators.partitioning import spread
 FILES_PER_BATCH = 256
 
 
-def _parse(xml_text: str) -> Element:
+def _parse(content: str | bytes) -> Element:
     """Names stay as written. No DTD is fetched; the named characters one would define are known."""
     tree = TreeBuilder()
     parser = expat.ParserCreate()
@@ -31,7 +31,7 @@ def _parse(xml_text: str) -> Element:
     parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
     parser.CharacterDataHandler = tree.data
     parser.SkippedEntityHandler = lambda name, _: tree.data(html5.get(f"{name};", ""))
-    parser.Parse(xml_text, True)
+    parser.Parse(content, True)
     return tree.close()
 
 
@@ -177,15 +177,17 @@ _PARTS = {
 }
 
 
-def _outline(xml_text: str | None, parts: Sequence[str]) -> dict:
-    if not xml_text or not xml_text.strip(ASCII_SPACE):
-        return {"status": "empty", "unreadable_text": xml_text}
+def _outline(content: bytes | None, parts: Sequence[str]) -> dict:
+    text = None if content is None else content.decode(errors="replace")
+    if not text or not text.strip(ASCII_SPACE):
+        return {"status": "empty", "unreadable_text": text}
     try:
-        root = _parse(xml_text)
-    except expat.ExpatError:
-        return {"status": "malformed", "unreadable_text": xml_text}
+        # Only a file that is not UTF-8 is read in the encoding that it declares.
+        root = _parse(text if text.encode() == content else content)
+    except (expat.ExpatError, LookupError, ValueError):
+        return {"status": "malformed", "unreadable_text": text}
     if root.tag != "article":
-        return {"status": "not_article", "unreadable_text": xml_text}
+        return {"status": "not_article", "unreadable_text": text}
     return {"status": "ok"} | {part: _PARTS[part][0](root) for part in parts}
 
 
@@ -204,10 +206,11 @@ def outline_articles(files: DataFrame, parts: Sequence[str]) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), FILES_PER_BATCH):
                 some = batch.slice(start, FILES_PER_BATCH)
-                outlines = [_outline(text, parts) for text in some["xml_text"].to_pylist()]
+                outlines = [_outline(content, parts) for content in some["xml_text"].to_pylist()]
                 columns = pa.RecordBatch.from_pylist(outlines, arrow_schema).columns
                 yield pa.record_batch(
                     some.select(kept.names).columns + columns, names=kept.names + added.names
                 )
 
-    return spread(files).mapInArrow(outline, StructType(kept.fields + added.fields))
+    as_bytes = files.withColumn("xml_text", files["xml_text"].cast("binary"))
+    return spread(as_bytes).mapInArrow(outline, StructType(kept.fields + added.fields))

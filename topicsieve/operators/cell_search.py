@@ -21,7 +21,7 @@ from topicsieve.operators.scoring import estimate
 from topicsieve.sources.scratch import materialize
 
 DEFAULT_EFFORT = 0.7
-MIN_CANDIDATES = 64
+CANDIDATES_PER_EFFORT = 90
 
 
 def describe_cells(cell_sums: DataFrame) -> DataFrame:
@@ -31,18 +31,26 @@ def describe_cells(cell_sums: DataFrame) -> DataFrame:
     return described.withColumnRenamed("mean", "embedding")
 
 
-def _reach(
-    distances: np.ndarray, sizes: np.ndarray, spread: float, k: int, effort: float
-) -> np.ndarray:
-    """For each query, the distance up to which it visits cell centres."""
-    wanted = min(max(k, MIN_CANDIDATES * min(effort / DEFAULT_EFFORT, 1)), sizes.sum())
+def _distance_to_enough(distances: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
+    """For each query, how far it must go for the cells on its way to hold ``wanted`` vectors."""
+    wanted = min(wanted, sizes.sum())
     last_cell = distances.argmin(axis=1)
     short = np.flatnonzero(sizes[last_cell] < wanted)
     order = np.argsort(distances[short], axis=1)
     enough = (np.cumsum(sizes[order], axis=1) >= wanted).argmax(axis=1)
     last_cell[short] = order[np.arange(len(short)), enough]
-    needed = distances[np.arange(len(distances)), last_cell]
-    return needed + effort * np.sqrt(np.maximum(needed, spread) * spread)
+    return distances[np.arange(len(distances)), last_cell]
+
+
+def _reach(
+    distances: np.ndarray, sizes: np.ndarray, spread: float, k: int, effort: float
+) -> np.ndarray:
+    """For each query, the distance up to which it visits cell centres."""
+    needed = _distance_to_enough(distances, sizes, k)
+    margin = effort * np.sqrt(np.maximum(needed, spread) * spread)
+    # The centres of very small cells say little, so those are visited by count as well.
+    by_count = _distance_to_enough(distances, sizes, effort * CANDIDATES_PER_EFFORT)
+    return np.maximum(needed + margin, by_count)
 
 
 def choose_cells(

@@ -27,6 +27,9 @@ from topicsieve.operators.scoring import (
 )
 from topicsieve.sources.scratch import materialize
 
+# Picks pairs, given query vectors, target vectors and the first column of the targets' key.
+Choice = Callable[[np.ndarray, np.ndarray, pa.ChunkedArray], Pairs]
+
 
 def usable_vectors(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that can be compared, with ``columns``, ``embedding`` and its ``vector_length``."""
@@ -78,40 +81,45 @@ class SimilarityJoin:
         """The same join after the queries got new vectors of the same length."""
         return replace(self, queries=self.queries.successor(queries))
 
-    def _pairs(self, choose: Callable[[np.ndarray, np.ndarray, pa.Table], Pairs]) -> DataFrame:
+    def _pairs(self, choose: Choice, carry: Sequence[str] = ()) -> DataFrame:
         query_key, target_key = self.query_key, self.target_key
+        target_columns = [*target_key, *carry]
         by_key = [(name, "ascending") for name in target_key]
 
         def kernel(targets: pa.Table, queries: pa.Table) -> pa.Table:
             # The scoring breaks ties by position, so the targets go to it in key order.
             order = pc.sort_indices(targets, by_key).to_numpy()
-            keys = targets.select(target_key).take(order)
             vectors = to_matrix(queries["embedding"]), to_matrix(targets["embedding"])[order]
-            pairs = choose(*vectors, keys)
+            pairs = choose(*vectors, targets[target_key[0]].take(order))
             return pa.table(
                 take_columns(queries, query_key, pairs.query)
-                | take_columns(keys, target_key, pairs.target)
+                | take_columns(targets, target_columns, order[pairs.target])
                 | {"distance": pairs.distance}
             )
 
-        keys = column_types(self.queries.rows, query_key), column_types(self.targets, target_key)
-        schema = ", ".join([*keys, "distance double"])
+        schema = (
+            f"{column_types(self.queries.rows, query_key)}, "
+            f"{column_types(self.targets, target_columns)}, distance double"
+        )
         return block_join(self.targets, self.queries, self.on, kernel, schema)
 
-    def candidates(self, k: int) -> DataFrame:
-        """Each query's k nearest targets in every block: a superset of its k nearest."""
+    def candidates(self, k: int, carry: Sequence[str] = ()) -> DataFrame:
+        """Each query's k nearest targets in every block: a superset of its k nearest.
+
+        ``carry`` names further columns of the targets to keep, such as ``embedding``.
+        """
         if k < 1:
             raise ValueError("k must be at least 1")
         distance = self.distance
-        return self._pairs(lambda queries, targets, _: nearest(queries, targets, k, distance))
+        return self._pairs(lambda asked, targets, _: nearest(asked, targets, k, distance), carry)
 
     def rank(self, candidates: DataFrame, k: int) -> DataFrame:
         """Keep each query's k best candidates and number them in ``hit_rank``."""
         return top_k(candidates, self.query_key, ["distance", *self.target_key], k)
 
-    def nearest(self, k: int) -> DataFrame:
+    def nearest(self, k: int, carry: Sequence[str] = ()) -> DataFrame:
         """Each query's k nearest targets, with ``hit_rank``."""
-        return self.rank(self.candidates(k), k)
+        return self.rank(self.candidates(k, carry), k)
 
     def nearest_owners(self, k: int) -> DataFrame:
         """Like ``nearest``, but only the nearest target of each owner counts.
@@ -120,8 +128,8 @@ class SimilarityJoin:
         """
         owner, distance = self.target_key[0], self.distance
 
-        def choose(queries: np.ndarray, targets: np.ndarray, table: pa.Table) -> Pairs:
-            owners = table[owner].combine_chunks().dictionary_encode().indices.to_numpy()
+        def choose(queries: np.ndarray, targets: np.ndarray, names: pa.ChunkedArray) -> Pairs:
+            owners = names.combine_chunks().dictionary_encode().indices.to_numpy()
             return nearest_owners(queries, targets, owners, k, distance)
 
         order = ["distance", *self.target_key]

@@ -7,7 +7,7 @@ from topicsieve.functions import strict_json
 from topicsieve.functions.qa import with_defaults
 from topicsieve.functions.text import ASCII_SPACE
 from topicsieve.operators.partitioning import spread
-from topicsieve.schemas import QA_COLUMNS, QA_FILE_FIELDS, QA_LIST_COLUMNS
+from topicsieve.schemas import QA_FILE_FIELDS, QA_LIST_COLUMNS
 
 
 def _parse(files: DataFrame) -> DataFrame:
@@ -39,23 +39,27 @@ def _explode_records(files: DataFrame) -> DataFrame:
     return parsed.select(*parsed.drop("members").columns, records).hint("rebalance")
 
 
-def unpack(files: DataFrame) -> DataFrame:
+def unpack(files: DataFrame, *, embedded: bool = False) -> DataFrame:
     """One typed row per record, and one row without ``doc_id`` per file that is not 'ok'.
 
     A repeated key keeps its last value, and values that are no objects give no row. Absent, null
-    and wrongly typed fields become '' or []; unknown fields are dropped.
+    and wrongly typed fields become '' or []; unknown fields are dropped. Files that an ingest saved
+    are ``embedded``: their records also have ``rag_text`` and ``embedding``.
     """
     record, values = F.col("record"), F.col("values")
 
     def typed(name: str) -> Column:
+        if name == "embedding":
+            return F.from_json(values[name], "array<float>")
         read = strict_json.list_texts if name in QA_LIST_COLUMNS else strict_json.scalar_text
         return read(values[name])
 
+    names = QA_FILE_FIELDS | {name: name for name in ("rag_text", "embedding") if embedded}
     return (
         _explode_records(files)
         .where(record.isNotNull() | (F.col("status") != "ok"))
-        .withColumn("values", strict_json.fields(record["value"], QA_FILE_FIELDS))
-        .withColumns({"doc_id": record["name"]} | {name: typed(name) for name in QA_COLUMNS})
+        .withColumn("values", strict_json.fields(record["value"], names))
+        .withColumns({"doc_id": record["name"]} | {name: typed(name) for name in names})
         .withColumns(with_defaults())
         .drop("record", "values")
     )

@@ -17,8 +17,8 @@ METRICS = ("l2", "cosine", "inner_product")
 
 MATRIX_CELLS = 2**21
 MEASURED_NUMBERS = 2**16
-# From this many rows in both blocks, finding copies costs little next to the product.
-MIN_ROWS_TO_SKIP_COPIES = 1024
+# In blocks of at least this size, finding copies costs less than their ties could.
+MANY_QUERIES, MANY_TARGETS = 64, 1024
 
 
 class Distance(NamedTuple):
@@ -134,7 +134,7 @@ def nearest(
     queries: np.ndarray, targets: np.ndarray, k: int, distance: Distance = Distance()
 ) -> Pairs:
     """The k nearest targets of each query; ties go to the earlier target."""
-    if min(len(queries), len(targets)) < MIN_ROWS_TO_SKIP_COPIES:
+    if len(queries) < MANY_QUERIES or len(targets) < MANY_TARGETS:
         return _nearest(queries, targets, k, distance)
     # Equal queries are answered once, and only the first k copies of a target can be hits.
     distinct, query_vector = find_copies(queries)

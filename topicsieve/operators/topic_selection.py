@@ -106,16 +106,12 @@ def refined_selection(
     """
     originals = _in_double_precision(topics)
     search = topic_join(originals, entries)
-    first = materialize(search.nearest(max(k, feedback)), "first-hits")
-    for iteration in range(iterations):
-        best = search.nearest(feedback) if iteration else first.where(F.col("hit_rank") <= feedback)
-        vectors = with_payload(best, search.targets, ["entry_id"], "vector_length", "embedding")
-        means = mean_vectors(vectors, ["vector_length"], "topic_id")
+    first_ranks = search.nearest(k).drop("distance").withColumnRenamed("hit_rank", "first_rank")
+    for _ in range(iterations):
+        best = search.nearest(feedback, carry=["vector_length", "embedding"])
+        means = mean_vectors(best, ["vector_length"], "topic_id")
         pulled = F.zip_with("embedding", "mean", lambda own, mean: own / 2 + mean / 2)
         moved = originals.join(means, ["vector_length", "topic_id"]).withColumn("embedding", pulled)
         search = search.with_moved_queries(moved.select(*originals.columns))
-    first_ranks = first.where(F.col("hit_rank") <= k).select(
-        "topic_id", "entry_id", F.col("hit_rank").alias("first_rank")
-    )
     hits = search.nearest(k).join(first_ranks, ["topic_id", "entry_id"], "left")
     return hits.select("topic_id", "hit_rank", "entry_id", "distance", "first_rank")

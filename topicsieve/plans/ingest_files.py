@@ -32,15 +32,15 @@ def extract_records(files: DataFrame, output: str) -> DataFrame:
     return write_table(records, f"{output}/records")
 
 
-def as_entries(embedded: DataFrame, embedder: Embedder) -> DataFrame:
+def as_entries(embedded: DataFrame, model_name: str) -> DataFrame:
     """The file records that got a vector, in the form that ``CollectionStore.add`` takes."""
-    return embedded.where(F.col("status") == "embedded").withColumns(
+    return embedded.where(F.col("embedding").isNotNull()).withColumns(
         {
             "doc_text": F.col("rag_text"),
             "meta": metadata(**encode_record(strip_text=False)),
             "added_at": F.col("uploaded_at"),
             "source_id": F.col("file_id"),
-            "model_name": F.lit(embedder.model_name),
+            "model_name": F.lit(model_name),
         }
     )
 
@@ -64,7 +64,8 @@ def ingest_qa_files(
     records = embedded.where(F.col("doc_id").isNotNull())
     has_vector = F.col("status") == "embedded"
     firsts = first_per_key(records.where(has_vector), DOCUMENT_KEY, UPLOAD_ORDER)
-    store.add(as_entries(firsts.join(store.matching(records), DOCUMENT_KEY, "left_anti"), embedder))
+    lacking = firsts.join(store.matching(records), DOCUMENT_KEY, "left_anti")
+    store.add(as_entries(lacking, embedder.model_name))
 
     held = store.matching(records).select(
         F.col("source_id").alias("file_id"), *DOCUMENT_KEY, F.lit(True).alias("is_held")
@@ -102,7 +103,7 @@ def fill_collections(
     lacking = firsts.join(store.matching(unpacked), DOCUMENT_KEY, "left_anti")
     embedded = materialize(embedder.documents(lacking, "rag_text"), "embedded")
     _set_aside(unpacked, embedded, f"{output}/quarantine")
-    return store.add(as_entries(embedded, embedder))
+    return store.add(as_entries(embedded, embedder.model_name))
 
 
 def update_collections(
@@ -124,5 +125,5 @@ def update_collections(
     )
     embedded = materialize(embedder.documents(newer, "rag_text"), "embedded")
     _set_aside(unpacked, embedded, f"{output}/quarantine/load={load_no}")
-    entries = as_entries(embedded, embedder)
+    entries = as_entries(embedded, embedder.model_name)
     return store.add(entries, replacing=entries.where(F.col("entry_id").isNotNull()))

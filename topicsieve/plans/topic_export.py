@@ -182,7 +182,7 @@ def ingest_topic_datasets(folder: str, store: CollectionStore, embedder: Embedde
     records = qa_files.records_of(qa_files.unpack(files.withColumn("topic_id", _topic_of_file())))
     embedded = embedder.documents(records.withColumn("rag_text", retrieval_text()), "rag_text")
     embedded = materialize(embedded, "embedded")
-    store.add(as_entries(store.lacking(embedded), embedder))
+    store.add(as_entries(store.lacking(embedded), embedder.model_name))
     outcome = F.when(F.col("status") == "embedded", "added").otherwise(F.col("status"))
     return embedded.select("topic_id", "doc_id", "rag_text", outcome.alias("outcome"))
 

@@ -11,7 +11,9 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.qa_records import ReplyLog
 from topicsieve.plans.ingest_files import extract_records, ingest_qa_files, validate_qa_files
 from topicsieve.plans.ingest_records import ingest_records, resume_ingest
+from topicsieve.plans.reload import load_saved, read_saved_keyed, read_saved_lines
 from topicsieve.queries.inputs import working_store
+from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.scratch import scratch_path
 from topicsieve.sources.store import CollectionStore
 from topicsieve.sources.tables import read_table
@@ -48,6 +50,29 @@ def qa_ingest_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest_records(read_table(spark, sf_dir, "qa_records"), store, service, output).documents
 
 
+def _reloaded(saved: DataFrame, model_name: str) -> DataFrame:
+    store = CollectionStore(saved.sparkSession, scratch_path(saved.sparkSession, "store"))
+    load_saved(saved, store, model_name)
+    return store.entries().select(*DOCUMENT_KEY, "doc_text", "embedding")
+
+
+def qa_ingest_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The collections, rebuilt without the model from the JSON Lines that the file ingest saved."""
+    output, embedder = scratch_path(spark, "ingest"), Embedder()
+    store = CollectionStore(spark, f"{output}/store")
+    ingest_qa_files(read_table(spark, sf_dir, "qa_files"), store, embedder, output)
+    return _reloaded(read_saved_lines(spark, f"{output}/records"), embedder.model_name)
+
+
+def qa_ingest_keyed_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The collections, rebuilt without the service from the keyed JSON that its ingest saved."""
+    output = scratch_path(spark, "ingest")
+    store = CollectionStore(spark, f"{output}/store")
+    service = ReplyLog(read_table(spark, sf_dir, "embedding_replies"))
+    ingest_records(read_table(spark, sf_dir, "qa_records"), store, service, output)
+    return _reloaded(read_saved_keyed(spark, f"{output}/collections"), service.model_name)
+
+
 def qa_ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's outcome when an ingest restarts on the entries stored so far."""
     store, output = working_store(spark, sf_dir, catalog=False), scratch_path(spark, "ingest")

@@ -61,6 +61,12 @@ SELECT collection_name, doc_id, record_id,
     coalesce(final_decision, '') AS final_decision, rag_text, embedding
 FROM last_versions JOIN reply_vectors USING (record_id) WHERE length(rag_text) >= 5"""
 
+QA_INGEST_RELOAD = f"""SELECT collection_name, doc_id, rag_text AS doc_text, embedding
+FROM ({QA_INGEST}) WHERE outcome = 'added'"""
+
+QA_INGEST_KEYED_RELOAD = f"""SELECT collection_name, doc_id, rag_text AS doc_text, embedding
+FROM ({QA_INGEST_KEYED})"""
+
 QA_INGEST_RESUME = f"""WITH {DELIVERIES}, {JUDGED_REPLIES}
 SELECT collection_name, doc_id, record_id,
     CASE WHEN entry_id IS NOT NULL THEN 'stored' WHEN length(rag_text) < 5 THEN 'too_short'

@@ -25,7 +25,7 @@ def _describe(texts: DataFrame, text_column: str, *others: Column) -> DataFrame:
         F.xxhash64(file_path, modified).alias("file_id"),
         file_path.alias("file_path"),
         modified.alias("uploaded_at"),
-        F.make_valid_utf8("value").alias(text_column),
+        F.col("value").alias(text_column),
         *others,
     )
 
