@@ -85,10 +85,11 @@ def test_rerun_replaces_output_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     convert_articles(uploaded(spark, [made_up.FULL_ARTICLE]), str(tmp_path))
     convert_articles(uploaded(spark, [made_up.article(pmc="P"), "<cut"]), str(tmp_path))
-    (written,) = tmp_path.glob("articles/*/*.json")
+    (written,) = tmp_path.glob("converted/area=articles/*/*.json")
     assert written.parent.name == "category_partition=unknown"
     assert json.loads(written.read_text()) == {"file_id": 0, "pmc_id": "P"}
-    assert rows(spark.read.parquet(f"{tmp_path}/quarantine")) == [
+    set_aside = tmp_path.glob("converted/area=quarantine/*/*.json")
+    assert [json.loads(path.read_text()) for path in set_aside] == [
         {"file_id": 1, "file_path": "1.xml", "status": "malformed", "unreadable_text": "<cut"}
     ]
     assert (tmp_path / "notes.txt").exists()

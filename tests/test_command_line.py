@@ -45,10 +45,10 @@ def inputs(spark, tmp_path) -> Path:
 
 def test_articles_from_a_folder(call, inputs):
     call("convert-articles ~/xml ~/out --legacy")
-    (written,) = inputs.glob("out/articles/category_partition=case_report_series/*.json")
+    (written,) = inputs.glob("out/converted/area=articles/*=case_report_series/*.json")
     assert json.loads(written.read_text())["pmc_id"] == "J-1"
     call("watch-articles ~/xml ~/watched ~/checkpoint")
-    assert len(list(inputs.glob("watched/area=*/*/*.json"))) == 2
+    assert len(list(inputs.glob("watched/converted/area=*/*/*.json"))) == 2
     call("merge-articles ~/xml ~/current")
     assert list(inputs.glob("current/articles/*/category_partition=case_report_series"))
     assert call("ingest-articles ~/xml ~/store papers ~/out") == ['{"outcome":"added","count":1}']

@@ -50,7 +50,8 @@ def test_each_article_file_is_written_once(spark, deliver, output, tmp_path):
     deliver("article_files", lambda s: articles.convert_articles(s, output), files[2:], files[:2])
     seen = column_by(articles.read_converted(spark, output), "file_id", "converted")
     assert seen == {0: True, 1: False, 2: False, 3: True}
-    assert (tmp_path / "output/area=articles/category_partition=case_report_series").is_dir()
+    (folder,) = tmp_path.glob("output/converted/area=articles/*")
+    assert folder.name == "category_partition=case_report_series"
 
 
 def test_later_uploads_replace_earlier_ones_in_any_order(spark, deliver, output):

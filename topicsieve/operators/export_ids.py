@@ -77,7 +77,7 @@ def assign(
     moved = slots.where(F.col(position).isNotNull() & (F.col("slot") > 0)).select(
         group, position, F.concat_ws("_", "id", "slot").alias("export_id")
     )
-    joined = rows.join(moved, [group, position], "left")
+    joined = rows.join(materialize(moved, "suffixed"), [group, position], "left")
     return joined.withColumn("export_id", F.coalesce("export_id", "wanted_id"))
 
 

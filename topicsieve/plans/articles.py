@@ -13,10 +13,10 @@ from topicsieve.operators.grouping import having_key_in
 from topicsieve.schemas import UPLOAD_ORDER
 from topicsieve.sources.files import quarantined
 from topicsieve.sources.json_lines import (
-    read_by_category,
+    read_article_folders,
     with_category_folder,
     with_full_category,
-    write_by_category,
+    write_article_folders,
 )
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
@@ -27,13 +27,13 @@ from topicsieve.sources.tables import write_table
 def convert_articles(files: DataFrame, output: str, rules: ArticleRules = CORRECTED) -> DataFrame:
     """Turn XML files into flat records and return them as read back from the output.
 
-    Writes JSON Lines by category to ``<output>/articles`` and unreadable files to
-    ``<output>/quarantine``. A rerun replaces both.
+    Writes JSON Lines to ``<output>/converted``: articles by category in ``area=articles``, and
+    unreadable files in ``area=quarantine``. A rerun replaces both.
     """
-    converted = materialize(articles.convert(files, rules), "articles")
-    write_by_category(articles.readable(converted).select(*ARTICLE_COLUMNS), f"{output}/articles")
-    write_table(quarantined(converted), f"{output}/quarantine")
-    return read_by_category(files.sparkSession, f"{output}/articles", rules.schema)
+    path = f"{output}/converted"
+    write_article_folders(articles.convert(files, rules), path)
+    written = read_article_folders(files.sparkSession, path, rules.schema)
+    return written.where(F.col("area") == "articles").drop("area")
 
 
 def validate_articles(files: DataFrame, output: str) -> DataFrame:

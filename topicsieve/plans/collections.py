@@ -124,7 +124,7 @@ def export_collections(
 
     A collection's files are numbered parts that follow the order in which entries were added.
     """
-    records = materialize(collections.export_records(entries), "export")
+    records = collections.export_records(entries)
     part = F.format_string("%08d", F.floor((F.col("export_position") - 1) / records_per_file))
     write_keyed_json(
         records.withColumn("part", part),

@@ -42,11 +42,9 @@ def embed_records(records: DataFrame, embedder: Embedder, output: str) -> DataFr
 
 
 def sort_replies(records: DataFrame, replies: DataFrame, output: str) -> DataFrame:
-    """Write each record's outcome to ``<output>/embedded`` or to ``<output>/unembedded``."""
-    outcomes = materialize(qa_records.reply_outcomes(records, replies), "outcomes")
-    has_vector = F.col("status") == "embedded"
-    embedded = write_table(outcomes.where(has_vector), f"{output}/embedded")
-    return embedded.unionByName(write_table(outcomes.where(~has_vector), f"{output}/unembedded"))
+    """Write each record's outcome to ``<output>/outcomes``, in a separate folder per status."""
+    outcomes = qa_records.reply_outcomes(records, replies)
+    return write_table(outcomes, f"{output}/outcomes", partition_by="status")
 
 
 def _documents(records: DataFrame) -> DataFrame:

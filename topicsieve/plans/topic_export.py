@@ -26,7 +26,7 @@ from topicsieve.sources.files import read_qa_files
 from topicsieve.sources.keyed_json import write_named_keyed_json
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
-from topicsieve.sources.tables import read_parquet
+from topicsieve.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,15 @@ def _manifest(topics: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _write_manifest(manifest: DataFrame, path: str) -> DataFrame:
+    listed = Observation()
+    n_skipped = F.count_if(F.col("outcome") != "exported").alias("skipped")
+    manifest.observe(listed, n_skipped).write.json(path)
+    if skipped := listed.get["skipped"]:
+        log.warning("%d topics got no dataset; see %s", skipped, path)
+    return manifest.sparkSession.read.schema(manifest.schema).json(paths.literal(path))
+
+
 def export_topic_datasets(
     store: CollectionStore,
     topics: DataFrame,
@@ -115,27 +124,27 @@ def export_topic_datasets(
         export_ids.assign_in_small_groups(wanted, "topic_id", "hit_rank")
         .join(labels, "topic_id")
         .select(
-            *["topic_id", "file_label", "hit_rank", "export_id", *entry_key, "distance"],
+            "topic_id",
+            "file_label",
+            "hit_rank",
+            "export_id",
+            *entry_key,
+            "distance",
             *restore_record(),
             (F.col("export_id") != F.col("wanted_id")).alias("renamed"),
         )
     )
     records = materialize(records, "topic-records")
-    export = TopicExport(run_folder, records.drop("renamed"), _manifest(topics, records))
     write_named_keyed_json(
         records,
-        export.datasets_folder,
+        f"{run_folder}/datasets",
         name=_file_name(),
         key="export_id",
         record=F.struct(*file_fields()),
         order_by="hit_rank",
     )
-    listed = Observation()
-    n_skipped = F.count_if(F.col("outcome") != "exported").alias("skipped")
-    export.manifest.observe(listed, n_skipped).write.json(f"{run_folder}/manifest")
-    if skipped := listed.get["skipped"]:
-        log.warning("%d topics got no dataset; see %s/manifest", skipped, run_folder)
-    return export
+    manifest = _write_manifest(_manifest(topics, records), f"{run_folder}/manifest")
+    return TopicExport(run_folder, records.drop("renamed"), manifest)
 
 
 def export_described_topics(
@@ -201,6 +210,4 @@ def split_by_topic(topics: DataFrame, entries: DataFrame, output: str) -> DataFr
     """Write each entry to ``<output>/entries/topic=<its nearest topic's id, or unassigned>``."""
     folder = F.coalesce(F.col("topic_id").cast("string"), F.lit("unassigned"))
     assigned = assign_to_topics(topics, entries).withColumn("topic", folder)
-    writer = assigned.write.option("partitionOverwriteMode", "static")
-    writer.parquet(f"{output}/entries", mode="overwrite", partitionBy="topic")
-    return read_parquet(topics.sparkSession, assigned.schema, f"{output}/entries")
+    return write_table(assigned, f"{output}/entries", partition_by="topic")

@@ -1,11 +1,19 @@
-"""JSON Lines outputs: article folders by category, and files of bounded length."""
+"""JSON Lines outputs: article folders by category, and files of bounded length.
+
+A conversion writes articles and unreadable files in one pass, side by side::
+
+    area=articles/category_partition=<category>/part-*.json
+    area=quarantine/category_partition=unknown/part-*.json
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.functions.names import folder_name
+from topicsieve.functions.article_fields import ARTICLE_FIELDS
+from topicsieve.functions.names import UNKNOWN_CATEGORY, folder_name
 from topicsieve.sources.paths import literal
 
+ARTICLE_FOLDERS = ["area", "category_partition"]
 RECORDS_PER_FILE = 1000
 
 
@@ -24,21 +32,33 @@ def with_full_category(stored: DataFrame) -> DataFrame:
     return stored.withColumn("category_partition", category).drop("long_category")
 
 
-def write_by_category(articles: DataFrame, path: str) -> None:
-    """Write one folder per category in place of the earlier output, null fields omitted.
+def article_lines(converted: DataFrame) -> DataFrame:
+    """What is written for each file: the article's fields, or the path, reason and text."""
+    unreadable = F.col("status") != "ok"
+    lines = converted.select(
+        "file_id",
+        *ARTICLE_FIELDS,
+        *[F.when(unreadable, F.col(name)).alias(name) for name in ("file_path", "status")],
+        "unreadable_text",
+        F.when(unreadable, "quarantine").otherwise("articles").alias("area"),
+        F.coalesce("category_partition", F.lit(UNKNOWN_CATEGORY)).alias("category_partition"),
+    )
+    return with_category_folder(lines)
+
+
+def write_article_folders(converted: DataFrame, path: str) -> None:
+    """Write a conversion in place of the earlier one, null fields omitted.
 
     Each task writes the articles that it holds: no text is shuffled, and the largest category is
     spread over all tasks.
     """
-    writer = with_category_folder(articles).write.partitionBy("category_partition")
-    writer.option("partitionOverwriteMode", "static").json(
-        path, mode="overwrite", ignoreNullFields=True
-    )
+    writer = article_lines(converted).write.option("partitionOverwriteMode", "static")
+    writer.partitionBy(ARTICLE_FOLDERS).json(path, mode="overwrite", ignoreNullFields=True)
 
 
-def read_by_category(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
-    """Read category folders back; a record's category is the name of its folder."""
-    schema = f"{record_schema}, long_category string, category_partition string"
+def read_article_folders(spark: SparkSession, path: str, record_schema: str) -> DataFrame:
+    """Read a conversion back. A line's ``area`` and category are the names of its folders."""
+    schema = f"{record_schema}, long_category string, area string, category_partition string"
     return with_full_category(spark.read.schema(schema).json(literal(path), mode="FAILFAST"))
 
 

@@ -34,7 +34,7 @@ class CollectionStore:
     """Named collections of entries (id, text, vector, metadata), each tagged with its model.
 
     The store is three tables: ``catalog``, ``entries`` and the ids of ``removed`` entries. Every
-    change is one commit whose cost follows the size of the change, not that of the store.
+    change is one commit that writes only what changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):

@@ -23,10 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(folder, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's output table in place of its earlier run's, and return a scan of it."""
-    rows.write.mode("overwrite").parquet(path)
-    return read_parquet(rows.sparkSession, rows.schema, path)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return read_parquet(rows.sparkSession, rows.schema, path).select(*rows.columns)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -4,30 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicsieve.functions.article_fields import CORRECTED
+from topicsieve.functions.article_fields import ARTICLE_FIELDS, CORRECTED
 from topicsieve.operators import articles
-from topicsieve.operators.articles import ARTICLE_COLUMNS
-from topicsieve.sources.json_lines import read_by_category, with_category_folder
+from topicsieve.sources.json_lines import ARTICLE_FOLDERS, article_lines, read_article_folders
 
 
 def convert_articles(files: DataFrame, output: str) -> DataStreamWriter:
-    """Append articles by category to ``<output>/area=articles``, the rest to ``area=quarantine``.
+    """Append articles by category, and other files to a quarantine, under ``<output>/converted``.
 
-    One file sink writes both areas, so each file is parsed once and recorded exactly once.
+    One file sink writes both, so each file is parsed once and recorded exactly once.
     """
-    unreadable = F.col("status") != "ok"
-    rows = articles.convert(files).select(
-        *ARTICLE_COLUMNS,
-        *[F.when(unreadable, F.col(name)).alias(name) for name in ("file_path", "status")],
-        "unreadable_text",
-        F.when(unreadable, "quarantine").otherwise("articles").alias("area"),
-    )
-    writer = with_category_folder(rows).writeStream.format("json").option("path", output)
-    return writer.partitionBy("area", "category_partition")
+    writer = article_lines(articles.convert(files)).writeStream.partitionBy(ARTICLE_FOLDERS)
+    return writer.format("json").option("path", f"{output}/converted")
 
 
 def read_converted(spark: SparkSession, output: str) -> DataFrame:
     """One row per file that ``convert_articles`` has seen, and whether it was ``converted``."""
-    stored = read_by_category(spark, output, f"{CORRECTED.schema}, area string")
-    converted = (F.col("area") == "articles").alias("converted")
-    return stored.select("file_id", converted, *ARTICLE_COLUMNS[1:])
+    converted = F.col("area") == "articles"
+    return read_article_folders(spark, f"{output}/converted", CORRECTED.schema).select(
+        "file_id",
+        converted.alias("converted"),
+        *ARTICLE_FIELDS,
+        F.when(converted, F.col("category_partition")).alias("category_partition"),
+    )
