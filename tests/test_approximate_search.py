@@ -151,6 +151,15 @@ def test_a_sample_too_large_for_one_task_is_fitted_by_regions(spark, sf_dir):
     assert cost <= 1.15 * converged_kmeans_cost(points, len(centres))
 
 
+def test_rare_far_vectors_get_centres_of_their_own(spark):
+    points = np.random.default_rng(0).normal(size=(20_000, 16)).astype(np.float32)
+    points[:10] *= 1000
+    table = frame(spark, "embedding array<float>", [{"embedding": point} for point in points])
+    fitted = rows(kmeans.fit_cells(usable_vectors(table), ["vector_length"]))
+    centres = np.array([row["embedding"] for row in fitted])
+    assert squared_distances(points[:10].astype(float), centres).min(axis=1).max() < 1e-3
+
+
 def test_a_grown_index_at_full_effort_equals_exact_search(spark, tmp_path, either_strategy):
     entries = frame(spark, "collection_entries", made_up.tied_entries())
     topics = frame(spark, "topics", made_up.odd_topics())

@@ -10,7 +10,7 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.plans import collections as jobs
 from topicsieve.queries.collections import collection_export
 from topicsieve.schemas import QA_COLUMNS
-from topicsieve.sources.files import read_qa_files
+from topicsieve.sources.files import read_collection_dump, read_qa_files
 from topicsieve.sources.store import CollectionStore, ModelMismatch
 
 from .brute_force import grouped, hashed_vector, restored_record, unique_ids, wanted_id
@@ -186,6 +186,20 @@ def test_export(spark, sf_dir):
     assert_same_rows(collection_export(spark, sf_dir), expected)
 
 
+@pytest.mark.parametrize("names", [[], ["", "007", "a/b=c 100%"]])
+def test_a_dump_remembers_its_collections(spark, tmp_path, names):
+    entries = [entry(n, None, name) for n, name in enumerate(names)]
+    jobs.export_collections(frame(spark, "collection_entries", entries), str(tmp_path))
+    files = rows(read_collection_dump(spark, f"{tmp_path}/collections"))
+    assert sorted(file["collection_name"] for file in files) == names
+
+
+def test_other_files_do_not_pass_for_a_dump(spark, tmp_path):
+    (tmp_path / "set.json").write_text("{}")
+    with pytest.raises(PySparkException, match="name the collection"):
+        read_collection_dump(spark, str(tmp_path)).collect()
+
+
 def test_a_dump_is_in_order_even_when_sorts_spill_and_can_be_ingested(spark, tmp_path):
     meta = {"id": 'a"\n', "question": "Q\\ é🙂", "contexts": '["x", null]', "meshes": "p, q"}
     entries = [entry(n, None, meta=meta if n % 3 else None, added_at=at(-n)) for n in range(100)]

@@ -42,7 +42,8 @@ def fit_sample(sample: np.ndarray, k: int, iterations: int = 10) -> np.ndarray:
     scale = np.abs(sample - middle).max()
     random = np.random.default_rng(0)
     points = random.permutation((sample - middle) / scale).astype(np.float32)
-    centres = _seed_centres(points[: max(8 * k, 2048)], k, random)
+    outermost = points[np.argsort(squared_norms(points))[-k:]]
+    centres = _seed_centres(np.concatenate([points[: max(8 * k, 2048)], outermost]), k, random)
     chunks = np.array_split(points, 1 + len(points) // 512)
     for _ in range(iterations):
         half_norms = (centres**2).sum(axis=1) / 2

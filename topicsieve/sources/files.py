@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from topicsieve.functions.text import strip
 from topicsieve.schemas import TABLES
+from topicsieve.sources import paths
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -58,9 +59,13 @@ def read_qa_files(reader: Reader, path: str, collection: Column | str | None = N
 
 def read_collection_dump(spark: SparkSession, path: str) -> DataFrame:
     """The keyed QA files of a dump, each meant for the collection that its folder is named for."""
+    if not any(name.startswith("collection_name=") for name in paths.list_names(spark, path)):
+        # A dump of nothing has no such folders, and no files with content either.
+        unnamed = F.raise_error(f"name the collection that the files in {path} are meant for")
+        return read_qa_files(spark.read, paths.literal(path), unnamed.cast("string"))
     reader = spark.read.schema("value string, collection_name string, part string")
     collection = F.coalesce("collection_name", F.lit("")).alias("collection_name")
-    return _describe(reader.text(path, wholetext=True), "json_text", collection)
+    return _describe(reader.text(paths.literal(path), wholetext=True), "json_text", collection)
 
 
 def read_topics(spark: SparkSession, path: str) -> DataFrame:
