@@ -19,9 +19,10 @@ from topicsieve.models.onnx import OnnxModel
 from topicsieve.operators import encoder_training
 from topicsieve.operators.embedding import Embedder
 from topicsieve.queries import embedding as queries
+from topicsieve.queries.ingest_sql import QA_RETRIEVAL_TEXT
 
 from .brute_force import grouped, hashed_vector
-from .helpers import column_by, frame, physical_plan, rows, settings, stored_rows
+from .helpers import column_by, frame, physical_plan, rows, run_sql, settings
 
 
 def texts(spark, values):
@@ -158,25 +159,29 @@ def test_onnx_model_reads_long_texts_to_their_end(onnx_folder):
     np.testing.assert_allclose(vectors, [[0, 0.6, 0.8], [0, 0, 1], [0, 0, 0]])
 
 
-def assert_all_records_embedded(result, sf_dir: str, length: int) -> None:
-    found = rows(result)
-    record_ids = {record["record_id"] for record in stored_rows(sf_dir, "qa_records")}
-    assert sorted(row["record_id"] for row in found) == sorted(record_ids)
-    assert {(row["status"], len(row["embedding"] or [])) for row in found} == {
-        ("embedded", length),
-        ("too_short", 0),
-    }
+def retrieval_texts(sf_dir: str) -> dict[int, str]:
+    return {row["record_id"]: row["rag_text"] for row in run_sql(QA_RETRIEVAL_TEXT, sf_dir)}
 
 
 def test_the_corpus_is_embedded_by_the_configured_model(spark, sf_dir, onnx_folder):
     chosen = {"kind": "onnx", "location": onnx_folder, "name": "lookup"}
     chosen |= {"vectorLength": 3, "maxTasks": 2}
     with settings(spark, {f"spark.topicsieve.model.{k}": str(v) for k, v in chosen.items()}):
-        assert_all_records_embedded(queries.embed_with_model(spark, sf_dir), sf_dir, 3)
+        vectors = column_by(queries.embed_with_model(spark, sf_dir), "record_id", "embedding")
+    model = OnnxModel(onnx_folder, "lookup", 3)
+    assert vectors == {
+        record_id: pytest.approx(model.embed([text])[0]) if len(text) >= 5 else None
+        for record_id, text in retrieval_texts(sf_dir).items()
+    }
 
 
 def test_without_a_configured_model_one_is_trained(spark, sf_dir):
-    assert_all_records_embedded(queries.embed_with_model(spark, sf_dir), sf_dir, 64)
+    vectors = column_by(queries.embed_with_model(spark, sf_dir), "record_id", "embedding")
+    lengths = {key: vector and np.linalg.norm(vector) for key, vector in vectors.items()}
+    assert lengths == {
+        record_id: pytest.approx(float(any(map(str.isalnum, text)))) if len(text) >= 5 else None
+        for record_id, text in retrieval_texts(sf_dir).items()
+    }
 
 
 @pytest.mark.parametrize("kind", ["onnx", "unheard-of"])

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
+import re
+
 import pytest
 
 from topicsieve.operators.embedding import Embedder
@@ -20,7 +22,7 @@ from topicsieve.queries import (
 )
 from topicsieve.sources.tables import read_table
 
-from .helpers import assert_same_rows, run_sql
+from .helpers import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
     ingest.qa_file_records: ingest_sql.QA_FILE_RECORDS,
@@ -74,6 +76,7 @@ def test_query_equals_sql(spark, sf_dir, query):
     result = query(spark, sf_dir)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 def test_self_retrieval_stays_exact_when_it_goes_through_growing_pools(spark, sf_dir):

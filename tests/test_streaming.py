@@ -1,4 +1,4 @@
-"""Stops, restarts and replayed batches. All input here is made up for the tests."""
+"""Stops, restarts and replayed batches. The deliveries are made up for the tests."""
 
 import shutil
 
@@ -8,13 +8,15 @@ import pytest
 from topicsieve.operators.embedding import Embedder
 from topicsieve.plans.collections import adds_as_entries
 from topicsieve.plans.selection_table import SelectionTable
+from topicsieve.queries.streams import stream_collection_append
 from topicsieve.schemas import TABLES
 from topicsieve.sources.store import CollectionStore
 from topicsieve.streaming import articles, collections, search, service_health
 from topicsieve.streaming.running import run
 
 from . import made_up
-from .helpers import arrow_table, at, column_by, frame, rows, settings
+from .brute_force import grouped, usable
+from .helpers import arrow_table, at, column_by, frame, rows, settings, stored_rows
 
 
 @pytest.fixture
@@ -86,6 +88,24 @@ def test_an_id_keeps_its_first_valid_add(spark, deliver, output):
     assert faults == {7: "wrong_model", 8: "wrong_model", 10: "no_id"}
 
 
+def test_streamed_adds_give_one_valid_add_per_new_id(spark, sf_dir):
+    catalog = stored_rows(sf_dir, "collection_catalog")
+    tags = {(tag["collection_name"], tag["model_name"], tag["vector_length"]) for tag in catalog}
+    valid = [
+        add
+        for add in stored_rows(sf_dir, "entry_adds")
+        if None not in (add["doc_id"], add["model_name"])
+        and usable(add["embedding"])
+        and (add["collection_name"], add["model_name"], len(add["embedding"])) in tags
+    ]
+    key = "collection_name", "doc_id"
+    offered, stored = grouped(valid, *key), grouped(stored_rows(sf_dir, "collection_entries"), *key)
+    found = grouped(rows(stream_collection_append(spark, sf_dir)), *key)
+    assert found and found.keys() == offered.keys() - stored.keys()
+    for document, (entry,) in found.items():
+        assert entry in [{name: add[name] for name in entry} for add in offered[document]]
+
+
 def test_a_request_is_answered_once(spark, deliver, output):
     entries = frame(spark, "collection_entries", [made_up.entry(1, [1.0], doc_text=None)])
     first, second = (
