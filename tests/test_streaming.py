@@ -11,6 +11,7 @@ from topicsieve.plans.selection_table import SelectionTable
 from topicsieve.queries.streams import stream_collection_append
 from topicsieve.schemas import TABLES
 from topicsieve.sources.store import CollectionStore
+from topicsieve.sources.table_set import TableSet
 from topicsieve.streaming import articles, collections, search, service_health
 from topicsieve.streaming.running import run
 
@@ -152,3 +153,13 @@ def test_late_calls_correct_their_utc_hour_and_count_once(spark, deliver, output
         [at(0), 2, 1, 1, 1, 15_051, 30_002],
         [at(6000), 1, 0, 1, 0, None, None],
     ]
+
+
+def test_a_table_that_grows_with_every_batch_keeps_few_folders(spark, output):
+    for batch in range(1, 10):
+        tables = TableSet(spark, output)
+        staged = tables.stage("ids", spark.range(batch, batch + 1, 1, 1))
+        tables.commit(replace={"ids": tables.extended("ids", staged, "id bigint", merge_every=2)})
+        assert len(tables.folders["ids"]) == batch.bit_count()
+    stored = TableSet(spark, output).read("ids", "id bigint")
+    assert sorted(row["id"] for row in rows(stored)) == list(range(1, 10))

@@ -16,7 +16,7 @@ class TableSet:
 
     A job writes new folders with ``stage`` and makes them visible with ``commit``, which adds one
     small manifest file. A job that stops earlier leaves the tables as they were, so it can simply
-    run again. Nothing is rewritten or deleted. One job may write at a time.
+    run again. No file is changed or deleted. One job may write at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,6 +56,19 @@ class TableSet:
         rows.write.parquet(self._resolve(folder), partitionBy=partition_by)
         return folder
 
+    def extended(self, table: str, staged: str, schema: str, merge_every: int = 32) -> list[str]:
+        """The folders of a table that gains one with every commit, to ``replace`` it by.
+
+        Every ``merge_every`` folders of like age are merged into one, so that a long-running
+        stream keeps few folders and seldom writes a row again.
+        """
+        folders, n_commits = [*self.folders.get(table, []), staged], self.version + 1
+        while n_commits % merge_every == 0:
+            newest = read_parquet(self.spark, schema, *map(self._resolve, folders[-merge_every:]))
+            folders[-merge_every:] = [self.stage(table, newest)]
+            n_commits //= merge_every
+        return folders
+
     def commit(
         self,
         *,

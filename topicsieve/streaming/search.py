@@ -29,7 +29,8 @@ def reply_to_requests(
         tables = TableSet(batch.sparkSession, output)
         new = unseen(batch, tables.read("replies", _REPLY_SCHEMA), "request_id")
         replies = answer_requests(materialize(new, "requests"), entries, k)
-        tables.commit(append={"replies": tables.stage("replies", replies)})
+        staged = tables.stage("replies", replies)
+        tables.commit(replace={"replies": tables.extended("replies", staged, _REPLY_SCHEMA)})
 
     return for_each_batch(requests, reply)
 
