@@ -21,6 +21,7 @@ SLICE_BYTES = 2**19
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 2**20)
 # Tables that tasks add up travel in pieces of this many numbers.
 PIECE_CELLS = 2**15
+PARTIAL_SUM_KEYS = 2**20
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -35,12 +36,31 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
-def slices_of(texts: pa.Array) -> Iterator[list[bytes]]:
-    """All texts in order, about ``SLICE_BYTES`` at a time. No text is cut."""
+def row_slices(texts: pa.Array) -> Iterator[slice]:
+    """All rows in order, about ``SLICE_BYTES`` of text at a time. No text is cut."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [*np.flatnonzero(run_starts(starts // SLICE_BYTES)), len(texts)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield texts[start:end].to_pylist()
+    return map(slice, cuts, cuts[1:])
+
+
+def slices_of(texts: pa.Array) -> Iterator[list[bytes]]:
+    return (texts[rows].to_pylist() for rows in row_slices(texts))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple]:
+    """Recut sorted batches so that no key spans two. Yields each with the bounds of its runs.
+
+    For many small groups of bounded size this is much cheaper than a Python call per group.
+    """
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        bounds = np.flatnonzero(np.any([run_starts(rows[name].to_numpy()) for name in key], axis=0))
+        if len(bounds) > 1:
+            yield rows[: bounds[-1]], bounds
+        held = rows[bounds[-1] :]
+    if held is not None:
+        yield held, np.array([0, len(held)])
 
 
 def lists_of(values: np.ndarray | pa.Array, counts: Sequence[int] | np.ndarray) -> pa.ListArray:
@@ -98,6 +118,29 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def sum_by_key(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
+    """Sum ``values[column, row]`` per key over many (keys, values) parts, in bounded memory.
+
+    A key may be yielded more than once, so the result is a partial sum for Spark to finish.
+    """
+
+    def merged(held: list) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = (np.concatenate(arrays, axis=-1) for arrays in zip(*held))
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        return keys[order[firsts]], np.add.reduceat(values.take(order, axis=1), firsts, axis=1)
+
+    held, n_held = [], 0
+    for part in parts:
+        held.append(merged([part]))
+        n_held += len(held[-1][0])
+        if n_held >= PARTIAL_SUM_KEYS:
+            yield merged(held)
+            held, n_held = [], 0
+    if n_held:
+        yield merged(held)
+
+
 def sum_over_tasks(
     rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple, dtype: type
 ) -> np.ndarray:

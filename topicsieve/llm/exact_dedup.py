@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.llm.tables import document_key, join_on_hot_key, keep_documents, stage
+from topicsieve.llm.tables import KEY_TYPE, document_key, join_on_hot_key, keep_documents, stage
 from topicsieve.llm.words import WHITE_SPACE_PATTERN
 from topicsieve.operators.partitioning import spread
 from topicsieve.sources import paths
@@ -36,8 +36,7 @@ class DigestIndex:
         self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table}
-                (digest BINARY, keeper STRUCT<no_id: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>)
+            f"""CREATE TABLE IF NOT EXISTS {self.table} (digest binary, keeper {KEY_TYPE})
                 USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
                 LOCATION '{quoted}'"""
         )

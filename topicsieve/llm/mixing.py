@@ -7,8 +7,8 @@ Documents are never cut: a source misses its target by at most half a document.
 
 A null text has no words, and a null source is a source like any other. A source without words or
 without a positive weight is left out. Rows that share a ``doc_id``, null included, are taken
-together. The mix adds ``epoch`` and ``shard`` in place of any columns with those names. An empty
-table gives an empty mix. Equal seeds give equal mixes, however the input is partitioned.
+together. Mixed rows keep all their columns, whatever their names, and an empty table gives an empty
+mix. Equal seeds give equal mixes, however the input is partitioned.
 """
 
 import math
@@ -63,19 +63,17 @@ class Mix:
     seed: int
 
     def documents(self) -> DataFrame:
-        """The mixed rows, repeats included: one partition per shard, in shuffled order."""
+        """The mixed rows, repeats included: partition n is shard n, in shuffled order."""
         tickets = self.docs.select(
             F.struct("*").alias("row"),
             _source_key().alias("source"),
             _ticket(self.seed).alias("ticket"),
         )
         drawn = _in_blocks(tickets, self.sources).join(self.draws, ["source", "block"])
-        placed = F.col("row").withField("epoch", F.col("epoch")).withField("shard", F.col("shard"))
         return (
             drawn.where(F.col("ticket") <= F.col("last_ticket"))
             .repartitionById(self.n_shards, "shard")
             .sortWithinPartitions(F.xxhash64("ticket", "epoch"))
-            .select(placed.alias("row"))
             .select("row.*")
         )
 

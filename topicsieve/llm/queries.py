@@ -1,9 +1,13 @@
 """Each training-data operator, run with production settings over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicsieve.llm import bpe, mixing, quality_rules
 from topicsieve.llm.exact_dedup import DigestIndex
+from topicsieve.llm.jaccard_join import jaccard_join
+from topicsieve.llm.language_model import LanguageModel
+from topicsieve.llm.suffix_dedup import remove_repeats
 from topicsieve.sources.scratch import scratch_path
 from topicsieve.sources.tables import read_parquet, table_path
 
@@ -18,6 +22,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, TABLES[name], table_path(sf_dir, name))
 
 
+def in_fold(fold: int, of: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of some equal, repeatable parts of a table."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """150% of the words, from sources that weigh 3, 1, 2 in turn and are read twice at most."""
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, (3, 1, 2)), share=1.5, max_epochs=2)
@@ -28,6 +37,21 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, sf_dir, "documents")).report().drop("shards")
 
 
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log10 probability under models of nine tenths of the corpus."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(0, of=10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its token count, and digests of its token ids and of their decoded bytes."""
     audited = bpe.audit(read_table(spark, sf_dir, "documents"), bpe.Tokenizer.load())
@@ -53,3 +77,21 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         "quality",
     )
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its component and links at 90% similarity of three-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard_join(docs, shingle_words=3, threshold=0.9).components()
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much of it repeats 100 earlier bytes, and a digest of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return remove_repeats(read_table(spark, sf_dir, "documents"), length=100).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -11,6 +11,7 @@ from topicsieve.operators.grouping import salt
 from topicsieve.sources.scratch import scratch_path
 from topicsieve.sources.tables import read_parquet
 
+KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,7 +29,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and return a scan of it, which outlives any executor."""
     with freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
@@ -41,13 +42,13 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     return store(rows, scratch_path(rows.sparkSession, purpose), partition_by)
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
     return F.struct(
         doc_id.isNull().alias("no_id"),
         doc_id.alias("doc_id"),
-        F.xxhash64(utf8("text")).alias("text_hash"),
+        (F.xxhash64(utf8("text")) if text_hash is None else text_hash).alias("text_hash"),
     )
 
 
