@@ -1,10 +1,13 @@
 """Each training-data operator, run with production settings over a folder of Parquet tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.llm import bpe, mixing, quality_rules
+from topicsieve.llm import bpe, compression_classifier, mixing, quality_rules, toxicity
 from topicsieve.llm.exact_dedup import DigestIndex
+from topicsieve.llm.html_extraction import BlockLabeller
 from topicsieve.llm.jaccard_join import jaccard_join
 from topicsieve.llm.language_model import LanguageModel
 from topicsieve.llm.suffix_dedup import remove_repeats
@@ -58,6 +61,26 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audited.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def _classify(
+    spark: SparkSession, sf_dir: str, fit: Callable, label: str, held_out: Column, cutoff: float
+) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).withColumnRenamed(label, "label")
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    scored = fit(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, learnt from two thirds of the labels."""
+    return _classify(spark, sf_dir, toxicity.fit, "toxic", in_fold(1, of=3), 0.7)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the probability that it is good, learnt from four fifths of the labels."""
+    return _classify(spark, sf_dir, compression_classifier.fit, "quality", in_fold(0, of=5), 0.3)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the one that stays of all that equal it but for white space."""
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
@@ -95,3 +118,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per web page: its article as plain text, and that text's length."""
+    pages = read_table(spark, sf_dir, "pages")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return BlockLabeller.fit(pages).extract(pages).select("page_id", "url", "text", n_chars)
