@@ -116,7 +116,7 @@ class Tokenizer:
         return _Memo(self._encode_piece)
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in just these two."""
+        """Whether merging the bytes of two tokens by rank ends in just these; '' is no token."""
         parts, rank_of, never = list(pair[0] + pair[1]), self.ranks.get, float("inf")
         while len(parts) > 1:
             ranks = [rank_of(left + right, never) for left, right in zip(parts, parts[1:])]
@@ -124,7 +124,7 @@ class Tokenizer:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(parts) == pair
+        return parts == [token for token in pair if token]
 
     def _encode_piece(self, piece: str) -> bytes:
         text, ranks = piece.encode().decode("latin-1"), self.ranks
@@ -137,10 +137,10 @@ class Tokenizer:
         longest: list[str | None] = [""] * (len(text) + 1)
         for last, token in self._automaton.iter(text):
             longest[last + 1 - len(token)] = token
-        tokens, place, token = [], 0, longest[0]
+        tokens, place, token = [""], 0, longest[0]
         while token:
             end = place + len(token)
-            if longest[end] is not None and (not tokens or compatible[tokens[-1], token]):
+            if longest[end] is not None and compatible[tokens[-1], token]:
                 tokens.append(token)
                 place, token = end, longest[end]
                 continue
@@ -149,7 +149,7 @@ class Tokenizer:
                 token = tokens.pop()
                 place -= len(token)
             token = next_shorter[token]
-        return tokens
+        return tokens[1:]
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
