@@ -41,7 +41,7 @@ ODD_DOCUMENTS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r"),
     (4, "one\ttwo"),
-    (5, "Ünï çödé \U0001f642 a b \x00 nul\x00 <|endoftext|> it's 123"),
+    (5, "Ünï çödé \U0001f642 a\u00a0b \x00 nul\x00 <|endoftext|> it's 123"),
     (6, "a b c a b c a b\nsame line\n\n \nsame line\n \nsame line\r\n#*$%&|<>"),
     (7, LONG_TEXT),
     (8, "x" * 3000),

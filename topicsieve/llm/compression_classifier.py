@@ -37,12 +37,14 @@ class Dictionaries:
         return [zstandard.ZstdCompressor(self.level, d, write_dict_id=False) for d in dictionaries]
 
     def measure(self, texts: list[bytes]) -> np.ndarray:
-        """Per text, the good dictionary's saving against the bad one, and its own output.
+        """Per text, the good dictionary's saving against the bad one, and its compression ratio.
 
-        Both are per byte of text. The second tells a tie on repetitive text from one on short text.
+        Savings by chance grow with the root of a text's length, so that is their unit. The ratio
+        tells a tie on repetitive text from one on short text.
         """
         bad, good = (np.array([len(c.compress(text)) for text in texts]) for c in self._compressors)
-        return (np.stack((bad - good, good)) / np.maximum([len(text) for text in texts], good)).T
+        lengths = np.maximum([len(text) for text in texts], good)
+        return np.column_stack(((bad - good) / np.sqrt(lengths), good / lengths))
 
 
 def _train(texts: list[bytes], size: int, level: int) -> bytes:

@@ -11,6 +11,8 @@ from topicsieve.llm.shingles import Shingles
 from topicsieve.llm.tables import stage
 
 FAMILY_SHINGLE_WORDS = 5
+# Beyond these log-odds a probability would round to certainty.
+MAX_LOG_ODDS = 30
 
 
 def _families(texts: list[bytes]) -> dict:
@@ -83,4 +85,4 @@ class Calibration:
         return cls(slopes, float(weights[-1] - slopes @ centre))
 
     def probabilities(self, measures: np.ndarray) -> np.ndarray:
-        return sigmoid(measures @ self.weights + self.bias)
+        return sigmoid(np.clip(measures @ self.weights + self.bias, -MAX_LOG_ODDS, MAX_LOG_ODDS))
