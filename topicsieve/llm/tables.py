@@ -45,11 +45,13 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
 def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
+    key = F.struct(
         doc_id.isNull().alias("no_id"),
         doc_id.alias("doc_id"),
         (F.xxhash64(utf8("text")) if text_hash is None else text_hash).alias("text_hash"),
     )
+    # With the type of a stored key, a join needs no cast and so no second shuffle.
+    return key.cast(KEY_TYPE)
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
