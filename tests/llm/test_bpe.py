@@ -75,5 +75,5 @@ def test_query_digests(spark, sf_dir, expected_ids):
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    expected = [digests(doc["doc_id"], doc["text"] or "") for doc in stored_rows(sf_dir, "documents")]
+    expected = [digests(d["doc_id"], d["text"] or "") for d in stored_rows(sf_dir, "documents")]
     assert tuples(queries.bpe_round_trip(spark, sf_dir)) == sorted(expected)

@@ -22,14 +22,15 @@ def label_table(spark, pairs):
 )
 def test_held_out_accuracy(spark, sf_dir, query, label, fold, folds, cutoff):
     larger = sf_dir.removesuffix("sf0.01") + "sf0.1"
-    found = tuples(query(spark, larger))
-    assert [row[0] for row in found] == sorted(d["doc_id"] for d in stored_rows(larger, "documents"))
+    found, docs = tuples(query(spark, larger)), stored_rows(larger, "documents")
+    assert [row[0] for row in found] == sorted(doc["doc_id"] for doc in docs)
     for doc_id, held_out, score, predicted in found:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= score <= 1 and predicted == (score >= cutoff)
     truth = {row["doc_id"]: row[label] for row in stored_rows(larger, "labels")}
     for value in (0, 1):
-        assert np.mean([p == value for n, out, _, p in found if out and truth.get(n) == value]) > 0.9
+        guesses = [guess for n, held_out, _, guess in found if held_out and truth.get(n) == value]
+        assert guesses.count(value) > 0.9 * len(guesses)
 
 
 @pytest.mark.parametrize("fit", [toxicity.fit, compression_classifier.fit])
@@ -47,7 +48,8 @@ def test_odd_rows_and_no_examples(spark, fit):
 
 def test_examples_are_bounded_and_copies_count_once(spark):
     docs = documents(spark, [(n, prose(30, min(n, 20))) for n in [*range(40), 0]] + [(None, "x")])
-    labels = label_table(spark, [(n, 0) for n in range(3, 40)] + [(0, 0), (0, 1), (1, None), (2, 7)])
+    odd_labels = [(0, 0), (0, 1), (1, None), (2, 7)]
+    labels = label_table(spark, [(n, 0) for n in range(3, 40)] + odd_labels)
     found = tuples(labelled_examples(docs, labels, 100), "label", "text")
     expected = [(0, prose(30, n).encode()) for n in range(3, 21)] + [(1, prose(30, 0).encode())]
     assert sorted(found) == sorted(expected)
@@ -88,14 +90,16 @@ def test_each_toxic_passage_of_a_long_text_is_found(spark):
     clean = [(n, prose(50, n)) for n in range(30, 250)]
     labels = label_table(spark, [(n, int(n < 30)) for n in range(250)])
     model = toxicity.fit(documents(spark, toxic + clean), labels)
-    texts = [(0, f"{insults[0]} so {insults[2]} {LONG_TEXT} {insults[3]} {insults[3]}"), (1, LONG_TEXT)]
-    (_, high, passages), (_, low, _) = tuples(model.score(documents(spark, texts)), "doc_id", "score", "passages")
+    framed = f"{insults[0]} so {insults[2]} {LONG_TEXT} {insults[3]} {insults[3]}"
+    scored = model.score(documents(spark, [(0, framed), (1, LONG_TEXT)]))
+    (_, high, passages), (_, low, _) = tuples(scored, "doc_id", "score", "passages")
     assert [passage[:2] for passage in passages] == [(0, 2), (110_003, 110_004)]
     assert high > 0.7 and low < 0.1
 
 
 def test_dictionaries_tell_junk_from_prose(spark):
     docs = documents(spark, [(n, junk(n) if n % 3 == 0 else prose(120, n)) for n in range(300)])
-    model = compression_classifier.fit(docs, label_table(spark, [(n, min(n % 3, 1)) for n in range(200)]))
+    labels = label_table(spark, [(n, min(n % 3, 1)) for n in range(200)])
+    model = compression_classifier.fit(docs, labels)
     unseen = tuples(model.score(docs), "doc_id", "score")[200:]
     assert all((score > 0.5) == (n % 3 > 0) for n, score in unseen)

@@ -63,8 +63,8 @@ def test_gradient_equals_finite_differences():
 
 
 def test_a_leaf_is_labelled_by_both_sides_of_its_own_page_only():
-    rng = np.random.default_rng(0)
-    network, inputs, lengths = BiLstm.random(3, 4, rng), rng.normal(size=(7, 3)), np.array([2, 3, 2])
+    rng, lengths = np.random.default_rng(0), np.array([2, 3, 2])
+    network, inputs = BiLstm.random(3, 4, rng), rng.normal(size=(7, 3))
     for changed, matters in enumerate([False, False, True, True, True, False, False]):
         other = inputs + (np.arange(7) == changed)[:, None]
         difference = network.logits(other, lengths)[3] - network.logits(inputs, lengths)[3]
@@ -93,7 +93,8 @@ def test_no_pages(spark):
 
 def test_query_returns_each_marked_article(spark, sf_dir):
     def article(page: str | None) -> str:
-        inside = re.sub("</?b>", "", "".join(re.findall("(?s)<article>(.*?)</article>", page or "")))
+        marked = "".join(re.findall("(?s)<article>(.*?)</article>", page or ""))
+        inside = re.sub("</?b>", "", marked)
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     result = queries.main_texts(spark, sf_dir)

@@ -39,11 +39,12 @@ def test_small_tiles_and_any_order_lose_no_link(spark, width, threshold, counter
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
-    letters = "a b c d e f g h i j k l".split()
-    more = [(10, " ".join(letters)), (11, " ".join(letters[1:]).upper()), (12, " ".join(letters[:-2]))]
+    letters = "a b c d e f g h i j k l"
+    more = [(10, letters), (11, letters[2:].upper()), (12, letters[:-4])]
     docs = [*ODD_DOCUMENTS[:-2], *more, (13, LONG_TEXT + " end"), *ODD_DOCUMENTS[-2:]]
     table = documents(spark, docs, "prefix", "digest", "root")
-    found, expected = jaccard_join(table, 3, 0.9, counter_bits=12), jaccard_components(docs, 3, "0.9")
+    found = jaccard_join(table, 3, 0.9, counter_bits=12)
+    expected = jaccard_components(docs, 3, "0.9")
     assert tuples(found.components()) == expected
     assert [row[2] for row in expected[11:15]] == [10, 10, 12, 7]
     firsts = dict.fromkeys(doc for doc, row in zip(docs, expected) if row[0] == row[2])

@@ -29,7 +29,8 @@ def test_query_counts_exactly_and_beats_the_unigram_model(spark, sf_dir):
 
 def test_odd_rows_score_alike_by_broadcast_and_by_join(spark):
     model = LanguageModel.fit(documents(spark, ODD_DOCUMENTS[4:]), steps=1, table_bits=8)
-    texts, docs = [text for _, text in ODD_DOCUMENTS], documents(spark, ODD_DOCUMENTS, "score", "rare")
+    texts = [text for _, text in ODD_DOCUMENTS]
+    docs = documents(spark, ODD_DOCUMENTS, "score", "rare")
     results = [tuples(model.score(docs, words), "doc_id", *BASE, "score") for words in (1, 10**7)]
     joined, broadcast = (np.array([row[1:] for row in result]) for result in results)
     assert [row[0] for row in results[0]] == [n for n, _ in ODD_DOCUMENTS]
@@ -55,7 +56,7 @@ def model(spark, bracketed) -> LanguageModel:
 
 def test_skip_features_are_learnt(spark, model):
     texts = [(0, "open1 unseen close1"), (1, "open1 unseen close2"), (2, "close1 unseen open1")]
-    right, wrong, backwards = (row[1] for row in tuples(model.score(documents(spark, texts)), "doc_id", "score"))
+    right, wrong, backwards = (row[-1] for row in tuples(model.score(documents(spark, texts))))
     assert right > wrong + 0.3 and right > backwards + 2
 
 

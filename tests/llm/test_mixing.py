@@ -56,13 +56,14 @@ def test_odd_rows(spark):
 
 def test_shards_hold_the_reported_copies_in_a_repeatable_shuffle(spark):
     docs = documents(spark, [(n, prose(5 + n % 11, n), "aabc"[n % 4]) for n in range(2400)])
-    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], ["source", "weight"])
     runs = []
     for table in docs.coalesce(1), docs.repartition(5):
         mix = mixing.plan_mix(table, weights, share=0.6, block_words=30, shard_blocks=96)
         runs.append(mix.documents().select("doc_id", F.spark_partition_id(), "source").collect())
     assert runs[0] == runs[1]
-    reported = [(n, shard) for n, shards in tuples(mix.report(), "doc_id", "shards") for shard in shards]
+    copies = tuples(mix.report(), "doc_id", "shards")
+    reported = [(n, shard) for n, shards in copies for shard in shards]
     assert sorted(row[:2] for row in runs[0]) == reported
     assert mix.n_shards >= 4 and {row.source for row in runs[0]} == {"a", "b"}
     for shard in range(mix.n_shards):
@@ -97,7 +98,8 @@ def test_huge_draws_have_the_right_mean_and_spread(spark, share):
 @pytest.mark.parametrize("n_sources, n_trees", [(5, 1), (1500, 2)])
 def test_every_draw_goes_to_one_of_equally_full_shards(spark, n_sources, n_trees):
     quotas = [{"source": str(n), "quota": 400 if n == 1 else n % 4} for n in range(n_sources)]
-    dealt = deal_quotas(frame(spark, "source string, quota long", quotas), n_sources, 11, 0).collect()
+    table = frame(spark, "source string, quota long", quotas)
+    dealt = deal_quotas(table, n_sources, 11, 0).collect()
     expected = [(row["source"], draw) for row in quotas for draw in range(row["quota"])]
     assert sorted(row[:2] for row in dealt) == sorted(expected)
     sizes = Counter(row.shard for row in dealt)

@@ -19,8 +19,8 @@ def with_base_check(doc_id: int | None, text: str | None) -> tuple:
 
 def test_query_counts_exactly_and_agrees_with_the_labels(spark, sf_dir):
     found = tuples(queries.rule_verdicts(spark, sf_dir), "doc_id", *BASE, "base_failed", "kept")
-    docs = stored_rows(sf_dir, "documents")
-    assert [row[:-1] for row in found] == sorted(with_base_check(d["doc_id"], d["text"]) for d in docs)
+    expected = [with_base_check(d["doc_id"], d["text"]) for d in stored_rows(sf_dir, "documents")]
+    assert [row[:-1] for row in found] == sorted(expected)
     assert not any(failed and kept for *_, failed, kept in found)
     labels = {row["doc_id"]: row["quality"] for row in stored_rows(sf_dir, "labels")}
     agree = [kept == labels[n] for n, *_, failed, kept in found if n in labels and not failed]
@@ -28,7 +28,8 @@ def test_query_counts_exactly_and_agrees_with_the_labels(spark, sf_dir):
 
 
 def test_odd_rows(spark):
-    found = tuples(quality_rules.assess(documents(spark, ODD_DOCUMENTS)), "doc_id", *BASE, "base_failed")
+    assessed = quality_rules.assess(documents(spark, ODD_DOCUMENTS))
+    found = tuples(assessed, "doc_id", *BASE, "base_failed")
     assert found == [with_base_check(*pair) for pair in ODD_DOCUMENTS]
 
 

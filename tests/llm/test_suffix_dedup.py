@@ -16,7 +16,8 @@ RESULT = ("doc_id", "spans", "kept")
 def few_letters(n_docs: int) -> list[tuple]:
     """Texts full of chance repeats, overlaps, zero bytes and two-byte characters."""
     chooser = random.Random(0)
-    return [(n, "".join(chooser.choices("aa\x00é", k=chooser.randrange(80)))) for n in range(n_docs)]
+    texts = ("".join(chooser.choices("aa\x00é", k=chooser.randrange(80))) for _ in range(n_docs))
+    return list(enumerate(texts))
 
 
 def test_query_equals_brute_force(spark, sf_dir):
@@ -50,7 +51,8 @@ def test_odd_rows_and_the_exact_length(spark):
     more = [(10, f"[{LONG_TEXT[-99:]}]"), (11, f"({LONG_TEXT[-100:]})"), (12, LONG_TEXT[9:] + "!")]
     docs = [*ODD_DOCUMENTS[:-2], *more, *ODD_DOCUMENTS[-2:]]
     expected = {row[0]: row for row in without_repeats(list(dict.fromkeys(docs)), 100)}
-    found = tuples(remove_repeats(documents(spark, docs, "spans", "kept", "start")), *RESULT, "start")
+    table = documents(spark, docs, "spans", "kept", "start")
+    found = tuples(remove_repeats(table), *RESULT, "start")
     assert found == [(*expected[doc_id], "own") for doc_id, _ in docs]
     assert [expected[n][2] for n in (8, 11, 12)] == [b"x", b"()", b"!"] and not expected[10][1]
 

@@ -23,7 +23,14 @@ INLINE_TAGS = set(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Start tags that end an open element of these kinds, if it is the innermost block.
-IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # What an ancestor can say about itself. ENCLOSED marks content within furniture, as in a comment.
 ARTICLE, MAIN, FURNITURE, ENCLOSED, HEADER, HEADING, PARAGRAPH = (1 << n for n in range(7))
@@ -47,6 +54,7 @@ _TAG_CUES = {
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
     **{"article": ARTICLE, "main": MAIN, "header": HEADER, "p": PARAGRAPH},
 }
+_WORD_CUES = {FURNITURE: FURNITURE_WORDS, HEADER: HEADER_WORDS, MAIN: MAIN_WORDS}
 # Classes such as "has-sidebar" or "tag-social" describe a page and name no part of it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*|-(?:has|no|with)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -77,7 +85,7 @@ def _path_of(parent: int, tag: str, names: str) -> int:
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))}
         for word in words:
             path |= _name_bit(word)
-        for named, known in (FURNITURE, FURNITURE_WORDS), (HEADER, HEADER_WORDS), (MAIN, MAIN_WORDS):
+        for named, known in _WORD_CUES.items():
             if not words.isdisjoint(known):
                 cue |= named
                 break
@@ -101,7 +109,7 @@ class _LeafReader(HTMLParser):
         is_block = self._break_at(tag)
         if tag in VOID_TAGS:
             return
-        while is_block and self.open[-1].block_tag in ("p", *IMPLIED_ENDS.get(tag, "").split()):
+        while is_block and self.open[-1].block_tag in ("p", *IMPLIED_ENDS.get(tag, ())):
             self.handle_endtag(self.open[-1].block_tag)
         parent, names, shown = self.open[-1], "", tag not in UNRENDERED_TAGS
         for name, value in attrs:

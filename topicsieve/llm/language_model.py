@@ -95,7 +95,7 @@ class MaxEnt:
         return np.searchsorted(self.leaf_edges, spellings, side="right")
 
     def _choices(self, leaves: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per level: each token's weight rows, the odds of its 16 choices, their sum, its choice."""
+        """Per level: each token's weight rows, the odds of all choices, their sum, its own."""
         places, contexts = places_in_runs(lengths), []
         for distances in TEMPLATES:
             context = 0

@@ -40,7 +40,9 @@ class BiLstm(NamedTuple):
         gates = normal(n_inputs, 4 * n_units), normal(n_units, 4 * n_units), remembering
         return cls(*gates, normal(n_units, 1), np.zeros(1, np.float32))
 
-    def logits(self, inputs: np.ndarray, lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def logits(
+        self, inputs: np.ndarray, lengths: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
         """The log-odds of label 1 for every row. ``tape`` receives what the gradient needs."""
         rows, stretches = _pack(lengths)
         n_units = self.readout.shape[1]
@@ -88,7 +90,8 @@ class BiLstm(NamedTuple):
         means, squares = ([np.zeros_like(weights) for weights in self] for _ in range(2))
         for step, (rate, batch) in enumerate(zip(rates, batches), 1):
             size = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for weights, slope, mean, square in zip(network, network.gradient(*batch), means, squares):
+            slopes = network.gradient(*batch)
+            for weights, slope, mean, square in zip(network, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
                 weights -= size * mean / (np.sqrt(square) + 1e-7)

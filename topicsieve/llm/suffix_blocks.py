@@ -184,7 +184,8 @@ def sample_suffixes(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         doc, start, end = (np.delete(each, new) for each in (doc, start - back, start + ahead))
         opens = run_starts(doc)
         opens[1:] |= start[1:] > end[:-1]
-        yield _rows("span", anchors.docs, doc[opens], start=start[opens], end=end[np.roll(opens, -1)])
+        closes = np.roll(opens, -1)
+        yield _rows("span", anchors.docs, doc[opens], start=start[opens], end=end[closes])
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -243,8 +244,8 @@ def merge_scan(
             windows = sliding_window_view(np.hstack((before[rows, ::-1], suffix[rows])), length, 1)
             member, offset = np.nonzero(unmatched[:, rows].T)
             text = _strings(windows[member, length - head - offset], np.full(len(member), length))
-            row = rows[member]
-            yield _rows("open", block, row, start=start[row] - offset, suffix=text, origin=origin[row])
+            row, at = rows[member], start[rows[member]] - offset
+            yield _rows("open", block, row, start=at, suffix=text, origin=origin[row])
 
 
 def _repeated_windows(

@@ -68,8 +68,8 @@ class Calibration:
         inputs = np.column_stack(((measures - centre) / scale, np.ones(len(labels))))
 
         def loss(weights: np.ndarray) -> float:
-            logits = inputs @ weights
-            return (np.logaddexp(0, logits) - targets * logits).sum() + ridge / 2 * weights @ weights
+            logits, penalty = inputs @ weights, ridge / 2 * weights @ weights
+            return (np.logaddexp(0, logits) - targets * logits).sum() + penalty
 
         weights = np.zeros(inputs.shape[1])
         for _ in range(100):
