@@ -59,17 +59,30 @@ class Corpus:
         return [(float(distances[row]), self.records[len(vector)][row]) for row in order]
 
 
+class Number(bytes):
+    """A JSON number as it was written."""
+
+
 def strict_json(text: str):
     def refuse(constant: str):
         raise ValueError(constant)
 
-    return json.loads(text, parse_constant=refuse)
+    def as_written(digits: str) -> Number:
+        return Number(digits.encode())
+
+    return json.loads(text, parse_constant=refuse, parse_int=as_written, parse_float=as_written)
+
+
+def compact_json(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(compact_json, value))}]"
+    if isinstance(value, dict):
+        return "{%s}" % ",".join(f"{compact_json(k)}:{compact_json(v)}" for k, v in value.items())
+    return value.decode() if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def item_text(item):
-    if item is None or isinstance(item, str):
-        return item
-    return json.dumps(item, separators=(",", ":"), ensure_ascii=False)
+    return item if item is None or isinstance(item, str) else compact_json(item)
 
 
 def restored_list(text: str | None, separator: str | None = None) -> list:

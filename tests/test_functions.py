@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from topicsieve.functions import names, qa, strict_json, text
+from topicsieve.functions import names, oversized_json, qa, strict_json, text
 from topicsieve.functions.metadata import decode_list
 from topicsieve.functions.replies import reply_vector
 from topicsieve.functions.vectors import is_usable
@@ -92,6 +92,22 @@ def test_list_decoding(spark, separator):
     assert evaluate(spark, lambda value: decode_list(value, separator), texts) == expected
 
 
+def test_numbers_keep_their_spelling(spark):
+    written = '[12345678.5, 0.0001, 1e400, -0, {"a": [1.50, "\\"#2"]}, "#3", "4"]'
+    expected = ["12345678.5", "0.0001", "1e400", "-0", '{"a":[1.50,"\\"#2"]}', "#3", "4"]
+    assert evaluate(spark, decode_list, [written, "[{1: 2}]"]) == [expected, ["[{1: 2}]"]]
+
+
+def test_the_second_reading_is_as_strict_as_the_first(spark):
+    samples = [r'{"a": {"b": ["x\"y", [[{"z\\": 1.5}], null]], "c": {"d": 2}}, "c": true}', "[1]"]
+    texts = [*filter(None, damaged(samples, 3000)), '{"a": NaN}', "{1: 2}", "1 2"]
+    found = evaluate(spark, oversized_json.read_again, texts)
+    assert [one["is_valid"] for one in found] == [*map(parses, texts)]
+    names = [one["members"] and [member["name"] for member in one["members"]] for one in found]
+    objects = [parses(one) and json.loads(one) for one in texts]
+    assert names == [list(one) if isinstance(one, dict) else None for one in objects]
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.lists(st.none() | st.text() | st.text('\\"u01AF\x1f\x0b')), min_size=20))
 def test_list_encoding_matches_json_dumps_and_decodes_again(spark, lists):

@@ -7,7 +7,8 @@ random seals, which no input can know: only if it is exactly one value do they c
 third.
 
 It reads any value as a string when asked to, so the string ``"[1]"`` and the list ``[1]`` look
-alike. So ``parse_object`` first *marks* every JSON string with a leading space. The first
+alike, and it respells numbers on the way. So the text is first *marked*: every JSON string gets a
+leading space, and every number becomes a string of ``#`` and its digits as written. The first
 character of a marked value then tells its type, and ``plain_text`` takes the marks off again.
 """
 
@@ -25,7 +26,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _SEAL = secrets.token_hex(8)
-_MARKED_STRING = r'" ((?:[^"\\]++|\\.)*+)"'
+NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+# The next number outside the strings. One in the place of a key stays bare, and so stays invalid.
+_NEXT_NUMBER = rf'\G((?:"[^"]*+"|[^-"0-9]++)*+)({NUMBER})(?!\s*+:)'
+_MARKED_STRING = r'(") ((?:[^"\\]++|\\.)*+")|"#([^"]*+)"'
 
 
 def _parse_sealed(
@@ -51,7 +55,13 @@ def is_valid(text: Column) -> Column:
 
 def parse_list(text: Column) -> Column:
     """A JSON list's items as text, nested values as compact JSON; null for any other text."""
-    return F.get(_parse_sealed(text, "array<string>", '["%s"]', lambda seal: F.get(seal, 0)), 1)
+
+    def items(json: Column) -> Column:
+        return F.get(_parse_sealed(json, "array<string>", '["%s"]', lambda seal: F.get(seal, 0)), 1)
+
+    may_hold_numbers = text.rlike(r"[\[,:]\s*+-?[0-9]")
+    unmarked = F.transform(items(_marked(text)), plain_text)
+    return F.when(may_hold_numbers, unmarked).otherwise(items(text))
 
 
 def parse_field(text: Column, name: str, field_type: str) -> Column:
@@ -61,15 +71,18 @@ def parse_field(text: Column, name: str, field_type: str) -> Column:
     return F.get(values, 1)[name]
 
 
-def parse_object(text: Column) -> Column:
-    """The ``members`` of a JSON object; null for any other text."""
-    marked = text
+def _marked(text: Column) -> Column:
     # With escaped backslashes and quotes spelled another way, every quote left opens or closes
     # a string, and a space after a closing quote means nothing.
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
-        marked = F.replace(marked, F.lit(old), F.lit(new))
-    values = _parse_sealed(marked, "map<string,string>", '{"seal":"%s"}', lambda seal: seal["seal"])
-    return _last_members(F.get(values, 1))
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"#$2"')
+
+
+def parse_object(text: Column) -> Column:
+    """The ``members`` of a JSON object; null for any other text."""
+    sealed = "map<string,string>", '{"seal":"%s"}', lambda seal: seal["seal"]
+    return _last_members(F.get(_parse_sealed(_marked(text), *sealed), 1))
 
 
 def members(marked_object: Column) -> Column:
@@ -121,9 +134,9 @@ def json_type(marked: Column) -> Column:
 
 def plain_text(marked: Column) -> Column:
     """A string's own text, or any other value's compact JSON text."""
-    return F.when(marked.startswith(" "), F.substr(marked, F.lit(2))).otherwise(
-        F.regexp_replace(marked, _MARKED_STRING, '"$1"')
-    )
+    is_one_string = marked.startswith(" ") | marked.startswith("#")
+    unmarked = F.regexp_replace(marked, _MARKED_STRING, "$1$2$3")
+    return F.when(is_one_string, F.substr(marked, F.lit(2))).otherwise(unmarked)
 
 
 def scalar_text(marked: Column) -> Column:

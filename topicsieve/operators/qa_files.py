@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions import strict_json
+from topicsieve.functions import oversized_json, strict_json
 from topicsieve.functions.qa import with_defaults
 from topicsieve.functions.text import ASCII_SPACE
 from topicsieve.operators.partitioning import spread
@@ -11,20 +11,27 @@ from topicsieve.schemas import QA_FILE_FIELDS, QA_LIST_COLUMNS
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    """Replace ``json_text`` by ``status``, the file's ``members`` and ``unreadable_text``."""
+    """Replace ``json_text`` by ``status``, the file's ``members`` and ``unreadable_text``.
+
+    Python joins the plan only if a first scan finds a file that Spark may refuse for its size.
+    """
     text, readable = F.col("json_text"), F.col("members").isNotNull()
+    members, is_valid = strict_json.parse_object(text), strict_json.is_valid(text)
+    parsed = spread(files).withColumn("members", members)
+    parsed = parsed.withColumn("json_text", F.when(~readable, text))
+    oversized = oversized_json.may_exceed_limits(text)
+    if not files.where(oversized & members.isNull()).isEmpty():
+        parsed = parsed.withColumn("again", oversized_json.read_again(F.when(oversized, text)))
+        parsed = parsed.withColumn("members", F.coalesce("members", "again.members"))
+        is_valid = F.coalesce("again.is_valid", is_valid)
     status = (
         F.when(readable, "ok")
         .when(text.isNull() | ~text.rlike(f"[^{ASCII_SPACE}]"), "empty")
-        .when(strict_json.is_valid(text), "not_object")
+        .when(is_valid, "not_object")
         .otherwise("malformed")
     )
-    return (
-        spread(files)
-        .withColumn("members", strict_json.parse_object(text))
-        .withColumns({"status": status, "unreadable_text": F.when(~readable, text)})
-        .drop("json_text")
-    )
+    described = parsed.withColumns({"status": status, "unreadable_text": F.when(~readable, text)})
+    return described.drop("json_text", "again")
 
 
 def _is_record(member: Column) -> Column:
@@ -50,7 +57,7 @@ def unpack(files: DataFrame, *, embedded: bool = False) -> DataFrame:
 
     def typed(name: str) -> Column:
         if name == "embedding":
-            return F.from_json(values[name], "array<float>")
+            return F.from_json(strict_json.plain_text(values[name]), "array<float>")
         read = strict_json.list_texts if name in QA_LIST_COLUMNS else strict_json.scalar_text
         return read(values[name])
 
