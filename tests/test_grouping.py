@@ -90,3 +90,18 @@ def test_export_ids_follow_the_sequential_rule(spark, assign):
         ]
     wishes = frame(spark, "name string, place bigint, wanted_id string", records)
     assert_same_rows(assign(wishes, "name", "place"), records)
+
+
+def test_slots_that_no_repeat_reaches_are_settled_in_parallel(spark, monkeypatch):
+    wanted = ["doc", "doc", *[f"doc_{n}" for n in range(1, 2000)]]
+    records = [
+        {"name": "c", "place": place, "wanted_id": base, "export_id": given}
+        for place, (base, given) in enumerate(zip(wanted, unique_ids(wanted)), 1)
+    ]
+    in_sequence, settle = [], export_ids._too_late
+    monkeypatch.setattr(
+        export_ids, "_too_late", lambda rows, key: in_sequence.append(rows) or settle(rows, key)
+    )
+    wishes = frame(spark, "name string, place bigint, wanted_id string", records)
+    assert_same_rows(export_ids.assign(wishes, "name", "place", rows_per_chunk=100), records)
+    assert in_sequence[0].count() <= 2

@@ -49,8 +49,8 @@ def assign(
     Think of ``a, a_1, a_2, ...`` as slots 0, 1, 2, ... of the id ``a``. The rows that want ``a``
     take turns 0, 1, 2, ... and each gets the slot of its turn, plus one for every slot *skipped* by
     then because another id got there first. Turns and skips are running totals, computed in
-    parallel. Only deciding the skips is sequential, and it sees one short row per distinct id
-    that is a slot of another wanted id.
+    parallel. Only the slots that a repeat may reach before their own id does are decided in
+    sequence.
 
     Ids can only clash if they share a stem, so a row that is alone with its stem skips all this.
     ``rows`` is read three times.
@@ -65,7 +65,8 @@ def assign(
         group, "id", position, (F.col("seen") - 1).alias("turn"), F.lit(0).alias("skips")
     )
     may_move = may_move.where((turn > 0) | F.col("id").rlike(_SUFFIX))
-    skips = _skips(counted, group).groupBy(group, "id", "turn").agg(F.count("*").alias("skips"))
+    skips = _skips(counted, group, rows_per_chunk).groupBy(group, "id", "turn")
+    skips = materialize(skips.agg(F.count("*").alias("skips")), "skips")
     # A skip has no position, so it sorts before the row of the same turn.
     slots = with_running_total(
         may_move.unionByName(skips, allowMissingColumns=True),
@@ -110,39 +111,59 @@ def _count_turns(rows: DataFrame, group: str, position: str, rows_per_chunk: int
     return counted.where(F.col("n_turns") > 0)
 
 
-def _skips(counted: DataFrame, group: str) -> DataFrame:
+def _numbered(claims: DataFrame, key: list[str], name: str, rows_per_chunk: int) -> DataFrame:
+    """Add each claim's number among those of its key, from 0, by slot."""
+    chunk = F.floor(F.col("slot") / rows_per_chunk)
+    counted = with_running_total(claims, key, chunk, ["slot"], F.lit(1))
+    return counted.select(*claims.columns, (F.col("running_total") - 1).alias(name))
+
+
+def _skips(counted: DataFrame, group: str, rows_per_chunk: int) -> DataFrame:
     """One row per skipped slot: its ``id``, and the ``turn`` from which rows move up by one.
 
     Each claim causes one skip. If it comes before the turn that would reach its slot, that slot is
-    skipped. If it comes later, the claiming id finds its own slot 0 taken.
+    skipped. If it comes too late, the claiming id finds its own slot 0 taken.
     """
     # An id that one row wants, and that is no slot of another id, never needs a suffix.
     in_play = (F.col("n_turns") > 1) | F.col("id").rlike(_SUFFIX)
-    claims = (
-        counted.where(F.col("slot").isNotNull() & in_play)
-        .groupBy(group, "id", "slot")
-        .agg(F.min("seen").alias("seen"))
-        .select("*", _stem("id"))
-    )
-    schema = pa.schema({group: pa.string(), "id": pa.string(), "turn": pa.int64()})
+    slot = [group, "id", "slot"]
+    claims = counted.where(F.col("slot").isNotNull() & in_play).groupBy(*slot)
+    claims = materialize(claims.agg(F.min("seen").alias("seen")), "claims")
+    late = materialize(_too_late(_contested(claims, group, rows_per_chunk), group), "late-claims")
+    displaced = late.select(group, F.concat_ws("_", "id", "slot"), F.lit(0))
+    skipped = claims.join(late, slot, "left_anti").select(*slot).union(displaced)
+    skipped = _numbered(skipped, [group, "id"], "earlier", rows_per_chunk)
+    return skipped.select(group, "id", (F.col("slot") - F.col("earlier")).alias("turn"))
+
+
+def _contested(claims: DataFrame, group: str, rows_per_chunk: int) -> DataFrame:
+    """The claims that may come too late, with their ``lag``.
+
+    That is how far the repeats would be past the slot if every lower claim had been in time. Each
+    late claim sets them back by one, so only the first few claims with one lag can be late.
+    """
+    ranked = _numbered(claims, [group, "id"], "lower", rows_per_chunk)
+    lagging = ranked.withColumn("lag", F.expr("seen + lower - slot")).where("lag >= 0")
+    lagging = _numbered(lagging, [group, "id", "lag"], "alike", rows_per_chunk)
+    return lagging.where("alike <= lag").select(group, "id", "slot", "lag", _stem("id"))
+
 
+def _too_late(contested: DataFrame, group: str) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = current = None
         for batch in batches:
-            found = []
-            for name, key, slot, seen, stem in zip(*batch.to_pydict().values()):
+            is_late = []
+            for name, key, slot, lag, stem in zip(*batch.to_pydict().values()):
                 if family != (name, stem):
                     family, current, displaced = (name, stem), None, set()
                 if current != key:
-                    current, skipped = key, int(key in displaced)
-                if slot - skipped >= seen:
-                    found.append({group: name, "id": key, "turn": slot - skipped})
-                    skipped += 1
-                else:
+                    current, set_back = key, -int(key in displaced)
+                is_late.append(lag > set_back)
+                if is_late[-1]:
+                    set_back += 1
                     displaced.add(f"{key}_{slot}")
-                    found.append({group: name, "id": f"{key}_{slot}", "turn": 0})
-            yield pa.RecordBatch.from_pylist(found, schema)
+            yield batch.filter(pa.array(is_late))
 
     # An id sorts before its slots, so it is settled before they are.
-    ordered = claims.repartition(group, "stem").sortWithinPartitions(group, "stem", "id", "slot")
-    return ordered.mapInArrow(settle, f"{group} string, id string, turn bigint")
+    ordered = contested.repartition(group, "stem").sortWithinPartitions(group, "stem", "id", "slot")
+    return ordered.mapInArrow(settle, ordered.schema)
