@@ -4,6 +4,7 @@ import io
 import json
 import sys
 import threading
+import time
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,21 @@ def test_a_bad_text_is_tried_three_times_and_spares_the_others(bad):
     assert Counter(text for call in model.calls for text in call)[bad] == 3
 
 
+def test_a_hanging_model_gets_few_calls_and_little_time():
+    model, started = ScriptedModel(), time.monotonic()
+    model.embed = lambda batch: model.calls.append(batch) or threading.Event().wait(10)
+    vectors = Embedder(model, retry_wait=0, timeout=0.2).vectors([f"text {n}" for n in range(50)])
+    assert vectors.null_count == 50 and len(model.calls) == Embedder.calls_per_task
+    assert time.monotonic() - started < 2 * Embedder.attempts * 0.2 + 0.5
+
+
+def test_a_slow_model_gets_a_deadline_for_each_text():
+    model = ScriptedModel()
+    model.embed = lambda batch: time.sleep(0.1 * len(batch)) or [[1, 2]] * len(batch)
+    vectors = Embedder(model, retry_wait=0, timeout=0.6).vectors([f"text {n}" for n in range(12)])
+    assert vectors.to_pylist() == [[1, 2]] * 12
+
+
 def test_the_third_attempt_can_succeed():
     assert Embedder(ScriptedModel(), retry_wait=0).vectors(["flaky"]).to_pylist() == [[5, 1]]
 
@@ -208,6 +224,17 @@ def test_the_encoder_learns_words_that_belong_together(spark, tmp_path):
     assert list((asked @ told.T).argmax(axis=1)) == list(range(20))
 
 
+def test_any_partitioning_trains_the_same_encoder(spark):
+    pairs = [{"short_text": f"ask{n % 20}", "long_text": f"tell{n % 20} x{n}"} for n in range(900)]
+    table, names = frame(spark, "short_text string, long_text string", pairs), set()
+    for tasks in ("2", "5"):
+        sizes = ("spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch")
+        with settings(spark, dict.fromkeys(sizes, tasks)):
+            dealt = table.repartition(int(tasks))
+            names.add(encoder_training.train_encoder(dealt, epochs=2, pairs_per_shard=400).name)
+    assert len(names) == 1
+
+
 def test_the_trained_encoder_beats_the_stand_in_on_held_out_questions(spark, sf_dir):
     scores = grouped(rows(queries.train_text_embedder(spark, sf_dir)), "model")
     firsts = {model: sum(row["n_first"] for row in own) for model, own in scores.items()}

@@ -105,6 +105,16 @@ def test_held_out_decisions_do_not_reach_the_model(spark, sf_dir):
     assert before == after
 
 
+def test_a_rare_term_among_very_many_reaches_the_model(spark):
+    common = " ".join(f"w{n}" for n in range(70_000))
+    answers = [(common, "yes")] * 3 + [("rare", "no")] * 2 + [("usual", "yes")] * 4
+    records = [made_up.record(n, "b", q, final_decision=a) for n, (q, a) in enumerate(answers)]
+    records += [made_up.record(20, "b", "rare"), made_up.record(21, "b", "unheard")]
+    result = predict_decisions(frame(spark, "qa_records", records))
+    found = column_by(result, "record_id", "predicted")
+    assert (found[20], found[21]) == ("no", "yes")
+
+
 @pytest.mark.parametrize("decision", [None, "yes", "maybe"])
 def test_decisions_with_one_answer_or_none_to_learn_from(spark, decision):
     records = [made_up.record(n, "b", None, final_decision=decision) for n in range(2)]

@@ -7,7 +7,8 @@ from typing import Protocol
 class TextModel(Protocol):
     """Any picklable object with these members. Each task works on its own copy.
 
-    Open sessions and connections on first use, not in the constructor.
+    Open sessions and connections on first use, not in the constructor. Retries may call
+    ``embed`` from a few threads at once.
     """
 
     name: str

@@ -9,6 +9,7 @@ from topicsieve.models.onnx import OnnxModel
 from topicsieve.models.service import ServiceModel
 
 PREFIX = "spark.topicsieve.model"
+SERVICE_TASKS = 8
 
 
 def configured_model(spark: SparkSession) -> TextModel | None:
@@ -39,6 +40,10 @@ def configured_model(spark: SparkSession) -> TextModel | None:
 
 
 def configured_max_tasks(spark: SparkSession) -> int | None:
-    """How many tasks may call the model at once, if ``spark.topicsieve.model.maxTasks`` says."""
+    """How many tasks may call the model at once: ``spark.topicsieve.model.maxTasks``.
+
+    A service is shared, so it has a limit by default. Other models run inside their task.
+    """
+    default = SERVICE_TASKS if spark.conf.get(f"{PREFIX}.kind", None) == "service" else None
     limit = spark.conf.get(f"{PREFIX}.maxTasks", None)
-    return int(limit) if limit else None
+    return int(limit) if limit else default

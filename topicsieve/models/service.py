@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 class ServiceModel:
     """Posts ``{"model": ..., "prompt": ...}`` per text and reads ``embedding`` from the reply.
 
-    The service sees at most ``calls_per_task`` times the embedder's ``max_tasks`` calls at once.
+    Up to ``calls_per_task`` texts of a batch are posted at once, each with its own ``timeout``.
     """
 
     url: str

@@ -1,7 +1,7 @@
 """Predicting a QA record's yes, no or maybe answer from its text."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from topicsieve.operators.partitioning import spread
 from topicsieve.operators.qa_records import deliveries
 from topicsieve.sources.scratch import materialize
 
-MAX_TERMS = 2**16
-
 
 def _terms() -> Column:
     """A record's distinct tokens, marked by their field, and one term that every record has."""
@@ -27,9 +25,15 @@ def _terms() -> Column:
 
 
 def predict_decisions(
-    records: DataFrame, regularization: float = 0.01, max_iterations: int = 20
+    records: DataFrame,
+    regularization: float = 0.01,
+    max_iterations: int = 20,
+    n_features: int = 2**17,
 ) -> DataFrame:
-    """Fit a logistic regression on the answered records that aren't held out; apply it to all."""
+    """Fit a logistic regression on the answered records that aren't held out; apply it to all.
+
+    Every term counts, however rare: terms are hashed onto ``n_features`` weights per answer.
+    """
     decision = F.col("decision")
     examples = spread(deliveries(records)).select(
         "record_id",
@@ -45,16 +49,15 @@ def predict_decisions(
     if training.isEmpty():
         scored = examples.withColumn("chances", F.lit([1 / len(ANSWERS)] * len(ANSWERS)))
     else:
-        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        vocabulary = vocabulary.fit(training)
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features)
         model = LogisticRegression(
             family="multinomial",
             regParam=regularization,
             maxIter=max_iterations,
             standardization=False,
             tol=1e-4,
-        ).fit(vocabulary.transform(training))
-        scored = model.transform(vocabulary.transform(examples))
+        ).fit(hashing.transform(training))
+        scored = model.transform(hashing.transform(examples))
         scored = scored.withColumn("chances", vector_to_array("probability"))
     confidence = F.array_max("chances")
     likeliest = F.array_position("chances", confidence).cast("int")

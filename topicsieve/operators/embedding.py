@@ -1,10 +1,11 @@
 """Embedding a text column with a replaceable model."""
 
 import logging
+import threading
 import time
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,46 @@ from topicsieve.operators.partitioning import spread
 log = logging.getLogger(__name__)
 
 
+class CallSlots:
+    """Runs a fixed number of calls at a time. One that is given up keeps its slot until it ends."""
+
+    def __init__(self, count: int, timeout: float):
+        self.free, self.timeout = threading.BoundedSemaphore(count), timeout
+
+    def run(self, calls: Sequence[Callable]) -> list:
+        """Each call's result or error. Each has ``timeout`` seconds from its own start.
+
+        Once no slot comes free in that time, the calls that still wait time out unsent.
+        """
+        outcomes, started = [TimeoutError("no answer in time")] * len(calls), []
+
+        def work(number: int, deadline: float) -> None:
+            try:
+                outcome = calls[number]()
+            except Exception as error:
+                outcome = error
+            if time.monotonic() <= deadline:
+                outcomes[number] = outcome
+            self.free.release()
+
+        while len(started) < len(calls) and self.free.acquire(timeout=self.timeout):
+            deadline = time.monotonic() + self.timeout
+            thread = threading.Thread(target=work, args=(len(started), deadline), daemon=True)
+            thread.start()
+            started.append((thread, deadline))
+        for thread, deadline in started:
+            thread.join(deadline - time.monotonic())
+        return list(outcomes)
+
+
 @dataclass(frozen=True)
 class Embedder:
     """A model and the terms on which it is called.
 
     The model gets at most ``batch_size`` texts per call and ``timeout`` seconds to answer. A text
     has ``attempts`` tries, ``retry_wait`` seconds apart; then it is marked 'failed' and the job
-    goes on. ``max_tasks`` caps the calls in flight across the cluster, for a model of limited
-    capacity.
+    goes on. A task has at most ``calls_per_task`` calls in flight, hung ones included, and
+    ``max_tasks`` caps the tasks across the cluster, for a model of limited capacity.
 
     Results are lazy like any DataFrame: write them out before using them more than once.
     """
@@ -38,6 +71,7 @@ class Embedder:
     retry_wait: float = 2.0
     timeout: float = 30.0
     max_tasks: int | None = None
+    calls_per_task: int = 4
 
     @property
     def model_name(self) -> str:
@@ -57,8 +91,9 @@ class Embedder:
     def _embed(self, rows: DataFrame, text: Column) -> DataFrame:
         @F.arrow_udf("array<float>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            slots = self._slots()
             for texts in batches:
-                yield self.vectors(texts.to_pylist())
+                yield self.vectors(texts.to_pylist(), slots)
 
         rows = rows.repartition(self.max_tasks) if self.max_tasks else spread(rows)
         # Otherwise the optimizer may copy the call into each filter that reads its result.
@@ -66,21 +101,23 @@ class Embedder:
         status = F.when(F.col("embedding").isNull(), "failed").otherwise("embedded")
         return embedded.withColumn("status", status)
 
-    def vectors(self, texts: list[str | None]) -> pa.ListArray:
+    def _slots(self) -> CallSlots:
+        # The margin lets a model that has the same timeout report its slow texts one by one.
+        return CallSlots(self.calls_per_task, 1.02 * self.timeout)
+
+    def vectors(self, texts: list[str | None], slots: CallSlots | None = None) -> pa.ListArray:
         """Inside a task: one vector per text, null where it is null or failed."""
         distinct = [text for text in dict.fromkeys(texts) if text is not None]
         vectors = np.full((len(distinct) + 1, self.model.vector_length), np.nan, np.float32)
-        # One thread does all calls; a further one starts only while a timed-out call still hangs.
-        threads = ThreadPoolExecutor(self.attempts * len(texts) + 1)
+        slots = slots or self._slots()
         for start in range(0, len(distinct), self.batch_size):
             batch = distinct[start : start + self.batch_size]
-            vectors[start : start + len(batch)] = self._call_with_retries(threads, batch)
-        threads.shutdown(wait=False)
+            vectors[start : start + len(batch)] = self._call_with_retries(slots, batch)
         row_of = {text: row for row, text in enumerate([*distinct, None])}
         vectors = vectors[[row_of[text] for text in texts]]
         return to_lists(vectors, missing=~np.isfinite(vectors).all(axis=1))
 
-    def _call_with_retries(self, threads: ThreadPoolExecutor, texts: list[str]) -> np.ndarray:
+    def _call_with_retries(self, slots: CallSlots, texts: list[str]) -> np.ndarray:
         """A row per text, not finite where all attempts failed."""
         vectors = np.full((len(texts), self.model.vector_length), np.nan, np.float32)
         calls = [np.arange(len(texts))]
@@ -88,21 +125,21 @@ class Embedder:
             if attempt:
                 time.sleep(self.retry_wait)
             again = []
-            for rows in calls:
-                try:
-                    vectors[rows] = self._call(threads, [texts[row] for row in rows])
-                    again.append(rows[~np.isfinite(vectors[rows]).all(axis=1)])
-                except Exception as error:
-                    # One bad text can sink a whole call, so its texts go on singly.
-                    log.warning("embedding %d texts failed: %r", len(rows), error)
+            outcomes = slots.run([partial(self._call, [texts[n] for n in rows]) for rows in calls])
+            for rows, outcome in zip(calls, outcomes):
+                if isinstance(outcome, Exception):
+                    # One bad text can sink a whole call, so each goes on with its own deadline.
+                    log.warning("embedding %d texts failed: %r", len(rows), outcome)
                     again.extend(rows[:, None])
+                else:
+                    vectors[rows] = outcome
+                    again.append(rows[~np.isfinite(outcome).all(axis=1)])
             if not (calls := [rows for rows in again if len(rows)]):
                 break
         return vectors
 
-    def _call(self, threads: ThreadPoolExecutor, texts: list[str]) -> np.ndarray:
-        # The margin lets a model that has the same timeout report its slow texts one by one.
-        replies = threads.submit(self.model.embed, texts).result(1.02 * self.timeout)
+    def _call(self, texts: list[str]) -> np.ndarray:
+        replies = self.model.embed(texts)
         length = self.model.vector_length
         if not isinstance(replies, np.ndarray):
             failed = [np.nan] * length

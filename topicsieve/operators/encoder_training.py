@@ -2,8 +2,8 @@
 
 The weights start as a random projection of TF-IDF. They are then trained to put each short text
 nearer to its own long text than to the others in its batch (Henderson et al., 2017). In every epoch
-each task trains a copy on its share of all pairs, and Spark averages the changes (Zinkevich et al.,
-NIPS 2010).
+a copy is trained on each shard of the pairs, and Spark averages the changes (Zinkevich et al.,
+NIPS 2010). Hashes decide the shards and their order, so any cluster learns the same weights.
 """
 
 from collections.abc import Iterator
@@ -72,17 +72,28 @@ def _gradient(weights: np.ndarray, pairs: pa.RecordBatch) -> tuple[np.ndarray, n
     return rows, uses.T @ (pull / lengths)
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each step, wherever Spark happened to cut the batches."""
+    rest = []
+    for batch in batches:
+        pairs = pa.concat_batches([*rest, batch])
+        starts = range(0, len(pairs), PAIRS_PER_STEP)
+        *full, last = (pairs.slice(start, PAIRS_PER_STEP) for start in starts)
+        yield from full
+        rest = [last]
+    yield from rest
+
+
 def _train_epoch(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
     shared = examples.sparkSession.sparkContext.broadcast(weights)
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, history = shared.value.copy(), np.zeros(len(shared.value), np.float32)
-        for batch in batches:
-            for start in range(0, len(batch), PAIRS_PER_STEP):
-                rows, gradient = _gradient(copy, batch.slice(start, PAIRS_PER_STEP))
-                # AdaGrad: a row's steps shrink as it is seen more often.
-                history[rows] += (gradient**2).sum(axis=1)
-                copy[rows] -= LEARNING_RATE * gradient / np.sqrt(history[rows, None] + 0.1)
+        for pairs in _steps(batches):
+            rows, gradient = _gradient(copy, pairs)
+            # AdaGrad: a row's steps shrink as it is seen more often.
+            history[rows] += (gradient**2).sum(axis=1)
+            copy[rows] -= LEARNING_RATE * gradient / np.sqrt(history[rows, None] + 0.1)
         rows = np.flatnonzero(history)
         yield pa.record_batch({"row": rows, "embedding": to_lists(copy[rows] - shared.value[rows])})
 
@@ -97,27 +108,28 @@ def _train_epoch(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 
 def train_encoder(
-    pairs: DataFrame, *, vector_length: int = 64, n_rows: int = 2**15, epochs: int = 4
+    pairs: DataFrame,
+    *,
+    vector_length: int = 64,
+    n_rows: int = 2**15,
+    epochs: int = 4,
+    pairs_per_shard: int = 50_000,
 ) -> TextEncoder:
     """Learn an encoder from all distinct pairs of ``short_text`` and ``long_text``.
 
     Only the weights, ``n_rows`` by ``vector_length`` numbers, ever leave the cluster.
     """
     check_size(n_rows * vector_length)
-    workers = pairs.sparkSession.sparkContext.defaultParallelism
-    examples = (
-        pairs.distinct()
-        .withColumn("draw", F.xxhash64("short_text", "long_text"))
-        .repartition(workers, "draw")
-        .sortWithinPartitions("draw")
-        .select(
-            token_rows("short_text", n_rows).alias("short_rows"),
-            token_rows("long_text", n_rows).alias("long_rows"),
-        )
+    examples = pairs.distinct().select(
+        F.xxhash64("short_text", "long_text").alias("draw"),
+        token_rows("short_text", n_rows).alias("short_rows"),
+        token_rows("long_text", n_rows).alias("long_rows"),
     )
-    examples = materialize(examples, "training-pairs").coalesce(workers)
+    examples = materialize(examples, "training-pairs")
     examples = examples.where((F.size("short_rows") > 0) & (F.size("long_rows") > 0))
+    n_shards = examples.count() // pairs_per_shard + 1
+    shards = examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
     weights = _initial_weights(examples, n_rows, vector_length)
     for _ in range(epochs):
-        weights = _train_epoch(examples, weights)
+        weights = _train_epoch(shards.sortWithinPartitions("draw"), weights)
     return TextEncoder(weights)
