@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from topicsieve.operators import cell_search, kmeans, topic_selection
+from topicsieve.operators.block_join import BROADCAST_BYTES, TILE_ROWS
 from topicsieve.operators.neighbours import usable_vectors
 from topicsieve.plans.vector_index import VectorIndex
 from topicsieve.queries import search as queries
@@ -12,7 +13,7 @@ from topicsieve.sources.tables import read_table
 
 from . import made_up
 from .brute_force import Corpus, distance, grouped, tagged_vectors
-from .helpers import assert_same_rows, frame, physical_plan, rows, run_sql, stored_rows
+from .helpers import assert_same_rows, frame, physical_plan, rows, run_sql, settings, stored_rows
 
 
 def judge(hits: list[dict], vector, exact: list, by_id: dict, id_column: str) -> list[bool]:
@@ -140,10 +141,12 @@ def test_index_cells_are_as_good_as_kmeans(spark, sf_dir):
             assert own.sum() <= 1.15 * converged_kmeans_cost(points, len(centres))
 
 
-def test_a_sample_too_large_for_one_task_is_fitted_by_regions(spark, sf_dir):
+def test_every_vector_shapes_the_cells_under_either_strategy(spark, sf_dir):
     vectors = usable_vectors(read_table(spark, sf_dir, "collection_entries"))
     vectors = vectors.where(F.col("vector_length") == 64)
-    fitted = rows(kmeans.fit_cells(vectors, ["vector_length"], centres_per_task=20))
+    fitted = rows(kmeans.fit_cells(vectors, ["vector_length"]).rows)
+    with settings(spark, {BROADCAST_BYTES[0]: "0", TILE_ROWS[0]: "24"}):
+        assert_same_rows(kmeans.fit_cells(vectors.repartition(3), ["vector_length"]).rows, fitted)
     points, centres = (np.array([r["embedding"] for r in some]) for some in (rows(vectors), fitted))
     assert sorted(row["cell_id"] for row in fitted) == list(range(len(fitted)))
     assert 0.5 <= len(centres) / math.sqrt(len(points)) <= 2
@@ -155,7 +158,7 @@ def test_rare_far_vectors_get_centres_of_their_own(spark):
     points = np.random.default_rng(0).normal(size=(20_000, 16)).astype(np.float32)
     points[:10] *= 1000
     table = frame(spark, "embedding array<float>", [{"embedding": point} for point in points])
-    fitted = rows(kmeans.fit_cells(usable_vectors(table), ["vector_length"]))
+    fitted = rows(kmeans.fit_cells(usable_vectors(table), ["vector_length"]).rows)
     centres = np.array([row["embedding"] for row in fitted])
     assert squared_distances(points[:10].astype(float), centres).min(axis=1).max() < 1e-3
 
@@ -180,3 +183,18 @@ def test_one_cell_is_read_alone(spark, sf_dir, tmp_path):
     plan = physical_plan(cell)
     assert "cell_folder" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
     assert cell.count() == index.cells().where("cell_id = 40 AND vector_length = 64").first().n_rows
+
+
+def test_tiles_of_centres_visit_and_find_the_same(spark, sf_dir, tmp_path):
+    index = VectorIndex.build(read_table(spark, sf_dir, "collection_entries"), str(tmp_path))
+    topics = usable_vectors(read_table(spark, sf_dir, "topics"), "topic_id")
+
+    def visits_and_hits() -> tuple[list[dict], list[dict]]:
+        visits = cell_search.choose_cells(topics, index.cells(), index.group, 5, [0.2, 0.7])
+        visits = visits.select("topic_id", "cell_id", "least_effort")
+        return rows(visits), rows(index.search(topics, "topic_id", 5))
+
+    expected = visits_and_hits()
+    with settings(spark, {BROADCAST_BYTES[0]: "0", TILE_ROWS[0]: "16"}):
+        for tiled, broadcast in zip(visits_and_hits(), expected):
+            assert_same_rows(tiled, broadcast)

@@ -110,6 +110,16 @@ def test_files_in_a_folder_are_read_in_their_declared_encoding(spark, tmp_path):
     assert {row["pmc_id"] for row in rows(converted)} == {"é ISO-8859-1", "é UTF-16"}
 
 
+def test_a_file_may_hold_many_articles(spark, tmp_path):
+    inner = made_up.article(pmc="Inner")
+    first, second = made_up.article(pmc="A", body=inner), made_up.article(pmc="B")
+    many = f"<set>{first}<!-- {inner} --><group>{second}{second}</group></set>"
+    files = uploaded(spark, [many, second, "<set/>", many.replace("article>", "paper>")])
+    for row_tag, expected in {"article": "0A 0B 0B 1B", "paper": "3A 3B 3B", None: "1B"}.items():
+        found = rows(convert_articles(files, str(tmp_path), row_tag=row_tag))
+        assert sorted(f"{row['file_id']}{row['pmc_id']}" for row in found) == expected.split()
+
+
 def test_external_entities_are_never_read(spark, tmp_path):
     (tmp_path / "outside.txt").write_text("leaked")
     doctype = f'<!DOCTYPE article SYSTEM "a.dtd" [<!ENTITY x SYSTEM "{tmp_path}/outside.txt">]>'
@@ -270,6 +280,7 @@ def test_merge_moves_a_revised_article_and_ignores_late_and_repeated_loads(spark
     table = ArticleTable(spark, str(tmp_path))
     assert column_by(table.read(), "file_id", "category_partition") == {20: "new"}
     assert column_by(table.set_aside(), "file_id", "status") == dict.fromkeys([1, 11, 21], "no_id")
+    assert all("category_partition=new/" in file for file in table.read().inputFiles())
     table.compact()
     assert column_by(table.read(), "file_id", "category_partition") == {20: "new"}
     assert len(table.read().inputFiles()) == 1
@@ -291,7 +302,8 @@ def test_ingest_stores_each_article_once_with_category_and_date(spark, tmp_path)
     store = CollectionStore(spark, f"{tmp_path}/store")
     for _ in range(2):
         twice = uploaded(spark, [made_up.FULL_ARTICLE] * 2)
-        ingest_articles(twice, store, "articles", Embedder(), str(tmp_path))
+        result = ingest_articles(twice, store, "articles", Embedder(), str(tmp_path))
+        assert column_by(result, "pmc_id", "outcome") == {"PMC1": "added"}
     (stored,) = rows(store.entries("articles"))
     assert (stored["doc_id"], stored["source_id"]) == ("PMC1", 1)
     assert stored["meta"]["category"] == "case_report_series"

@@ -10,11 +10,21 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.plans import collections as jobs
 from topicsieve.queries.collections import collection_export
 from topicsieve.schemas import QA_COLUMNS
+from topicsieve.sources import paths
 from topicsieve.sources.files import read_collection_dump, read_qa_files
 from topicsieve.sources.store import CollectionStore, ModelMismatch
 
 from .brute_force import grouped, hashed_vector, restored_record, unique_ids, wanted_id
-from .helpers import assert_same_rows, at, column_by, frame, rows, settings, stored_rows
+from .helpers import (
+    assert_same_rows,
+    at,
+    column_by,
+    frame,
+    physical_plan,
+    rows,
+    settings,
+    stored_rows,
+)
 from .made_up import BROKEN_VECTORS, PickyModel, add, entry, record
 
 CATALOG = [
@@ -112,6 +122,24 @@ def test_drop_frees_the_name_and_compaction_keeps_the_rest(spark, store, tmp_pat
     assert all("/copy/" in file for file in moved.inputFiles())
 
 
+def test_a_drop_frees_the_stores_own_files_and_leaves_no_join(spark, store):
+    store.add(new_entries(spark, add(1, "x"), add(2, "y", "twin")).coalesce(1))
+    before = paths.files_of(store.entries())
+    store.drop("c")
+    entries = reopened(store).entries()
+    assert "Join" not in physical_plan(entries) and entries.count() == 3
+    freed = [file for file in store.tables.unused_files() if "/catalog/" not in file]
+    assert freed == [file for file in before if "/given " not in file]
+    assert all(paths.exists(spark, file) for file in before)
+
+
+def test_empty_vectors_are_rejected_and_odd_lengths_reported(spark, store, caplog):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [1.0, 2.0, 3.0], [], None]
+    adds = [add(n, f"x{n}", embedding=vector) for n, vector in enumerate(vectors)]
+    assert store.add(new_entries(spark, *adds)) == 3
+    assert "2 entries have no vector" in caplog.text and "1 vectors differ" in caplog.text
+
+
 def test_merge_adds_one_collection_per_model_once(store):
     for _ in range(2):
         (merged,) = rows(jobs.merge_collections(store))

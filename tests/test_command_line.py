@@ -61,10 +61,16 @@ def test_from_qa_files_to_search_datasets_and_drop(call, inputs):
     (run_folder,) = call("export-topics ~/store ~/topics.txt ~/runs --size 1 --collection qa")
     (tea,) = Path(run_folder).glob("datasets/*_Tea.json")
     assert json.loads(tea.read_text())["2"]["QUESTION"] == "Is tea safe?"
+    call("build-index ~/store ~/index")
+    (hit,) = map(json.loads, call("search ~/store qa --index ~/index --hits 1", "is TEA safe"))
+    assert (hit["doc_id"], hit["meta"]["question"]) == ("2", "Is tea safe?")
+    (run_folder,) = call("export-topics ~/store ~/topics.txt ~/ann --collection qa --index ~/index")
+    assert list(json.loads((Path(run_folder) / "datasets" / tea.name).read_text())) == ["2", "1"]
     (listed,) = call("list-collections ~/store")
-    assert json.loads(listed)["n_searchable"] == 2
+    assert json.loads(listed)["n_searchable"] == 2 and not call("list-unused ~/store")
     call("drop-collection ~/store qa")
     assert call("list-collections ~/store") == []
+    assert any("/entries/" in path for path in call("list-unused ~/store"))
 
 
 def test_whole_chain_and_watching(call, inputs):

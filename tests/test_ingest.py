@@ -11,6 +11,7 @@ from topicsieve.plans import ingest_files
 from topicsieve.plans.ingest_records import ingest_records, resume_ingest
 from topicsieve.plans.search import search_text
 from topicsieve.schemas import QA_COLUMNS, QA_LIST_COLUMNS
+from topicsieve.sources.files import read_qa_files
 from topicsieve.sources.store import CollectionStore, ModelMismatch
 
 from .brute_force import hashed_vector
@@ -60,6 +61,38 @@ def test_records_of_an_odd_file(spark):
     assert "Python" not in physical_plan(unpacked)
 
 
+def test_numbers_become_their_own_text(spark):
+    text = '{"a": {"QUESTION": 12345678.5, "YEAR": 1e400, "MESHES": [0.0001, [1.0]]}}'
+    (found,) = rows(qa_files.unpack(uploads(spark, qa_file(1, text))))
+    assert (found["question"], found["pub_year"]) == ("12345678.5", "1e400")
+    assert found["meshes"] == ["0.0001", "[1.0]"]
+
+
+def test_valid_files_are_read_however_large_their_numbers_keys_and_depth(spark):
+    digits, key, nested = "7" * 1200, "k" * 60_000, "[" * 20_000 + '{"a":" b"}' + "]" * 20_000
+    texts = [
+        '{"a": {"QUESTION": "Why?", "extra": %s, "YEAR": %s}}' % (digits, digits),
+        '{"b": {"QUESTION": "Why?", "extra": %s, "MESHES": [%s, 2, "x"]}}' % (nested, nested),
+        '{"%s": {"QUESTION": "Why?", "%s": {"a": 1}, "YEAR": {}}, "c": null}' % (key, key),
+        nested,
+        nested[1:],
+    ]
+    files = uploads(spark, *[qa_file(n, text) for n, text in enumerate(texts)])
+    statuses = dict(enumerate(["ok", "ok", "ok", "not_object", "malformed"]))
+    assert column_by(qa_files.validate(files), "file_id", "status") == statuses
+    found = qa_files.records_of(qa_files.unpack(files)).select("doc_id", *QA_COLUMNS)
+    own = {"a": {"pub_year": digits}, "b": {"meshes": [nested, "2", "x"]}, key: {}}
+    asked = DEFAULTS | {"question": "Why?"}
+    assert_same_rows(found, [asked | {"doc_id": name} | values for name, values in own.items()])
+
+
+def test_a_file_of_zero_bytes_is_reported(spark, tmp_path):
+    for name, content in {"full 100%.json": "{}", "empty é.json": ""}.items():
+        (tmp_path / name).write_text(content)
+    checked = qa_files.validate(read_qa_files(spark.read, str(tmp_path), "c"))
+    assert sorted(column_by(checked, "file_id", "status").values()) == ["empty", "ok"]
+
+
 def test_validation_counts_keys_and_quarantines_the_rest(spark, tmp_path):
     contents = [ODD_FILE, "{}", None, " \n", "{'a': {}}", "{} x", ODD_FILE[:99], "[{}]", "null"]
     files = uploads(spark, *[qa_file(n, content) for n, content in enumerate(contents)])
@@ -118,6 +151,15 @@ def test_a_restart_embeds_no_stored_document(spark, store, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
 
 
+def test_a_second_ingest_takes_stored_vectors(spark, store, tmp_path):
+    old, new = qa_file(1, asking(a="old question")), qa_file(2, asking(a="other", b="new question"))
+    ingest_files.ingest_qa_files(uploads(spark, old), store, Embedder(), str(tmp_path))
+    picky, both = Embedder(PickyModel("old"), retry_wait=0), uploads(spark, old, new)
+    found = rows(ingest_files.ingest_qa_files(both, store, picky, str(tmp_path)))
+    assert sorted(row["outcome"] for row in found) == ["added", "added", "duplicate"]
+    assert all(row["embedding"] == hashed_vector(row["rag_text"]) for row in found)
+
+
 def test_another_model_can_neither_add_nor_search(spark, store, tmp_path):
     files = uploads(spark, qa_file(1, asking(a="about rest", b="about tea")))
     ingest_files.fill_collections(files, store, Embedder(), str(tmp_path))

@@ -4,17 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from topicsieve.operators import scoring, search, topic_selection
+from topicsieve.operators import arrow_blocks, scoring, search, topic_selection
 from topicsieve.operators.block_join import Side
 from topicsieve.operators.distance_quantiles import distance_quantiles
-from topicsieve.operators.neighbours import SimilarityJoin
+from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors
 from topicsieve.operators.scoring import Distance
 from topicsieve.queries import topics as queries
 from topicsieve.sources.tables import read_table
 
 from . import made_up
 from .brute_force import Corpus, grouped, usable
-from .helpers import assert_same_rows, frame, physical_plan, rows, stored_rows
+from .helpers import assert_same_rows, frame, physical_plan, rows, settings, stored_rows
 
 ENTRIES, TOPICS = made_up.tied_entries(), made_up.odd_topics()
 
@@ -216,3 +216,39 @@ def test_topic_search_reads_two_columns_and_never_shuffles_or_joins_the_corpus(s
     scan = plan.partition("MapInArrow")[2]
     assert "ReadSchema: struct<entry_id:bigint,embedding:array<float>>" in scan
     assert "Exchange" not in scan and "Join" not in plan
+
+
+@pytest.mark.parametrize("noise", [0.0, 0.05, 5.0])
+def test_the_hierarchy_of_targets_changes_no_result(noise):
+    random = np.random.default_rng(0)
+    points = random.integers(-2, 3, (3000, 3)) + noise * random.normal(size=(3000, 3))
+    queries, targets = points[:1000] + 0.5, points[1000:]
+    found = scoring.nearest_by_regions(queries, targets)
+    assert all(map(np.array_equal, found, scoring.nearest(queries, targets, 1)))
+
+
+def test_a_task_keeps_only_its_best_pairs_over_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(arrow_blocks, "BLOCK_BYTES", 1)
+    entries = frame(spark, "collection_entries", ENTRIES).coalesce(1)
+    join = topic_selection.topic_join(frame(spark, "topics", TOPICS[:2]), entries)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = rows(join.candidates(7))
+    ranked = [hits_of(t, Corpus(ENTRIES, "entry_id").ranked(t["embedding"], 7)) for t in TOPICS[:2]]
+    assert_same_rows(found, [{k: hit[k] for k in found[0]} for hits in ranked for hit in hits])
+
+
+def test_exact_search_by_cells_compares_few_pairs(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(60, 8))[np.arange(5000) % 60] + random.normal(0, 0.1, (5000, 8))
+    entries = [made_up.entry(n, point) for n, point in enumerate(points.round(1).astype("f"))]
+    table = frame(spark, "collection_entries", entries)
+    corpus = search.divide_entries(table.where("entry_id >= 500"))
+    asked = table.where("entry_id < 500").withColumnRenamed("entry_id", "vector_id")
+    visits, _ = corpus.search(usable_vectors(asked, "vector_id", "collection_name"), 5, Distance())
+    assert visits.join(corpus.cells, "cell_id").agg(F.sum("n_rows")).first()[0] < 0.1 * 500 * 4500
+    requests = asked.withColumnRenamed("vector_id", "request_id")
+    plain, pruned = (
+        search.search_vectors(requests, table.where("entry_id >= 500"), divided=divided)
+        for divided in (None, corpus)
+    )
+    assert_same_rows(pruned, rows(plain))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from topicsieve.operators.block_join import BROADCAST_BYTES, TILE_ROWS
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.search import self_retrieval
 from topicsieve.queries import (
@@ -22,7 +23,7 @@ from topicsieve.queries import (
 )
 from topicsieve.sources.tables import read_table
 
-from .helpers import assert_same_rows, physical_plan, run_sql
+from .helpers import assert_same_rows, physical_plan, rows, run_sql, settings
 
 STATEMENTS = {
     ingest.qa_file_records: ingest_sql.QA_FILE_RECORDS,
@@ -82,3 +83,9 @@ def test_query_equals_sql(spark, sf_dir, query):
 def test_self_retrieval_stays_exact_when_it_goes_through_growing_pools(spark, sf_dir):
     result = self_retrieval(read_table(spark, sf_dir, "qa_records"), Embedder(), first_pool_rows=12)
     assert_same_rows(result, run_sql(embedding_sql.QUESTION_SELF_RETRIEVAL, sf_dir))
+
+
+def test_search_by_cells_keeps_ties_and_rounding(spark, sf_dir):
+    with settings(spark, {BROADCAST_BYTES[0]: "0", TILE_ROWS[0]: "4"}):
+        result = rows(search.files_to_search(spark, sf_dir))
+    assert_same_rows(result, run_sql(search_sql.FILES_TO_SEARCH, sf_dir))

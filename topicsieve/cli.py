@@ -23,7 +23,8 @@ from topicsieve.operators.search import SEARCH_SIZE
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans import articles, collections, ingest_files, ingest_records, topic_export
 from topicsieve.plans.reload import load_saved, read_saved_keyed, read_saved_lines
-from topicsieve.plans.search import search_text
+from topicsieve.plans.search import search_text, search_texts
+from topicsieve.plans.store_index import StoreIndex
 from topicsieve.plans.vector_index import VectorIndex
 from topicsieve.schemas import TABLES
 from topicsieve.session import build_session
@@ -60,6 +61,10 @@ ARGUMENTS = {
     "index": {"help": "the folder of the vector index"},
     "requests": {"help": "a Parquet table of embedded search requests"},
     "--effort": {"type": float, "default": DEFAULT_EFFORT, "help": "more finds more, but slower"},
+    "questions": {"help": "a Parquet table of typed search requests"},
+    "--index": {"help": "answer approximately through the index in this folder"},
+    "--per-model": {"action": "store_true", "help": "for selections over all collections"},
+    "--row-tag": {"nargs": "?", "const": "article", "help": "files hold many of this element"},
     "--collection": {"help": "the name of a collection"},
     "--articles": {"help": "journal XML files to learn from as well"},
     "--legacy": {"action": "store_true", "help": "use the older field rules, which lose data"},
@@ -89,16 +94,21 @@ def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def _index(store: CollectionStore, args: Namespace) -> StoreIndex | None:
+    return StoreIndex.open(store, args.index, args.effort) if args.index else None
+
+
 def _print(report: DataFrame) -> None:
     for line in report.toJSON().toLocalIterator():
         print(line)
 
 
-@command("files", "output", "--legacy")
+@command("files", "output", "--legacy", "--row-tag")
 def convert_articles(spark: SparkSession, args: Namespace) -> None:
     """Turn journal XML files into flat JSON records, one folder per category."""
     files = read_article_files(spark.read, args.files)
-    articles.convert_articles(files, args.output, LEGACY if args.legacy else CORRECTED)
+    rules = LEGACY if args.legacy else CORRECTED
+    articles.convert_articles(files, args.output, rules, args.row_tag)
 
 
 @command("files", "output", "checkpoint", "--every")
@@ -163,45 +173,56 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     print(f"wrote {load_saved(saved, CollectionStore(spark, args.store), args.model)} documents")
 
 
-@command("store", "collection", "text", "--hits")
+@command("store", "collection", "text", "--hits", "--index", "--effort")
 def search(spark: SparkSession, args: Namespace) -> None:
     """Print the documents nearest to a question, with their distance and metadata."""
-    store = CollectionStore.open(spark, args.store)
-    _print(search_text(store, args.collection, args.text, _embedder(spark), args.hits))
+    store, embedder = CollectionStore.open(spark, args.store), _embedder(spark)
+    _print(search_text(store, args.collection, args.text, embedder, args.hits, _index(store, args)))
 
 
-@command("store", "index")
+@command("store", "questions", "output", "--hits", "--index", "--effort")
+def search_many(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of typed questions, and write the hits to a new Parquet folder."""
+    store, embedder = CollectionStore.open(spark, args.store), _embedder(spark)
+    requests = _table(spark, "search_requests", args.questions)
+    hits = search_texts(store, requests, embedder, args.hits, _index(store, args))
+    hits.write.parquet(args.output)
+
+
+@command("store", "index", "--per-model")
 def build_index(spark: SparkSession, args: Namespace) -> None:
     """Index every collection for approximate search."""
-    entries = CollectionStore.open(spark, args.store).entries()
-    VectorIndex.build(entries, args.index, within=["collection_name"], key=["doc_id"])
+    store = CollectionStore(spark, args.store)
+    StoreIndex.build(store, args.index, per_collection=not args.per_model)
 
 
 @command("store", "index")
 def extend_index(spark: SparkSession, args: Namespace) -> None:
-    """Add the store's new entries to its index."""
-    VectorIndex.open(spark, args.index).add(CollectionStore.open(spark, args.store).entries())
+    """Bring an index up to date with its store's new, replaced and dropped entries."""
+    StoreIndex.open(CollectionStore(spark, args.store), args.index).sync()
 
 
 @command("index", "requests", "output", "--hits", "--effort")
 def search_index(spark: SparkSession, args: Namespace) -> None:
-    """Answer a table of requests approximately, and write the hits to a new Parquet folder."""
+    """Answer requests that bring vectors of their collection's model, from the index alone."""
     requests = _table(spark, "search_requests", args.requests).dropDuplicates(["request_id"])
     index = VectorIndex.open(spark, args.index)
-    index.search(requests, "request_id", args.hits, args.effort).write.parquet(args.output)
+    tagged = requests.join(index.groups().drop("vector_length").distinct(), "collection_name")
+    index.search(tagged, "request_id", args.hits, args.effort).write.parquet(args.output)
 
 
-@command("store", "topics", "output", "--size", "--collection", "--stored-vectors")
+@command(
+    "store", "topics", "output", "--size", "--collection", "--stored-vectors", "--index", "--effort"
+)
 def export_topics(spark: SparkSession, args: Namespace) -> None:
     """Write one QA dataset per topic to a new run folder."""
     store, topics = CollectionStore.open(spark, args.store), read_topics(spark, args.topics)
+    scope = {"collection": args.collection, "index": _index(store, args)}
     if args.stored_vectors:
-        export = topic_export.export_topic_datasets(
-            store, topics, args.output, args.size, collection=args.collection
-        )
+        export = topic_export.export_topic_datasets(store, topics, args.output, args.size, **scope)
     else:
         export = topic_export.export_described_topics(
-            store, topics, _embedder(spark), args.output, args.size, args.collection
+            store, topics, _embedder(spark), args.output, args.size, **scope
         )
     print(export.run_folder)
 
@@ -270,6 +291,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     CollectionStore.open(spark, args.store).compact()
 
 
+@command("store")
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the store's own files that drops and compaction have freed for removal."""
+    for path in CollectionStore.open(spark, args.store).tables.unused_files():
+        print(path)
+
+
 @command("records", "output", "--articles")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a text encoder on QA records and save it to a new folder."""

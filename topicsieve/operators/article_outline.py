@@ -9,6 +9,7 @@ copy out the elements of interest, unchanged. Every rule about them is a Column
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html.entities import html5
+from itertools import chain
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -23,7 +24,7 @@ from topicsieve.operators.partitioning import spread
 FILES_PER_BATCH = 256
 
 
-def _parse(content: str | bytes) -> Element:
+def parse_xml(content: str | bytes) -> Element:
     """Names stay as written. No DTD is fetched; the named characters one would define are known."""
     tree = TreeBuilder()
     parser = expat.ParserCreate()
@@ -177,25 +178,39 @@ _PARTS = {
 }
 
 
-def _outline(content: bytes | None, parts: Sequence[str]) -> dict:
+def _outermost(root: Element, tag: str) -> Iterator[Element]:
+    pending = [root]
+    while pending:
+        if (element := pending.pop()).tag == tag:
+            yield element
+        else:
+            pending += reversed(element)
+
+
+def _outlines(content: bytes | None, parts: Sequence[str], row_tag: str | None) -> list[dict]:
     text = None if content is None else content.decode(errors="replace")
     if not text or not text.strip(ASCII_SPACE):
-        return {"status": "empty", "unreadable_text": text}
+        return [{"status": "empty", "unreadable_text": text}]
     try:
         # Only a file that is not UTF-8 is read in the encoding that it declares.
-        root = _parse(text if text.encode() == content else content)
+        root = parse_xml(text if text.encode() == content else content)
     except (expat.ExpatError, LookupError, ValueError):
-        return {"status": "malformed", "unreadable_text": text}
-    if root.tag != "article":
-        return {"status": "not_article", "unreadable_text": text}
-    return {"status": "ok"} | {part: _PARTS[part][0](root) for part in parts}
+        return [{"status": "malformed", "unreadable_text": text}]
+    found = _outermost(root, row_tag) if row_tag else [root] * (root.tag == "article")
+    outlines = [{"status": "ok"} | {part: _PARTS[part][0](one) for part in parts} for one in found]
+    return outlines or [{"status": "not_article", "unreadable_text": text}]
 
 
-def outline_articles(files: DataFrame, parts: Sequence[str]) -> DataFrame:
+def outline_articles(
+    files: DataFrame, parts: Sequence[str], row_tag: str | None = None
+) -> DataFrame:
     """Replace ``xml_text`` by a ``status`` and the chosen parts of the article.
 
     ``status`` is 'ok', 'empty', 'malformed' or 'not_article'. A file that is not 'ok' has null
     parts and keeps its text in ``unreadable_text``. Works on streams too.
+
+    A file is one article, unless ``row_tag`` is given. Then it has a row for each element of that
+    name that lies in no other one.
     """
     kept = files.drop("xml_text").schema
     part_types = [f"{part} {_PARTS[part][1]}" for part in parts]
@@ -206,11 +221,11 @@ def outline_articles(files: DataFrame, parts: Sequence[str]) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), FILES_PER_BATCH):
                 some = batch.slice(start, FILES_PER_BATCH)
-                outlines = [_outline(content, parts) for content in some["xml_text"].to_pylist()]
-                columns = pa.RecordBatch.from_pylist(outlines, arrow_schema).columns
-                yield pa.record_batch(
-                    some.select(kept.names).columns + columns, names=kept.names + added.names
-                )
+                found = [_outlines(text, parts, row_tag) for text in some["xml_text"].to_pylist()]
+                owners = [number for number, own in enumerate(found) for _ in own]
+                columns = [some[name].take(owners) for name in kept.names]
+                columns += pa.RecordBatch.from_pylist(list(chain(*found)), arrow_schema).columns
+                yield pa.record_batch(columns, names=kept.names + added.names)
 
     as_bytes = files.withColumn("xml_text", files["xml_text"].cast("binary"))
     return spread(as_bytes).mapInArrow(outline, StructType(kept.fields + added.fields))

@@ -23,14 +23,27 @@ ARTICLE_COLUMNS = ["file_id", *ARTICLE_FIELDS, "category_partition"]
 
 
 def convert(
-    files: DataFrame, rules: ArticleRules = CORRECTED, keep_parts: Sequence[str] = ()
+    files: DataFrame,
+    rules: ArticleRules = CORRECTED,
+    keep_parts: Sequence[str] = (),
+    *,
+    row_tag: str | None = None,
+    with_body: bool = True,
 ) -> DataFrame:
-    """One row per file: its ``status`` and, if that is 'ok', the article's fields and category."""
+    """One row per file: its ``status`` and, if that is 'ok', the article's fields and category.
+
+    With ``row_tag``, a file has a row for each of its articles. The body is most of an article, so
+    leave it out where it isn't needed.
+    """
     parts = list(dict.fromkeys([*rules.parts, *keep_parts]))
+    fields = rules.fields()
+    if not with_body:
+        parts.remove(rules.body_part)
+        del fields["body_text"]
     category = F.when(F.col("status") == "ok", category_partition("category"))
     return (
-        outline_articles(files, parts)
-        .withColumns(rules.fields())
+        outline_articles(files, parts, row_tag)
+        .withColumns(fields)
         .withColumn("category_partition", category)
         .drop(*[part for part in parts if part not in keep_parts])
     )
@@ -136,7 +149,8 @@ def category_counts(articles: DataFrame) -> DataFrame:
 
 def contributors(files: DataFrame) -> DataFrame:
     """An author index over the current articles."""
-    current = current_versions(convert(files), "authors", "category_partition", "publication_date")
+    converted = convert(files, with_body=False)
+    current = current_versions(converted, "authors", "category_partition", "publication_date")
     listed = current.select("*", F.posexplode(F.array_distinct("authors")).alias("at", "author"))
     return listed.groupBy("author").agg(
         F.count("*").alias("n_articles"),
@@ -178,7 +192,7 @@ def extraction_audit(files: DataFrame) -> DataFrame:
 def link_documents(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Each QA document with the latest article file whose pmid is the document's id, if any."""
     details = ["pmc_id", "title", "category_partition", "publication_date"]
-    sources = convert(files, keep_parts=["ids"]).select(
+    sources = convert(files, keep_parts=["ids"], with_body=False).select(
         typed_id("pmid").alias("doc_id"), *UPLOAD_ORDER, *details
     )
     latest = last_per_key(

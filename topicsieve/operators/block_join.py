@@ -52,6 +52,14 @@ class Side:
         ((total,),) = rows.agg(F.sum(row_bytes)).collect()
         return cls(rows, rows.toArrow().combine_chunks() if (total or 0) <= limit else None)
 
+    @classmethod
+    def of_size(cls, rows: DataFrame, most_bytes: int) -> "Side":
+        """Compute ``rows`` once, given a bound on their size and on that of their successors."""
+        if most_bytes > int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
+            return cls(materialize(rows, "side"), None)
+        local = rows.toArrow().combine_chunks()
+        return cls(rows.sparkSession.createDataFrame(local, rows.schema), local)
+
     def stays_whole(self, on: Sequence[str]) -> bool:
         """Whether a kernel sees all side rows of its key at once, so that its result is final."""
         if self.local is not None:
@@ -63,12 +71,18 @@ class Side:
         """The side of the next iteration, known to be no larger, with its lineage cut."""
         if self.local is None:
             return Side(materialize(rows, "iteration"), None)
-        local = rows.toArrow().combine_chunks()
-        return Side(rows.sparkSession.createDataFrame(local, rows.schema), local)
+        return Side.of_size(rows, 0)
 
 
 def block_join(
-    rows: DataFrame, side: Side, on: Sequence[str], kernel: Kernel, schema: str
+    rows: DataFrame,
+    side: Side,
+    on: Sequence[str],
+    kernel: Kernel,
+    schema: str,
+    *,
+    row_counts: DataFrame | None = None,
+    trim: Callable[[pa.Table], pa.Table] | None = None,
 ) -> DataFrame:
     """Call ``kernel(block of rows, block of side)`` so that each pair equal in ``on`` meets once.
 
@@ -76,18 +90,27 @@ def block_join(
     A small side is broadcast and ``rows`` is not shuffled at all; the kernel then sees all side
     rows of the key at once. Otherwise both tables are cut into tiles of bounded size, a large key
     into many, and the caller must merge what the tiles find for a row.
+
+    ``row_counts`` has ``n_rows`` per key, if that is known, and saves tiling a scan. With ``trim``,
+    a scanning task holds its results back and trims them after every further block.
     """
     if side.local is None:
-        return _join_tiles(rows, side.rows, list(on), kernel, schema)
+        if row_counts is None:
+            row_counts = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
+        return _join_tiles(rows, row_counts, side.rows, list(on), kernel, schema)
     shared = rows.sparkSession.sparkContext.broadcast(side.local)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partners = split_by_key(shared.value, on)
+        partners, held = split_by_key(shared.value, on), []
         for block in gather_blocks(batches):
             parts = split_by_key(block, on).items()
             results = [kernel(part, partners[key]) for key, part in parts if key in partners]
-            if results:
+            if trim:
+                held = [trim(pa.concat_tables(held + results))] if held else results
+            elif results:
                 yield from pa.concat_tables(results).combine_chunks().to_batches()
+        if held:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
 
     return _prune(rows, side.local, on).mapInArrow(scan, schema)
 
@@ -117,14 +140,14 @@ def _prune(rows: DataFrame, side: pa.Table, on: Sequence[str]) -> DataFrame:
 
 
 def _join_tiles(
-    rows: DataFrame, side: DataFrame, on: list[str], kernel: Kernel, schema: str
+    rows: DataFrame, counts: DataFrame, side: DataFrame, on: list[str], kernel: Kernel, schema: str
 ) -> DataFrame:
     tile_rows = int(rows.sparkSession.conf.get(*TILE_ROWS))
-
-    def strips(table: DataFrame, name: str) -> DataFrame:
-        return table.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = materialize(strips(rows, "row_strip").join(strips(side, "side_strip"), on), "grid")
+    row_strips = counts.select(*on, F.ceil(F.col("n_rows") / tile_rows).alias("row_strip"))
+    side_strips = side.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("side_strip"))
+    grid = materialize(row_strips.join(side_strips, on), "grid")
+    if (keys := Side.measure(grid).local) is not None:
+        rows = _prune(rows, keys, on)
 
     def tiles(table: DataFrame, own: str, other: str):
         """A row goes to one of its own table's strips, and there to each of the other's."""

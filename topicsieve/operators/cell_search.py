@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.functions.vectors import squared_norm
-from topicsieve.operators.arrow_blocks import take_columns, to_matrix
+from topicsieve.operators.arrow_blocks import to_matrix
 from topicsieve.operators.block_join import Side, block_join, column_types
 from topicsieve.operators.grouping import top_k
 from topicsieve.operators.kmeans import fit_cells, mean_vectors, with_cell
@@ -23,6 +23,8 @@ from topicsieve.sources.scratch import materialize
 DEFAULT_EFFORT = 0.7
 CANDIDATES_PER_EFFORT = 90
 
+_VISITS = "array<struct<cell_id int, n_rows long, spread double, least_effort double, gap double>>"
+
 
 def describe_cells(cell_sums: DataFrame) -> DataFrame:
     """Make each cell's mean its ``embedding``, and add the mean squared distance to it."""
@@ -54,7 +56,7 @@ def _reach(
 
 
 def choose_cells(
-    queries: DataFrame, cells: Side, group: Sequence[str], k: int, efforts: Sequence[float]
+    queries: DataFrame, cells: DataFrame, group: Sequence[str], k: int, efforts: Sequence[float]
 ) -> DataFrame:
     """Each row of ``queries`` once per cell that it visits at any of the ``efforts``.
 
@@ -67,28 +69,47 @@ def choose_cells(
     if min(efforts) < 0:
         raise ValueError("effort cannot be negative")
     levels = np.sort(np.array(efforts, float))
+    in_group = Window.partitionBy(*group)
+    spread = F.sum(F.expr("spread * n_rows")).over(in_group) / F.sum("n_rows").over(in_group)
+    centres = Side.measure(cells.withColumn("spread", F.greatest(spread, F.lit(1e-100))))
+
+    def reached(distances: np.ndarray, sizes: np.ndarray, spread: float) -> tuple:
+        reaches = np.column_stack([_reach(distances, sizes, spread, k, e) for e in levels])
+        query, cell = np.nonzero(distances <= reaches[:, -1:])
+        return query, cell, levels[(distances[query, cell, None] > reaches[query]).sum(axis=1)]
 
     def choose(block: pa.Table, own: pa.Table) -> pa.Table:
-        sizes = own["n_rows"].to_numpy()
-        spread = max(np.average(own["spread"].to_numpy(), weights=sizes), 1e-100)
-        vectors, centres = to_matrix(block["embedding"]), to_matrix(own["embedding"])
+        sizes, spread = own["n_rows"].to_numpy(), own["spread"][0].as_py()
+        vectors, means = to_matrix(block["embedding"]), to_matrix(own["embedding"])
         visits = []
-        for start, distances, _ in estimate(vectors, centres, precision=np.float64):
-            reaches = np.column_stack([_reach(distances, sizes, spread, k, e) for e in levels])
-            query, cell = np.nonzero(distances <= reaches[:, -1:])
-            level = (distances[query, cell, None] > reaches[query]).sum(axis=1)
-            visits.append((query + start, cell, levels[level]))
-        query, cell, least_effort = map(np.concatenate, zip(*visits))
-        columns = take_columns(own, ["cell_id", "n_rows"], cell) | {"least_effort": least_effort}
+        for start, distances, _ in estimate(vectors, means, precision=np.float64):
+            query, cell, least_effort = reached(distances, sizes, spread)
+            visits.append((query + start, cell, least_effort, distances[query, cell]))
+        query, cell, least_effort, distance = map(np.concatenate, zip(*visits))
+        items = own.select(["cell_id", "n_rows", "spread"]).take(cell)
+        items = items.append_column("least_effort", [least_effort]).append_column("gap", [distance])
         starts = pa.array(np.searchsorted(query, np.arange(len(block) + 1)), pa.int32())
-        items = pa.table(columns).to_struct_array().combine_chunks()
-        return block.append_column("visits", pa.ListArray.from_arrays(starts, items))
-
-    visit_type = "struct<cell_id: int, n_rows: bigint, least_effort: double>"
-    schema = f"{column_types(queries, queries.columns)}, visits array<{visit_type}>"
+        lists = pa.ListArray.from_arrays(starts, items.to_struct_array().combine_chunks())
+        return block.append_column("visits", lists)
+
+    @F.arrow_udf(_VISITS)
+    def choose_again(lists: pa.Array) -> pa.Array:
+        def among(cells: list[dict]) -> list[dict]:
+            gaps, sizes = (np.array([cell[name] for cell in cells]) for name in ("gap", "n_rows"))
+            _, kept, efforts = reached(gaps[None], sizes, cells[0]["spread"])
+            return [cells[at] | {"least_effort": effort} for at, effort in zip(kept, efforts)]
+
+        return pa.array(map(among, lists.to_pylist()), lists.type)
+
+    schema = f"{column_types(queries, queries.columns)}, visits {_VISITS}"
+    chosen = block_join(queries, centres, group, choose, schema)
+    if not centres.stays_whole(group):
+        # A tile of centres reaches at least as far as all would, so the tiles' choices hold theirs.
+        offered = chosen.groupBy(*queries.columns).agg(F.collect_list("visits").alias("visits"))
+        chosen = offered.withColumn("visits", choose_again(F.flatten("visits")))
     # Written while there is still one row, and so one copy of the vector, per query.
-    chosen = materialize(block_join(queries, cells, group, choose, schema), "visits")
-    return chosen.select(*queries.columns, F.inline("visits"))
+    visits = materialize(chosen, "visits").select(*queries.columns, F.inline("visits"))
+    return visits.drop("spread", "gap")
 
 
 def related_entries(
@@ -106,12 +127,12 @@ def related_entries(
     hashed = vectors.withColumn("hash", F.xxhash64("embedding"))
     targets = top_k(hashed, ["hash", *group, "embedding"], ["entry_id"], k + 1)
     targets = targets.select(*vectors.columns)
-    targets = with_cell(targets, Side.measure(centres), group=group, row_key=["entry_id"])
+    targets = with_cell(targets, centres, group=group, row_key=["entry_id"])
     targets = targets.drop("distance").withColumnRenamed("entry_id", "neighbour_id")
     targets = materialize(targets, "cells")
     cells = describe_cells(mean_vectors(targets, group, "cell_id")).drop("sums")
     cells = materialize(cells, "centres")
-    visits = choose_cells(vectors, Side.measure(cells), group, k + 1, [effort])
+    visits = choose_cells(vectors, cells, group, k + 1, [effort])
     visits = visits.drop("n_rows", "least_effort")
     cell = [*group, "cell_id"]
     search = SimilarityJoin(Side.measure(visits), targets, ["entry_id"], ["neighbour_id"], cell)

@@ -4,49 +4,51 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.operators.arrow_blocks import repeat_key, to_lists, to_matrix
+from topicsieve.operators.arrow_blocks import to_lists, to_matrix
 from topicsieve.operators.block_join import Side, block_join, column_types
-from topicsieve.operators.kmeans import count_vectors, fit_sample, in_training_sample
-from topicsieve.operators.partitioning import one_task_per_group
+from topicsieve.operators.kmeans import fit_cells, move_centres
+from topicsieve.operators.partitioning import spread
 from topicsieve.operators.scoring import measure, nearest
-from topicsieve.sources.scratch import materialize
 
 PIECE_LENGTH = 4
 CODEWORDS = 256
-SAMPLE_ROWS = 8192
 
 
-def fit_codebooks(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
+def fit_codebooks(vectors: DataFrame, group: Sequence[str], refinements: int = 1) -> DataFrame:
     """Each group's ``codebook``: 256 codewords for every piece of its vectors, laid end to end.
 
-    Each piece is fitted by its own task, on a sample of bounded size.
+    The codewords of all pieces and groups are fitted together, by k-means over every vector.
     """
-    totals = materialize(count_vectors(vectors, group), "vector-counts")
-    piece = F.slice("embedding", F.col("start") + 1, PIECE_LENGTH)
+    starts = F.sequence(F.lit(0), F.size("embedding") - 1, F.lit(PIECE_LENGTH))
+    owner = [f"whole_{name}" for name in group]
     pieces = (
-        vectors.join(totals, list(group))
-        .where(in_training_sample(SAMPLE_ROWS))
-        .select(*group, "embedding")
-        .distinct()
-        .withColumn(
-            "start", F.explode(F.sequence(F.lit(0), F.size("embedding") - 1, F.lit(PIECE_LENGTH)))
-        )
-        .withColumn("embedding", piece)
+        spread(vectors.select(*group, "entry_id", "embedding"))
+        .withColumnsRenamed(dict(zip(group, owner)))
+        .withColumn("start", F.explode(starts))
+        .withColumn("embedding", F.slice("embedding", F.col("start") + 1, PIECE_LENGTH))
+        .withColumn("vector_length", F.size("embedding"))
+    )
+    piece = [*owner, "start", "vector_length"]
+    centres = fit_cells(pieces, piece, lambda _: F.lit(CODEWORDS))
+    centres = move_centres(pieces, centres, refinements, group=piece, row_key=["entry_id", "start"])
+
+    def in_order(place: str, numbers: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, numbers)))[numbers]
+
+    # A piece with few distinct values repeats them to fill its part of the codebook.
+    found, slots = F.col("found"), F.sequence(F.lit(0), F.lit(CODEWORDS - 1))
+    filled = F.flatten(F.transform(slots, lambda slot: found[slot % F.size(found)]))
+    return (
+        centres.rows.groupBy(*piece)
+        .agg(in_order("cell_id", "embedding").alias("found"))
+        .withColumn("codewords", filled.cast("array<float>"))
+        .groupBy(*owner)
+        .agg(F.flatten(in_order("start", "codewords")))
+        .toDF(*group, "codebook")
     )
-    key = [*group, "start"]
-
-    def fit(sample: pa.Table) -> pa.Table:
-        found = fit_sample(to_matrix(sample["embedding"]), CODEWORDS).astype(np.float32)
-        codewords = found[np.arange(CODEWORDS) % len(found)]
-        return pa.table(repeat_key(sample, key) | {"codewords": [codewords.ravel()]})
-
-    schema = f"{column_types(pieces, key)}, codewords array<float>"
-    fitted = one_task_per_group(pieces, key).applyInArrow(fit, schema)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "codewords")))
-    return fitted.groupBy(*group).agg(F.flatten(in_order["codewords"]).alias("codebook"))
 
 
 def _codewords(codebook: pa.Table) -> list[np.ndarray]:

@@ -7,7 +7,6 @@ from topicsieve.functions.arrays import or_empty
 from topicsieve.functions.metadata import headings
 from topicsieve.functions.qa import is_held_out
 from topicsieve.functions.vectors import unit_length
-from topicsieve.operators.block_join import Side
 from topicsieve.operators.grouping import top_k
 from topicsieve.operators.kmeans import fit_cells
 from topicsieve.operators.neighbours import usable_vectors, with_nearest
@@ -40,7 +39,7 @@ def suggest_headings(entries: DataFrame, n_suggestions: int = 3) -> DataFrame:
     cell = [*group, "cell_id"]
     vectors = labelled_vectors(entries)
     training = vectors.where("trains")
-    centres = Side.measure(fit_cells(training, group, lambda rows: 2 * F.sqrt(rows)))
+    centres = fit_cells(training, group, lambda rows: 2 * F.sqrt(rows))
 
     def placed(rows: DataFrame) -> DataFrame:
         found = with_nearest(rows, centres, 1, row_key=["entry_id"], target_id="cell_id")

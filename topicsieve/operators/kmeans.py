@@ -5,7 +5,7 @@ collection or model gets its own, in the same few jobs. ``group`` always include
 and ``vectors`` holds usable vectors only.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,168 +13,135 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from topicsieve.operators.arrow_blocks import (
-    find_copies,
+    gather_blocks,
     repeat_key,
+    split_by_key,
     sum_by_label,
     to_lists,
     to_matrix,
 )
 from topicsieve.operators.block_join import Side, block_join, column_types, map_blocks
-from topicsieve.operators.grouping import sum_arrays
-from topicsieve.operators.neighbours import with_nearest
-from topicsieve.operators.partitioning import one_task_per_group
-from topicsieve.operators.scoring import nearest, squared_norms
+from topicsieve.operators.grouping import first_per_key, sum_arrays
+from topicsieve.operators.scoring import nearest_by_regions, squared_norms
 from topicsieve.sources.scratch import materialize
 
-# With no more cells than this, assigning vectors takes linear time and at most one shuffle.
-MAX_CELLS = 8192
-SAMPLE_PER_CENTRE = 40
-CENTRES_PER_TASK = 1024
-REGIONS_PER_SPLIT = 16
-
-
-def fit_sample(sample: np.ndarray, k: int, iterations: int = 10) -> np.ndarray:
-    """Inside a task: up to k centres by greedy k-means++ and Lloyd's algorithm, repeatably."""
-    sample = sample[find_copies(sample)[0]].astype(np.float64)
-    if len(sample) <= k:
-        return sample
-    middle = sample.mean(axis=0)
-    scale = np.abs(sample - middle).max()
-    random = np.random.default_rng(0)
-    points = random.permutation((sample - middle) / scale).astype(np.float32)
-    outermost = points[np.argsort(squared_norms(points))[-k:]]
-    centres = _seed_centres(np.concatenate([points[: max(8 * k, 2048)], outermost]), k, random)
-    chunks = np.array_split(points, 1 + len(points) // 512)
-    for _ in range(iterations):
-        half_norms = (centres**2).sum(axis=1) / 2
-        labels = np.concatenate([(chunk @ centres.T - half_norms).argmax(1) for chunk in chunks])
-        used, sums = sum_by_label(labels, points)
-        centres[used] = sums[:, :-1] / sums[:, -1:]
-    return centres.astype(np.float64) * scale + middle
-
-
-def _seed_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Each next centre is the best of four points drawn by their distance to those so far."""
-    norms = (points**2).sum(axis=1)
-    chosen, gaps = [0], ((points - points[0]) ** 2).sum(axis=1)
-    for _ in range(k - 1):
-        reached = np.cumsum(gaps, dtype=np.float64)
-        drawn = np.searchsorted(reached, random.random(4) * reached[-1])
-        tried = np.clip(norms[drawn, None] + norms - 2 * points[drawn] @ points.T, 0, gaps)
-        best = tried.sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        gaps = tried[best]
-    return points[chosen]
-
-
-def _draw(seed: int = 0) -> Column:
-    """A repeatable number in [0, 1) that all copies of a vector share."""
-    return F.pmod(F.xxhash64("embedding", F.lit(seed)), F.lit(2**40)) / 2**40
-
-
-def _magnitude() -> Column:
-    return F.pow(F.greatest(F.array_max("embedding"), -F.array_min("embedding")), 2)
-
-
-def count_vectors(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's ``n_rows``, roughly its ``n_distinct`` vectors, and their total magnitude."""
-    return vectors.groupBy(*group).agg(
-        F.count("*").alias("n_rows"),
-        F.approx_count_distinct(F.xxhash64("embedding"), rsd=0.08).alias("n_distinct"),
-        F.sum(_magnitude()).alias("magnitude"),
-    )
-
-
-def in_training_sample(size: Column | int) -> Column:
-    """True for about ``size`` distinct vectors of a group; reads the ``count_vectors`` columns.
-
-    Unusually long vectors are the likelier to be chosen, since they would dominate the error.
-    """
-    by_magnitude = F.try_divide(_magnitude(), 2 * F.col("magnitude"))
-    return _draw() < size * F.greatest(1 / F.col("n_distinct"), by_magnitude)
+# The share of its cells that a group has at first, and after each scan.
+FIRST_SHARE, LATER_SHARES = 0.5, (0.7, 0.9, 1.0, 1.0)
 
 
 def fit_cells(
-    vectors: DataFrame,
-    group: Sequence[str],
-    n_cells: Callable[[Column], Column] = F.sqrt,
-    max_cells: int | None = MAX_CELLS,
-    centres_per_task: int = CENTRES_PER_TASK,
-) -> DataFrame:
-    """Each group's centres (``cell_id``, ``embedding``): ``n_cells(rows)``, up to ``max_cells``.
+    vectors: DataFrame, group: Sequence[str], n_cells: Callable[[Column], Column] = F.sqrt
+) -> Side:
+    """Each group's centres (``cell_id``, ``embedding``): ``n_cells(rows)`` if it has the vectors.
 
-    They are learned from a sample of distinct vectors that grows with the number of cells. A
-    sample too large for one task is first split into regions of similar vectors, which are fitted
-    side by side.
+    Half of them start as random vectors. Every scan then moves each centre to the mean of all its
+    vectors, and the cells with the largest error each add a centre, drawn from their vectors by
+    squared distance as in k-means|| (Bahmani et al., VLDB 2012). Draws are hashes of the vectors,
+    so they don't depend on the partitioning.
     """
-    cells = F.greatest(F.least(F.round(n_cells(F.col("n_rows"))), F.lit(max_cells)), F.lit(1))
-    sample_size = cells * SAMPLE_PER_CENTRE
-    largest = Observation()
-    counts = count_vectors(vectors, group).observe(largest, F.max(cells).alias("cells"))
-    # Every sampled vector is due a fraction of a centre; a region gets the sum of its vectors'.
-    due = cells / F.least(sample_size, "n_distinct")
-    sample = (
-        vectors.join(materialize(counts, "vector-counts"), list(group))
-        .where(in_training_sample(sample_size))
-        .select(*group, F.lit(0).cast("long").alias("region"), due.alias("due"), "embedding")
-        .distinct()
-    )
-    if (largest.get["cells"] or 0) <= centres_per_task:
-        return materialize(_fit_regions(sample, group).drop("region"), "centres")
-    centres = _fit_regions(_split_regions(sample, group, centres_per_task), group)
-    in_group = Window.partitionBy(*group).orderBy("region", "cell_id")
-    numbered = centres.withColumn("cell_id", F.row_number().over(in_group) - 1)
-    return materialize(numbered.drop("region"), "centres")
+    wanted = F.greatest(F.round(n_cells(F.count("*"))), F.lit(1)).cast("long").alias("n_cells")
+    size, centre_bytes = Observation(), F.expr("n_cells * (8 * vector_length + 128)")
+    counts = vectors.groupBy(*group).agg(wanted).observe(size, F.sum(centre_bytes).alias("bytes"))
+    counts = Side.measure(materialize(counts, "cell-counts"))
+    tickets = vectors.select(*group, "embedding", F.xxhash64("embedding").alias("ticket"))
+
+    def at_random(block: pa.Table, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        n_first = int(np.ceil(FIRST_SHARE * own["n_cells"][0].as_py()))
+        return block["ticket"].to_numpy() % n_first, np.ones(len(block))
+
+    def to_nearest(block: pa.Table, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _assign(block, own, "cell_id")
+
+    def as_placed(block: pa.Table, _: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return block["cell_id"].to_numpy(), block["distance"].to_numpy()
+
+    columns = [*group, "n_cells", "cell_id", "embedding"]
+    seeds = _survey(tickets, counts, group, at_random).withColumnRenamed("drawn", "embedding")
+    centres = Side.of_size(seeds.select(*columns), size.get["bytes"] or 0)
+    for share in LATER_SHARES:
+        if centres.stays_whole(group):
+            cells = _survey(tickets, centres, group, to_nearest)
+        else:
+            copies = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("copies"))
+            placed = with_cell(copies, centres, group=group, row_key=tickets.columns)
+            cells = _survey(placed, counts, group, as_placed)
+        centres = centres.successor(_split_worst(cells, group, share).select(*columns))
+    return centres
 
 
-def _fit_regions(sample: DataFrame, group: Sequence[str]) -> DataFrame:
-    key = [*group, "region"]
+def _survey(vectors: DataFrame, side: Side, group: Sequence[str], place: Callable) -> DataFrame:
+    """Per cell that ``place`` fills: its ``sums``, its ``error`` and one ``drawn`` vector."""
+    key = [*group, "n_cells"]
 
-    def fit(region: pa.Table) -> pa.Table:
-        k = max(1, round(region["due"].to_numpy().sum()))
-        centres = fit_sample(to_matrix(region["embedding"]), k)
+    def summary(rows: pa.Table, cells, sums, errors, chances, drawn) -> pa.Table:
+        found, totals = sum_by_label(cells, np.column_stack([sums, errors]))
+        winners = np.lexsort((chances, cells))[np.cumsum(totals[:, -1]).astype(np.int64) - 1]
         return pa.table(
-            repeat_key(region, key, len(centres))
-            | {"cell_id": np.arange(len(centres), dtype=np.int32), "embedding": to_lists(centres)}
+            repeat_key(rows, key, len(found))
+            | {
+                "cell_id": found.astype(np.int32),
+                "sums": to_lists(totals[:, :-2]),
+                "error": totals[:, -2],
+                "chance": chances[winners],
+                "drawn": to_lists(drawn[winners].astype(np.float64)),
+            }
         )
 
-    schema = f"{column_types(sample, key)}, cell_id int, embedding array<double>"
-    return one_task_per_group(sample, key).applyInArrow(fit, schema)
-
-
-def _split_regions(sample: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
-    """Split regions around a few centres of their own until none is due over ``limit`` centres."""
-    key = [*group, "region"]
-    for depth in range(1, 64):
-        sample = materialize(sample, "regions")
-        crowded = (
-            sample.groupBy(*key)
-            .agg(F.count("*").alias("n_rows"), F.sum("due").alias("n_due"))
-            .where((F.col("n_due") > limit) & (F.col("n_rows") > limit))
-        )
-        if crowded.isEmpty():
-            break
-        rate = F.least(REGIONS_PER_SPLIT * SAMPLE_PER_CENTRE / F.col("n_rows"), F.lit(1.0))
-        few = (
-            sample.join(materialize(crowded, "crowded"), key)
-            .where(_draw(depth) < rate)
-            .withColumn("due", REGIONS_PER_SPLIT / rate / F.col("n_rows"))
-        )
-        pivots = Side.measure(materialize(_fit_regions(few, group), "pivots"))
-        sample = sample.withColumn("sample_id", F.xxhash64(*group, "embedding"))
-        sample = (
-            with_nearest(sample, pivots, 1, row_key=["sample_id"], target_id="cell_id", within=key)
-            .withColumn("region", F.xxhash64("region", F.get("nearest", 0)["cell_id"]))
-            .drop("nearest", "sample_id")
-        )
-    return sample
+    def of_block(block: pa.Table, own: pa.Table) -> pa.Table:
+        (cells, distances), matrix = place(block, own), to_matrix(block["embedding"])
+        # The largest weight over an exponential variate is a draw in proportion to the weights.
+        uniform = ((block["ticket"].to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
+        chances = distances / -np.log(uniform)
+        copies = block["copies"].to_numpy() if "copies" in block.column_names else np.ones(1)
+        counted = np.column_stack([matrix, np.ones(len(block))]) * copies[:, None]
+        return summary(own, cells, counted, distances * copies, chances, matrix)
+
+    def merged(part: pa.Table) -> pa.Table:
+        cells, errors, chances = (part[n].to_numpy() for n in ("cell_id", "error", "chance"))
+        sums, drawn = to_matrix(part["sums"]), to_matrix(part["drawn"])
+        return summary(part, cells, sums, errors, chances, drawn)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block in gather_blocks(batches):
+            for value, part in split_by_key(block, group).items():
+                parts = [merged(part), *totals.get(value, [])]
+                totals[value] = [merged(pa.concat_tables(parts))] if len(parts) > 1 else parts
+        for (total,) in totals.values():
+            yield from total.to_batches()
+
+    schema = (
+        f"{column_types(side.rows, key)}, cell_id int, sums array<double>, error double, "
+        "chance double, drawn array<double>"
+    )
+    partials = block_join(vectors, side, group, of_block, schema)
+    return partials.repartition(*group, "cell_id").mapInArrow(merge, schema)
+
+
+def _split_worst(cells: DataFrame, group: Sequence[str], share: float) -> DataFrame:
+    """The next centres: every cell's mean, and the drawn vectors of as many cells as are due."""
+    by_error = Window.partitionBy(*group).orderBy(F.desc("error"), "cell_id")
+    everyone = by_error.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = cells.withColumns(
+        {
+            "rank": F.row_number().over(by_error) - 1,
+            "n_filled": F.count("*").over(everyone).cast("int"),
+            "n_rows": F.element_at("sums", -1),
+            "total": F.slice("sums", 1, F.size("drawn")),
+        }
+    )
+    centres = f"""IF(n_filled + rank < ceil(n_cells * {share}) AND n_rows > 1 AND error > 0,
+                     array(zip_with(total, drawn, (x, one) -> (x - one) / (n_rows - 1)), drawn),
+                     array(transform(total, x -> x / n_rows)))"""
+    placed = ranked.select("*", F.posexplode(F.expr(centres)).alias("is_new", "embedding"))
+    return placed.withColumn("cell_id", F.expr("rank + is_new * n_filled"))
 
 
 def _assign(block: pa.Table, centres: pa.Table, centre_id: str) -> tuple[np.ndarray, np.ndarray]:
     """The id of each vector's nearest centre, ties to the lower, and its distance."""
     ids = centres[centre_id].to_numpy()
-    order = np.argsort(ids)
-    pairs = nearest(to_matrix(block["embedding"]), to_matrix(centres["embedding"])[order], 1)
+    order, vectors = np.argsort(ids), to_matrix(block["embedding"])
+    pairs = nearest_by_regions(vectors, to_matrix(centres["embedding"])[order])
     return ids[order][pairs.target], pairs.distance
 
 

@@ -51,6 +51,7 @@ class SimilarityJoin:
     target_key: list[str]
     on: list[str]
     distance: Distance = Distance()
+    target_counts: DataFrame | None = None
 
     @classmethod
     def between(
@@ -62,16 +63,18 @@ class SimilarityJoin:
         target_key: Sequence[str],
         within: Sequence[str] = (),
         distance: Distance = Distance(),
+        carry: Sequence[str] = (),
     ) -> "SimilarityJoin":
         """Compare each query with the targets that equal it in the columns ``within``.
 
         ``queries`` is read more than once, so write it out first if it is costly to compute.
+        ``carry`` names further columns of the targets that results may ask for.
         """
         if distance.metric not in METRICS:
             raise ValueError(f"unknown metric {distance.metric!r}; choose one of {METRICS}")
         on = list(dict.fromkeys([*within, "vector_length"]))
         queries = usable_vectors(queries, *query_key, *on).dropna(subset=on)
-        targets = usable_vectors(targets, *target_key, *on)
+        targets = usable_vectors(targets, *target_key, *carry, *on)
         if distance.metric == "cosine":
             has_direction = F.exists("embedding", lambda number: number != 0)
             queries, targets = queries.where(has_direction), targets.where(has_direction)
@@ -81,7 +84,9 @@ class SimilarityJoin:
         """The same join after the queries got new vectors of the same length."""
         return replace(self, queries=self.queries.successor(queries))
 
-    def _pairs(self, choose: Choice, carry: Sequence[str] = ()) -> DataFrame:
+    def _pairs(
+        self, choose: Choice, carry: Sequence[str] = (), trim: Callable | None = None
+    ) -> DataFrame:
         query_key, target_key = self.query_key, self.target_key
         target_columns = [*target_key, *carry]
         by_key = [(name, "ascending") for name in target_key]
@@ -101,17 +106,28 @@ class SimilarityJoin:
             f"{column_types(self.queries.rows, query_key)}, "
             f"{column_types(self.targets, target_columns)}, distance double"
         )
-        return block_join(self.targets, self.queries, self.on, kernel, schema)
+        hints = {"row_counts": self.target_counts, "trim": trim}
+        return block_join(self.targets, self.queries, self.on, kernel, schema, **hints)
 
     def candidates(self, k: int, carry: Sequence[str] = ()) -> DataFrame:
-        """Each query's k nearest targets in every block: a superset of its k nearest.
+        """Each query's k nearest targets in every task: a superset of its k nearest.
 
         ``carry`` names further columns of the targets to keep, such as ``embedding``.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        distance = self.distance
-        return self._pairs(lambda asked, targets, _: nearest(asked, targets, k, distance), carry)
+        distance, query_key = self.distance, self.query_key
+        order = [(name, "ascending") for name in ("distance", *self.target_key)]
+
+        def choose(queries: np.ndarray, targets: np.ndarray, _: pa.ChunkedArray) -> Pairs:
+            return nearest(queries, targets, k, distance)
+
+        def best_so_far(pairs: pa.Table) -> pa.Table:
+            pairs = pairs.sort_by(order)
+            per_query = rows_by_key(pairs, query_key).values()
+            return pairs.take(np.concatenate([rows[:k] for rows in per_query]))
+
+        return self._pairs(choose, carry, best_so_far)
 
     def rank(self, candidates: DataFrame, k: int) -> DataFrame:
         """Keep each query's k best candidates and number them in ``hit_rank``."""

@@ -19,6 +19,9 @@ MATRIX_CELLS = 2**21
 MEASURED_NUMBERS = 2**16
 # In blocks of at least this size, finding copies costs less than their ties could.
 MANY_QUERIES, MANY_TARGETS = 64, 1024
+MIN_REGION_TARGETS = 256
+# Bounds from the triangle inequality are loosened by this factor, for the rounding of their terms.
+BOUND_SLACK = 1 + 1e-9
 
 
 class Distance(NamedTuple):
@@ -147,6 +150,45 @@ def nearest(
     return Pairs(np.repeat(np.arange(len(queries)), each), kept[found.target], found.distance)
 
 
+def may_reach(centre_distances: np.ndarray, radii: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """``[query, ball]``: whether a ball can hold a vector within the query's limit. All squared."""
+    return centre_distances <= BOUND_SLACK * np.add.outer(np.sqrt(limits), np.sqrt(radii)) ** 2
+
+
+def nearest_by_regions(queries: np.ndarray, targets: np.ndarray) -> Pairs:
+    """Exactly ``nearest`` for k = 1, through a hierarchy that spares most of many targets.
+
+    The targets are divided among far-apart pivots. A query searches the region of its nearest
+    pivot, and then only those regions that can hold something as near.
+    """
+    n_regions = int(len(targets) / max(MIN_REGION_TARGETS, len(targets) ** 0.5))
+    if n_regions < 2:
+        return nearest(queries, targets, 1)
+    pivots, region, gaps = [], np.zeros(len(targets), np.int64), np.full(len(targets), np.inf)
+    while len(pivots) < n_regions and gaps.any():
+        pivots.append(gaps.argmax())
+        to_pivot = measure(targets, targets[pivots[-1]])
+        region[to_pivot < gaps], gaps = len(pivots) - 1, np.minimum(gaps, to_pivot)
+    members = [np.flatnonzero(region == number) for number in range(len(pivots))]
+    radii = np.array([gaps[own].max() for own in members])
+    best, least = np.zeros(len(queries), np.int64), np.full(len(queries), np.inf)
+
+    def search(start: int, visits: np.ndarray) -> None:
+        for number in np.flatnonzero(visits.any(axis=0)):
+            rows = start + np.flatnonzero(visits[:, number])
+            _, found, distance = nearest(queries[rows], targets[members[number]], 1)
+            found = members[number][found]
+            better = (distance < least[rows]) | ((distance == least[rows]) & (found < best[rows]))
+            best[rows[better]], least[rows[better]] = found[better], distance[better]
+
+    for start, to_pivots, errors in estimate(queries, targets[pivots], precision=np.float64):
+        own = to_pivots.argmin(axis=1)[:, None] == np.arange(len(pivots))
+        search(start, own)
+        limits = least[start : start + len(own)]
+        search(start, may_reach(to_pivots - errors[:, None], radii, limits) & ~own)
+    return Pairs(np.arange(len(queries)), best, least)
+
+
 def nearest_owners(
     queries: np.ndarray, targets: np.ndarray, owners: np.ndarray, k: int, distance: Distance
 ) -> Pairs:

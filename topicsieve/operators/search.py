@@ -11,7 +11,8 @@ from topicsieve.functions.text import is_embeddable
 from topicsieve.functions.vectors import is_usable, squared_distance
 from topicsieve.operators import articles
 from topicsieve.operators.embedding import Embedder
-from topicsieve.operators.neighbours import SimilarityJoin, with_payload
+from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors, with_payload
+from topicsieve.operators.pruned_search import CellCorpus, exact_nearest
 from topicsieve.operators.qa_records import last_versions
 from topicsieve.operators.scoring import Distance
 from topicsieve.schemas import DOCUMENT_KEY
@@ -39,28 +40,37 @@ def nearest_to_vector(
     )
 
 
+def divide_entries(entries: DataFrame) -> CellCorpus:
+    """Prepare entries once for many calls of ``search_vectors``."""
+    vectors = usable_vectors(entries, "entry_id", "collection_name")
+    return CellCorpus.divide(vectors, ["entry_id"], ["collection_name", "vector_length"])
+
+
 def search_vectors(
     requests: DataFrame,
     entries: DataFrame,
     k: int = SEARCH_SIZE,
     payload: Sequence[str] = ("doc_id", "doc_text"),
+    divided: CellCorpus | None = None,
 ) -> DataFrame:
     """The exact k nearest entries of each embedded request, in the collection that it names."""
-    hits = SimilarityJoin.between(
-        requests,
-        entries,
-        query_key=["request_id"],
-        target_key=["entry_id"],
-        within=["collection_name"],
-    ).nearest(k)
+    if divided:
+        vectors = usable_vectors(requests, "request_id", "collection_name")
+        hits = divided.nearest(vectors, ["request_id"], k)
+    else:
+        keys = {"query_key": ["request_id"], "target_key": ["entry_id"]}
+        join = SimilarityJoin.between(requests, entries, **keys, within=["collection_name"])
+        hits = exact_nearest(join, k)
     return with_payload(hits, entries, ["entry_id"], *payload)
 
 
-def answer_requests(requests: DataFrame, entries: DataFrame, k: int = SEARCH_SIZE) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, entries: DataFrame, k: int = SEARCH_SIZE, divided: CellCorpus | None = None
+) -> DataFrame:
     """One reply per request: its status and parallel lists of its hits' values."""
     hit = F.struct("hit_rank", "doc_id", "doc_text", "distance")
     lists = (
-        search_vectors(requests, entries, k)
+        search_vectors(requests, entries, k, divided=divided)
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     )
@@ -112,15 +122,15 @@ def _own_ranks(documents: DataFrame, first_pool_rows: int) -> DataFrame:
     pool_rows = first_pool_rows
     while True:
         pool = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_documents") / pool_rows))
-        hits = SimilarityJoin.between(
+        join = SimilarityJoin.between(
             questions.withColumns({"pool": pool, "own_id": F.col("doc_id")}),
             passages.withColumn("pool", pool),
             query_key=["own_id", "collection_name"],
             target_key=["doc_id"],
             within=["collection_name", "pool"],
             distance=TEXT_DISTANCE,
-        ).nearest(SEARCH_SIZE)
-        found = hits.where(F.col("own_id") == F.col("doc_id"))
+        )
+        found = exact_nearest(join, SEARCH_SIZE).where(F.col("own_id") == F.col("doc_id"))
         if pool_rows >= (largest.get["rows"] or 0):
             return found.select("collection_name", "hit_rank")
         questions = materialize(questions.join(found, DOCUMENT_KEY, "left_semi"), "questions")

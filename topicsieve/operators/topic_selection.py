@@ -10,23 +10,16 @@ from topicsieve.functions.text import strip
 from topicsieve.operators.block_join import Side
 from topicsieve.operators.grouping import number_rows
 from topicsieve.operators.kmeans import mean_vectors, move_centres, with_cell
-from topicsieve.operators.neighbours import (
-    SimilarityJoin,
-    usable_vectors,
-    with_nearest,
-    with_payload,
-)
+from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors, with_nearest
 from topicsieve.operators.scoring import Distance
 from topicsieve.sources.scratch import materialize
 
 DATASET_SIZE = 3000
 
 
-def topic_join(
-    topics: DataFrame, entries: DataFrame, distance: Distance = Distance()
-) -> SimilarityJoin:
+def topic_join(topics: DataFrame, entries: DataFrame, **options) -> SimilarityJoin:
     return SimilarityJoin.between(
-        topics, entries, query_key=["topic_id"], target_key=["entry_id"], distance=distance
+        topics, entries, query_key=["topic_id"], target_key=["entry_id"], **options
     )
 
 
@@ -38,10 +31,8 @@ def nearest_entries(
     payload: Sequence[str] = (),
     distance: Distance = Distance(),
 ) -> DataFrame:
-    """Each topic's exact k nearest entries, with the entry columns named in ``payload``."""
-    hits = topic_join(topics, entries, distance).nearest(k)
-    if payload:
-        hits = with_payload(hits, entries, ["entry_id"], *payload)
+    """Each topic's exact k nearest entries, with their short columns ``payload``, in one scan."""
+    hits = topic_join(topics, entries, distance=distance, carry=payload).nearest(k, payload)
     return hits.select("topic_id", "hit_rank", "entry_id", "distance", *payload)
 
 

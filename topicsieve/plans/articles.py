@@ -9,8 +9,8 @@ from topicsieve.functions.text import strip
 from topicsieve.operators import articles
 from topicsieve.operators.articles import ARTICLE_COLUMNS
 from topicsieve.operators.embedding import Embedder
-from topicsieve.operators.grouping import having_key_in
-from topicsieve.schemas import UPLOAD_ORDER
+from topicsieve.operators.grouping import first_per_key, having_key_in
+from topicsieve.schemas import ENTRY_ORDER, UPLOAD_ORDER
 from topicsieve.sources.files import quarantined
 from topicsieve.sources.json_lines import (
     read_article_folders,
@@ -19,19 +19,22 @@ from topicsieve.sources.json_lines import (
     write_article_folders,
 )
 from topicsieve.sources.scratch import materialize
-from topicsieve.sources.store import CollectionStore
+from topicsieve.sources.store import CollectionStore, collection_named
 from topicsieve.sources.table_set import TableSet
 from topicsieve.sources.tables import write_table
 
 
-def convert_articles(files: DataFrame, output: str, rules: ArticleRules = CORRECTED) -> DataFrame:
+def convert_articles(
+    files: DataFrame, output: str, rules: ArticleRules = CORRECTED, row_tag: str | None = None
+) -> DataFrame:
     """Turn XML files into flat records and return them as read back from the output.
 
     Writes JSON Lines to ``<output>/converted``: articles by category in ``area=articles``, and
-    unreadable files in ``area=quarantine``. A rerun replaces both.
+    unreadable files in ``area=quarantine``. A rerun replaces both. For files that hold many
+    articles, ``row_tag`` names their element.
     """
     path = f"{output}/converted"
-    write_article_folders(articles.convert(files, rules), path)
+    write_article_folders(articles.convert(files, rules, row_tag=row_tag), path)
     written = read_article_folders(files.sparkSession, path, rules.schema)
     return written.where(F.col("area") == "articles").drop("area")
 
@@ -46,10 +49,12 @@ def validate_articles(files: DataFrame, output: str) -> DataFrame:
 def ingest_articles(
     files: DataFrame, store: CollectionStore, collection: str, embedder: Embedder, output: str
 ) -> DataFrame:
-    """Embed the current articles that the collection lacks, add them, and return their outcomes.
+    """Embed the current articles that the collection lacks, add them, and return every outcome.
 
-    Unreadable files go to ``<output>/quarantine``.
+    An article that the collection held before is 'added' if it came from the same file, else
+    'duplicate'. Unreadable files go to ``<output>/quarantine``.
     """
+    store.require_model(embedder.model_name, collection_named(store.spark, collection))
     converted = materialize(articles.convert(files), "articles")
     write_table(quarantined(converted), f"{output}/quarantine")
     described = ["category_partition", "publication_date", "doc_text"]
@@ -57,6 +62,10 @@ def ingest_articles(
     documents = articles.current_versions(texts, *described).withColumns(
         {"collection_name": F.lit(collection), "doc_id": F.col("pmc_id")}
     )
+    stored = store.matching(documents).select("doc_id", *ENTRY_ORDER, "source_id", "embedding")
+    held = documents.join(first_per_key(stored, ["doc_id"], ENTRY_ORDER), "doc_id").withColumn(
+        "outcome", F.when(F.col("source_id") == F.col("file_id"), "added").otherwise("duplicate")
+    )
     embedded = materialize(embedder.documents(store.lacking(documents), "doc_text"), "embedded")
     has_vector = F.col("status") == "embedded"
     entry_columns = {
@@ -71,28 +80,29 @@ def ingest_articles(
     }
     store.add(embedded.where(has_vector).withColumns(entry_columns))
     outcome = F.when(has_vector, "added").otherwise(F.col("status"))
-    return embedded.select("pmc_id", "file_id", *described, "embedding", outcome.alias("outcome"))
+    columns = ["pmc_id", "file_id", *described, "embedding", "outcome"]
+    return embedded.withColumn("outcome", outcome).select(*columns).union(held.select(*columns))
 
 
 class ArticleTable:
     """The current version of every article, in folders by category, merged load by load.
 
-    A load writes only its own winners and the list of versions that they replace, which takes
-    those out of their old category. It becomes visible in one commit.
+    A load writes its own winners, and again the files that held the versions they replace, which
+    takes those out of their old category. It becomes visible in one commit.
     """
 
-    _VERSION = "pmc_id string, uploaded_at timestamp, file_id bigint"
+    _STORED = (
+        f"{CORRECTED.schema}, uploaded_at timestamp, long_category string, "
+        "category_partition string"
+    )
     _SET_ASIDE = "file_id bigint, file_path string, status string, unreadable_text string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = TableSet(spark, root)
 
     def read(self) -> DataFrame:
-        extra = "uploaded_at timestamp, long_category string, category_partition string"
-        written = self.tables.read("articles", f"{CORRECTED.schema}, {extra}", partitioned=True)
-        replaced = self.tables.read("replaced", self._VERSION)
-        current = with_full_category(written).join(replaced, replaced.columns, "left_anti")
-        return current.select(
+        written = self.tables.read("articles", self._STORED, partitioned=True)
+        return with_full_category(written).select(
             "pmc_id", "file_id", "uploaded_at", *ARTICLE_FIELDS[1:], "category_partition"
         )
 
@@ -111,21 +121,19 @@ class ArticleTable:
             .where(F.col("stored").isNull() | (version > F.col("stored")))
         )
         winners = materialize(winners, "winners")
-        replaced = winners.where(F.col("stored").isNotNull()).select("pmc_id", "stored.*")
+        replaced = winners.where(F.col("stored").isNotNull()).select("pmc_id")
+        staying, rest = self.tables.without("articles", self._STORED, replaced, partitioned=True)
+        written = self._stage_articles(winners.drop("stored").unionByName(with_full_category(rest)))
         no_id = (F.col("status") == "ok") & F.col("pmc_id").isNull()
         checked = converted.withColumn("status", F.when(no_id, "no_id").otherwise(F.col("status")))
         self.tables.commit(
-            append={
-                "articles": self._stage_articles(winners.drop("stored")),
-                "replaced": self.tables.stage("replaced", replaced),
-                "set_aside": self.tables.stage("set_aside", quarantined(checked)),
-            }
+            replace={"articles": [*staying, written]},
+            append={"set_aside": self.tables.stage("set_aside", quarantined(checked))},
         )
 
     def compact(self) -> None:
-        """Rewrite the current articles alone, once replaced versions have piled up."""
-        current = self._stage_articles(self.read())
-        self.tables.commit(replace={"articles": [current], "replaced": []})
+        """Rewrite all articles, once many loads have left small files."""
+        self.tables.commit(replace={"articles": [self._stage_articles(self.read())]})
 
     def _stage_articles(self, versions: DataFrame) -> str:
         by_category = with_category_folder(versions).hint("rebalance", "category_partition")

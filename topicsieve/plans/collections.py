@@ -9,8 +9,8 @@ from topicsieve.functions.qa import file_fields
 from topicsieve.functions.text import is_embeddable
 from topicsieve.operators import collections
 from topicsieve.operators.embedding import Embedder
-from topicsieve.operators.grouping import in_range_of
-from topicsieve.schemas import DOCUMENT_KEY, MODEL_KEY
+from topicsieve.operators.grouping import in_range_of, last_per_key
+from topicsieve.schemas import ADD_ORDER, DOCUMENT_KEY, MODEL_KEY
 from topicsieve.sources.keyed_json import RECORDS_PER_FILE, write_keyed_json
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.store import CollectionStore
@@ -39,6 +39,21 @@ def append_entries(adds: DataFrame, store: CollectionStore, output: str) -> Data
     return judged
 
 
+def replace_entries(adds: DataFrame, store: CollectionStore, output: str) -> int:
+    """Store each id's last valid add in place of any entries with that id; return how many.
+
+    No collection is created. Invalid adds go to ``<output>/quarantine``. Running it again leaves
+    the store unchanged.
+    """
+    checked = collections.with_fault(adds, store.catalog())
+    valid = F.col("fault").isNull()
+    write_table(checked.where(~valid), f"{output}/quarantine")
+    latest = adds_as_entries(last_per_key(checked.where(valid), DOCUMENT_KEY, ADD_ORDER))
+    latest, version = materialize(latest, "latest-adds"), [*DOCUMENT_KEY, "source_id", "added_at"]
+    new = latest.join(store.matching(latest), version, "left_anti")
+    return store.add(new, replacing=store.matching(new))
+
+
 def with_collection_size(rows: DataFrame, store: CollectionStore, name: str) -> DataFrame:
     """Add the number of entries that each row's collection holds now."""
     sizes = store.entries().groupBy("collection_name").agg(F.count("*").alias(name))

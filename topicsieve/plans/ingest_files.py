@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.metadata import encode_record, metadata
 from topicsieve.functions.qa import file_fields, retrieval_text, unstripped_retrieval_text
 from topicsieve.functions.text import is_embeddable
+from topicsieve.functions.vectors import is_usable
 from topicsieve.operators import qa_files
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.grouping import first_per_key, last_per_key
@@ -45,25 +46,42 @@ def as_entries(embedded: DataFrame, model_name: str) -> DataFrame:
     )
 
 
+def _embed_unless_stored(texts: DataFrame, store: CollectionStore, embedder: Embedder) -> DataFrame:
+    """Like ``embedder.documents``, but a text that is stored under its id brings its vector."""
+    if not store.tables.has("entries"):
+        return embedder.documents(texts, "rag_text")
+    texts, key = materialize(texts, "records"), [*DOCUMENT_KEY, "rag_text"]
+    stored = store.matching(texts).withColumnRenamed("doc_text", "rag_text")
+    fits = is_usable("embedding") & (F.size("embedding") == embedder.model.vector_length)
+    stored = stored.where(fits).select(*key, "embedding").dropDuplicates(key)
+    reused = texts.join(stored, key).withColumn("status", F.lit("embedded"))
+    return embedder.documents(texts.join(stored, key, "left_anti"), "rag_text").unionByName(reused)
+
+
 def ingest_qa_files(
     files: DataFrame, store: CollectionStore, embedder: Embedder, output: str
 ) -> DataFrame:
     """Embed every record, add each id's first upload to its collection, and save all as JSON.
 
     Writes ``<output>/records`` as JSON Lines and ``<output>/quarantine``; a rerun replaces both
-    and adds nothing twice. A record's ``outcome`` is 'added' if its collection holds this very
-    record, 'duplicate' if it holds another with that id, else 'too_short' or 'failed'.
+    and neither embeds nor adds a stored record again. A record's ``outcome`` is 'added' if its
+    collection holds this very record, 'duplicate' if it holds another with that id, else
+    'too_short' or 'failed'.
     """
     store.require_model(embedder.model_name, files)
     unpacked = qa_files.unpack(files).withColumnRenamed("status", "file_status")
     texts = unpacked.withColumn("rag_text", unstripped_retrieval_text())
-    embedded = materialize(embedder.documents(texts, "rag_text"), "embedded")
+    embedded = materialize(_embed_unless_stored(texts, store, embedder), "embedded")
     checked_files = embedded.withColumn("status", F.col("file_status"))
     write_table(quarantined(checked_files), f"{output}/quarantine")
 
     records = embedded.where(F.col("doc_id").isNotNull())
     has_vector = F.col("status") == "embedded"
-    firsts = first_per_key(records.where(has_vector), DOCUMENT_KEY, UPLOAD_ORDER)
+    uploads = records.where(has_vector).select(*DOCUMENT_KEY, *UPLOAD_ORDER)
+    # The first uploads are picked on their keys, so that texts and vectors are not sorted.
+    winners = first_per_key(uploads, DOCUMENT_KEY, UPLOAD_ORDER)
+    later = uploads.join(winners, uploads.columns, "left_anti")
+    firsts = records.join(materialize(later, "later-uploads"), uploads.columns, "left_anti")
     lacking = firsts.join(store.matching(records), DOCUMENT_KEY, "left_anti")
     store.add(as_entries(lacking, embedder.model_name))
 

@@ -5,44 +5,60 @@ from pyspark.sql import functions as F
 
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.neighbours import SimilarityJoin, with_payload
+from topicsieve.operators.pruned_search import exact_nearest
 from topicsieve.operators.search import SEARCH_SIZE, TEXT_DISTANCE
+from topicsieve.plans.store_index import StoreIndex
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.scratch import materialize
-from topicsieve.sources.store import CollectionStore
+from topicsieve.sources.store import CollectionStore, collection_named
 
 
 def search_texts(
-    store: CollectionStore, requests: DataFrame, embedder: Embedder, k: int = SEARCH_SIZE
+    store: CollectionStore,
+    requests: DataFrame,
+    embedder: Embedder,
+    k: int = SEARCH_SIZE,
+    index: StoreIndex | None = None,
 ) -> DataFrame:
     """Embed each request's ``query_text`` and find the k nearest documents of its collection.
 
     Hits come with their ``doc_text`` and ``meta``. An unknown collection gives none; one that is
-    tagged with another model is refused.
+    tagged with another model is refused. Through an ``index`` the search is approximate, and hits
+    also have their ``entry_id``.
     """
     asked = requests.select("request_id", "collection_name", "query_text").distinct()
     store.require_model(embedder.model_name, requests)
     queries = materialize(embedder.queries(asked, "query_text"), "queries")
     entries = store.entries()
-    hits = SimilarityJoin.between(
+    if index:
+        hits = index.search(queries, "request_id", k, embedder.model_name, TEXT_DISTANCE)
+        return with_payload(hits, entries, ["entry_id"], "doc_id", "doc_text", "meta").select(
+            "request_id", "hit_rank", "entry_id", "doc_id", "distance", "doc_text", "meta"
+        )
+    join = SimilarityJoin.between(
         queries,
         entries,
         query_key=["request_id", "collection_name"],
         target_key=["doc_id"],
         within=["collection_name"],
         distance=TEXT_DISTANCE,
-    ).nearest(k)
-    return with_payload(hits, entries, DOCUMENT_KEY, "doc_text", "meta").select(
+    )
+    return with_payload(exact_nearest(join, k), entries, DOCUMENT_KEY, "doc_text", "meta").select(
         "request_id", "hit_rank", "doc_id", "distance", "doc_text", "meta"
     )
 
 
 def search_text(
-    store: CollectionStore, collection: str, text: str, embedder: Embedder, k: int = SEARCH_SIZE
+    store: CollectionStore,
+    collection: str,
+    text: str,
+    embedder: Embedder,
+    k: int = SEARCH_SIZE,
+    index: StoreIndex | None = None,
 ) -> DataFrame:
     """The k documents of one collection that are nearest to one question, nearest first."""
-    request = store.spark.range(0, 1, 1, 1).select(
-        F.col("id").alias("request_id"),
-        F.lit(collection).alias("collection_name"),
-        F.lit(text).alias("query_text"),
+    request = collection_named(store.spark, collection).withColumns(
+        {"request_id": F.lit(0).cast("long"), "query_text": F.lit(text)}
     )
-    return search_texts(store, request, embedder, k).drop("request_id").orderBy("hit_rank").limit(k)
+    hits = search_texts(store, request, embedder, k, index)
+    return hits.drop("request_id").orderBy("hit_rank").limit(k)

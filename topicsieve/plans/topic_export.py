@@ -20,6 +20,7 @@ from topicsieve.operators.scoring import Distance
 from topicsieve.operators.search import TEXT_DISTANCE
 from topicsieve.operators.topic_selection import DATASET_SIZE, assign_to_topics
 from topicsieve.plans.ingest_files import as_entries, fill_collections
+from topicsieve.plans.store_index import StoreIndex
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources import paths
 from topicsieve.sources.files import read_qa_files
@@ -98,6 +99,8 @@ def export_topic_datasets(
     entry_key: Sequence[str] = ("entry_id",),
     distance: Distance = Distance(),
     wanted_id: Column | None = None,
+    index: StoreIndex | None = None,
+    model_name: str | None = None,
 ) -> TopicExport:
     """Select each topic's k nearest entries and write them to a new run folder under ``output``.
 
@@ -107,6 +110,9 @@ def export_topic_datasets(
 
     All collections are searched unless one is named. ``entry_key`` identifies entries and breaks
     ties. A record is keyed by ``wanted_id``: by default its metadata id, else its rank.
+
+    Through an ``index`` the selection is approximate. It then ranges over the entries of
+    ``model_name``, the model of the topics' vectors; by default that is the store's commonest.
     """
     spark = store.spark
     run_folder = f"{output}/{datetime.now(UTC).strftime(RUN_FOLDER_FORMAT)}"
@@ -114,11 +120,19 @@ def export_topic_datasets(
     if paths.exists(spark, run_folder):
         raise FileExistsError(f"another export started at the same time: {run_folder}")
     entries = store.entries(collection)
-    hits = SimilarityJoin.between(
-        topics, entries, query_key=["topic_id"], target_key=entry_key, distance=distance
-    ).nearest(k)
+    if index:
+        asked = topics.select("topic_id", "embedding")
+        if collection is not None:
+            asked = asked.withColumn("collection_name", F.lit(collection))
+        hits = index.search(asked, "topic_id", k, model_name or store.commonest_model(), distance)
+        hits = with_payload(hits, entries, ["entry_id"], *DOCUMENT_KEY, "meta")
+    else:
+        join = SimilarityJoin.between(
+            topics, entries, query_key=["topic_id"], target_key=entry_key, distance=distance
+        )
+        hits = with_payload(join.nearest(k), entries, entry_key, "meta")
     wanted_id = wanted_export_id(F.col("hit_rank")) if wanted_id is None else wanted_id
-    wanted = with_payload(hits, entries, entry_key, "meta").withColumn("wanted_id", wanted_id)
+    wanted = hits.withColumn("wanted_id", wanted_id)
     labels = topics.select("topic_id", file_label("topic_text").alias("file_label"))
     records = (
         export_ids.assign_in_small_groups(wanted, "topic_id", "hit_rank")
@@ -154,6 +168,7 @@ def export_described_topics(
     output: str,
     k: int = DATASET_SIZE,
     collection: str | None = None,
+    index: StoreIndex | None = None,
 ) -> TopicExport:
     """Embed each ``topic_text`` with the store's model, then export the topics' datasets."""
     searched = store.catalog().where(F.col("collection_name") == collection) if collection else None
@@ -168,6 +183,8 @@ def export_described_topics(
         entry_key=DOCUMENT_KEY,
         distance=TEXT_DISTANCE,
         wanted_id=F.col("doc_id"),
+        index=index,
+        model_name=embedder.model_name,
     )
 
 

@@ -1,6 +1,7 @@
 """A stored index for approximate search."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from topicsieve.operators.block_join import Side, column_types
 from topicsieve.operators.cell_search import DEFAULT_EFFORT, choose_cells, describe_cells
 from topicsieve.operators.grouping import having_key_in, top_k
 from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors
+from topicsieve.operators.scoring import Distance
 from topicsieve.sources.scratch import materialize
 from topicsieve.sources.table_set import TableSet
 
@@ -55,14 +57,12 @@ class VectorIndex:
         *,
         within: Sequence[str] = (),
         key: Sequence[str] = ("entry_id",),
-        max_cells: int | None = kmeans.MAX_CELLS,
         refinements: int = 0,
     ) -> "VectorIndex":
         """Index ``entries``, in place of whatever the index at ``root`` held.
 
-        ``key`` identifies an entry within its group and breaks ties. Centres are learned from a
-        sample; each of the ``refinements`` improves them with a scan of all vectors. Past
-        ``max_cells`` in a group, cells grow instead of multiplying, which keeps the build linear.
+        ``key`` identifies an entry within its group and breaks ties. Centres are learned from all
+        vectors; each of the ``refinements`` improves them with one more scan.
         """
         group = list(dict.fromkeys([*within, "vector_length"]))
         vectors = usable_vectors(entries, *key, *group)
@@ -71,15 +71,12 @@ class VectorIndex:
             "group": group,
             "key_types": column_types(vectors, key),
             "group_types": column_types(vectors, group),
+            "refinements": refinements,
         }
         index = cls(TableSet(entries.sparkSession, root), layout)
-        centres = Side.measure(kmeans.fit_cells(vectors, group, max_cells=max_cells))
-        centres = kmeans.move_centres(
-            vectors, centres, refinements, group=group, row_key=[*group, *key]
-        )
-        placed, sums = index._stage_entries(vectors, centres, load_no=0)
-        cells = index._stage_cells(sums)
-        index.tables.commit(replace={"entries": [placed], "cells": [cells]}, layout=layout)
+        placed, sums = index._stage_entries(index._placed(vectors, index._fit(vectors), load_no=0))
+        tables = {"entries": [placed], "cells": [index._stage_cells(sums)]}
+        index.tables.commit(replace=tables, layout=layout, load_no=0)
         return index
 
     def add(self, entries: DataFrame) -> None:
@@ -87,7 +84,7 @@ class VectorIndex:
 
         Only a group that is new to the index is clustered.
         """
-        row_key = [*self.group, *self.key]
+        row_key = self._row_key()
         offered = usable_vectors(entries, *row_key)
         indexed = having_key_in(self.entries(), offered, row_key)
         new = offered.dropDuplicates(row_key).join(indexed, row_key, "left_anti")
@@ -95,39 +92,103 @@ class VectorIndex:
         if new.isEmpty():
             return
         cells = self.cells()
-        groups = cells.select(*self.group).distinct()
-        learned = kmeans.fit_cells(new.join(groups, self.group, "left_anti"), self.group)
-        centres = Side.measure(cells.select(*learned.columns).unionByName(learned))
-        placed, sums = self._stage_entries(new, centres, len(self.tables.folders["entries"]))
+        centres = cells.select(*self.group, "cell_id", "embedding")
+        if not (unknown := new.join(self.groups(), self.group, "left_anti")).isEmpty():
+            centres = centres.unionByName(self._fit(unknown).rows.select(*centres.columns))
+        load_no = self.tables.properties["load_no"] + 1
+        placed, sums = self._stage_entries(self._placed(new, Side.measure(centres), load_no))
         totals = self._stage_cells(sums.unionByName(cells.select(*sums.columns)))
-        self.tables.commit(append={"entries": placed}, replace={"cells": [totals]})
+        self.tables.commit(append={"entries": placed}, replace={"cells": [totals]}, load_no=load_no)
 
-    def _stage_entries(
-        self, vectors: DataFrame, centres: Side, load_no: int
-    ) -> tuple[str, DataFrame]:
-        """Write vectors by cell; return the folder and the partial sums of its cells."""
-        placed = (
-            kmeans.with_cell(vectors, centres, group=self.group, row_key=[*self.group, *self.key])
-            .drop("distance")
-            .withColumns({"load_no": F.lit(load_no), "cell_folder": _cell_folder(F.col("cell_id"))})
-            .hint("rebalance", "cell_folder", *self.group)
-            .sortWithinPartitions("cell_folder", *self.group, "cell_id")
+    def retain(self, entries: DataFrame) -> None:
+        """Take out what ``entries`` lacks or has another vector for. The rest keeps its cells."""
+        row_key, digest = self._row_key(), F.xxhash64("embedding").alias("digest")
+        live = usable_vectors(entries, *row_key).select(*row_key, digest)
+        stale = self.entries().select("*", digest).join(live, live.columns, "left_anti")
+        if (stale := materialize(stale, "stale-vectors")).isEmpty():
+            return
+        staying, rest = self._without(stale.select(*row_key))
+        rewritten, _ = self._stage_entries(rest)
+        # The changed cells are summed again, because subtracting a huge vector would lose digits.
+        changed = materialize(stale.select(*self.group, "cell_id").distinct(), "changed-cells")
+        left = self.entries().join(changed, changed.columns).join(stale, row_key, "left_anti")
+        cells = self._stage_changed_cells(changed, left)
+        self.tables.commit(replace={"entries": [*staying, rewritten], "cells": [cells]})
+
+    def refit_drifted(self, min_settled: float = 0.85, max_cell_factor: float = 2.5) -> None:
+        """Cluster again the groups whose cells no longer fit them, which takes a scan to find.
+
+        Such a group has a number of cells that is off by ``max_cell_factor``, or has less than
+        ``min_settled`` of its first or of its later vectors nearest to their own cell's mean.
+        """
+        vectors = self.entries().withColumnRenamed("cell_id", "own_cell")
+        checked = kmeans.with_cell(
+            vectors, Side.measure(self._centres()), group=self.group, row_key=self._row_key()
+        )
+        settled = F.avg((F.col("own_cell") == F.col("cell_id")).cast("int")).alias("settled")
+        unsettled = checked.groupBy(*self.group, F.col("load_no") > 0).agg(settled)
+        factor = (F.count("*") / F.sqrt(F.sum("n_rows"))).alias("factor")
+        drifted = (
+            unsettled.join(self.cells().groupBy(*self.group).agg(factor), self.group)
+            .where(f"settled < {min_settled} OR greatest(factor, 1 / factor) > {max_cell_factor}")
+            .select(*self.group)
+        )
+        if (drifted := materialize(drifted.distinct(), "drifted-groups")).isEmpty():
+            return
+        staying, rest = self._without(drifted)
+        vectors = self.entries().join(drifted, self.group, "left_semi").drop("cell_id")
+        placed, _ = self._stage_entries(self._placed(vectors, self._fit(vectors)).unionByName(rest))
+        refitted = self.tables.read_staged(placed, self._schema()).join(drifted, self.group)
+        cells = self._stage_changed_cells(drifted, refitted)
+        self.tables.commit(replace={"entries": [*staying, placed], "cells": [cells]})
+
+    def _row_key(self) -> list[str]:
+        return [*self.group, *self.key]
+
+    def _without(self, unwanted: DataFrame) -> tuple[list[str], DataFrame]:
+        return self.tables.without("entries", self._schema(), unwanted, partitioned=True)
+
+    def _fit(self, vectors: DataFrame) -> Side:
+        centres, scans = kmeans.fit_cells(vectors, self.group), self.layout["refinements"]
+        return kmeans.move_centres(
+            vectors, centres, scans, group=self.group, row_key=self._row_key()
         )
+
+    def _placed(self, vectors: DataFrame, centres: Side, load_no: int | None = None) -> DataFrame:
+        placed = kmeans.with_cell(vectors, centres, group=self.group, row_key=self._row_key())
+        placed = placed.drop("distance").withColumn("cell_folder", _cell_folder(F.col("cell_id")))
+        return placed if load_no is None else placed.withColumn("load_no", F.lit(load_no))
+
+    def _stage_entries(self, placed: DataFrame) -> tuple[str, DataFrame]:
+        """Write vectors by cell; return the folder and the partial sums of its cells."""
+        placed = placed.hint("rebalance", "cell_folder", *self.group)
+        placed = placed.sortWithinPartitions("cell_folder", *self.group, "cell_id")
         folder = self.tables.stage("entries", placed, partition_by="cell_folder")
-        written = self.tables.read_staged(folder, placed.schema)
+        written = self.tables.read_staged(folder, self._schema())
         return folder, kmeans.partial_sums(written, self.group, "cell_id")
 
     def _stage_cells(self, partial_sums: DataFrame) -> str:
         totals = kmeans.combine_sums(partial_sums, self.group, "cell_id")
         return self.tables.stage("cells", describe_cells(totals))
 
-    def entries(self) -> DataFrame:
-        """The indexed vectors; ``load_no`` is 0 for the build and counts the later adds."""
-        schema = (
+    def _stage_changed_cells(self, changed: DataFrame, their_vectors: DataFrame) -> str:
+        sums = kmeans.partial_sums(their_vectors, self.group, "cell_id")
+        others = self.cells().join(changed, changed.columns, "left_anti")
+        return self._stage_cells(sums.unionByName(others.select(*sums.columns)))
+
+    def _schema(self) -> str:
+        return (
             f"{self.layout['group_types']}, {self.layout['key_types']}, embedding array<float>, "
             "load_no int, cell_id int, cell_folder int"
         )
-        return self.tables.read("entries", schema, partitioned=True)
+
+    def groups(self) -> DataFrame:
+        """The tags of each group that the index holds."""
+        return self.cells().select(*self.group).distinct()
+
+    def entries(self) -> DataFrame:
+        """The indexed vectors; ``load_no`` is 0 for the build and counts the later adds."""
+        return self.tables.read("entries", self._schema(), partitioned=True)
 
     def cells(self) -> DataFrame:
         """Each cell's centre (the mean of its vectors) as ``embedding``, its size and spread."""
@@ -151,23 +212,35 @@ class VectorIndex:
         return self.entries().join(centres, cell).select(*self.key, *cell, distance)
 
     def search(
-        self, queries: DataFrame, query_key: str, k: int, effort: float = DEFAULT_EFFORT
+        self,
+        queries: DataFrame,
+        query_key: str,
+        k: int,
+        effort: float = DEFAULT_EFFORT,
+        *,
+        distance: Distance = Distance(),
+        among: DataFrame | None = None,
     ) -> DataFrame:
         """About each query's k nearest entries, and never fewer than its group holds.
 
-        Distances are true ones. More ``effort`` visits more cells and misses fewer entries.
+        Distances are true ones. More ``effort`` visits more cells and misses fewer entries. With
+        ``among``, only the entries that equal one of its rows are candidates.
         """
         vectors = usable_vectors(queries, query_key, *self.group)
         visits = choose_cells(vectors, self._centres(), self.group, k, [effort])
-        return self._join_cells(visits, [query_key]).nearest(k)
+        join = replace(self._join_cells(visits, [query_key]), distance=distance)
+        if among is not None:
+            join = replace(join, targets=join.targets.join(among, among.columns, "left_semi"))
+        return join.nearest(k)
 
-    def _centres(self) -> Side:
-        return Side.measure(self.cells().drop("sums"))
+    def _centres(self) -> DataFrame:
+        return self.cells().drop("sums")
 
     def _join_cells(self, visits: DataFrame, query_key: list[str]) -> SimilarityJoin:
         located = Side.measure(visits.withColumn("cell_folder", _cell_folder(F.col("cell_id"))))
-        cell = [*self.group, "cell_folder", "cell_id"]
-        return SimilarityJoin(located, self.entries(), query_key, [*self.key, "load_no"], cell)
+        sizes = self.cells().withColumn("cell_folder", _cell_folder(F.col("cell_id")))
+        key, cell = [*self.key, "load_no"], [*self.group, "cell_folder", "cell_id"]
+        return SimilarityJoin(located, self.entries(), query_key, key, cell, target_counts=sizes)
 
     def recall_report(
         self, queries: DataFrame, query_key: str, k: int, efforts: Sequence[float] = REPORT_EFFORTS

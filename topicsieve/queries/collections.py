@@ -1,7 +1,6 @@
 """Queries that inspect and maintain the vector collections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicsieve.functions.metadata import restore_record
 from topicsieve.operators import collections
@@ -42,8 +41,7 @@ def collection_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 def collection_drop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The collections before and after those that are not on the commonest model were dropped."""
     store = working_store(spark, sf_dir)
-    (commonest,) = store.catalog().agg(F.mode("model_name", deterministic=True)).first()
-    return retire_other_models(store, commonest)
+    return retire_other_models(store, store.commonest_model())
 
 
 def collection_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,14 +10,21 @@ from topicsieve.operators.collections import judge_adds, tagged_entries
 from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.search import SEARCH_SIZE, nearest_to_vector, search_vectors
 from topicsieve.operators.topic_selection import DATASET_SIZE
+from topicsieve.plans.collections import reembed_collections, replace_entries
 from topicsieve.plans.ingest_files import fill_collections
 from topicsieve.plans.search import search_texts
+from topicsieve.plans.store_index import StoreIndex
 from topicsieve.plans.vector_index import VectorIndex
-from topicsieve.schemas import MODEL_KEY
+from topicsieve.queries.inputs import working_store
+from topicsieve.schemas import DOCUMENT_KEY, MODEL_KEY
 from topicsieve.sources.scratch import materialize, scratch_path
-from topicsieve.sources.store import CollectionStore
+from topicsieve.sources.store import CollectionStore, collection_named
 from topicsieve.sources.tables import read_table
 
+# Further scans for an index whose cells should be as good as those of a converged k-means.
+REFINEMENTS = 4
+RETIRED_COLLECTION = "qa_main"
+
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "search_requests").dropDuplicates(["request_id"])
@@ -66,7 +73,7 @@ def ann_index_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries = read_table(spark, sf_dir, "collection_entries")
     counted = tagged_entries(entries, read_table(spark, sf_dir, "collection_catalog"))
     root = scratch_path(spark, "index")
-    index = VectorIndex.build(counted, root, within=MODEL_KEY, max_cells=None, refinements=3)
+    index = VectorIndex.build(counted, root, within=MODEL_KEY, refinements=REFINEMENTS)
     return index.centre_distances()
 
 
@@ -102,6 +109,31 @@ def ann_recall_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index.recall_report(_requests(spark, sf_dir), "request_id", SEARCH_SIZE)
 
 
+def index_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stored index after a collection was dropped and the waiting adds replaced their entries."""
+    store, root = working_store(spark, sf_dir), scratch_path(spark, "index")
+    index = StoreIndex.build(store, root, per_collection=False, refinements=REFINEMENTS)
+    store.drop_all(collection_named(spark, RETIRED_COLLECTION))
+    replace_entries(read_table(spark, sf_dir, "entry_adds"), store, scratch_path(spark, "adds"))
+    index.sync()
+    origins = store.entries().select(
+        "entry_id",
+        F.when(F.col("source_id").isNull(), "entry").otherwise("add").alias("origin"),
+        F.coalesce("source_id", "entry_id").alias("origin_id"),
+    )
+    indexed = index.vectors.entries().join(origins, "entry_id")
+    return indexed.select("origin", "origin_id", *DOCUMENT_KEY, *MODEL_KEY, "embedding", "cell_id")
+
+
+def indexed_text_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the five nearest QA records of every typed question, through a stored index."""
+    store, embedder = working_store(spark, sf_dir), Embedder()
+    reembed_collections(store, embedder)
+    index = StoreIndex.build(store, scratch_path(spark, "index"), per_collection=True)
+    hits = search_texts(store, read_table(spark, sf_dir, "search_requests"), embedder, index=index)
+    return hits.select(*hits.drop("meta").columns, *restore_record())
+
+
 def related_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every entry, about the five most similar others in its collection."""
     return cell_search.related_entries(read_table(spark, sf_dir, "collection_entries"))

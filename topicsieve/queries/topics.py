@@ -10,6 +10,7 @@ from topicsieve.operators.embedding import Embedder
 from topicsieve.operators.scoring import Distance
 from topicsieve.plans import topic_export
 from topicsieve.plans.selection_table import SelectionTable
+from topicsieve.plans.store_index import StoreIndex
 from topicsieve.queries.inputs import working_store
 from topicsieve.schemas import DOCUMENT_KEY
 from topicsieve.sources.scratch import materialize, scratch_path
@@ -38,6 +39,14 @@ def topic_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _export(spark, sf_dir).records
 
 
+def indexed_topic_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About each topic's 3,000 nearest QA records, exported through a stored index of its model."""
+    store, topics = working_store(spark, sf_dir), read_table(spark, sf_dir, "topics")
+    index = StoreIndex.build(store, scratch_path(spark, "index"), per_collection=False)
+    output = scratch_path(spark, "topic-export")
+    return topic_export.export_topic_datasets(store, topics, output, index=index).records
+
+
 def topic_export_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What an export wrote for each topic, or why it wrote nothing."""
     return _export(spark, sf_dir).manifest

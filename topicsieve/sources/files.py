@@ -2,7 +2,8 @@
 
 A path that ends in ``.parquet`` is taken to be such a table already. Any other path is a file or a
 folder of files, read whole. Neither an XML document nor a keyed JSON object can be split, so a
-corpus scales by the number of its files.
+corpus scales by the number of its files. As everywhere in Spark, names that start with ``_`` or
+``.`` are hidden.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -32,7 +33,16 @@ def _describe(texts: DataFrame, text_column: str, *others: Column) -> DataFrame:
 
 
 def _whole_files(reader: Reader, path: str, text_column: str) -> DataFrame:
-    return _describe(reader.text(path, wholetext=True, recursiveFileLookup=True), text_column)
+    scan = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    files = _describe(scan, text_column)
+    if scan.isStreaming:
+        return files
+    # Spark lists a file of zero bytes but makes no row of it. Only names are read to find these.
+    spark = scan.sparkSession
+    sized = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    empty = paths.listing_of(scan).join(sized.select("_metadata.file_path"), "file_path", "anti")
+    described = {"file_id": F.xxhash64("file_path"), "uploaded_at": F.timestamp_seconds(F.lit(0))}
+    return files.unionByName(empty.withColumns(described | {text_column: F.lit("")}))
 
 
 def read_article_files(reader: Reader, path: str) -> DataFrame:
@@ -62,7 +72,8 @@ def read_collection_dump(spark: SparkSession, path: str) -> DataFrame:
     if not any(name.startswith("collection_name=") for name in paths.list_names(spark, path)):
         # A dump of nothing has no such folders, and no files with content either.
         unnamed = F.raise_error(f"name the collection that the files in {path} are meant for")
-        return read_qa_files(spark.read, paths.literal(path), unnamed.cast("string"))
+        files = _whole_files(spark.read, paths.literal(path), "json_text").where("json_text != ''")
+        return files.withColumn("collection_name", unnamed.cast("string"))
     reader = spark.read.schema("value string, collection_name string, part string")
     collection = F.coalesce("collection_name", F.lit("")).alias("collection_name")
     return _describe(reader.text(paths.literal(path), wholetext=True), "json_text", collection)

@@ -4,6 +4,7 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -29,9 +30,24 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def from_uri(uri: str) -> str:
+    """A file's URI as Spark reports it, in the form that ``qualified`` returns."""
+    return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
+
+
 def files_of(table: DataFrame) -> list[str]:
     """The sorted paths of the files that a scan reads."""
-    return sorted(map(unquote, table.inputFiles()))
+    return sorted(map(from_uri, table.inputFiles()))
+
+
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that a scan has listed, without leaving the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(uris, as_text)
+    file_path = F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("file_path")
+    return DataFrame(listed.toDF(), spark).select(file_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.schemas import DOCUMENT_KEY, TABLES
 from topicsieve.sources import paths
+from topicsieve.sources.scratch import materialize
 from topicsieve.sources.table_set import TableSet
 from topicsieve.sources.tables import read_parquet
 
@@ -30,11 +31,16 @@ class ModelMismatch(ValueError):
     """Vectors of one model were about to meet a collection that is tagged with another."""
 
 
+def collection_named(spark: SparkSession, name: str) -> DataFrame:
+    """One name, for the methods that take a table of collections."""
+    return spark.range(0, 1, 1, 1).select(F.lit(name).alias("collection_name"))
+
+
 class CollectionStore:
     """Named collections of entries (id, text, vector, metadata), each tagged with its model.
 
-    The store is three tables: ``catalog``, ``entries`` and the ids of ``removed`` entries. Every
-    change is one commit that writes only what changed.
+    The store is three tables: ``catalog``, ``entries`` and ``removed``, the ids of replaced
+    entries. Every change is one commit that writes only what changed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -70,6 +76,10 @@ class CollectionStore:
     def catalog(self) -> DataFrame:
         return self.tables.read("catalog", TABLES["collection_catalog"])
 
+    def commonest_model(self) -> str | None:
+        """The model that most collections are tagged with; of several, the first by name."""
+        return self.catalog().agg(F.mode("model_name", deterministic=True)).first()[0]
+
     def entries(self, collection: str | None = None, *, must_exist: bool = True) -> DataFrame:
         """The entries of all collections, or of one; an unknown one is an error or empty."""
         entries = self._without_removed(self.tables.read("entries", ENTRY_SCHEMA))
@@ -119,17 +129,23 @@ class CollectionStore:
         """Append entries, create their missing collections, and return how many were written.
 
         ``entries`` has ``NEW_ENTRY_COLUMNS``. Its ids must be distinct and not stored yet (see
-        ``lacking``), except those of the entries whose ``entry_id`` is in ``replacing``.
+        ``lacking``), except those of the entries whose ``entry_id`` is in ``replacing``. Entries
+        without a vector are left out. They and those of an unusual length are reported in the log.
         """
-        written = Observation()
+        offered, written = Observation(), Observation()
+        has_vector = F.coalesce(F.array_size("embedding"), F.lit(0)) > 0
         # Sorted, so that Parquet's statistics let a scan for one collection skip the others.
         clustered = (
-            entries.select(*NEW_ENTRY_COLUMNS, F.size("embedding").alias("vector_length"))
+            entries.observe(offered, F.count_if(~has_vector).alias("rejected"))
+            .where(has_vector)
+            .select(*NEW_ENTRY_COLUMNS, F.size("embedding").alias("vector_length"))
             .sortWithinPartitions("collection_name")
             .withColumn("entry_id", F.monotonically_increasing_id() + self._next_entry_id())
             .observe(written, F.count("*").alias("rows"), F.max("entry_id").alias("last_id"))
         )
         staged = {"entries": self.tables.stage("entries", clustered)}
+        if rejected := offered.get["rejected"]:
+            log.warning("%d entries have no vector and were not added", rejected)
         if not written.get["rows"]:
             if not self.tables.version:
                 self.tables.commit()
@@ -154,17 +170,20 @@ class CollectionStore:
         """Tag new collections after their staged entries, and check the tags of existing ones."""
         tag_schema = "collection_name string, model_name string, vector_length int"
         staged = self.tables.read_staged(entries_folder, tag_schema)
-        offered = staged.groupBy("collection_name").agg(
-            F.collect_set("model_name").alias("models"), F.mode("vector_length").alias("length")
+        lengths = staged.groupBy(*staged.columns).count()
+        offered = lengths.groupBy("collection_name").agg(
+            F.collect_set("model_name").alias("models"),
+            F.max(F.struct("count", "vector_length"))["vector_length"].alias("length"),
+            (F.sum("count") - F.max("count")).alias("off_length"),
         )
         model = F.coalesce("model_name", F.array_min("models"))
         length = F.coalesce("vector_length", "length")
         clashes = (F.col("models") != F.array(model)) | (F.col("length") != length)
-        check = Observation()
+        check, first_clash = Observation(), F.min(F.when(clashes, F.col("collection_name")))
         catalog = (
             self.catalog()
             .join(offered, "collection_name", "full")
-            .observe(check, F.min(F.when(clashes, F.col("collection_name"))).alias("clash"))
+            .observe(check, first_clash.alias("clash"), F.sum("off_length").alias("off_length"))
             .select(
                 "collection_name",
                 model.alias("model_name"),
@@ -175,6 +194,8 @@ class CollectionStore:
         folder = self.tables.stage("catalog", catalog)
         if (clash := check.get["clash"]) is not None:
             raise ModelMismatch(f"collection {clash!r} has another model or vector length")
+        if off_length := check.get["off_length"]:
+            log.warning("%d vectors differ in length from their collection's", off_length)
         return folder
 
     def switch_model(self, pending_table: str, model_name: str, vector_length: int) -> None:
@@ -199,22 +220,26 @@ class CollectionStore:
 
     def drop(self, collection: str) -> None:
         """Take a collection out of the store. Its name is free again, also for another model."""
-        others = self.catalog().where(F.col("collection_name") != collection)
-        self._remove(self.entries(collection), others)
+        self.entries(collection, must_exist=True)
+        self.drop_all(collection_named(self.spark, collection))
 
     def drop_all(self, collections: DataFrame) -> None:
-        """Take out all collections that are listed in ``collections``, in one step."""
-        entries = self.entries().join(collections, "collection_name", "left_semi")
-        self._remove(entries, self.catalog().join(collections, "collection_name", "left_anti"))
+        """Take out all collections that are listed in ``collections``, in one step.
 
-    def _remove(self, entries: DataFrame, remaining_catalog: DataFrame) -> None:
-        self.tables.commit(
-            append={"removed": self.tables.stage("removed", entries.select("entry_id"))},
-            replace={"catalog": [self.tables.stage("catalog", remaining_catalog)]},
-        )
+        Files that hold their entries leave the store, and are among ``tables.unused_files`` if the
+        store wrote them. Only the other entries of those files are written again.
+        """
+        names = materialize(collections.select("collection_name").distinct(), "dropped")
+        others = self.catalog().join(names, "collection_name", "left_anti")
+        remaining = {"catalog": [self.tables.stage("catalog", others)]}
+        # Unfinished work on another model has tables of entries too.
+        for table in self.tables.folders.keys() - {"catalog", "removed"}:
+            staying, rest = self.tables.without(table, ENTRY_SCHEMA, names)
+            remaining[table] = [*staying, self.tables.stage(table, rest)]
+        self.tables.commit(replace=remaining, next_entry_id=self._next_entry_id())
 
     def compact(self) -> None:
-        """Rewrite the live entries, clustered by collection, after many adds or large removals."""
+        """Rewrite the live entries, clustered by collection, after many adds or replacements."""
         live = self.entries().hint("rebalance", "collection_name")
         folder = self.tables.stage("entries", live.sortWithinPartitions(*DOCUMENT_KEY))
         # Unfinished work on another model may hold entries that only ``removed`` was hiding.

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from topicsieve.sources.tables import empty_table, read_parquet
 
 
 class TableSet:
-    """A folder of tables, each the union of the Parquet folders that the newest manifest lists.
+    """A folder of tables, each the union of the Parquet data that the newest manifest lists.
 
     A job writes new folders with ``stage`` and makes them visible with ``commit``, which adds one
     small manifest file. A job that stops earlier leaves the tables as they were, so it can simply
@@ -36,11 +36,52 @@ class TableSet:
 
     def read(self, table: str, schema: str, *, partitioned: bool = False) -> DataFrame:
         """The table's committed rows; none if it was never written."""
-        if not self.has(table):
+        return self._read(table, self.folders.get(table, []), schema, partitioned)
+
+    def _read(self, table: str, listed: list[str], schema: str, partitioned: bool) -> DataFrame:
+        if not listed:
             return empty_table(self.spark, schema)
         options = {"basePath": f"{self.root}/{table}"} if partitioned else {}
-        folders = map(self._resolve, self.folders[table])
-        return read_parquet(self.spark, schema, *folders, **options).drop("write")
+        places = map(self._resolve, listed)
+        return read_parquet(self.spark, schema, *places, **options).drop("write")
+
+    def without(
+        self, table: str, schema: str, unwanted: DataFrame, *, partitioned: bool = False
+    ) -> tuple[list[str], DataFrame]:
+        """Prepare to take out the rows that equal a row of ``unwanted`` in its columns.
+
+        Returns what stays listed, and the other rows of the files that don't. Stage those, and
+        ``replace`` the table by both.
+        """
+        listed, key, touched = self.folders.get(table, []), unwanted.columns, set()
+        if listed:
+            rows = self.read(table, schema, partitioned=partitioned)
+            hits = rows.select(*key, "_metadata.file_path").join(unwanted, key, "left_semi")
+            files = hits.select("file_path").distinct()
+            touched = {paths.from_uri(row.file_path) for row in files.collect()}
+        rest = self._read(table, sorted(touched), schema, partitioned)
+        touched |= {file[:at] for file in touched for at, char in enumerate(file) if char == "/"}
+        staying = [name for entry in listed for name in self._untouched(entry, touched)]
+        return staying, rest.join(unwanted, key, "left_anti").select(*rest.columns)
+
+    def _untouched(self, entry: str, touched: set[str]) -> list[str]:
+        """A folder that loses a file is listed file by file from then on."""
+        place = paths.qualified(self.spark, self._resolve(entry))
+        if place not in touched:
+            return [entry]
+        return [entry + file[len(place) :] for file in self._files(place) if file not in touched]
+
+    def _files(self, place: str) -> list[str]:
+        return paths.files_of(read_parquet(self.spark, "id int", place, recursiveFileLookup=True))
+
+    def unused_files(self) -> Iterator[str]:
+        """The set's own data files that it no longer lists. Remove them while no job uses it."""
+        listed = [self._resolve(entry) for entries in self.folders.values() for entry in entries]
+        used = {file for place in listed for file in self._files(place)}
+        for table in self.folders:
+            for name in paths.list_names(self.spark, f"{self.root}/{table}"):
+                if name.startswith("write="):
+                    yield from sorted(set(self._files(f"{self.root}/{table}/{name}")) - used)
 
     def read_staged(self, folder: str, schema: StructType | str) -> DataFrame:
         """The rows of a folder that ``stage`` returned."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from topicsieve.operators.search import SEARCH_SIZE, answer_requests
+from topicsieve.operators.search import SEARCH_SIZE, answer_requests, divide_entries
 from topicsieve.operators.topic_selection import DATASET_SIZE
 from topicsieve.plans.selection_table import SelectionTable
 from topicsieve.sources.scratch import materialize
@@ -23,12 +23,16 @@ def read_replies(spark: SparkSession, output: str) -> DataFrame:
 def reply_to_requests(
     requests: DataFrame, entries: DataFrame, output: str, k: int = SEARCH_SIZE
 ) -> DataStreamWriter:
-    """Append exactly one reply per request to the table that ``read_replies`` reads."""
+    """Append exactly one reply per request to the table that ``read_replies`` reads.
+
+    The entries are divided into cells once, so that a batch reads only cells that can hold a hit.
+    """
+    divided = divide_entries(entries)
 
     def reply(batch: DataFrame, _: int) -> None:
         tables = TableSet(batch.sparkSession, output)
         new = unseen(batch, tables.read("replies", _REPLY_SCHEMA), "request_id")
-        replies = answer_requests(materialize(new, "requests"), entries, k)
+        replies = answer_requests(materialize(new, "requests"), entries, k, divided)
         staged = tables.stage("replies", replies)
         tables.commit(replace={"replies": tables.extended("replies", staged, _REPLY_SCHEMA)})
 
