@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from topicsieve.functions.text import strip
 from topicsieve.schemas import TABLES
 from topicsieve.sources import paths
+from topicsieve.sources.scratch import materialize
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -41,6 +42,8 @@ def _whole_files(reader: Reader, path: str, text_column: str) -> DataFrame:
     spark = scan.sparkSession
     sized = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     empty = paths.listing_of(scan).join(sized.select("_metadata.file_path"), "file_path", "anti")
+    if (empty := materialize(empty, "empty-files")).isEmpty():
+        return files
     described = {"file_id": F.xxhash64("file_path"), "uploaded_at": F.timestamp_seconds(F.lit(0))}
     return files.unionByName(empty.withColumns(described | {text_column: F.lit("")}))
 
