@@ -45,6 +45,12 @@ def test_leaves_of_sloppy_markup():
     assert texts == ["H2O & A©", "next", "bold", "1 < 2", "end"]
 
 
+@pytest.mark.parametrize("damage", ["<a ", "<!--", '<p x="', "<![x", "</", "<script>"])
+def test_broken_markup_ends_a_page_in_linear_time(damage):
+    page = f"<svg/><P CLASS='a>b'>&#{'9' * 5000};&#{'0' * 5000}65;{damage * 100_000}"
+    assert [leaf.text for leaf in read_leaves(page)] == ["\N{REPLACEMENT CHARACTER}A"]
+
+
 def test_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     network = BiLstm(*(weights.astype(float) for weights in BiLstm.random(3, 2, rng)))

@@ -8,7 +8,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Sequence
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from topicsieve.llm.words import Words
 # Kinds of element in the HTML standard.
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 UNRENDERED_TAGS = set("iframe noscript object script style svg template textarea title".split())
+RAW_TEXT_TAGS = "script style textarea title".split()
 INLINE_TAGS = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
@@ -60,6 +61,19 @@ _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*|-(?:has
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# Python's own parser raises on some broken markup, and takes quadratic time on some. As in the
+# standard, whatever is left open here runs to the end of the page.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+# Eight digits are enough to tell that a reference names no character.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Leaf(NamedTuple):
     text: str
@@ -96,33 +110,32 @@ def _path_of(parent: int, tag: str, names: str) -> int:
     return path | cue
 
 
-class _LeafReader(HTMLParser):
+class _LeafReader:
     """Follows the open elements of sloppy HTML closely enough to know each leaf's ancestors."""
 
     def __init__(self):
-        super().__init__()
         self.leaves: list[Leaf] = []
         self.open, self.open_tags = [_Element("", 0, "", True, False)], Counter()
         self.parts: list[tuple[str, _Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start(self, tag: str, attributes: list[tuple[str, str]]) -> None:
         is_block = self._break_at(tag)
         if tag in VOID_TAGS:
             return
         while is_block and self.open[-1].block_tag in ("p", *IMPLIED_ENDS.get(tag, ())):
-            self.handle_endtag(self.open[-1].block_tag)
+            self.end(self.open[-1].block_tag)
         parent, names, shown = self.open[-1], "", tag not in UNRENDERED_TAGS
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop"):
-                names += f" {value or ''}"
-            elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value or ""):
+        for name, value in attributes:
+            if (name := name.lower()) in ("class", "id", "role", "itemprop"):
+                names += " " + value.strip("\"'")
+            elif name == "hidden" or name == "style" and _NOT_DISPLAYED.search(value):
                 shown = False
         block_tag = parent.block_tag if tag in INLINE_TAGS else tag
         path, in_link = _path_of(parent.path, tag, names), parent.in_link or tag == "a"
         self.open.append(_Element(tag, path, block_tag, parent.shown and shown, in_link))
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         self._break_at(tag)
         while self.open_tags[tag]:
             closed = self.open.pop().tag
@@ -130,9 +143,10 @@ class _LeafReader(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if self.open[-1].shown:
-            self.parts.append((data, self.open[-1]))
+    def text(self, data: str) -> None:
+        if data and self.open[-1].shown:
+            decoded = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", data)) if "&" in data else data
+            self.parts.append((decoded, self.open[-1]))
 
     def _break_at(self, tag: str) -> bool:
         if tag in INLINE_TAGS or tag in UNRENDERED_TAGS:
@@ -149,10 +163,21 @@ class _LeafReader(HTMLParser):
 
 def read_leaves(html: str) -> list[Leaf]:
     """All visible text of a page, with references decoded and white space collapsed."""
-    reader = _LeafReader()
-    reader.feed(html.removeprefix("\ufeff"))
-    reader.close()
-    reader.handle_endtag("html")
+    reader, at = _LeafReader(), int(html.startswith("\ufeff"))
+    while markup := _MARKUP.search(html, at):
+        reader.text(html[at : markup.start()])
+        at, tag = markup.end(), (markup[2] or "").lower()
+        if markup[1]:
+            reader.end(tag)
+        elif tag:
+            attributes = _ATTRIBUTE.findall(markup[3])
+            reader.start(tag, attributes)
+            if attributes[-1:] == [("/", "")]:
+                reader.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    reader.text(html[at:])
+    reader.end("html")
     return reader.leaves
 
 
