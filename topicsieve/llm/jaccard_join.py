@@ -87,10 +87,10 @@ def jaccard_join(
     sets = stage(sets.withColumn("group", _group_label()), "shingle-sets")
 
     guests = _visits(sets, exact).join(sets.select("group", "key", "size"), "group")
-    seats = stage(_seat(stage(guests, "guests"), tile_weight), "seats")
+    seats = _seat(stage(guests, "guests"), tile_weight)
+    seats = stage(seats.join(sets.select("key", "prefix", "copies"), "key"), "seats")
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
-    invited = sets.select("key", "prefix", "copies").join(seats, "key", "left_semi")
-    seated = seats.join(stage(texts.dropDuplicates(["key"]).join(invited, "key"), "texts"), "key")
+    seated = stage(texts.dropDuplicates(["key"]).join(seats, "key"), "seated-texts")
     meetings = seated.repartition(*_MEETING).sortWithinPartitions(*_MEETING, "key")
     schema = f"key {KEY_TYPE}, lowest {KEY_TYPE}, links long"
     verified = stage(meetings.mapInArrow(partial(_verify, shingle_words, exact), schema), "links")
