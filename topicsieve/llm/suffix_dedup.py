@@ -129,9 +129,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["key"])
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Earlier documents first, which also makes a repeated task group its rows as before."""
+    return texts.sortWithinPartitions("key").select("key.doc_id", "key.text_hash", "*").drop("key")
+
+
 def _sample(texts: DataFrame, length: int) -> DataFrame:
-    in_order = texts.sortWithinPartitions("key").select("key.doc_id", "key.text_hash", "*")
-    return in_order.drop("key").mapInArrow(partial(suffix_blocks.sample_suffixes, length), _ROW)
+    return _in_order(texts).mapInArrow(partial(suffix_blocks.sample_suffixes, length), _ROW)
 
 
 def _suffixes_in(rows: DataFrame, origin: int) -> DataFrame:
@@ -149,7 +153,7 @@ def _owner() -> Column:
 def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
     """Per document ``key``, the ``starts`` of the suffixes whose head occurs more than once."""
     texts = spread(docs.select(document_key().alias("key"), utf8("text").alias("text")))
-    routes = texts.select("key.doc_id", "key.text_hash", "text").mapInArrow(
+    routes = _in_order(texts).mapInArrow(
         partial(suffix_blocks.head_routes, length),
         "doc_id long, text_hash long, start long, route long",
     )
