@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicsieve.operators import arrow_blocks, scoring, search, topic_selection
-from topicsieve.operators.block_join import Side
+from topicsieve.operators.block_join import TILE_ROWS, Side
 from topicsieve.operators.distance_quantiles import distance_quantiles
 from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors
 from topicsieve.operators.scoring import Distance
@@ -242,7 +242,8 @@ def test_exact_search_by_cells_compares_few_pairs(spark):
     points = random.normal(size=(60, 8))[np.arange(5000) % 60] + random.normal(0, 0.1, (5000, 8))
     entries = [made_up.entry(n, point) for n, point in enumerate(points.round(1).astype("f"))]
     table = frame(spark, "collection_entries", entries)
-    corpus = search.divide_entries(table.where("entry_id >= 500"))
+    with settings(spark, {TILE_ROWS[0]: "64"}):
+        corpus = search.divide_entries(table.where("entry_id >= 500"))
     asked = table.where("entry_id < 500").withColumnRenamed("entry_id", "vector_id")
     visits, _ = corpus.search(usable_vectors(asked, "vector_id", "collection_name"), 5, Distance())
     assert visits.join(corpus.cells, "cell_id").agg(F.sum("n_rows")).first()[0] < 0.1 * 500 * 4500

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.arrow_blocks import to_matrix
-from topicsieve.operators.block_join import Side, block_join, column_types
+from topicsieve.operators.block_join import TILE_ROWS, Side, block_join, column_types
 from topicsieve.operators.cell_search import choose_cells
 from topicsieve.operators.grouping import top_k
 from topicsieve.operators.kmeans import fit_cells, with_cell
@@ -22,6 +22,8 @@ from topicsieve.operators.neighbours import SimilarityJoin
 from topicsieve.operators.scoring import Distance, estimate, may_reach
 from topicsieve.sources.scratch import materialize
 
+CELLS_PER_TILE = 4
+
 
 @dataclass(frozen=True)
 class CellCorpus:
@@ -37,7 +39,10 @@ class CellCorpus:
 
     @classmethod
     def divide(cls, targets: DataFrame, key: Sequence[str], group: Sequence[str]) -> "CellCorpus":
-        cell, centres = [*group, "cell_id"], fit_cells(targets, group)
+        """Cells are not much smaller than tiles, so that loose bounds cost little over tiling."""
+        least_rows = int(targets.sparkSession.conf.get(*TILE_ROWS)) / CELLS_PER_TILE
+        centres = fit_cells(targets, group, lambda rows: F.least(F.sqrt(rows), rows / least_rows))
+        cell = [*group, "cell_id"]
         placed = with_cell(targets, centres, group=group, row_key=[*dict.fromkeys([*group, *key])])
         members = materialize(placed.hint("rebalance", *cell).sortWithinPartitions(*cell), "cells")
         extents = members.groupBy(*cell).agg(
