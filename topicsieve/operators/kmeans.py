@@ -56,20 +56,20 @@ def fit_cells(
         return block["cell_id"].to_numpy(), block["distance"].to_numpy()
 
     columns = [*group, "n_cells", "cell_id", "embedding"]
-    seeds = _survey(tickets, counts, group, at_random).withColumnRenamed("drawn", "embedding")
+    seeds = _summarize(tickets, counts, group, at_random).withColumnRenamed("drawn", "embedding")
     centres = Side.of_size(seeds.select(*columns), size.get["bytes"] or 0)
     for share in LATER_SHARES:
         if centres.stays_whole(group):
-            cells = _survey(tickets, centres, group, to_nearest)
+            cells = _summarize(tickets, centres, group, to_nearest)
         else:
             copies = tickets.groupBy(*tickets.columns).agg(F.count("*").alias("copies"))
             placed = with_cell(copies, centres, group=group, row_key=tickets.columns)
-            cells = _survey(placed, counts, group, as_placed)
+            cells = _summarize(placed, counts, group, as_placed)
         centres = centres.successor(_split_worst(cells, group, share).select(*columns))
     return centres
 
 
-def _survey(vectors: DataFrame, side: Side, group: Sequence[str], place: Callable) -> DataFrame:
+def _summarize(vectors: DataFrame, side: Side, group: Sequence[str], place: Callable) -> DataFrame:
     """Per cell that ``place`` fills: its ``sums``, its ``error`` and one ``drawn`` vector."""
     key = [*group, "n_cells"]
 
