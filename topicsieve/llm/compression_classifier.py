@@ -84,8 +84,8 @@ def fit(
 ) -> CompressionClassifier:
     """Learn from up to ``max_examples`` of the ``labels`` (``doc_id``, ``label``; 1 is good).
 
-    Every other example of a class builds its dictionary, up to ``training_bytes``; only those reach
-    the Spark driver. All other examples calibrate the score.
+    Every other example of a class builds its dictionary, up to ``training_bytes``; only those leave
+    the cluster. All other examples calibrate the score.
     """
     examples = labelled_examples(docs, labels, max_examples)
     in_class = Window.partitionBy("label").orderBy("ticket")
