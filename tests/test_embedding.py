@@ -23,7 +23,7 @@ from topicsieve.queries import embedding as queries
 from topicsieve.queries.ingest_sql import QA_RETRIEVAL_TEXT
 
 from .brute_force import grouped, hashed_vector
-from .helpers import column_by, frame, physical_plan, rows, run_sql, settings
+from .helpers import column_by, frame, physical_plan, rows, run_sql, settings, stored_rows
 
 
 def texts(spark, values):
@@ -200,6 +200,16 @@ def test_without_a_configured_model_one_is_trained(spark, sf_dir):
     }
 
 
+def test_the_default_model_finds_the_other_versions_of_a_document(spark, sf_dir):
+    vectors = column_by(queries.embed_with_model(spark, sf_dir), "record_id", "embedding")
+    owners = {r["record_id"]: r["doc_id"] for r in stored_rows(sf_dir, "qa_records")}
+    distinct = {tuple(vector): owners[n] for n, vector in sorted(vectors.items()) if vector}
+    points, documents = np.array(list(distinct)), np.array(list(distinct.values()))
+    nearest = (points @ points.T - 2 * np.eye(len(points))).argmax(axis=1)
+    revised = (documents[:, None] == documents).sum(axis=1) > 1
+    assert revised.sum() >= 20 and np.mean((documents[nearest] == documents)[revised]) >= 0.8
+
+
 @pytest.mark.parametrize("kind", ["onnx", "unheard-of"])
 def test_incomplete_model_settings_are_refused(spark, kind):
     with settings(spark, {"spark.topicsieve.model.kind": kind}), pytest.raises(ValueError):
