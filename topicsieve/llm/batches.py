@@ -147,10 +147,12 @@ def sum_over_tasks(
     """Sum a table of fixed shape over all rows; ``add`` adds one batch to a task's table in place.
 
     Tasks send the pieces of their table that are not all zero. The pieces are summed in parallel,
-    so the Spark driver receives one table however many tasks there are.
+    so one table comes back however many tasks there are. Tables of 32-bit numbers are
+    summed in 64 bits and arrive as 32-bit floats.
     """
     limit_arrow_batches(rows.sparkSession)
     wide = np.float64 if np.issubdtype(dtype, np.floating) else np.int64
+    sent = np.float32 if np.dtype(dtype).itemsize == 4 else wide
     schema = "piece long, numbers binary"
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,10 +169,10 @@ def sum_over_tasks(
             for start, numbers in zip(*batch.to_pydict().values()):
                 sums[start] = sums.get(start, 0) + np.frombuffer(numbers, dtype).astype(wide)
         for start, piece in sums.items():
-            yield pa.record_batch({"piece": [start], "numbers": [piece.tobytes()]})
+            yield pa.record_batch({"piece": [start], "numbers": [piece.astype(sent).tobytes()]})
 
-    total = np.zeros(shape, wide)
+    total = np.zeros(shape, sent)
     pieces = rows.mapInArrow(of_task, schema).repartition("piece").mapInArrow(add_pieces, schema)
     for start, numbers in pieces.collect():
-        total.ravel()[start : start + PIECE_CELLS] = np.frombuffer(numbers, wide)
+        total.ravel()[start : start + PIECE_CELLS] = np.frombuffer(numbers, sent)
     return total

@@ -13,7 +13,7 @@ are read. A model of no documents knows only the unknown word, and scores every
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -152,10 +152,10 @@ class LanguageModel:
         for step in range(steps):
             batch = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
             batch = batch.coalesce(math.ceil((n_tokens + 1) / steps / TOKENS_PER_TASK))
-            observed, expected = _feature_counts(batch, model)
-            curvature += (observed + expected) / 2
-            gradient = observed - expected - model.weights * (prior / steps)
-            model = replace(model, weights=model.weights + learning_rate * gradient / curvature)
+            for table, observed, expected in _feature_counts(batch, model):
+                curvature[table] += (observed + expected) / 2
+                gradient = observed - expected - weights[table] * (prior / steps)
+                weights[table] += learning_rate * gradient / curvature[table]
         return cls(vocabulary, n_tokens, n_words, model)
 
     def score(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -238,8 +238,8 @@ def _leaves_of(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return edges, counts + SMOOTHING * n_words
 
 
-def _feature_counts(texts: DataFrame, model: MaxEnt) -> np.ndarray:
-    """The observed and the expected count of every weight; their difference is the gradient."""
+def _feature_counts(texts: DataFrame, model: MaxEnt) -> Iterator[tuple]:
+    """Each weight table's index, its observed and its expected counts, one table at a time."""
     shared = share(texts.sparkSession, model)
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -250,4 +250,5 @@ def _feature_counts(texts: DataFrame, model: MaxEnt) -> np.ndarray:
     with freeing_shuffles(texts.sparkSession):
         counts = sum_over_tasks(texts, add, shape, np.float32)
     shared.destroy()
-    return counts.transpose(2, 0, 1, 4, 3).astype(np.float32, order="C")
+    for table in np.ndindex(LEVELS, len(TEMPLATES)):
+        yield table, *counts[table].mT.copy()

@@ -63,10 +63,11 @@ class RarityOrder:
 
         texts = spread(docs.select(utf8("text").alias("text")))
         counters = sum_over_tasks(texts, add, (n_cells + n_word_cells,), np.uint32)
-        shingles, words = np.split(counters.astype(np.float32), [n_cells])
+        shingles = counters[:n_cells]
         low, median = np.quantile(shingles, [0.16, 0.5]).tolist()
-        excess = np.maximum(shingles - max(1, median + 3 * (median - low)), 0)
-        return cls(width, *(np.ceil(np.log2(1 + n)).astype(np.uint8) for n in (excess, words)))
+        shingles -= max(1, median + 3 * (median - low)) - 1
+        np.log2(np.maximum(counters, 1, out=counters), out=counters)
+        return cls(width, *np.split(np.ceil(counters, out=counters).astype(np.uint8), [n_cells]))
 
     def prefixes(self, shingles: Shingles, sizes: list[int], threshold: Fraction) -> list:
         """Per text, the ranks of so many first shingles that any similar set shares one of them."""
