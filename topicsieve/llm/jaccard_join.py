@@ -15,7 +15,7 @@ no rows.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from topicsieve.llm.batches import lists_of, share, slices_of, utf8, whole_runs, with_text_fields
 from topicsieve.llm.components import connected_components
 from topicsieve.llm.shingles import RarityOrder, Shingles, overlaps
-from topicsieve.llm.tables import KEY_TYPE, document_key, join_on_hot_key, keep_documents, stage
+from topicsieve.llm.tables import (
+    KEY_TYPE,
+    document_key,
+    join_on_hot_key,
+    keep_documents,
+    stage,
+    stage_alone,
+)
 
 # In a tile, a set weighs its shingles plus this much, which bounds the number of sets too.
 SET_WEIGHT = 256
@@ -86,14 +93,10 @@ def jaccard_join(
     )
     sets = stage(sets.withColumn("group", _group_label()), "shingle-sets")
 
-    guests = _visits(sets, exact).join(sets.select("group", "key", "size"), "group")
-    seats = _seat(stage(guests, "guests"), tile_weight)
-    seats = stage(seats.join(sets.select("key", "prefix", "copies"), "key"), "seats")
-    texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
-    seated = stage(texts.dropDuplicates(["key"]).join(seats, "key"), "seated-texts")
-    meetings = seated.repartition(*_MEETING).sortWithinPartitions(*_MEETING, "key")
-    schema = f"key {KEY_TYPE}, lowest {KEY_TYPE}, links long"
-    verified = stage(meetings.mapInArrow(partial(_verify, shingle_words, exact), schema), "links")
+    spark = docs.sparkSession
+    guests = stage_alone(spark, lambda: _guests(sets, exact), "guests")
+    verify = partial(_verify, shingle_words, exact)
+    verified = stage_alone(spark, lambda: _meet(docs, sets, guests, tile_weight, verify), "links")
 
     roots = connected_components(verified.select("key", "lowest")).withColumnRenamed("node", "key")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
@@ -131,8 +134,8 @@ def _group_label() -> Column:
     return F.xxhash64("size", "prefix")
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``group`` with its ``home`` and every ``host``, a home that holds a candidate of it."""
+def _guests(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with its group's ``home`` and every ``host``, a home that holds a candidate."""
     groups = sets.groupBy("size", "prefix").agg(F.count("*").alias("members"))
     postings = stage(groups, "prefix-groups").select(
         _group_label().alias("group"), "size", "members", "prefix"
@@ -163,9 +166,21 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"{within_reach} AND (host != home OR holders > 1)")
         .select("group", "home", "host")
         .distinct()
+        .join(sets.select("group", "key", "size"), "group")
     )
 
 
+def _meet(
+    docs: DataFrame, sets: DataFrame, guests: DataFrame, tile_weight: int, verify: Callable
+) -> DataFrame:
+    """Fetch the guests' texts, and ``verify`` each meeting of two tiles."""
+    seats = _seat(guests, tile_weight).join(sets.select("key", "prefix", "copies"), "key")
+    texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
+    seated = stage(texts.dropDuplicates(["key"]).join(stage(seats, "seats"), "key"), "seated-texts")
+    meetings = seated.repartition(*_MEETING).sortWithinPartitions(*_MEETING, "key")
+    return meetings.mapInArrow(verify, f"key {KEY_TYPE}, lowest {KEY_TYPE}, links long")
+
+
 def _seat(guests: DataFrame, tile_weight: int) -> DataFrame:
     """Send each guest to the meetings of its own tile with every tile of the other side."""
     tiles = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / tile_weight).alias("tiles")

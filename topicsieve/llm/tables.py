@@ -1,6 +1,6 @@
 """Table steps that the operators share: stages on disk, row identity and joins on hot keys."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.batches import unused_name, utf8
 from topicsieve.operators.grouping import salt
-from topicsieve.sources.scratch import scratch_path
+from topicsieve.sources.scratch import scratch_path, scratch_scope
 from topicsieve.sources.tables import read_parquet
 
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
@@ -42,6 +42,13 @@ def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Dat
     return store(rows, scratch_path(rows.sparkSession, purpose), partition_by)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``stage`` what ``build`` returns, and free the tables that it staged on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        return store(build(), path)
+
+
 def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
