@@ -104,3 +104,12 @@ def test_every_draw_goes_to_one_of_equally_full_shards(spark, n_sources, n_trees
     assert sorted(row[:2] for row in dealt) == sorted(expected)
     sizes = Counter(row.shard for row in dealt)
     assert set(sizes) == set(range(11)) and max(sizes.values()) - min(sizes.values()) <= n_trees
+
+
+def test_texts_under_one_id_or_none_are_dealt_out_like_any_others(spark):
+    docs = documents(spark, [((None, 7)[n % 2], prose(10, n), "a") for n in range(400)])
+    weights = frame(spark, "source string, weight double", [{"source": "a", "weight": 1.0}])
+    mix = mixing.plan_mix(docs, weights, share=0.3, block_words=50, shard_blocks=16)
+    found = tuples(mix.report(), "taken", "shards")
+    assert sum(taken for taken, _ in found) == 1200
+    assert {shard for _, shards in found for shard in shards} == {0, 1}

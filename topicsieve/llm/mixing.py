@@ -6,9 +6,10 @@ A splitting tree deals the quotas out to the shards, and each shard shuffles its
 Documents are never cut: a source misses its target by at most half a document.
 
 A null text has no words, and a null source is a source like any other. A source without words or
-without a positive weight is left out. Rows that share a ``doc_id``, null included, are taken
-together. Mixed rows keep all their columns, whatever their names, and an empty table gives an empty
-mix. Equal seeds give equal mixes, however the input is partitioned.
+without a positive weight is left out. Rows with equal id and text are one document and are taken
+together; different texts under one ``doc_id``, null included, are drawn apart. Mixed rows keep all
+their columns, whatever their names, and an empty table gives an empty mix. Equal seeds give equal
+mixes, however the input is partitioned.
 """
 
 import math
@@ -36,7 +37,7 @@ def _source_key() -> Column:
 
 def _ticket(seed: int) -> Column:
     """The random number that decides a document's block and its place there."""
-    return F.xxhash64(F.lit(seed), "doc_id")
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
 def _in_blocks(tickets: DataFrame, sources: DataFrame) -> DataFrame:
