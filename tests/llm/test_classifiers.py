@@ -103,3 +103,10 @@ def test_dictionaries_tell_junk_from_prose(spark):
     model = compression_classifier.fit(docs, labels)
     unseen = tuples(model.score(docs), "doc_id", "score")[200:]
     assert all((score > 0.5) == (n % 3 > 0) for n, score in unseen)
+
+
+def test_a_label_whose_id_has_many_texts_gives_one_example(spark):
+    texts = [prose(30, n) for n in range(50)]
+    docs = documents(spark, [(1, text) for text in texts])
+    examples = labelled_examples(docs, label_table(spark, [(1, 1)]), max_examples=5)
+    assert tuples(examples, "label", "text") == [(1, min(texts).encode())]

@@ -24,9 +24,10 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     """At most ``max_examples`` whole texts, as bytes, with a ``label`` and a random ``ticket``.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 and null ids are ignored, and
-    of conflicting labels 1 wins. Texts that share their lowest shingle hash count once per label,
-    so that a large group of near copies teaches no more than one document. The chosen labels are
-    broadcast, so the corpus is not shuffled.
+    of conflicting labels 1 wins. An id with several texts gives the first in byte order. Texts that
+    share their lowest shingle hash count once per label, so that a large group of near copies
+    teaches no more than one document. The chosen labels are broadcast, so the corpus is not
+    shuffled.
     """
     chosen = (
         labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -38,6 +39,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     )
     texts = docs.select("doc_id", utf8("text").alias("text"))
     texts = texts.join(F.broadcast(stage(chosen, "chosen-labels")), "doc_id")
+    texts = texts.groupBy("ticket", "label").agg(F.min("text").alias("text"))
     families = with_text_fields(texts, "text", _families, "family long").groupBy("family", "label")
     examples = families.agg(F.min(F.struct("ticket", "text")).alias("first"))
     return stage(examples.select("label", "first.*"), "examples")
