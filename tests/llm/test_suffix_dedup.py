@@ -8,7 +8,7 @@ from topicsieve.llm.suffix_dedup import SuffixIndex, remove_repeats
 
 from ..helpers import stored_rows
 from .brute_force import without_repeats
-from .made_up import LONG_TEXT, ODD_DOCUMENTS, documents, tuples
+from .made_up import LONG_TEXT, ODD_DOCUMENTS, documents, prose, tuples
 
 RESULT = ("doc_id", "spans", "kept")
 
@@ -59,3 +59,22 @@ def test_odd_rows_and_the_exact_length(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).isEmpty()
+
+
+def test_a_batch_that_is_added_again_is_not_cut_against_itself(spark, tmp_path):
+    text = prose(60, seed=5)
+    batch = documents(spark, [(1, text), (2, text)])
+    for _ in range(2):
+        index = SuffixIndex(spark, str(tmp_path))
+        assert tuples(index.add(batch), "doc_id", "kept") == [(1, text.encode()), (2, b"")]
+        assert list(index.levels()) == [1]
+
+
+def test_a_batch_that_stopped_before_its_commit_is_judged_anew(spark, tmp_path, monkeypatch):
+    text, index = prose(60, seed=5), SuffixIndex(spark, str(tmp_path))
+    stopped, other = documents(spark, [(1, text)]), documents(spark, [(2, text)])
+    with monkeypatch.context() as patched:
+        patched.setattr(SuffixIndex, "_commit", lambda *_: None)
+        index.add(stopped)
+    assert tuples(index.add(other), "doc_id", "kept") == [(2, text.encode())]
+    assert tuples(index.add(stopped), "doc_id", "kept") == [(1, b"")]

@@ -37,7 +37,8 @@ _SPAN = ("doc_id", "text_hash", "start", "end")
 class SuffixIndex:
     """The suffix arrays of all batches so far, in a folder. It takes one writer at a time.
 
-    A batch counts once its one-line commit file exists, so a stopped job can simply run again.
+    A batch counts once its one-line commit file exists, and its spans are stored before that. So a
+    job can simply run again wherever it stopped, also after the commit.
     """
 
     def __init__(
@@ -53,21 +54,48 @@ class SuffixIndex:
 
     def levels(self) -> dict[int, str]:
         """The folder of each level by its number of batches. Other folders are not read again."""
-        levels, last = {}, len(paths.list_names(self.spark, f"{self.path}/commits"))
+        levels, last = {}, self._n_batches()
         while last:
             size = last & -last
-            folder = paths.read_text(self.spark, f"{self.path}/commits/{last}")
-            levels[size] = f"{self.path}/{folder}"
+            levels[size] = f"{self.path}/{self._folder_of(last)}"
             last -= size
         return levels
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch and return it with ``spans`` and ``kept``, as ``remove_repeats`` does."""
+        """Index a batch and return it with ``spans`` and ``kept``, as ``remove_repeats`` does.
+
+        A batch of the same documents as an earlier one is not indexed again and gets its result.
+        """
+        attempts = f"{self.path}/spans/{_fingerprint(docs)}"
+        for attempt in paths.list_names(self.spark, attempts):
+            number, _, folder = attempt.partition("-")
+            if int(number) <= self._n_batches() and self._folder_of(int(number)) == folder:
+                stored = read_parquet(self.spark, _ROW, f"{attempts}/{attempt}")
+                return _cut(docs, stored.select(*_SPAN))
         sampled = stage(_sample(_texts(docs), self.length), "suffixes", "kind")
-        return _cut(docs, _spans_in(sampled).union(self.insert(sampled)))
+        number, folder, spans = self._write_level(sampled)
+        spans = store(_spans_in(sampled).union(spans), f"{attempts}/{number}-{folder}")
+        self._commit(number, folder)
+        return _cut(docs, spans)
 
     def insert(self, sampled: DataFrame) -> DataFrame:
         """Make a level of sampled suffixes and return the spans that they repeat."""
+        number, folder, spans = self._write_level(sampled)
+        self._commit(number, folder)
+        return spans
+
+    def _n_batches(self) -> int:
+        return len(paths.list_names(self.spark, f"{self.path}/commits"))
+
+    def _folder_of(self, number: int) -> str:
+        return paths.read_text(self.spark, f"{self.path}/commits/{number}")
+
+    def _commit(self, number: int, folder: str) -> None:
+        paths.write_text(self.spark, f"{self.path}/commits/_{folder}", folder)
+        paths.rename(self.spark, f"{self.path}/commits/_{folder}", f"{self.path}/commits/{number}")
+
+    def _write_level(self, sampled: DataFrame) -> tuple[int, str, DataFrame]:
+        """The next batch's number, the folder of its level, and its spans."""
         levels = self.levels()
         number = sum(levels) + 1
         batch = _suffixes_in(sampled, NEW)
@@ -88,9 +116,7 @@ class SuffixIndex:
         folder = f"level-{uuid.uuid4().hex}"
         scanned = store(scanned, f"{self.path}/{folder}", "kind")
         spans = _spans_in(scanned).union(stage(self._settle_open_windows(scanned), "late-spans"))
-        paths.write_text(self.spark, f"{self.path}/commits/_{folder}", folder)
-        paths.rename(self.spark, f"{self.path}/commits/_{folder}", f"{self.path}/commits/{number}")
-        return spans
+        return number, folder, spans
 
     def _settle_open_windows(self, scanned: DataFrame) -> DataFrame:
         """Match windows across blocks. A block sends a window once, however often it holds it."""
@@ -124,6 +150,13 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 4) -> Data
     return _cut(docs, reduce(DataFrame.union, spans, _spans_in(sampled)))
 
 
+def _fingerprint(docs: DataFrame) -> str:
+    """A name for a set of documents that depends on neither their order nor their repeats."""
+    keys = docs.select(document_key().alias("key")).distinct()
+    count, mixed = keys.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("key")))).first()
+    return f"{count}-{mixed or 0}"
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     return keyed.dropDuplicates(["key"])
