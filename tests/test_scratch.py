@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from topicsieve.sources import paths
-from topicsieve.sources.scratch import materialize, scratch_path, scratch_scope
+from topicsieve.sources.scratch import materialize, scoped_broadcast, scratch_path, scratch_scope
 
 
 def session_on(master: str, **conf: str) -> SimpleNamespace:
@@ -41,3 +41,11 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
         inside = materialize(spark.range(3), "inside").inputFiles()
     assert outside.count() == 3
     assert not any(paths.exists(spark, file) for file in inside)
+
+
+def test_a_scope_frees_its_own_broadcasts_also_after_a_failure(spark):
+    outside = scoped_broadcast(spark, "outside")
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        inside = scoped_broadcast(spark, "inside")
+        raise ZeroDivisionError
+    assert outside._jbroadcast.isValid() and not inside._jbroadcast.isValid()

@@ -25,7 +25,7 @@ from topicsieve.operators.scoring import (
     nearest_owners,
     within_radius,
 )
-from topicsieve.sources.scratch import materialize
+from topicsieve.sources.scratch import materialize, scoped_broadcast
 
 # Picks pairs, given query vectors, target vectors and the first column of the targets' key.
 Choice = Callable[[np.ndarray, np.ndarray, pa.ChunkedArray], Pairs]
@@ -194,7 +194,7 @@ def with_nearest(
         found = hits.groupBy(*row_key).agg(in_order.alias("nearest"))
         return rows.join(found, list(row_key), "left")
 
-    shared = rows.sparkSession.sparkContext.broadcast(targets.local.sort_by(target_id))
+    shared = scoped_broadcast(rows.sparkSession, targets.local.sort_by(target_id))
 
     @F.arrow_udf(f"array<struct<distance double, {column_types(targets.rows, [target_id])}>>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,15 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.sources import paths
 from topicsieve.sources.tables import read_parquet
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,22 +30,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``."""
     application = f"topicsieve-{spark.sparkContext.applicationId}"
     path = f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
+    if scope := _scope.get():
+        scope.callback(paths.remove_own_folder, spark, path)
     return path
 
 
+def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size, until the enclosing ``scratch_scope`` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside. DataFrames over them end there."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    """On leaving, free the folders and broadcasts made inside. DataFrames over them end there."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            paths.remove_own_folder(spark, path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
