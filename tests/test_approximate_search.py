@@ -190,8 +190,8 @@ def test_tiles_of_centres_visit_and_find_the_same(spark, sf_dir, tmp_path):
     topics = usable_vectors(read_table(spark, sf_dir, "topics"), "topic_id")
 
     def visits_and_hits() -> tuple[list[dict], list[dict]]:
-        visits = cell_search.choose_cells(topics, index.cells(), index.group, 5, [0.2, 0.7])
-        visits = visits.select("topic_id", "cell_id", "least_effort")
+        chosen = cell_search.choose_cells(topics, index.cells(), index.group, 5, [0.2, 0.7])
+        visits = chosen.select("topic_id", F.inline("visits"))
         return rows(visits), rows(index.search(topics, "topic_id", 5))
 
     expected = visits_and_hits()

@@ -1,11 +1,12 @@
 import math
+import pickle
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from topicsieve.operators import arrow_blocks, scoring, search, topic_selection
-from topicsieve.operators.block_join import TILE_ROWS, Side
+from topicsieve.operators.block_join import BROADCAST_BYTES, TILE_ROWS, Side
 from topicsieve.operators.distance_quantiles import distance_quantiles
 from topicsieve.operators.neighbours import SimilarityJoin, usable_vectors
 from topicsieve.operators.scoring import Distance
@@ -253,3 +254,16 @@ def test_exact_search_by_cells_compares_few_pairs(spark):
         for divided in (None, corpus)
     )
     assert_same_rows(pruned, rows(plain))
+
+
+def test_the_visits_of_a_query_share_its_vector(spark):
+    visits = [{"cell_id": n} for n in range(100)]
+    asked = [{"id": n, "embedding": [n] * 500, "visits": visits[: 50 * n]} for n in range(3)]
+    schema = "id long, embedding array<float>, visits array<struct<cell_id int>>"
+    table = frame(spark, schema, asked)
+    with settings(spark, {BROADCAST_BYTES[0]: "12000"}):
+        side = Side.fanned_out(table, "visits")
+        assert Side.fanned_out(table.union(table), "visits").local is None
+        assert len(Side.fanned_out(table.limit(0), "visits").local) == 0
+    assert len(side.local) == 150 and len(pickle.dumps(side.local)) < 12_000
+    assert_same_rows(side.rows, side.local.to_pylist())

@@ -31,6 +31,22 @@ def repeat_key(table: pa.Table, key: Sequence[str], times: int = 1) -> dict:
     return take_columns(table, key, np.zeros(times, dtype=np.int64))
 
 
+def fan_out(table: pa.Table, items: str) -> pa.Table:
+    """A row per struct in the list column ``items``. Rows share their lists and don't copy them."""
+
+    def as_views(column: pa.ChunkedArray) -> pa.Array:
+        own = column.combine_chunks()
+        if not pa.types.is_list(own.type):
+            return own
+        starts, sizes = own.offsets[:-1], own.value_lengths().fill_null(0)
+        return pa.ListViewArray.from_arrays(starts, sizes, own.values, mask=own.is_null())
+
+    lists, others = table[items].combine_chunks(), table.drop_columns(items)
+    owners, structs = pc.list_parent_indices(lists), lists.flatten()
+    repeated = {name: as_views(others[name]).take(owners) for name in others.column_names}
+    return pa.table(repeated | dict(zip(structs.type.names, structs.flatten())))
+
+
 def gather_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join a task's batches into blocks: large enough for matrix work, bounded for memory."""
     held, held_bytes = [], 0

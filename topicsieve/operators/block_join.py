@@ -4,17 +4,16 @@ A relational join would emit a row for every pair of vectors. Here a NumPy *kern
 block of each table and emits only what it keeps, such as the nearest few pairs.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from topicsieve.operators.arrow_blocks import gather_blocks, split_by_key
-from topicsieve.sources.scratch import materialize
+from topicsieve.operators.arrow_blocks import fan_out, gather_blocks, split_by_key
+from topicsieve.sources.scratch import materialize, scoped_broadcast
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.topicsieve.broadcastBytes", str(32 * 2**20))
@@ -34,6 +33,24 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
+def _row_bytes(fields: Iterable[StructField]) -> Column:
+    return sum(map(_value_bytes, fields), F.lit(0).cast("long"))
+
+
+def _fits_broadcast(rows: DataFrame, n_bytes: int | None) -> bool:
+    return (n_bytes or 0) <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
+
+
+def _write_and_fetch(
+    rows: DataFrame, row_bytes: Column, purpose: str
+) -> tuple[DataFrame, pa.Table | None]:
+    """``materialize`` the rows, and fetch them if the bytes counted on the way are few."""
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")), purpose)
+    fits = _fits_broadcast(rows, size.get["bytes"])
+    return stored, stored.toArrow().combine_chunks() if fits else None
+
+
 @dataclass(frozen=True)
 class Side:
     """The smaller table of a block join, with a local copy if it is small enough to broadcast.
@@ -47,15 +64,33 @@ class Side:
     @classmethod
     def measure(cls, rows: DataFrame) -> "Side":
         """Count the bytes of ``rows`` on the cluster, and fetch them only if they are few."""
-        limit = int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
-        row_bytes = reduce(lambda total, more: total + more, map(_value_bytes, rows.schema))
-        ((total,),) = rows.agg(F.sum(row_bytes)).collect()
-        return cls(rows, rows.toArrow().combine_chunks() if (total or 0) <= limit else None)
+        ((total,),) = rows.agg(F.sum(_row_bytes(rows.schema))).collect()
+        return cls(rows, rows.toArrow().combine_chunks() if _fits_broadcast(rows, total) else None)
+
+    @classmethod
+    def written(cls, rows: DataFrame, purpose: str) -> "Side":
+        """Like ``measure``, for rows that are costly: they are computed and counted in one pass."""
+        return cls(*_write_and_fetch(rows, _row_bytes(rows.schema), purpose))
+
+    @classmethod
+    def fanned_out(cls, rows: DataFrame, items: str) -> "Side":
+        """Each row once per struct of numbers in its list ``items``, with that struct's fields.
+
+        A row's vector is written, counted and broadcast once, however many items it has.
+        """
+        own = rows.drop(items).schema
+        arrays = [field for field in own if isinstance(field.dataType, ArrayType)]
+        repeated = _row_bytes(field for field in own if field not in arrays)
+        per_item = repeated + 8 * (len(arrays) + len(rows.schema[items].dataType.elementType))
+        row_bytes = _row_bytes(arrays) + per_item * F.array_size(items)
+        stored, local = _write_and_fetch(rows.where(F.array_size(items) > 0), row_bytes, items)
+        fanned = stored.select(*own.names, F.inline(items))
+        return cls(fanned, None if local is None else fan_out(local, items))
 
     @classmethod
     def of_size(cls, rows: DataFrame, most_bytes: int) -> "Side":
         """Compute ``rows`` once, given a bound on their size and on that of their successors."""
-        if most_bytes > int(rows.sparkSession.conf.get(*BROADCAST_BYTES)):
+        if not _fits_broadcast(rows, most_bytes):
             return cls(materialize(rows, "side"), None)
         local = rows.toArrow().combine_chunks()
         return cls(rows.sparkSession.createDataFrame(local, rows.schema), local)
@@ -98,7 +133,7 @@ def block_join(
         if row_counts is None:
             row_counts = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
         return _join_tiles(rows, row_counts, side.rows, list(on), kernel, schema)
-    shared = rows.sparkSession.sparkContext.broadcast(side.local)
+    shared = scoped_broadcast(rows.sparkSession, side.local)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partners, held = split_by_key(shared.value, on), []
@@ -145,14 +180,14 @@ def _join_tiles(
     tile_rows = int(rows.sparkSession.conf.get(*TILE_ROWS))
     row_strips = counts.select(*on, F.ceil(F.col("n_rows") / tile_rows).alias("row_strip"))
     side_strips = side.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("side_strip"))
-    grid = materialize(row_strips.join(side_strips, on), "grid")
-    if (keys := Side.measure(grid).local) is not None:
-        rows = _prune(rows, keys, on)
+    grid = Side.written(row_strips.join(side_strips, on), "grid")
+    if grid.local is not None:
+        rows = _prune(rows, grid.local, on)
 
     def tiles(table: DataFrame, own: str, other: str):
         """A row goes to one of its own table's strips, and there to each of the other's."""
         placed = (
-            table.join(grid, on)
+            table.join(grid.rows, on)
             .withColumn(own, F.pmod(F.xxhash64(*table.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )

@@ -58,9 +58,9 @@ def _reach(
 def choose_cells(
     queries: DataFrame, cells: DataFrame, group: Sequence[str], k: int, efforts: Sequence[float]
 ) -> DataFrame:
-    """Each row of ``queries`` once per cell that it visits at any of the ``efforts``.
+    """Add ``visits``, the list of the cells that each query visits at any of the ``efforts``.
 
-    Adds the cell's ``cell_id`` and ``n_rows``, and the ``least_effort`` that visits it.
+    A visit has the cell's ``cell_id`` and ``n_rows``, and the ``least_effort`` that makes it.
 
     At effort 0 a query visits just enough cells to have k candidates. Higher effort adds a margin,
     measured in the spread of the cells, so that it needs no tuning to the data's scale. Queries in
@@ -107,9 +107,8 @@ def choose_cells(
         # A tile of centres reaches at least as far as all would, so the tiles' choices hold theirs.
         offered = chosen.groupBy(*queries.columns).agg(F.collect_list("visits").alias("visits"))
         chosen = offered.withColumn("visits", choose_again(F.flatten("visits")))
-    # Written while there is still one row, and so one copy of the vector, per query.
-    visits = materialize(chosen, "visits").select(*queries.columns, F.inline("visits"))
-    return visits.drop("spread", "gap")
+    visits = F.transform("visits", lambda visit: visit.dropFields("spread", "gap"))
+    return chosen.withColumn("visits", visits)
 
 
 def related_entries(
@@ -132,9 +131,7 @@ def related_entries(
     targets = materialize(targets, "cells")
     cells = describe_cells(mean_vectors(targets, group, "cell_id")).drop("sums")
     cells = materialize(cells, "centres")
-    visits = choose_cells(vectors, cells, group, k + 1, [effort])
-    visits = visits.drop("n_rows", "least_effort")
-    cell = [*group, "cell_id"]
-    search = SimilarityJoin(Side.measure(visits), targets, ["entry_id"], ["neighbour_id"], cell)
+    visits = Side.fanned_out(choose_cells(vectors, cells, group, k + 1, [effort]), "visits")
+    search = SimilarityJoin(visits, targets, ["entry_id"], ["neighbour_id"], [*group, "cell_id"])
     others = search.candidates(k + 1).where(F.col("entry_id") != F.col("neighbour_id"))
     return search.rank(others, k).select("entry_id", "hit_rank", "neighbour_id", "distance")

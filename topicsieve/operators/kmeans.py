@@ -23,7 +23,6 @@ from topicsieve.operators.arrow_blocks import (
 from topicsieve.operators.block_join import Side, block_join, column_types, map_blocks
 from topicsieve.operators.grouping import first_per_key, sum_arrays
 from topicsieve.operators.scoring import nearest_by_regions, squared_norms
-from topicsieve.sources.scratch import materialize
 
 # The share of its cells that a group has at first, and after each scan.
 FIRST_SHARE, LATER_SHARES = 0.5, (0.7, 0.9, 1.0, 1.0)
@@ -42,7 +41,7 @@ def fit_cells(
     wanted = F.greatest(F.round(n_cells(F.count("*"))), F.lit(1)).cast("long").alias("n_cells")
     size, centre_bytes = Observation(), F.expr("n_cells * (8 * vector_length + 128)")
     counts = vectors.groupBy(*group).agg(wanted).observe(size, F.sum(centre_bytes).alias("bytes"))
-    counts = Side.measure(materialize(counts, "cell-counts"))
+    counts = Side.written(counts, "cell-counts")
     tickets = vectors.select(*group, "embedding", F.xxhash64("embedding").alias("ticket"))
 
     def at_random(block: pa.Table, own: pa.Table) -> tuple[np.ndarray, np.ndarray]:

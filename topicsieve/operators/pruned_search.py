@@ -67,17 +67,19 @@ class CellCorpus:
 
     def search(self, vectors: DataFrame, k: int, distance: Distance) -> tuple[DataFrame, DataFrame]:
         """The visits of each ``vector_id``, and candidates that include its k nearest."""
-        visit = [*vectors.columns, "cell_id"]
-        near = choose_cells(vectors, self.cells, self.group, k, [0]).select(*visit)
+        near = Side.fanned_out(choose_cells(vectors, self.cells, self.group, k, [0]), "visits")
         first = materialize(self._candidates(near, k, distance), "first-candidates")
         limits = top_k(first, ["vector_id"], ["distance"], k).groupBy("vector_id")
         rounding = 0 if distance.decimals is None else 10.0**-distance.decimals
         limits = limits.agg((F.max("distance") + rounding).alias("limit"))
-        far = self._within_limit(vectors.join(limits, "vector_id")).select(*visit)
-        far = far.join(near, ["vector_id", "cell_id"], "left_anti")
-        return near.unionByName(far), first.unionByName(self._candidates(far, k, distance))
+        visited = near.rows.groupBy("vector_id").agg(F.collect_list("cell_id").alias("visited"))
+        far = self._within_limit(vectors.join(limits, "vector_id").join(visited, "vector_id"))
+        visits = near.rows.select(*far.rows.columns).union(far.rows)
+        return visits, first.unionByName(self._candidates(far, k, distance))
+
+    def _within_limit(self, vectors: DataFrame) -> Side:
+        """The visits to the cells that can reach within ``limit`` and are not ``visited`` yet."""
 
-    def _within_limit(self, vectors: DataFrame) -> DataFrame:
         def choose(block: pa.Table, cells: pa.Table) -> pa.Table:
             radii, limits = cells["radius"].to_numpy(), block["limit"].to_numpy()
             matrices = to_matrix(block["embedding"]), to_matrix(cells["embedding"])
@@ -89,12 +91,15 @@ class CellCorpus:
 
         schema = f"{column_types(vectors, vectors.columns)}, cell_id array<int>"
         chosen = block_join(vectors, Side.measure(self.cells), self.group, choose, schema)
-        return materialize(chosen, "visits").withColumn("cell_id", F.explode("cell_id"))
+        chosen = chosen.withColumn("cell_id", F.array_except("cell_id", "visited"))
+        visits = F.arrays_zip("cell_id").alias("visits")
+        chosen = chosen.select("vector_id", *self.group, "embedding", visits)
+        return Side.fanned_out(chosen, "visits")
 
-    def _candidates(self, visits: DataFrame, k: int, distance: Distance) -> DataFrame:
-        cell, side = [*self.group, "cell_id"], Side.measure(visits)
+    def _candidates(self, visits: Side, k: int, distance: Distance) -> DataFrame:
+        cell = [*self.group, "cell_id"]
         return SimilarityJoin(
-            side, self.members, ["vector_id"], self.key, cell, distance, self.cells
+            visits, self.members, ["vector_id"], self.key, cell, distance, self.cells
         ).candidates(k)
 
 

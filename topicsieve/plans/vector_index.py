@@ -227,8 +227,8 @@ class VectorIndex:
         ``among``, only the entries that equal one of its rows are candidates.
         """
         vectors = usable_vectors(queries, query_key, *self.group)
-        visits = choose_cells(vectors, self._centres(), self.group, k, [effort])
-        join = replace(self._join_cells(visits, [query_key]), distance=distance)
+        chosen = choose_cells(vectors, self._centres(), self.group, k, [effort])
+        join = replace(self._join_cells(chosen, [query_key]), distance=distance)
         if among is not None:
             join = replace(join, targets=join.targets.join(among, among.columns, "left_semi"))
         return join.nearest(k)
@@ -236,8 +236,11 @@ class VectorIndex:
     def _centres(self) -> DataFrame:
         return self.cells().drop("sums")
 
-    def _join_cells(self, visits: DataFrame, query_key: list[str]) -> SimilarityJoin:
-        located = Side.measure(visits.withColumn("cell_folder", _cell_folder(F.col("cell_id"))))
+    def _join_cells(self, chosen: DataFrame, query_key: list[str]) -> SimilarityJoin:
+        visits = F.transform(
+            "visits", lambda visit: visit.withField("cell_folder", _cell_folder(visit["cell_id"]))
+        )
+        located = Side.fanned_out(chosen.withColumn("visits", visits), "visits")
         sizes = self.cells().withColumn("cell_folder", _cell_folder(F.col("cell_id")))
         key, cell = [*self.key, "load_no"], [*self.group, "cell_folder", "cell_id"]
         return SimilarityJoin(located, self.entries(), query_key, key, cell, target_counts=sizes)
@@ -256,8 +259,9 @@ class VectorIndex:
             return repeated.where(F.col("effort") >= F.col("least_effort"))
 
         vectors = usable_vectors(queries, query_key, *self.group)
-        visits = choose_cells(vectors, self._centres(), self.group, k, efforts)
-        found = self._join_cells(visits, [query_key, "least_effort"]).candidates(k)
+        chosen = choose_cells(vectors, self._centres(), self.group, k, efforts)
+        join = self._join_cells(chosen, [query_key, "least_effort"])
+        visits, found = join.queries.rows, join.candidates(k)
         exact = SimilarityJoin.between(
             vectors, self.entries(), query_key=[query_key], target_key=self.key, within=self.group
         ).nearest(k)
