@@ -3,6 +3,7 @@ import random
 import struct
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,6 +38,13 @@ def test_any_text_encodes_as_by_merging(tokenizer, expected_ids, text):
     assert tokenizer.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_assigned_character_splits_as_in_the_library(tokenizer, expected_ids):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    texts = [f"{character}'s {character}1" for character in assigned]
+    found = tokenizer.encode([text.encode() for text in texts]).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_vocabulary_encodes_as_by_merging(seed):
     chooser, tokens = random.Random(seed), [b"a", b"b"]

@@ -7,12 +7,14 @@ before it are incompatible. No place is given up twice, which makes the time lin
 
 A null text is empty and has no tokens; a null list of ids decodes to no bytes. Rows are handled one
 by one, so null ids and repeated rows come back as they are, and an empty table stays empty. Added
-columns replace those of the same name. Special tokens are ordinary text.
+columns replace those of the same name. Special tokens are ordinary text. Letters and digits are
+those of Unicode 16, as in tiktoken; characters that were added later split like symbols.
 """
 
 import base64
 import hashlib
 import os
+import re
 import struct
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -31,6 +33,23 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The published pattern that cuts a text into the pieces which this vocabulary encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that the regex package knows and Unicode 16 does not.
+_LATER_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    r"\ua7dd\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959"
+    r"\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    r"\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    r"\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    r"\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    r"\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    r"\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    r"\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+# The first range spares Latin, Greek and Cyrillic text the look-up.
+_LATER_CHARACTER = re.compile(rf"[\u0530-\U0010ffff](?<=[{_LATER_CHARACTERS}])")
+
 MEMO_ENTRIES = 2**18
 MEMO_KEY_LENGTH = 64
 
@@ -73,7 +92,7 @@ class Tokenizer:
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        ids_of, pieces_of = self._ids_of_piece.__getitem__, self.pattern.findall
+        ids_of, pieces_of = self._ids_of_piece.__getitem__, self._pieces
         packed = [b"".join(map(ids_of, pieces_of(text.decode(errors="replace")))) for text in texts]
         return lists_of(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
 
@@ -85,6 +104,12 @@ class Tokenizer:
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
         return pc.binary_join(lists_of(tokens, lengths), b"")
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self.pattern.findall(text)
+        as_symbols = _LATER_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*piece.span())] for piece in self.pattern.finditer(as_symbols)]
+
     @cached_property
     def _bytes_of_id(self) -> pa.BinaryArray:
         tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
