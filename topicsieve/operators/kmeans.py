@@ -26,6 +26,9 @@ from topicsieve.operators.scoring import nearest_by_regions, squared_norms
 
 # The share of its cells that a group has at first, and after each scan.
 FIRST_SHARE, LATER_SHARES = 0.5, (0.7, 0.9, 1.0, 1.0)
+# A new centre starts this share of the way from its cell's mean to a drawn vector. In many
+# dimensions, a centre on the vector itself would attract no other.
+SPLIT_STEP = 0.25
 
 
 def fit_cells(
@@ -34,8 +37,8 @@ def fit_cells(
     """Each group's centres (``cell_id``, ``embedding``): ``n_cells(rows)`` if it has the vectors.
 
     Half of them start as random vectors. Every scan then moves each centre to the mean of all its
-    vectors, and the cells with the largest error each add a centre, drawn from their vectors by
-    squared distance as in k-means|| (Bahmani et al., VLDB 2012). Draws are hashes of the vectors,
+    vectors, and the cells with the largest error each add a centre towards a vector drawn by
+    squared distance, as in k-means|| (Bahmani et al., VLDB 2012). Draws are hashes of the vectors,
     so they don't depend on the partitioning.
     """
     wanted = F.greatest(F.round(n_cells(F.count("*"))), F.lit(1)).cast("long").alias("n_cells")
@@ -118,7 +121,7 @@ def _summarize(vectors: DataFrame, side: Side, group: Sequence[str], place: Call
 
 
 def _split_worst(cells: DataFrame, group: Sequence[str], share: float) -> DataFrame:
-    """The next centres: every cell's mean, and the drawn vectors of as many cells as are due."""
+    """The next centres: every cell's mean, and a second centre in as many cells as are due."""
     by_error = Window.partitionBy(*group).orderBy(F.desc("error"), "cell_id")
     everyone = by_error.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = cells.withColumns(
@@ -129,8 +132,11 @@ def _split_worst(cells: DataFrame, group: Sequence[str], share: float) -> DataFr
             "total": F.slice("sums", 1, F.size("drawn")),
         }
     )
+    others = "(x - one) / (n_rows - 1)"
+    towards_drawn = f"{1 - SPLIT_STEP} * {others} + {SPLIT_STEP} * one"
     centres = f"""IF(n_filled + rank < ceil(n_cells * {share}) AND n_rows > 1 AND error > 0,
-                     array(zip_with(total, drawn, (x, one) -> (x - one) / (n_rows - 1)), drawn),
+                     array(zip_with(total, drawn, (x, one) -> {others}),
+                           zip_with(total, drawn, (x, one) -> {towards_drawn})),
                      array(transform(total, x -> x / n_rows)))"""
     placed = ranked.select("*", F.posexplode(F.expr(centres)).alias("is_new", "embedding"))
     return placed.withColumn("cell_id", F.expr("rank + is_new * n_filled"))
