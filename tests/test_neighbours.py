@@ -238,9 +238,20 @@ def test_a_task_keeps_only_its_best_pairs_over_all_its_blocks(spark, monkeypatch
     assert_same_rows(found, [{k: hit[k] for k in found[0]} for hits in ranked for hit in hits])
 
 
-def test_exact_search_by_cells_compares_few_pairs(spark):
+@pytest.mark.parametrize(
+    "length, noise, broadcast_bytes",
+    [(8, 0.1, BROADCAST_BYTES[1]), (64, 0.75, BROADCAST_BYTES[1]), (64, 0.75, "0")],
+    ids=["tight", "wide", "wide-in-tiles"],
+)
+def test_exact_search_by_cells_compares_few_pairs(spark, length, noise, broadcast_bytes):
+    """The wide clusters are too close together for a cell's radius to rule it out."""
     random = np.random.default_rng(0)
-    points = random.normal(size=(60, 8))[np.arange(5000) % 60] + random.normal(0, 0.1, (5000, 8))
+    centres = random.normal(size=(60, length))[np.arange(5000) % (60 if noise < 0.5 else 24)]
+    with settings(spark, {BROADCAST_BYTES[0]: broadcast_bytes}):
+        assert_few_pairs_give_the_same_hits(spark, centres + random.normal(0, noise, centres.shape))
+
+
+def assert_few_pairs_give_the_same_hits(spark, points: np.ndarray) -> None:
     entries = [made_up.entry(n, point) for n, point in enumerate(points.round(1).astype("f"))]
     table = frame(spark, "collection_entries", entries)
     with settings(spark, {TILE_ROWS[0]: "64"}):

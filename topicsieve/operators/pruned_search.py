@@ -1,28 +1,26 @@
 """Exact search for many queries, without comparing each with every target.
 
-The targets are divided into cells, each with a centre and a radius. A query first searches its
-nearest cells, which bounds its k-th distance. It then visits another cell only if the triangle
-inequality lets that cell reach within the bound. Equal queries are searched once.
+The targets are divided into cells. A query first searches its nearest cells, which limits its k-th
+distance. It then visits only the other cells that ``cell_bounds`` cannot put beyond that limit.
+Equal queries are searched once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.operators.arrow_blocks import to_matrix
-from topicsieve.operators.block_join import TILE_ROWS, Side, block_join, column_types
+from topicsieve.operators.block_join import TILE_ROWS, Side
+from topicsieve.operators.cell_bounds import CellBounds
 from topicsieve.operators.cell_search import choose_cells
 from topicsieve.operators.grouping import top_k
 from topicsieve.operators.kmeans import fit_cells, with_cell
 from topicsieve.operators.neighbours import SimilarityJoin
-from topicsieve.operators.scoring import Distance, estimate, may_reach
+from topicsieve.operators.scoring import Distance
 from topicsieve.sources.scratch import materialize
 
-CELLS_PER_TILE = 4
+CELLS_PER_TILE = 16
 
 
 @dataclass(frozen=True)
@@ -34,12 +32,13 @@ class CellCorpus:
 
     members: DataFrame
     cells: DataFrame
+    bounds: CellBounds
     key: list[str]
     group: list[str]
 
     @classmethod
     def divide(cls, targets: DataFrame, key: Sequence[str], group: Sequence[str]) -> "CellCorpus":
-        """Cells are not much smaller than tiles, so that loose bounds cost little over tiling."""
+        """About √n cells per group, but none so small that a visit costs more than its search."""
         least_rows = int(targets.sparkSession.conf.get(*TILE_ROWS)) / CELLS_PER_TILE
         centres = fit_cells(targets, group, lambda rows: F.least(F.sqrt(rows), rows / least_rows))
         cell = [*group, "cell_id"]
@@ -51,7 +50,8 @@ class CellCorpus:
             F.max("distance").alias("radius"),
         )
         cells = materialize(centres.rows.join(extents, cell), "cell-extents")
-        return cls(members.drop("distance"), cells, list(key), list(group))
+        bounds = CellBounds.measure(members, cells, centres, group)
+        return cls(members.drop("distance"), cells, bounds, list(key), list(group))
 
     def nearest(
         self, queries: DataFrame, query_key: Sequence[str], k: int, distance: Distance = Distance()
@@ -73,33 +73,16 @@ class CellCorpus:
         rounding = 0 if distance.decimals is None else 10.0**-distance.decimals
         limits = limits.agg((F.max("distance") + rounding).alias("limit"))
         visited = near.rows.groupBy("vector_id").agg(F.collect_list("cell_id").alias("visited"))
-        far = self._within_limit(vectors.join(limits, "vector_id").join(visited, "vector_id"))
-        visits = near.rows.select(*far.rows.columns).union(far.rows)
-        return visits, first.unionByName(self._candidates(far, k, distance))
+        limited = vectors.join(limits, "vector_id").join(visited, "vector_id")
+        far = Side.fanned_out(self.bounds.further_visits(materialize(limited, "limits")), "visits")
+        later = self._candidates(far, k, distance, "limit").where("distance <= limit").drop("limit")
+        visit = ["vector_id", *self.group, "cell_id"]
+        return near.rows.select(*visit).union(far.rows.select(*visit)), first.unionByName(later)
 
-    def _within_limit(self, vectors: DataFrame) -> Side:
-        """The visits to the cells that can reach within ``limit`` and are not ``visited`` yet."""
-
-        def choose(block: pa.Table, cells: pa.Table) -> pa.Table:
-            radii, limits = cells["radius"].to_numpy(), block["limit"].to_numpy()
-            matrices = to_matrix(block["embedding"]), to_matrix(cells["embedding"])
-            ids, lists = cells["cell_id"].to_numpy(), []
-            for start, gaps, errors in estimate(*matrices, precision=np.float64):
-                reached = may_reach(gaps - errors[:, None], radii, limits[start:][: len(gaps)])
-                lists += [ids[own] for own in reached]
-            return block.append_column("cell_id", pa.array(lists, pa.list_(pa.int32())))
-
-        schema = f"{column_types(vectors, vectors.columns)}, cell_id array<int>"
-        chosen = block_join(vectors, Side.measure(self.cells), self.group, choose, schema)
-        chosen = chosen.withColumn("cell_id", F.array_except("cell_id", "visited"))
-        visits = F.arrays_zip("cell_id").alias("visits")
-        chosen = chosen.select("vector_id", *self.group, "embedding", visits)
-        return Side.fanned_out(chosen, "visits")
-
-    def _candidates(self, visits: Side, k: int, distance: Distance) -> DataFrame:
+    def _candidates(self, visits: Side, k: int, distance: Distance, *carried: str) -> DataFrame:
         cell = [*self.group, "cell_id"]
         return SimilarityJoin(
-            visits, self.members, ["vector_id"], self.key, cell, distance, self.cells
+            visits, self.members, ["vector_id", *carried], self.key, cell, distance, self.cells
         ).candidates(k)
 
 
