@@ -1,5 +1,6 @@
 import hashlib
 import re
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,28 @@ def test_a_later_batch_meets_the_stored_index(spark, tmp_path):
         assert (index.buckets, index.entries().count()) == (3, 3)
 
 
+def test_what_a_killed_append_left_behind_changes_no_verdict(spark, tmp_path):
+    docs = documents(spark, [(1, "one"), (2, "one"), (3, "two")])
+    expected = tuples(DigestIndex(spark, f"{tmp_path}/whole", buckets=3).add(docs), *VERDICT)
+    index = DigestIndex(spark, f"{tmp_path}/killed", buckets=3)
+    # Made up for the test: the files of finished tasks whose job never committed.
+    unpublished = tmp_path / "killed/digests/_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "whole/digests", unpublished, ignore=shutil.ignore_patterns("[_.]*"))
+    assert tuples(index.add(docs), *VERDICT) == expected
+    assert index.entries().count() == 2
+
+
+def test_a_copy_has_one_file_per_bucket_and_the_same_entries(spark, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/grown", buckets=2)
+    for first in (0, 20):
+        index.add(documents(spark, [(n, f"text {n}") for n in range(first, first + 30)]))
+    for _ in range(2):
+        copy = index.copy_to(f"{tmp_path}/copy", buckets=3)
+    assert [len(own.entries().inputFiles()) for own in (index, copy)] == [4, 3]
+    assert sorted(copy.entries().collect()) == sorted(index.entries().collect())
+    assert tuples(copy.add(documents(spark, [(99, "text 7")])), *VERDICT) == [(99, 7, 1, False)]
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     assert index.add(documents(spark, [])).isEmpty()

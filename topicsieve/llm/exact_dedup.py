@@ -7,6 +7,7 @@ Only ``doc_id`` and ``text`` are read, and an empty batch changes nothing.
 """
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ class DigestIndex:
         layout = f"{path}/digests/_buckets"
         if not paths.exists(spark, layout):
             wanted = buckets or spark.conf.get("spark.sql.shuffle.partitions")
-            paths.write_text(spark, layout, str(wanted))
+            draft = f"{layout}-{uuid.uuid4().hex}"
+            paths.write_text(spark, draft, str(wanted))
+            paths.rename(spark, draft, layout)
         location = paths.qualified(spark, f"{path}/digests")
         self.spark, self.buckets = spark, int(paths.read_text(spark, layout))
         # Spark knows about buckets only through its catalog, so each session declares the table.
@@ -43,8 +46,7 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """Each stored ``digest`` with its ``keeper``, the key of the document that stays."""
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table)
+        return _one_keeper(self._stored())
 
     def unseen(self, texts: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not stored, by a sort-merge anti-join bucket by bucket."""
@@ -55,7 +57,7 @@ class DigestIndex:
 
         The columns are ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that text),
         ``kept``, ``text_sha256`` and the document's ``key``. Adding a batch again, also after a
-        stop halfway, stores nothing twice and gives the same verdicts.
+        stop halfway, gives the same entries and the same verdicts.
         """
         rows = stage(_digests(docs), "digests")
         best = F.min(F.struct((-F.col("length")).alias("shortness"), "key", "row_no"))
@@ -63,7 +65,8 @@ class DigestIndex:
         texts = stage(texts, "distinct-texts")
         self.unseen(texts).select("digest", "best.key").write.insertInto(self.table)
 
-        judged = join_on_hot_key(rows, self._merge_join(texts, "inner"), "digest", "row_no")
+        keepers = _one_keeper(self._merge_join(texts, "inner"))
+        judged = join_on_hot_key(rows, keepers, "digest", "row_no")
         kept = (F.col("row_no") == F.col("best.row_no")) & (F.col("key") == F.col("keeper"))
         return judged.select(
             "key.doc_id",
@@ -78,9 +81,29 @@ class DigestIndex:
         """``add`` a batch and return its kept rows with all their columns."""
         return keep_documents(docs, self.add(docs).where("kept").select("key"))
 
+    def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Add all entries that the index at ``path`` lacks to it, as one file per bucket.
+
+        Every batch adds a file to each bucket, and buckets only grow. A copy into a new folder
+        joins those files, and can have more ``buckets``. This index stays as it is.
+        """
+        other = DigestIndex(self.spark, path, buckets or self.buckets)
+        other.unseen(self.entries()).write.insertInto(other.table)
+        return other
+
+    def _stored(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.table)
+        return self.spark.table(self.table)
+
     def _merge_join(self, texts: DataFrame, how: str) -> DataFrame:
         in_buckets = texts.repartition(self.buckets, "digest")
-        return in_buckets.join(self.entries().hint("merge"), "digest", how)
+        return in_buckets.join(self._stored().hint("merge"), "digest", how)
+
+
+def _one_keeper(stored: DataFrame) -> DataFrame:
+    """An append also publishes the files that a killed one left, so a digest can be there twice."""
+    others = [name for name in stored.columns if name != "keeper"]
+    return stored.groupBy(*others).agg(F.min("keeper").alias("keeper"))
 
 
 def _digests(docs: DataFrame) -> DataFrame:
