@@ -4,7 +4,8 @@ import zlib
 import numpy as np
 import pytest
 
-from topicsieve.llm import queries
+from topicsieve.llm import language_model, queries
+from topicsieve.llm.choice_tree import ChoiceTree
 from topicsieve.llm.language_model import LanguageModel, _tokens
 
 from ..helpers import stored_rows
@@ -78,3 +79,36 @@ def test_nothing_to_learn_from_or_to_score(spark):
     assert model.score(documents(spark, [])).isEmpty()
     (row,) = tuples(model.score(documents(spark, [(1, "a b")])))
     assert row == pytest.approx((1, 3, 0, 0, 0), abs=1e-6)
+
+
+def test_rare_words_predict_and_are_predicted(spark):
+    # Made up for the test: 2,100 frequent words, and pairs of rarer ones that all begin alike.
+    frequent = " ".join(f"common{n}" for n in range(2100))
+    texts = [frequent] * 41 + [f"rarely{n} rareness{n}" for n in range(50)] * 40
+    model = LanguageModel.fit(documents(spark, list(enumerate(texts))))
+    asked = ["rarely1 rareness1", "rarely1 rareness2", "rarely2 rareness1"]
+    scored = model.score(documents(spark, list(enumerate(asked))))
+    seen, *swapped = tuples(scored, "doc_id", "base_score", "score")
+    for other in swapped:
+        assert other[1] == pytest.approx(seen[1]) and other[2] < seen[2] - 1
+
+
+def test_classes_and_weights_grow_with_the_corpus(spark, model, bracketed, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_CLASS", 400)
+    more = [(n, " ".join(f"word{n}x{k}" for k in range(100))) for n in range(100, 200)]
+    larger = LanguageModel.fit(documents(spark, bracketed + more))
+    n_shards = [sum(table.count() for table in own.word_models) for own in (model, larger)]
+    assert n_shards[1] > 1.5 * n_shards[0]
+    assert larger.max_ent.weights.shape[1] > 100 * larger.n_tokens**0.5
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 40_000])
+def test_the_outcomes_of_a_tree_sum_to_one_in_any_context(size):
+    rng = np.random.default_rng(size)
+    tree, outcomes = ChoiceTree(rng.zipf(2, size) + 0.1), np.arange(size)
+    contexts = np.tile(rng.integers(2**32, size=4, dtype=np.uint32), (size, 1))
+    weights = tree.zero_weights(4, 100)
+    untrained = tree.log10_probabilities(weights, contexts, outcomes)
+    np.testing.assert_allclose(untrained, tree.log10_shares, atol=1e-5)
+    weights += rng.normal(size=weights.shape)
+    assert (10 ** tree.log10_probabilities(weights, contexts, outcomes)).sum() == pytest.approx(1)

@@ -1,10 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. The softmax is
-factored by nested classes (Goodman, 2001): the vocabulary is cut alphabetically into 16 classes of
-16 subclasses of 16 leaves. Each frequent word is a leaf. The rare words between two of them share
-one, in proportion to their smoothed counts. Every choice of 1 in 16 is a log-linear model over
-hashed n-gram and skip features (Mikolov et al., 2011), which starts as the unigram model.
+factored by classes (Goodman, 2001): the vocabulary is cut alphabetically into classes of like
+token counts, and a token's probability is that of its class times that of its word in the class.
+Both are log-linear models over hashed n-gram and skip features of the earlier words themselves
+(Mikolov et al., 2011), and start as the unigram model. Every training word is its own outcome.
+
+The number of classes and the weights within them grow in proportion to the corpus. Those weights
+are a table of one row per class, and tokens travel to their class. Only the weights that choose the
+class are broadcast; they grow with the root of the corpus.
 
 A null text is empty and has just its end token. Rows are scored one by one, so null ids and
 repeated rows come back as they are, and count as often as they occur. Only ``doc_id`` and ``text``
@@ -14,6 +18,7 @@ are read. A model of no documents knows only the unknown word, and scores every
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +29,7 @@ from pyspark.sql import functions as F
 from topicsieve.llm.batches import (
     limit_arrow_batches,
     lists_of,
+    row_slices,
     share,
     slices_of,
     sum_by_key,
@@ -31,13 +37,18 @@ from topicsieve.llm.batches import (
     utf8,
     with_text_fields,
 )
+from topicsieve.llm.choice_tree import ChoiceTree, Descent
 from topicsieve.llm.tables import freeing_shuffles, stage
-from topicsieve.llm.words import GOLDEN, Words, places_in_runs, scramble
+from topicsieve.llm.words import GOLDEN, Words, bounds_of, run_starts, scramble
 from topicsieve.operators.partitioning import spread
 
 SMOOTHING = 0.1
-CHOICE_BITS, LEVELS = 4, 3
-CHOICES, LEAVES = 2**CHOICE_BITS, 2 ** (CHOICE_BITS * LEVELS)
+# One task holds a class's tokens and weights, so a larger corpus gets more classes.
+TOKENS_PER_CLASS, MIN_CLASSES = 2**20, 16
+# Weights per template: within each class, and between classes per root of the number of tokens.
+CELLS_PER_CLASS, CELLS_PER_ROOT = TOKENS_PER_CLASS // 2, 128
+# The classes take turns, so that only a part of the tokens lies in shuffle files at any time.
+TURNS = 3
 # The distances of the earlier tokens in each feature: a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 # A task sends a whole gradient table, so it should have read about this many tokens.
@@ -63,74 +74,80 @@ def _spellings(hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
     return initials << 30 | hashes.view(np.int64) & (2**30 - 1)
 
 
+def _contexts(tokens: Words, chosen: np.ndarray) -> np.ndarray:
+    """Per chosen token and template, a hash of the fingerprints of the earlier words."""
+    places, earlier = chosen - tokens.bounds[tokens.owners[chosen]], {}
+    for distance in set().union(*TEMPLATES):
+        words = tokens.hashes.take(chosen - distance, mode="clip")
+        earlier[distance] = np.where(places >= distance, words, GOLDEN)
+    contexts = np.empty((len(chosen), len(TEMPLATES)), np.uint32)
+    for template, distances in enumerate(TEMPLATES):
+        context = earlier[distances[0]]
+        for distance in distances[1:]:
+            context = scramble(context) + earlier[distance]
+        contexts[:, template] = context >> np.uint64(32)
+    return contexts
+
+
+@dataclass(frozen=True)
+class Classes:
+    """The spellings between the classes, their smoothed counts, and which hold several words."""
+
+    edges: np.ndarray
+    mass: np.ndarray
+    has_choice: np.ndarray
+
+    def of(self, hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, _spellings(hashes, initials), side="right")
+
+    def turns(self) -> list[np.ndarray]:
+        """Per turn, the shard of each class; -1 if it has another turn or nothing to choose."""
+        shard, turn = np.divmod(np.cumsum(self.has_choice) - 1, TURNS)
+        turns = (np.where(self.has_choice & (turn == n), shard, -1) for n in range(TURNS))
+        return [shards for shards in turns if shards.max() >= 0]
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """The probability of a token's leaf given the leaves before it."""
+    """The probability of a token's class given the words before it."""
 
-    leaf_edges: np.ndarray
-    leaf_mass: np.ndarray
+    classes: Classes
+    tree: ChoiceTree
     weights: np.ndarray
 
     def log10_factors(self, tokens: Words) -> np.ndarray:
-        """What turns each token's smoothed count into its probability in context."""
-        leaves = self._leaves(tokens)
-        factors = -np.log10(self.leaf_mass[leaves])
-        for _, odds, totals, chosen in self._choices(leaves, tokens.counts):
-            factors += np.log10(odds[np.arange(len(chosen)), chosen] / totals)
-        return factors
-
-    def add_feature_counts(self, counts: np.ndarray, tokens: Words) -> None:
-        """Add to ``counts[level, template, 0 or 1]`` what is observed and what is expected."""
-        n_rows = self.weights.shape[2]
-        choices = self._choices(self._leaves(tokens), tokens.counts)
-        for of_level, (rows, odds, totals, chosen) in zip(counts, choices):
-            probabilities = np.divide(odds.T, totals, dtype=np.float64, order="C")
-            for (observed, expected), own in zip(of_level, rows):
-                np.add.at(observed.ravel(), chosen * n_rows + own, np.float32(1))
-                for choice, probability in enumerate(probabilities):
-                    expected[choice] += np.bincount(own, probability, n_rows)
-
-    def _leaves(self, tokens: Words) -> np.ndarray:
-        spellings = _spellings(tokens.hashes, _initials(tokens))
-        return np.searchsorted(self.leaf_edges, spellings, side="right")
-
-    def _choices(self, leaves: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """Per level: each token's weight rows, the odds of all choices, their sum, its own."""
-        places, contexts = places_in_runs(lengths), []
-        for distances in TEMPLATES:
-            context = 0
-            for distance in distances:
-                earlier = np.where(places >= distance, np.roll(leaves, distance), LEAVES)
-                context = context * (LEAVES + 1) + earlier
-            contexts.append(scramble(context.view(np.uint64) + GOLDEN).view(np.int64))
-        for level, tables in enumerate(self.weights):
-            path = leaves >> CHOICE_BITS * (LEVELS - 1 - level)
-            node, chosen = path >> CHOICE_BITS, path & (CHOICES - 1)
-            mass = self.leaf_mass.reshape(CHOICES**level, CHOICES, -1).sum(2, dtype=np.float32)
-            rows = [(context + node) & (tables.shape[1] - 1) for context in contexts]
-            odds = tables[0].take(rows[0], axis=0)
-            for table, own in zip(tables[1:], rows[1:]):
-                odds += table.take(own, axis=0)
-            np.exp(odds, out=odds)
-            odds *= mass.take(node, axis=0)
-            yield rows, odds, np.einsum("tc->t", odds), chosen
+        """What turns the smoothed count of each token's class into its probability in context."""
+        contexts, classes = self._events(tokens)
+        logs = self.tree.log10_probabilities(self.weights, contexts, classes)
+        return logs - np.log10(self.classes.mass)[classes]
+
+    def add_errors(self, sums: np.ndarray, tokens: Words) -> None:
+        self.tree.add_errors(sums, self.weights, *self._events(tokens))
+
+    def _events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        classes = self.classes.of(tokens.hashes, _initials(tokens))
+        return _contexts(tokens, np.arange(len(classes))), classes
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` holds the exact ``count`` of every training ``word``, by its fingerprint."""
+    """``vocabulary`` holds the exact ``count`` of every training ``word``, by its fingerprint.
+
+    ``word_models`` has a table for each turn, with the words and the weights of its classes.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
     max_ent: MaxEnt
+    word_models: list[DataFrame]
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         steps: int = 4,
-        table_bits: int = 14,
+        table_bits: int | None = None,
         learning_rate: float = 0.5,
         prior: float = 4.0,
     ) -> "LanguageModel":
@@ -138,25 +155,30 @@ class LanguageModel:
 
         A step's documents are chosen by a hash and their gradients are summed, so the model does
         not depend on the size of the cluster. A weight moves by its gradient over its curvature so
-        far, to which ``prior`` adds a Gaussian penalty.
+        far, to which ``prior`` adds a Gaussian penalty. ``table_bits`` sets the size of the
+        broadcast tables, which otherwise follows the corpus.
         """
         limit_arrow_batches(docs.sparkSession)
-        texts = docs.select("doc_id", utf8("text").alias("text"))
+        step_no = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
+        texts = docs.select(step_no.alias("step"), utf8("text").alias("text"))
         partial = spread(texts).mapInArrow(_count_words, "word long, initial long, count long")
         counted = partial.groupBy("word", "initial").agg(F.sum("count").alias("count"))
         vocabulary = stage(counted, "vocabulary")
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-        weights = np.zeros((LEVELS, len(TEMPLATES), 2**table_bits, CHOICES), np.float32)
-        model, curvature = MaxEnt(*_leaves_of(vocabulary), weights), np.full_like(weights, prior)
+        classes, descent = _classes_of(vocabulary, n_tokens), Descent(steps, learning_rate, prior)
+        n_cells = CELLS_PER_ROOT * math.isqrt(n_tokens) if table_bits is None else 2**table_bits
+        tree = ChoiceTree(classes.mass)
+        model = MaxEnt(classes, tree, tree.zero_weights(len(TEMPLATES), n_cells))
+        curvature = np.zeros_like(model.weights)
         for step in range(steps):
-            batch = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).select("text")
+            batch = texts.where(F.col("step") == step).select("text")
             batch = batch.coalesce(math.ceil((n_tokens + 1) / steps / TOKENS_PER_TASK))
-            for table, observed, expected in _feature_counts(batch, model):
-                curvature[table] += (observed + expected) / 2
-                gradient = observed - expected - weights[table] * (prior / steps)
-                weights[table] += learning_rate * gradient / curvature[table]
-        return cls(vocabulary, n_tokens, n_words, model)
+            descent.move(model.weights, curvature, _class_errors(batch, model))
+        word_models = [
+            _fit_words(texts, vocabulary, classes, shards, descent) for shards in classes.turns()
+        ]
+        return cls(vocabulary, n_tokens, n_words, model, word_models)
 
     def score(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
         """Per row: ``n_tokens``, ``n_known``, ``score`` and the unigram model's ``base_score``.
@@ -187,7 +209,7 @@ class LanguageModel:
             "n_tokens long, n_known long, log_counts double, log_factors double, rare array<long>"
         )
         rows = with_text_fields(docs.select("doc_id", "text"), "text", of_texts, schema)
-        rows = rows.drop("text").withColumn("row_no", F.monotonically_increasing_id())
+        rows = rows.withColumn("row_no", F.monotonically_increasing_id())
         rows = stage(rows, "partial-scores")
         # So far every rare word counts as unknown. Those that the vocabulary holds gain the rest.
         gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
@@ -197,14 +219,22 @@ class LanguageModel:
             .groupBy("row_no")
             .agg(gain, F.count("*").alias("n_rare"))
         )
+        texts, classes = rows.select("row_no", utf8("text").alias("text")), self.max_ent.classes
+        of_words = (
+            _word_factors(texts, models, classes, shards)
+            for models, shards in zip(self.word_models, classes.turns())
+        )
+        factors = reduce(DataFrame.union, of_words, rows.select("row_no", "log_factors"))
+        factors = factors.groupBy("row_no").agg(F.sum("log_factors").alias("in_context"))
         log_counts = F.col("log_counts") + F.zeroifnull("gain")
         log_mass = math.log10(self.n_tokens + SMOOTHING * (self.n_words + 1))
-        return rows.join(rare, "row_no", "left").select(
+        joined = rows.join(factors, "row_no").join(rare, "row_no", "left")
+        return joined.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
-            F.least(log_counts + F.col("log_factors"), F.lit(0.0)).alias("score"),
+            F.least(log_counts + F.col("in_context"), F.lit(0.0)).alias("score"),
         )
 
 
@@ -216,39 +246,149 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "initial": initials, "count": counts})
 
 
-def _leaves_of(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The spellings at which the leaves begin, and each leaf's smoothed count.
+def _classes_of(vocabulary: DataFrame, n_tokens: int) -> Classes:
+    """Cut the vocabulary into classes of about equal counts. A very frequent word stands alone.
 
-    Odd leaves are single words. Each even one also has room for a word that was never seen.
+    Every other class also has room for a word that was never seen.
     """
 
     def spellings(words: pa.Table | pa.RecordBatch) -> np.ndarray:
         return _spellings(words["word"].to_numpy(), words["initial"].to_numpy())
 
-    commonest = vocabulary.orderBy(F.desc("count"), "word").limit(LEAVES // 2 - 1).toArrow()
-    edges = np.add.outer(np.unique(spellings(commonest)), [0, 1]).ravel()
+    # Some dozen words per class, drawn by their counts, mark where a cut may fall.
+    per_class = min(TOKENS_PER_CLASS, n_tokens // MIN_CLASSES + 1)
+    marks = vocabulary.where(F.pmod("word", F.lit(per_class)) < 64 * F.col("count")).toArrow()
+    edges = np.add.outer(np.unique(spellings(marks)), [0, 1]).ravel()
 
-    def add(mass: np.ndarray, words: pa.RecordBatch) -> None:
-        leaves = np.searchsorted(edges, spellings(words), side="right")
-        np.add.at(mass[0], leaves, words["count"].to_numpy())
-        np.add.at(mass[1], leaves, 1)
+    def add(sums: np.ndarray, words: pa.RecordBatch) -> None:
+        spans = np.searchsorted(edges, spellings(words), side="right")
+        np.add.at(sums[0], spans, words["count"].to_numpy())
+        np.add.at(sums[1], spans, 1)
 
-    counts, n_words = sum_over_tasks(vocabulary, add, (2, LEAVES), np.int64)
-    n_words[: len(edges) + 1 : 2] += 1
-    return edges, counts + SMOOTHING * n_words
+    counts, n_words = sum_over_tasks(vocabulary, add, (2, len(edges) + 1), np.int64)
+    is_mark = np.arange(len(counts)) % 2 == 1
+    alone = is_mark & (2 * counts >= per_class)
+    is_full = run_starts(bounds_of(counts)[:-1] // per_class)
+    firsts = np.flatnonzero(is_full | alone | np.roll(alone, 1))
+    n_outcomes = np.add.reduceat(n_words, firsts) + np.logical_or.reduceat(~is_mark, firsts)
+    mass = np.add.reduceat(counts, firsts) + SMOOTHING * n_outcomes
+    return Classes(edges[firsts[1:] - 1], mass, n_outcomes > 1)
 
 
-def _feature_counts(texts: DataFrame, model: MaxEnt) -> Iterator[tuple]:
-    """Each weight table's index, its observed and its expected counts, one table at a time."""
+def _class_errors(texts: DataFrame, model: MaxEnt) -> np.ndarray:
+    """The gradient and the curvature of every weight that chooses a class."""
     shared = share(texts.sparkSession, model)
 
-    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in slices_of(batch["text"]):
-            shared.value.add_feature_counts(counts, _tokens(part))
+            shared.value.add_errors(sums, _tokens(part))
 
-    shape = (LEVELS, len(TEMPLATES), 2, CHOICES, model.weights.shape[2])
     with freeing_shuffles(texts.sparkSession):
-        counts = sum_over_tasks(texts, add, shape, np.float32)
+        sums = sum_over_tasks(texts, add, (*model.weights.shape, 2), np.float32)
     shared.destroy()
-    for table in np.ndindex(LEVELS, len(TEMPLATES)):
-        yield table, *counts[table].mT.copy()
+    return sums
+
+
+def _parcels(texts: DataFrame, tag: str, classes: Classes, shards: np.ndarray) -> DataFrame:
+    """The tokens of a turn, packed by ``shard``: their words, contexts and their text's ``tag``."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
+            tokens = _tokens(part["text"].to_pylist())
+            own = shards[classes.of(tokens.hashes, _initials(tokens))]
+            chosen = np.flatnonzero(own >= 0)
+            ordered = np.sort(own[chosen] << 32 | chosen)
+            own, chosen = ordered >> 32, ordered & (2**32 - 1)
+            bounds = [*np.flatnonzero(run_starts(own)), len(own)]
+            fields = {
+                "words": tokens.hashes[chosen],
+                "contexts": _contexts(tokens, chosen),
+                "tags": part[tag].to_numpy()[tokens.owners[chosen]],
+            }
+            if runs := list(map(slice, bounds, bounds[1:])):
+                packed = {name: [v[run].tobytes() for run in runs] for name, v in fields.items()}
+                yield pa.record_batch({"shard": own[bounds[:-1]].astype(np.int32), **packed})
+
+    return spread(texts).mapInArrow(pack, "shard int, words binary, contexts binary, tags binary")
+
+
+def _unpack(parcels: pa.Table | pa.RecordBatch, known: pd.Index) -> tuple[np.ndarray, ...]:
+    """Each token's contexts, outcome and tag. Outcome 0 is the word that was never seen."""
+    contexts = _numbers(parcels["contexts"], np.uint32).reshape(-1, len(TEMPLATES))
+    outcomes = known.get_indexer(_numbers(parcels["words"], np.int64)) + 1
+    return contexts, outcomes, _numbers(parcels["tags"], np.int64)
+
+
+def _numbers(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype)
+
+
+def _word_tree(counts: np.ndarray) -> ChoiceTree:
+    return ChoiceTree(np.append(0, counts) + SMOOTHING)
+
+
+def _by_shard(per_class: DataFrame, parcels: DataFrame, shards: np.ndarray) -> DataFrame:
+    """The rows of both tables, in one partition for each class of a turn."""
+    rows = per_class.unionByName(parcels, allowMissingColumns=True)
+    return rows.repartitionById(int(shards.max()) + 1, "shard")
+
+
+def _fit_words(
+    texts: DataFrame, vocabulary: DataFrame, classes: Classes, shards: np.ndarray, descent: Descent
+) -> DataFrame:
+    """Train the choice of the word in each class of a turn. Classes share none of these weights."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = shards[classes.of(batch["word"].to_numpy(), batch["initial"].to_numpy())]
+            yield batch.append_column("shard", pa.array(own, pa.int32())).filter(own >= 0)
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows = pa.Table.from_batches(batches)
+        columns = rows.select(["word", "initial", "count"]).drop_null().columns
+        words, initials, counts = (column.to_numpy() for column in columns)
+        order = np.lexsort((words, initials))
+        words, counts = words[order], counts[order]
+        contexts, outcomes, steps = _unpack(rows, pd.Index(words))
+        tree = _word_tree(counts)
+        weights = tree.zero_weights(len(TEMPLATES), CELLS_PER_CLASS)
+        curvature = np.zeros_like(weights)
+        for step in range(descent.steps):
+            own, sums = np.flatnonzero(steps == step), np.zeros((*weights.shape, 2))
+            tree.add_errors(sums, weights, contexts.take(own, axis=0), outcomes[own])
+            descent.move(weights, curvature, sums)
+        model = {"known": words, "counts": counts, "weights": weights.astype(np.float16)}
+        packed = {name: [values.tobytes()] for name, values in model.items()}
+        yield pa.record_batch({"shard": batches[0]["shard"][:1], **packed})
+
+    placed = vocabulary.mapInArrow(place, "word long, initial long, count long, shard int")
+    dealt = _by_shard(placed, _parcels(texts, "step", classes, shards), shards)
+    schema = "shard int, known binary, counts binary, weights binary"
+    return stage(dealt.mapInArrow(train, schema), "word-models")
+
+
+def _word_factors(
+    texts: DataFrame, models: DataFrame, classes: Classes, shards: np.ndarray
+) -> DataFrame:
+    """Per ``row_no``, what its words gain from their contexts within the classes of a turn."""
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            if number == 0:
+                known = pd.Index(_numbers(batch["known"], np.int64))
+                tree = _word_tree(_numbers(batch["counts"], np.int64))
+                weights = _numbers(batch["weights"], np.float16).astype(np.float32)
+                weights = weights.reshape(len(TEMPLATES), -1)
+            contexts, outcomes, row_nos = _unpack(batch, known)
+            logs = tree.log10_probabilities(weights, contexts, outcomes)
+            firsts = np.flatnonzero(run_starts(row_nos))
+            factors = np.add.reduceat(logs - tree.log10_shares[outcomes], firsts)
+            yield pa.record_batch({"row_no": row_nos[firsts], "log_factors": factors})
+
+    dealt = _by_shard(models, _parcels(texts, "row_no", classes, shards), shards)
+    # The model sorts first, so any number of tokens can stream past it.
+    ordered = dealt.sortWithinPartitions(F.col("weights").isNull())
+    factors = ordered.mapInArrow(score, "row_no long, log_factors double").groupBy("row_no")
+    return stage(factors.agg(F.sum("log_factors").alias("log_factors")), "word-factors")
