@@ -9,7 +9,7 @@ from topicsieve.llm import compression_classifier, queries, toxicity
 from topicsieve.llm.supervision import Calibration, labelled_examples, sigmoid
 
 from ..helpers import frame, stored_rows
-from .made_up import LONG_TEXT, ODD_DOCUMENTS, documents, junk, prose, tuples
+from .made_up import LONG_TEXT, ODD_DOCUMENTS, documents, junk, prose, tuples, words
 
 
 def label_table(spark, pairs):
@@ -110,3 +110,15 @@ def test_a_label_whose_id_has_many_texts_gives_one_example(spark):
     docs = documents(spark, [(1, text) for text in texts])
     examples = labelled_examples(docs, label_table(spark, [(1, 1)]), max_examples=5)
     assert tuples(examples, "label", "text") == [(1, min(texts).encode())]
+
+
+def test_every_part_of_a_long_text_counts_alike_in_the_saving():
+    # Made up for the test: the bad text is gibberish of other syllables.
+    bad, good = " ".join(words(60_000, 1, "zx qk wy hj kz xq".split())).encode(), LONG_TEXT.encode()
+    trained = (compression_classifier._train([text[-100_000:]], 2**15, 3) for text in (bad, good))
+    dictionaries = compression_classifier.Dictionaries(*trained, 3)
+    opening, rest = good[: 2**14], bad[: 2**17]
+    texts = [opening, rest, opening + rest, rest + opening]
+    saved = dictionaries.measure(texts)[:, 0] * np.sqrt([len(text) for text in texts])
+    assert saved[2:] == pytest.approx([saved[0] + saved[1]] * 2)
+    assert saved[0] > 0 > saved[2]

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from topicsieve.llm.batches import share, with_text_fields
 from topicsieve.llm.supervision import Calibration, labelled_examples
 
-# The trainer sees texts in pieces of this size, so that a long text counts by its length.
+# Texts are learnt and compared in pieces of this size, so that every part of them counts alike.
 PIECE_BYTES = 2048
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     bad: bytes
@@ -39,17 +43,21 @@ class Dictionaries:
     def measure(self, texts: list[bytes]) -> np.ndarray:
         """Per text, the good dictionary's saving against the bad one, and its compression ratio.
 
-        Savings by chance grow with the root of a text's length, so that is their unit. The ratio
-        tells a tie on repetitive text from one on short text.
+        The saving is summed over pieces, since in one frame a text's own history soon replaces the
+        dictionary. Savings by chance grow with the root of a text's length, so that is their unit.
+        The ratio tells a tie on repetitive text from one on short text. It is that of one frame,
+        which also sees repeats from piece to piece.
         """
-        bad, good = (np.array([len(c.compress(text)) for text in texts]) for c in self._compressors)
-        lengths = np.maximum([len(text) for text in texts], good)
-        return np.column_stack(((bad - good) / np.sqrt(lengths), good / lengths))
+        bad, good = (compressor.compress for compressor in self._compressors)
+        savings = [sum(len(bad(p)) - len(good(p)) for p in _pieces(text)) for text in texts]
+        sizes = np.array([len(good(text)) for text in texts])
+        lengths = np.maximum([len(text) for text in texts], sizes)
+        return np.column_stack((savings / np.sqrt(lengths), sizes / lengths))
 
 
 def _train(texts: list[bytes], size: int, level: int) -> bytes:
     """A dictionary of about ``size`` bytes. Too little text to train on is its own dictionary."""
-    pieces = [t[at : at + PIECE_BYTES] for t in texts for at in range(0, len(t), PIECE_BYTES)]
+    pieces = [piece for text in texts for piece in _pieces(text)]
     try:
         return zstandard.train_dictionary(size, pieces, k=64, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
