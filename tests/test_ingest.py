@@ -86,6 +86,17 @@ def test_valid_files_are_read_however_large_their_numbers_keys_and_depth(spark):
     assert_same_rows(found, [asked | {"doc_id": name} | values for name, values in own.items()])
 
 
+def test_the_profile_compares_very_long_field_names_exactly(spark):
+    values = {"null": None, "boolean": True, "number": 1, "string": "#", "array": [], "object": {}}
+    prefix = "k" * 60_000
+    fields = {prefix + kind: value for kind, value in values.items()} | {"YEAR": 1}
+    texts = [json.dumps({"a": fields, "b": None}), '{"c": {"YEAR": 2}}']
+    files = uploads(spark, *[qa_file(n, text) for n, text in enumerate(texts)])
+    present = rows(qa_files.schema_profile(files).where("json_type != 'absent'"))
+    found = {(row["field_name"], row["json_type"]): row["n_records"] for row in present}
+    assert found == {(prefix + kind, kind): 1 for kind in values} | {("YEAR", "number"): 2}
+
+
 def test_a_file_of_zero_bytes_is_reported(spark, tmp_path):
     for name, content in {"full 100%.json": "{}", "empty é.json": ""}.items():
         (tmp_path / name).write_text(content)

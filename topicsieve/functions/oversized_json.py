@@ -1,8 +1,9 @@
 """A second reading for JSON that Spark's parser refuses only for its depth or a very long key.
 
 The result is what ``strict_json.parse_object`` would give, as far as any job reads it. So that
-Spark can parse the records, list items that are lists or objects become marked text, an object in a
-field loses its content, and the name of a field is cut to a length that Spark accepts.
+Spark can parse the records, list items that are lists or objects become marked text, and an object
+in a field loses its content. A record also lists the whole name and the JSON type of all its
+``fields``. A name that may be too long for Spark's parser stands only there.
 """
 
 import json
@@ -19,7 +20,11 @@ from topicsieve.functions.strict_json import NUMBER
 # The limits of Spark's parser.
 MAX_DEPTH, MAX_NAME_LENGTH = 1000, 50_000
 
-_RESULT = "is_valid boolean, members array<struct<name: string, value: string, repeated: boolean>>"
+FIELDS_TYPE = "array<struct<field_name: string, json_type: string>>"
+
+_MEMBER = f"struct<name: string, value: string, repeated: boolean, fields: {FIELDS_TYPE}>"
+_RESULT = f"is_valid boolean, members array<{_MEMBER}>"
+_JSON_TYPES = {type(None): "null", bool: "boolean", list: "array", tuple: "object"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _TOKEN = re.compile(rf'({_STRING})|({NUMBER})(?!\s*+:)|".*|.', re.DOTALL)
 # The depths of a record's field and of an item of such a list.
@@ -61,10 +66,22 @@ def _shallow(text: str) -> str:
 
 def _as_marked_value(value) -> str | None:
     if type(value) is tuple:
-        value = {name[: MAX_NAME_LENGTH // 4]: {} if own == () else own for name, own in value}
+        parsable = (field for field in value if len(field[0]) <= MAX_NAME_LENGTH // 4)
+        value = {name: {} if own == () else own for name, own in parsable}
     return value if value is None or type(value) is str else json.dumps(value)
 
 
+def _json_type(value) -> str:
+    return _JSON_TYPES.get(type(value)) or ("number" if value.startswith("#") else "string")
+
+
+def _fields(value) -> list[tuple] | None:
+    """A record's distinct names, each with the type of its last value."""
+    if type(value) is not tuple:
+        return None
+    return list({name[1:].encode(errors="replace"): _json_type(own) for name, own in value}.items())
+
+
 def _read(text: bytes) -> dict:
     try:
         parsed = _load(_shallow(text.decode(errors="replace")))
@@ -76,7 +93,8 @@ def _read(text: bytes) -> dict:
     for name, value in parsed:
         # Half a surrogate pair is valid JSON but no UTF-8. Spark too writes "?" for it.
         texts = name[1:], _as_marked_value(value)
-        members[name] = (*(own and own.encode(errors="replace") for own in texts), name in members)
+        encoded = (own and own.encode(errors="replace") for own in texts)
+        members[name] = (*encoded, name in members, _fields(value))
     return {"is_valid": True, "members": list(members.values())}
 
 

@@ -14,6 +14,7 @@ def _parse(files: DataFrame) -> DataFrame:
     """Replace ``json_text`` by ``status``, the file's ``members`` and ``unreadable_text``.
 
     Python joins the plan only if a first scan finds a file that Spark may refuse for its size.
+    Members then have ``fields`` too, which are null in the files that Spark could read.
     """
     text, readable = F.col("json_text"), F.col("members").isNotNull()
     members, is_valid = strict_json.parse_object(text), strict_json.is_valid(text)
@@ -22,7 +23,9 @@ def _parse(files: DataFrame) -> DataFrame:
     oversized = oversized_json.may_exceed_limits(text)
     if not files.where(oversized & members.isNull()).isEmpty():
         parsed = parsed.withColumn("again", oversized_json.read_again(F.when(oversized, text)))
-        parsed = parsed.withColumn("members", F.coalesce("members", "again.members"))
+        unlisted = F.lit(None).cast(oversized_json.FIELDS_TYPE)
+        first = F.transform("members", lambda member: member.withField("fields", unlisted))
+        parsed = parsed.withColumn("members", F.coalesce(first, "again.members"))
         is_valid = F.coalesce("again.is_valid", is_valid)
     status = (
         F.when(readable, "ok")
@@ -105,16 +108,18 @@ def schema_profile(files: DataFrame) -> DataFrame:
     def described(name: Column, json_type: Column) -> Column:
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
+    records = _explode_records(files)
     present = F.transform(
-        "fields", lambda field: described(field["name"], strict_json.json_type(field["value"]))
-    )
-    absent = F.transform(
-        F.array_except(F.lit(known), "fields.name"), lambda name: described(name, F.lit("absent"))
+        strict_json.members(F.col("record.value")),
+        lambda field: described(field["name"], strict_json.json_type(field["value"])),
     )
+    if "fields" in records.schema["record"].dataType.names:
+        present = F.coalesce("record.fields", present)
+    lacking = F.array_except(F.lit(known), "fields.field_name")
+    absent = F.transform(lacking, lambda name: described(name, F.lit("absent")))
     return (
-        _explode_records(files)
-        .select("file_id", strict_json.members(F.col("record.value")).alias("fields"))
-        .select("file_id", F.inline(F.concat(present, absent)))
+        records.select("file_id", present.alias("fields"))
+        .select("file_id", F.inline(F.concat("fields", absent)))
         .groupBy("field_name", "json_type", F.col("field_name").isin(known).alias("is_known"))
         .agg(F.count("*").alias("n_records"), F.count_distinct("file_id").alias("n_files"))
     )
