@@ -9,7 +9,7 @@ for nulls, repeated rows and empty tables.
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.llm import bpe, quality_rules
-from topicsieve.llm.exact_dedup import DigestIndex
+from topicsieve.llm.exact_dedup import TABLE_PARTS, DigestIndex
 from topicsieve.llm.jaccard_join import jaccard_join
 from topicsieve.llm.queries import read_table, standard_mix
 from topicsieve.llm.tables import stage
@@ -23,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the longest, then the lowest id, once."""
-    return DigestIndex(spark, scratch_path(spark, "digest-index")).keep_new(docs)
+    return DigestIndex(spark, scratch_path(spark, "digest-index")).keep_new(docs, TABLE_PARTS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

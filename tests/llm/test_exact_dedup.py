@@ -75,3 +75,18 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     plan = physical_plan(index.unseen(batch))
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_shorter_copies_in_a_table_meet_a_filled_index(spark, tmp_path, monkeypatch):
+    pairs = [(1, "ab"), (2, "c"), (3, "a   b"), (4, "a b  ")]
+    documents(spark, pairs).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    removed, unseen = [], DigestIndex.unseen
+
+    def counting(index, texts):
+        removed.append(texts.count() - unseen(index, texts).count())
+        return unseen(index, texts)
+
+    monkeypatch.setattr(DigestIndex, "unseen", counting)
+    found = tuples(queries.exact_duplicates(spark, str(tmp_path)), *VERDICT)
+    assert found == [(1, 3, 3, False), (2, 2, 1, True), (3, 3, 3, True), (4, 3, 3, False)]
+    assert removed == [0, 1]

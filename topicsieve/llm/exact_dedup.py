@@ -8,6 +8,7 @@ Only ``doc_id`` and ``text`` are read, and an empty batch changes nothing.
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from topicsieve.llm.words import WHITE_SPACE_PATTERN
 from topicsieve.operators.partitioning import spread
 from topicsieve.sources import paths
 
+# A whole table is added in this many parts, each deduplicated against the index so far.
+TABLE_PARTS = 2
+
 
 class DigestIndex:
     """A Parquet table of one row per distinct text, bucketed and sorted by its SHA-256 digest.
@@ -52,19 +56,26 @@ class DigestIndex:
         """The rows whose ``digest`` is not stored, by a sort-merge anti-join bucket by bucket."""
         return self._merge_join(texts, "left_anti")
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, parts: int = 1) -> DataFrame:
         """Append the new texts of a batch, and return a verdict for each of its rows.
 
         The columns are ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that text),
         ``kept``, ``text_sha256`` and the document's ``key``. Adding a batch again, also after a
         stop halfway, gives the same entries and the same verdicts.
+
+        The batch is appended in up to ``parts`` parts by falling text length. A text's winner is in
+        the first part that holds the text, so the verdicts do not depend on ``parts``.
         """
         rows = stage(_digests(docs), "digests")
         best = F.min(F.struct((-F.col("length")).alias("shortness"), "key", "row_no"))
-        texts = rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-        texts = stage(texts, "distinct-texts")
-        self.unseen(texts).select("digest", "best.key").write.insertInto(self.table)
-
+        added = []
+        for part in _by_falling_length(rows, parts):
+            texts = part.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
+            added.append(stage(texts, "distinct-texts"))
+            self.unseen(added[-1]).select("digest", "best.key").write.insertInto(self.table)
+
+        totals = F.min("best").alias("best"), F.sum("group_size").alias("group_size")
+        texts = reduce(DataFrame.union, added).groupBy("digest").agg(*totals)
         keepers = _one_keeper(self._merge_join(texts, "inner"))
         judged = join_on_hot_key(rows, keepers, "digest", "row_no")
         kept = (F.col("row_no") == F.col("best.row_no")) & (F.col("key") == F.col("keeper"))
@@ -77,9 +88,9 @@ class DigestIndex:
             "key",
         )
 
-    def keep_new(self, docs: DataFrame) -> DataFrame:
+    def keep_new(self, docs: DataFrame, parts: int = 1) -> DataFrame:
         """``add`` a batch and return its kept rows with all their columns."""
-        return keep_documents(docs, self.add(docs).where("kept").select("key"))
+        return keep_documents(docs, self.add(docs, parts).where("kept").select("key"))
 
     def copy_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """Add all entries that the index at ``path`` lacks to it, as one file per bucket.
@@ -106,6 +117,14 @@ def _one_keeper(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*others).agg(F.min("keeper").alias("keeper"))
 
 
+def _by_falling_length(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Parts of about equal size, the longest texts first. Equal lengths share a part."""
+    shares = [n / parts for n in range(1, parts)]
+    cuts = set(rows.approxQuantile("length", shares, 0.01)) if shares else set()
+    part = sum(((F.col("length") <= cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(part == n) for n in range(len(cuts) + 1)]
+
+
 def _digests(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return spread(docs.select("doc_id", "text")).select(

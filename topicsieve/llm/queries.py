@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.llm import bpe, compression_classifier, mixing, quality_rules, toxicity
-from topicsieve.llm.exact_dedup import DigestIndex
+from topicsieve.llm.exact_dedup import TABLE_PARTS, DigestIndex
 from topicsieve.llm.html_extraction import BlockLabeller
 from topicsieve.llm.jaccard_join import jaccard_join
 from topicsieve.llm.language_model import LanguageModel
@@ -84,7 +84,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the one that stays of all that equal it but for white space."""
     index = DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return index.add(read_table(spark, sf_dir, "documents")).drop("key")
+    return index.add(read_table(spark, sf_dir, "documents"), TABLE_PARTS).drop("key")
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
