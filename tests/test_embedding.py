@@ -234,6 +234,21 @@ def test_the_encoder_learns_words_that_belong_together(spark, tmp_path):
     assert list((asked @ told.T).argmax(axis=1)) == list(range(20))
 
 
+@pytest.mark.parametrize("n_pairs, n_filled", [(1, 1), (200, 4)])
+def test_few_pairs_are_trained_in_several_shards(spark, monkeypatch, n_pairs, n_filled):
+    pairs = [{"short_text": f"ask{n}", "long_text": f"tell{n}"} for n in range(n_pairs)]
+    sizes, train = [], encoder_training._train_epoch
+
+    def counting(shards, weights):
+        sizes.extend(row["count"] for row in rows(shards.groupBy(F.spark_partition_id()).count()))
+        return train(shards, weights)
+
+    monkeypatch.setattr(encoder_training, "_train_epoch", counting)
+    table = frame(spark, "short_text string, long_text string", pairs)
+    encoder_training.train_encoder(table, epochs=1)
+    assert (len(sizes), sum(sizes)) == (n_filled, n_pairs)
+
+
 def test_any_partitioning_trains_the_same_encoder(spark):
     pairs = [{"short_text": f"ask{n % 20}", "long_text": f"tell{n % 20} x{n}"} for n in range(900)]
     table, names = frame(spark, "short_text string, long_text string", pairs), set()

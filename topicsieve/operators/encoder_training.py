@@ -26,6 +26,8 @@ from topicsieve.sources.scratch import materialize
 PAIRS_PER_STEP = 128
 TEMPERATURE = 0.1
 LEARNING_RATE = 0.1
+# Few pairs are sharded too, so that inputs of every size are trained the same way.
+MIN_SHARDS = 4
 
 
 def question_pairs(records: DataFrame) -> DataFrame:
@@ -117,6 +119,7 @@ def train_encoder(
 ) -> TextEncoder:
     """Learn an encoder from all distinct pairs of ``short_text`` and ``long_text``.
 
+    There are ``MIN_SHARDS`` shards, or more where they would exceed ``pairs_per_shard``.
     Only the weights, ``n_rows`` by ``vector_length`` numbers, ever leave the cluster.
     """
     check_size(n_rows * vector_length)
@@ -127,7 +130,7 @@ def train_encoder(
     )
     examples = materialize(examples, "training-pairs")
     examples = examples.where((F.size("short_rows") > 0) & (F.size("long_rows") > 0))
-    n_shards = examples.count() // pairs_per_shard + 1
+    n_shards = max(MIN_SHARDS, examples.count() // pairs_per_shard + 1)
     shards = examples.repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
     weights = _initial_weights(examples, n_rows, vector_length)
     for _ in range(epochs):
