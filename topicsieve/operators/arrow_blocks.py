@@ -1,12 +1,17 @@
 """Inside a task: from Arrow batches to NumPy matrices and back."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 48 * 2**20
+# A kernel's working arrays are several times its block, and every core runs one.
+BLOCK_BYTES = 8 * 2**20
+# A batch takes about this much memory however few its rows are.
+MIN_BATCH_BYTES = 8 * 2**10
+# The merged results that a task may hold back.
+HELD_BYTES = 48 * 2**20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -47,23 +52,73 @@ def fan_out(table: pa.Table, items: str) -> pa.Table:
     return pa.table(repeated | dict(zip(structs.type.names, structs.flatten())))
 
 
+def row_runs(rows: pa.Table | pa.RecordBatch, most_rows: int) -> Iterator:
+    """All rows in order, as slices of ``most_rows``, or of one row if that is less."""
+    step = max(1, most_rows)
+    return (rows.slice(start, step) for start in range(0, len(rows), step))
+
+
+def batches_of(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    return (batch for table in tables for batch in table.to_batches())
+
+
 def gather_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Join a task's batches into blocks: large enough for matrix work, bounded for memory."""
+    """Recut a task's batches into blocks: large enough for matrix work, bounded for memory."""
     held, held_bytes = [], 0
+
+    def take_block() -> pa.Table:
+        block = pa.Table.from_batches(held).combine_chunks()
+        held.clear()
+        # Arrow would otherwise keep the pages of earlier blocks for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return block
+
     for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= BLOCK_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, held_bytes = [], 0
+        for run in row_runs(batch, len(batch) * BLOCK_BYTES // max(batch.nbytes, BLOCK_BYTES) + 1):
+            held.append(run)
+            held_bytes += max(run.nbytes, MIN_BATCH_BYTES)
+            if held_bytes >= BLOCK_BYTES:
+                yield take_block()
+                held_bytes = 0
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        yield take_block()
+
+
+def running_totals(
+    results: Iterable[pa.Table], key: Sequence[str], merge: Callable[[pa.Table], pa.Table]
+) -> Iterator[pa.Table]:
+    """``merge`` each result into the earlier ones of its key, which all its rows share.
+
+    Totals that outgrow ``HELD_BYTES`` are passed on and start anew, so a key can come out twice.
+    """
+    totals, held_bytes = {}, 0
+    for result in results:
+        value = tuple(result[name][0].as_py() for name in key)
+        if value in totals:
+            held_bytes -= totals[value].nbytes
+            result = pa.concat_tables([totals[value], result])
+        totals[value] = merge(result)
+        held_bytes += totals[value].nbytes
+        if held_bytes >= HELD_BYTES:
+            yield from totals.values()
+            totals, held_bytes = {}, 0
+    yield from totals.values()
+
+
+def _row_lists(table: pa.Table, key: Sequence[str]) -> pa.Table:
+    numbered = table.select(key).append_column("row", pa.array(np.arange(len(table))))
+    return numbered.group_by(key, use_threads=False).aggregate([("row", "list")])
+
+
+def first_rows(table: pa.Table, key: Sequence[str], k: int) -> pa.Table:
+    """The first ``k`` rows of each value of the key columns."""
+    firsts = pc.list_slice(_row_lists(table, key)["row_list"], 0, min(k, len(table) + 1))
+    return table.take(pc.list_flatten(firsts))
 
 
 def rows_by_key(table: pa.Table, key: Sequence[str]) -> dict[tuple, np.ndarray]:
     """The ascending row numbers of each value of the key columns."""
-    numbered = table.select(key).append_column("row", pa.array(np.arange(len(table))))
-    groups = numbered.group_by(key, use_threads=False).aggregate([("row", "list")])
+    groups = _row_lists(table, key)
     rows = groups["row_list"].combine_chunks()
     values = zip(*(groups[name].to_pylist() for name in key))
     return dict(zip(values, np.split(rows.values.to_numpy(), rows.offsets.to_numpy()[1:-1])))

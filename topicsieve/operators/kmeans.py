@@ -6,6 +6,7 @@ and ``vectors`` holds usable vectors only.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from topicsieve.operators.arrow_blocks import (
     gather_blocks,
     repeat_key,
+    running_totals,
     split_by_key,
     sum_by_label,
     to_lists,
@@ -76,14 +78,14 @@ def _summarize(vectors: DataFrame, side: Side, group: Sequence[str], place: Call
     key = [*group, "n_cells"]
 
     def summary(rows: pa.Table, cells, sums, errors, chances, drawn) -> pa.Table:
-        found, totals = sum_by_label(cells, np.column_stack([sums, errors]))
+        found, totals = sum_by_label(cells, sums)
         winners = np.lexsort((chances, cells))[np.cumsum(totals[:, -1]).astype(np.int64) - 1]
         return pa.table(
             repeat_key(rows, key, len(found))
             | {
                 "cell_id": found.astype(np.int32),
-                "sums": to_lists(totals[:, :-2]),
-                "error": totals[:, -2],
+                "sums": to_lists(totals[:, :-1]),
+                "error": np.bincount(np.searchsorted(found, cells), errors),
                 "chance": chances[winners],
                 "drawn": to_lists(drawn[winners].astype(np.float64)),
             }
@@ -95,7 +97,8 @@ def _summarize(vectors: DataFrame, side: Side, group: Sequence[str], place: Call
         uniform = ((block["ticket"].to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
         chances = distances / -np.log(uniform)
         copies = block["copies"].to_numpy() if "copies" in block.column_names else np.ones(1)
-        counted = np.column_stack([matrix, np.ones(len(block))]) * copies[:, None]
+        counted = np.column_stack([matrix, np.ones(len(block))])
+        counted *= copies[:, None]
         return summary(own, cells, counted, distances * copies, chances, matrix)
 
     def merged(part: pa.Table) -> pa.Table:
@@ -116,7 +119,8 @@ def _summarize(vectors: DataFrame, side: Side, group: Sequence[str], place: Call
         f"{column_types(side.rows, key)}, cell_id int, sums array<double>, error double, "
         "chance double, drawn array<double>"
     )
-    partials = block_join(vectors, side, group, of_block, schema)
+    per_task = partial(running_totals, key=group, merge=merged)
+    partials = block_join(vectors, side, group, of_block, schema, condense=per_task)
     return partials.repartition(*group, "cell_id").mapInArrow(merge, schema)
 
 

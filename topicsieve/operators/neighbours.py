@@ -4,7 +4,7 @@ Both tables hold their vectors in ``embedding``. Only equally long, non-empty ve
 numbers compare; other rows take no part.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.vectors import is_usable
-from topicsieve.operators.arrow_blocks import rows_by_key, take_columns, to_matrix
-from topicsieve.operators.block_join import Side, block_join, column_types
+from topicsieve.operators.arrow_blocks import (
+    batches_of,
+    first_rows,
+    gather_blocks,
+    rows_by_key,
+    running_totals,
+    take_columns,
+    to_matrix,
+)
+from topicsieve.operators.block_join import Condense, Side, block_join, column_types
 from topicsieve.operators.grouping import first_per_key, top_k
 from topicsieve.operators.scoring import (
     METRICS,
@@ -85,7 +93,7 @@ class SimilarityJoin:
         return replace(self, queries=self.queries.successor(queries))
 
     def _pairs(
-        self, choose: Choice, carry: Sequence[str] = (), trim: Callable | None = None
+        self, choose: Choice, carry: Sequence[str] = (), condense: Condense | None = None
     ) -> DataFrame:
         query_key, target_key = self.query_key, self.target_key
         target_columns = [*target_key, *carry]
@@ -106,7 +114,7 @@ class SimilarityJoin:
             f"{column_types(self.queries.rows, query_key)}, "
             f"{column_types(self.targets, target_columns)}, distance double"
         )
-        hints = {"row_counts": self.target_counts, "trim": trim}
+        hints = {"row_counts": self.target_counts, "condense": condense}
         return block_join(self.targets, self.queries, self.on, kernel, schema, **hints)
 
     def candidates(self, k: int, carry: Sequence[str] = ()) -> DataFrame:
@@ -122,10 +130,11 @@ class SimilarityJoin:
         def choose(queries: np.ndarray, targets: np.ndarray, _: pa.ChunkedArray) -> Pairs:
             return nearest(queries, targets, k, distance)
 
-        def best_so_far(pairs: pa.Table) -> pa.Table:
-            pairs = pairs.sort_by(order)
-            per_query = rows_by_key(pairs, query_key).values()
-            return pairs.take(np.concatenate([rows[:k] for rows in per_query]))
+        def best(pairs: pa.Table) -> pa.Table:
+            return first_rows(pairs.sort_by(order), query_key, k)
+
+        def best_so_far(results: Iterable[pa.Table]) -> Iterator[pa.Table]:
+            return running_totals(gather_blocks(batches_of(results)), [], best)
 
         return self._pairs(choose, carry, best_so_far)
 
