@@ -1,10 +1,12 @@
 """What a task holds at once must not follow the size of its input."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicsieve.operators import arrow_blocks
+from topicsieve.operators import arrow_blocks, scoring
 
 MB = 2**20
 
@@ -33,3 +35,16 @@ def test_totals_that_outgrow_a_task_are_passed_on_whole(monkeypatch):
     assert totals() == [(1, 5), (2, 1), (3, 1)]
     monkeypatch.setattr(arrow_blocks, "HELD_BYTES", 48)
     assert totals() == [(1, 3), (2, 1), (3, 1), (1, 2)]
+
+
+def test_targets_that_all_tie_are_measured_a_few_at_a_time():
+    targets = random_vectors(1000, 8)
+    targets /= np.linalg.norm(targets, axis=1, keepdims=True)
+    tracemalloc.start()
+    try:
+        found = scoring.nearest(np.zeros((3000, 8), np.float32), targets, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(found.target) == [scoring.squared_norms(targets).argmin()] * 3000
+    assert peak < 32 * MB

@@ -15,7 +15,8 @@ from topicsieve.operators.arrow_blocks import find_copies
 
 METRICS = ("l2", "cosine", "inner_product")
 
-MATRIX_CELLS = 2**21
+# Where distances tie, every cell is shortlisted and then takes about a hundred bytes.
+MATRIX_CELLS = 2**18
 MEASURED_NUMBERS = 2**16
 # In blocks of at least this size, finding copies costs less than their ties could.
 MANY_QUERIES, MANY_TARGETS = 64, 1024
