@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicsieve.operators import arrow_blocks, scoring
+from topicsieve.operators import arrow_blocks, cell_search, scoring
+from topicsieve.operators.block_join import BROADCAST_BYTES
+
+from .helpers import assert_same_rows, settings
 
 MB = 2**20
 
@@ -48,3 +51,25 @@ def test_targets_that_all_tie_are_measured_a_few_at_a_time():
         tracemalloc.stop()
     assert list(found.target) == [scoring.squared_norms(targets).argmin()] * 3000
     assert peak < 32 * MB
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_pairs", [(BROADCAST_BYTES[1], 2e5), ("0", 2.2e6)])
+def test_visits_are_listed_for_few_queries_at_a_time(
+    spark, monkeypatch, broadcast_bytes, most_pairs
+):
+    def checked(queries: np.ndarray, centres: np.ndarray, **options):
+        if len(queries) * len(centres) > most_pairs:
+            raise MemoryError(f"{len(queries)} queries meet {len(centres)} cells at once")
+        return scoring.estimate(queries, centres, **options)
+
+    monkeypatch.setattr(cell_search, "estimate", checked)
+    vectors = spark.range(3000, numPartitions=1).selectExpr(
+        "id", "1 AS vector_length", "CAST(array(id) AS array<double>) AS embedding"
+    )
+    cells = vectors.where("id < 1000").selectExpr(
+        "vector_length", "int(id) AS cell_id", "10L AS n_rows", "1D AS spread", "embedding"
+    )
+    with settings(spark, {BROADCAST_BYTES[0]: broadcast_bytes}):
+        chosen = cell_search.choose_cells(vectors, cells, ["vector_length"], 5, [float("inf")])
+        counted = chosen.selectExpr("id", "size(array_distinct(visits.cell_id)) AS n_cells")
+        assert_same_rows(counted, [{"id": n, "n_cells": 1000} for n in range(3000)])

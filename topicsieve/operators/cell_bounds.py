@@ -75,7 +75,8 @@ class CellBounds:
 
         schema = f"{column_types(queries, columns)}, cell_id array<int>"
         on = [*self.group, "home_row"]
-        chosen = block_join(housed.select("*", _home_row()), self.extents, on, choose, schema)
+        housed = housed.select("*", _home_row())
+        chosen = block_join(housed, self.extents, on, choose, schema, dense=True)
         chosen = chosen.withColumn("cell_id", F.array_except("cell_id", "visited"))
         return chosen.withColumn("visits", F.arrays_zip("cell_id")).drop("cell_id", "visited")
 

@@ -102,7 +102,7 @@ def choose_cells(
         return pa.array(map(among, lists.to_pylist()), lists.type)
 
     schema = f"{column_types(queries, queries.columns)}, visits {_VISITS}"
-    chosen = block_join(queries, centres, group, choose, schema)
+    chosen = block_join(queries, centres, group, choose, schema, dense=True)
     if not centres.stays_whole(group):
         # A tile of centres reaches at least as far as all would, so the tiles' choices hold theirs.
         offered = chosen.groupBy(*queries.columns).agg(F.collect_list("visits").alias("visits"))
