@@ -6,10 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from topicsieve.operators import arrow_blocks, cell_search, scoring
+from topicsieve.operators import (
+    arrow_blocks,
+    cell_search,
+    compression,
+    distance_quantiles,
+    kmeans,
+    neighbours,
+    scoring,
+    topic_selection,
+)
 from topicsieve.operators.block_join import BROADCAST_BYTES
 
-from .helpers import assert_same_rows, settings
+from .helpers import assert_same_rows, column_by, settings
 
 MB = 2**20
 
@@ -73,3 +82,32 @@ def test_visits_are_listed_for_few_queries_at_a_time(
         chosen = cell_search.choose_cells(vectors, cells, ["vector_length"], 5, [float("inf")])
         counted = chosen.selectExpr("id", "size(array_distinct(visits.cell_id)) AS n_cells")
         assert_same_rows(counted, [{"id": n, "n_cells": 1000} for n in range(3000)])
+
+
+@pytest.fixture
+def wide_vectors(spark, monkeypatch):
+    """20 MB of vectors in one task, whose kernels fail if they get more than half at once."""
+
+    def checked(vectors: pa.ChunkedArray) -> np.ndarray:
+        if (matrix := arrow_blocks.to_matrix(vectors)).nbytes > 10 * MB:
+            raise MemoryError(f"a kernel got {matrix.nbytes} bytes of vectors")
+        return matrix
+
+    for module in (compression, distance_quantiles, kmeans, neighbours):
+        monkeypatch.setattr(module, "to_matrix", checked)
+    return spark.range(5000, numPartitions=1).selectExpr(
+        "id AS entry_id", "1024 AS vector_length", "array_repeat(float(id), 1024) AS embedding"
+    )
+
+
+@pytest.fixture
+def last_as_topic(wide_vectors):
+    return wide_vectors.where("entry_id = 4999").withColumnRenamed("entry_id", "topic_id")
+
+
+def test_nearest_owners_are_found_block_by_block(wide_vectors, last_as_topic):
+    passages = wide_vectors.selectExpr("*", "entry_id % 3 AS article")
+    hits = neighbours.SimilarityJoin.between(
+        last_as_topic, passages, query_key=["topic_id"], target_key=["article", "entry_id"]
+    ).nearest_owners(5)
+    assert column_by(hits, "hit_rank", "entry_id") == {1: 4999, 2: 4998, 3: 4997}
