@@ -111,3 +111,17 @@ def test_nearest_owners_are_found_block_by_block(wide_vectors, last_as_topic):
         last_as_topic, passages, query_key=["topic_id"], target_key=["article", "entry_id"]
     ).nearest_owners(5)
     assert column_by(hits, "hit_rank", "entry_id") == {1: 4999, 2: 4998, 3: 4997}
+
+
+def test_a_task_sends_one_sum_per_cell_over_all_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(arrow_blocks, "BLOCK_BYTES", 1)
+    vectors = spark.range(60, numPartitions=1).selectExpr(
+        "id % 2 AS model", "id % 3 AS cell_id", "array(1F, 2F) AS embedding"
+    )
+    expected = [
+        {"model": model, "cell_id": cell_id, "sums": [10.0, 20.0, 50.0, 10.0]}
+        for model in range(2)
+        for cell_id in range(3)
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert_same_rows(kmeans.partial_sums(vectors, ["model"], "cell_id"), expected)

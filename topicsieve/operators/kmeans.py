@@ -22,7 +22,7 @@ from topicsieve.operators.arrow_blocks import (
     to_lists,
     to_matrix,
 )
-from topicsieve.operators.block_join import Side, block_join, column_types, map_blocks
+from topicsieve.operators.block_join import Condense, Side, block_join, column_types, map_blocks
 from topicsieve.operators.grouping import first_per_key, sum_arrays
 from topicsieve.operators.scoring import nearest_by_regions, squared_norms
 
@@ -181,13 +181,23 @@ def _block_sums(block: pa.Table, group: Sequence[str], label: str, labels: np.nd
     return pa.table(repeat_key(block, group, len(found)) | {label: found, "sums": to_lists(sums)})
 
 
+def _sums_per_task(group: Sequence[str], label: str) -> Condense:
+    def add_up(part: pa.Table) -> pa.Table:
+        found, sums = sum_by_label(part[label].to_numpy(), to_matrix(part["sums"]))
+        totals = {label: found, "sums": to_lists(sums[:, :-1])}
+        return pa.table(repeat_key(part, group, len(found)) | totals)
+
+    return partial(running_totals, key=group, merge=add_up)
+
+
 def partial_sums(vectors: DataFrame, group: Sequence[str], label: str) -> DataFrame:
-    """Per block and label, ``sums``: of the vectors, then of their squared norms, then a count."""
+    """Per task and label, ``sums``: of the vectors, then of their squared norms, then a count."""
     return map_blocks(
         vectors.select(*group, label, "embedding"),
         group,
         lambda block: _block_sums(block, group, label, block[label].to_numpy()),
         f"{column_types(vectors, [*group, label])}, sums array<double>",
+        condense=_sums_per_task(group, label),
     )
 
 
@@ -221,10 +231,13 @@ def move_centres(
     def assign_and_sum(block: pa.Table, own: pa.Table) -> pa.Table:
         return _block_sums(block, group, centre_id, _assign(block, own, centre_id)[0])
 
+    per_task = _sums_per_task(group, centre_id)
     in_one_step = iterations > 0 and centres.stays_whole(group)
     for _ in range(iterations):
         if in_one_step:
-            partials = block_join(vectors, centres, group, assign_and_sum, schema)
+            partials = block_join(
+                vectors, centres, group, assign_and_sum, schema, condense=per_task
+            )
         else:
             placed = with_cell(vectors, centres, group=group, row_key=row_key, centre_id=centre_id)
             partials = partial_sums(placed, group, centre_id)
