@@ -16,7 +16,7 @@ from topicsieve.operators import (
     scoring,
     topic_selection,
 )
-from topicsieve.operators.block_join import BROADCAST_BYTES
+from topicsieve.operators.block_join import BROADCAST_BYTES, Side
 
 from .helpers import assert_same_rows, column_by, settings
 
@@ -125,3 +125,16 @@ def test_a_task_sends_one_sum_per_cell_over_all_its_blocks(spark, monkeypatch):
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         assert_same_rows(kmeans.partial_sums(vectors, ["model"], "cell_id"), expected)
+
+
+@pytest.fixture
+def ends_as_centres(wide_vectors):
+    ends = wide_vectors.where("entry_id IN (0, 4999)")
+    centre = "CAST(embedding AS array<double>) AS embedding"
+    return Side.measure(ends.selectExpr("vector_length", "int(entry_id > 0) AS cell_id", centre))
+
+
+def test_vectors_are_placed_in_cells_block_by_block(wide_vectors, ends_as_centres):
+    keys = {"group": ["vector_length"], "row_key": ["entry_id"]}
+    placed = kmeans.with_cell(wide_vectors, ends_as_centres, **keys)
+    assert column_by(placed, "entry_id", "cell_id") == {n: n // 2500 for n in range(5000)}
