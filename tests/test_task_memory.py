@@ -1,6 +1,7 @@
 """What a task holds at once must not follow the size of its input."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -138,3 +139,12 @@ def test_vectors_are_placed_in_cells_block_by_block(wide_vectors, ends_as_centre
     keys = {"group": ["vector_length"], "row_key": ["entry_id"]}
     placed = kmeans.with_cell(wide_vectors, ends_as_centres, **keys)
     assert column_by(placed, "entry_id", "cell_id") == {n: n // 2500 for n in range(5000)}
+
+
+def test_many_keys_are_split_without_a_table_for_each():
+    visits = pa.table({"cell_id": np.arange(10_000) % 5000, "query": np.arange(10_000)})
+    parts = arrow_blocks.split_by_key(visits, ["cell_id"])
+    used = weakref.ref(parts[(0,)])
+    assert used() is None
+    found = {cell_id: part["query"].to_pylist() for (cell_id,), part in parts.items()}
+    assert found == {cell_id: [cell_id, cell_id + 5000] for cell_id in range(5000)}

@@ -1,6 +1,6 @@
 """Inside a task: from Arrow batches to NumPy matrices and back."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -124,13 +124,29 @@ def rows_by_key(table: pa.Table, key: Sequence[str]) -> dict[tuple, np.ndarray]:
     return dict(zip(values, np.split(rows.values.to_numpy(), rows.offsets.to_numpy()[1:-1])))
 
 
-def split_by_key(table: pa.Table, key: Sequence[str]) -> dict[tuple, pa.Table]:
+class _Parts(Mapping):
+    """Slices are made on demand, since one takes kilobytes and a table can have very many keys."""
+
+    def __init__(self, table: pa.Table, places: dict[tuple, slice]):
+        self.table, self.places = table, places
+
+    def __getitem__(self, value: tuple) -> pa.Table:
+        return self.table[self.places[value]]
+
+    def __iter__(self) -> Iterator[tuple]:
+        return iter(self.places)
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+
+def split_by_key(table: pa.Table, key: Sequence[str]) -> Mapping[tuple, pa.Table]:
     """The rows of each value of the key columns, as slices of one copy of the table at most."""
     groups = rows_by_key(table, key)
     if len(groups) > 1:
         table = table.take(np.concatenate(list(groups.values())))
-    starts = np.cumsum([0, *map(len, groups.values())])
-    return {value: table.slice(at, len(rows)) for (value, rows), at in zip(groups.items(), starts)}
+    starts = np.cumsum([0, *map(len, groups.values())]).tolist()
+    return _Parts(table, dict(zip(groups, map(slice, starts, starts[1:]))))
 
 
 def sum_by_label(labels: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
