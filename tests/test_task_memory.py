@@ -148,3 +148,8 @@ def test_many_keys_are_split_without_a_table_for_each():
     assert used() is None
     found = {cell_id: part["query"].to_pylist() for (cell_id,), part in parts.items()}
     assert found == {cell_id: [cell_id, cell_id + 5000] for cell_id in range(5000)}
+
+
+def test_a_selection_larger_than_a_block_is_exact(wide_vectors, last_as_topic):
+    hits = topic_selection.nearest_entries(last_as_topic, wide_vectors)
+    assert column_by(hits, "hit_rank", "entry_id") == {n: 5000 - n for n in range(1, 3001)}
