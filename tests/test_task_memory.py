@@ -153,3 +153,12 @@ def test_many_keys_are_split_without_a_table_for_each():
 def test_a_selection_larger_than_a_block_is_exact(wide_vectors, last_as_topic):
     hits = topic_selection.nearest_entries(last_as_topic, wide_vectors)
     assert column_by(hits, "hit_rank", "entry_id") == {n: 5000 - n for n in range(1, 3001)}
+
+
+def test_vectors_are_compressed_block_by_block(spark, wide_vectors):
+    codewords = "transform(sequence(0, 1023), n -> float(20 * (n div 4)))"
+    codebook = f"flatten(array_repeat({codewords}, 256)) AS codebook"
+    codebooks = spark.range(1).selectExpr("1024 AS vector_length", codebook)
+    codes = compression.compress(wide_vectors, codebooks, ["vector_length"])
+    expected = {n: 1024 * min(n % 20, -n % 20) ** 2 for n in range(5000)}
+    assert column_by(codes, "entry_id", "squared_error") == expected
