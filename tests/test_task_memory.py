@@ -162,3 +162,9 @@ def test_vectors_are_compressed_block_by_block(spark, wide_vectors):
     codes = compression.compress(wide_vectors, codebooks, ["vector_length"])
     expected = {n: 1024 * min(n % 20, -n % 20) ** 2 for n in range(5000)}
     assert column_by(codes, "entry_id", "squared_error") == expected
+
+
+def test_centres_move_to_the_mean_over_all_blocks(wide_vectors, ends_as_centres):
+    keys = {"group": ["vector_length"], "row_key": ["entry_id"]}
+    moved = kmeans.move_centres(wide_vectors, ends_as_centres, 1, **keys)
+    assert column_by(moved.rows, "cell_id", "embedding") == {0: [1249.5] * 1024, 1: [3749.5] * 1024}
