@@ -168,3 +168,11 @@ def test_centres_move_to_the_mean_over_all_blocks(wide_vectors, ends_as_centres)
     keys = {"group": ["vector_length"], "row_key": ["entry_id"]}
     moved = kmeans.move_centres(wide_vectors, ends_as_centres, 1, **keys)
     assert column_by(moved.rows, "cell_id", "embedding") == {0: [1249.5] * 1024, 1: [3749.5] * 1024}
+
+
+def test_quantiles_over_several_blocks_keep_their_rank_error(wide_vectors, last_as_topic):
+    found = distance_quantiles.distance_quantiles(last_as_topic, wide_vectors).collect()
+    assert sorted(row.per_mille for row in found) == list(distance_quantiles.PER_MILLE)
+    for row in found:
+        position = (row.distance / 1024) ** 0.5 + 1
+        assert row.n_compared == 5000 and abs(position - 5 * row.per_mille) <= 1 + 0.001 * 5000
