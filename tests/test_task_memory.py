@@ -176,3 +176,8 @@ def test_quantiles_over_several_blocks_keep_their_rank_error(wide_vectors, last_
     for row in found:
         position = (row.distance / 1024) ** 0.5 + 1
         assert row.n_compared == 5000 and abs(position - 5 * row.per_mille) <= 1 + 0.001 * 5000
+
+
+def test_cells_are_fitted_to_the_vectors_of_all_blocks(wide_vectors):
+    centres = kmeans.fit_cells(wide_vectors, ["vector_length"], lambda n_rows: n_rows / 5000)
+    assert column_by(centres.rows, "cell_id", "embedding") == {0: [2499.5] * 1024}
