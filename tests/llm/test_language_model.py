@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from topicsieve.llm import language_model, queries
 from topicsieve.llm.choice_tree import ChoiceTree
@@ -102,6 +103,46 @@ def test_classes_and_weights_grow_with_the_corpus(spark, model, bracketed, monke
     assert larger.max_ent.weights.shape[1] > 100 * larger.n_tokens**0.5
 
 
+def test_scoring_makes_no_row_per_text_and_class(spark, model, bracketed, monkeypatch):
+    counters, map_in_arrow = [], DataFrame.mapInArrow
+
+    def counting(rows, function, schema):
+        counters.append(made := spark.sparkContext.accumulator(0))
+
+        def counted(batches):
+            for batch in function(batches):
+                made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", counting)
+    assert model.score(documents(spark, bracketed * 5)).count() == 500
+    assert max(made.value for made in counters) == 500
+
+
+def test_rare_words_are_counted_without_being_stored(spark, model, bracketed, monkeypatch):
+    staged, stage = [], language_model.stage
+
+    def recording(rows, purpose):
+        staged.extend(kind for _, kind in rows.dtypes)
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(language_model, "stage", recording)
+    found = tuples(model.score(documents(spark, bracketed), broadcast_words=1), "doc_id", *BASE)
+    texts = [text for _, text in bracketed]
+    np.testing.assert_allclose(np.array(found)[:, 1:], unigram_scores(texts, texts), rtol=1e-11)
+    assert staged and not any(kind.startswith("array") for kind in staged)
+
+
+@pytest.mark.parametrize("n_edges", [0, 1, 2, 7, 8, 100])
+def test_a_word_on_an_edge_belongs_to_the_class_above(n_edges):
+    initials = np.arange(2 * n_edges + 2)
+    classes = language_model.Classes(initials[1:-1:2] << 30, None, None)
+    found = classes.of(np.zeros(len(initials), np.uint64), initials)
+    assert list(found) == [min((n + 1) // 2, n_edges) for n in initials]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 40_000])
 def test_the_outcomes_of_a_tree_sum_to_one_in_any_context(size):
     rng = np.random.default_rng(size)

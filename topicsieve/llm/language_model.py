@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.batches import (
     limit_arrow_batches,
-    lists_of,
+    packed_runs,
     row_slices,
     share,
     slices_of,
+    sum_across_tasks,
     sum_by_key,
     sum_over_tasks,
+    unpacked,
     utf8,
     with_text_fields,
 )
@@ -58,6 +60,8 @@ BROADCAST_WORDS = 2**21
 
 # A word that no UTF-8 text holds.
 _END = b" \xff"
+# What is added up over the tokens of a text.
+_SUMS = ("n_known", "log_counts", "log_factors")
 
 
 def _tokens(texts: list[bytes]) -> Words:
@@ -98,7 +102,16 @@ class Classes:
     has_choice: np.ndarray
 
     def of(self, hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.edges, _spellings(hashes, initials), side="right")
+        """Each word's class. Bisecting for all at once is faster than ``np.searchsorted``."""
+        spellings, found = _spellings(hashes, initials), np.zeros(len(hashes), np.int64)
+        n_bits = len(self.edges).bit_length()
+        edges = np.full(2**n_bits, np.iinfo(np.int64).max)
+        edges[: len(self.edges)] = self.edges
+        for bit in reversed(range(n_bits)):
+            above = edges[2**bit - 1 :: 2 ** (bit + 1)].take(found, mode="wrap") <= spellings
+            found += found
+            found += above
+        return found
 
     def turns(self) -> list[np.ndarray]:
         """Per turn, the shard of each class; -1 if it has another turn or nothing to choose."""
@@ -183,11 +196,14 @@ class LanguageModel:
     def score(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
         """Per row: ``n_tokens``, ``n_known``, ``score`` and the unigram model's ``base_score``.
 
-        Scores are log10 probabilities of the whole text. Counts of frequent words are broadcast,
-        and those of all other words are joined.
+        Scores are log10 probabilities of the whole text. Counts of frequent words, and of those
+        that are alone in their class, are broadcast. All other words find theirs in their class.
         """
-        is_frequent = F.col("count") >= self.n_tokens / broadcast_words
-        frequent = self.vocabulary.where(is_frequent).select("word", "count").toArrow()
+        classes, least_frequent = self.max_ent.classes, self.n_tokens / broadcast_words
+        is_frequent = F.col("count") >= least_frequent
+        alone = _placed(self.vocabulary.where(~is_frequent), classes, -1 * classes.has_choice)
+        frequent = self.vocabulary.where(is_frequent).unionByName(alone.drop("shard"))
+        frequent = frequent.select("word", "count").toArrow()
         log_counts = np.log10(frequent["count"].to_numpy() + SMOOTHING)
         lookup = pd.Index(frequent["word"].to_numpy()), np.append(log_counts, math.log10(SMOOTHING))
         shared = share(docs.sparkSession, (self.max_ent, *lookup))
@@ -196,45 +212,32 @@ class LanguageModel:
             max_ent, words, log_counts = shared.value
             tokens = _tokens(texts)
             found = words.get_indexer(tokens.hashes.view(np.int64))
-            n_known = tokens.per_text(found >= 0)
             return {
                 "n_tokens": tokens.counts,
-                "n_known": n_known,
+                "n_known": tokens.per_text(found >= 0),
                 "log_counts": tokens.per_text(log_counts[found]),
                 "log_factors": tokens.per_text(max_ent.log10_factors(tokens)),
-                "rare": lists_of(tokens.hashes.view(np.int64)[found < 0], tokens.counts - n_known),
             }
 
-        schema = (
-            "n_tokens long, n_known long, log_counts double, log_factors double, rare array<long>"
-        )
+        schema = "n_tokens long, n_known long, log_counts double, log_factors double"
         rows = with_text_fields(docs.select("doc_id", "text"), "text", of_texts, schema)
         rows = rows.withColumn("row_no", F.monotonically_increasing_id())
         rows = stage(rows, "partial-scores")
-        # So far every rare word counts as unknown. Those that the vocabulary holds gain the rest.
-        gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain")
-        rare = (
-            rows.select("row_no", F.explode("rare").alias("word"))
-            .join(self.vocabulary.where(~is_frequent), "word")
-            .groupBy("row_no")
-            .agg(gain, F.count("*").alias("n_rare"))
-        )
-        texts, classes = rows.select("row_no", utf8("text").alias("text")), self.max_ent.classes
+        texts = rows.select("row_no", utf8("text").alias("text"))
         of_words = (
-            _word_factors(texts, models, classes, shards)
+            _word_sums(texts, models, classes, shards, least_frequent)
             for models, shards in zip(self.word_models, classes.turns())
         )
-        factors = reduce(DataFrame.union, of_words, rows.select("row_no", "log_factors"))
-        factors = factors.groupBy("row_no").agg(F.sum("log_factors").alias("in_context"))
-        log_counts = F.col("log_counts") + F.zeroifnull("gain")
+        sums = reduce(DataFrame.union, of_words, rows.select("row_no", *_SUMS))
+        sums = sums.groupBy("row_no").agg(*(F.sum(name).alias(name) for name in _SUMS))
         log_mass = math.log10(self.n_tokens + SMOOTHING * (self.n_words + 1))
-        joined = rows.join(factors, "row_no").join(rare, "row_no", "left")
+        joined = rows.drop(*_SUMS).join(sums, "row_no")
         return joined.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_mass).alias("base_score"),
-            F.least(log_counts + F.col("in_context"), F.lit(0.0)).alias("score"),
+            F.col("n_known").cast("long"),
+            (F.col("log_counts") - F.col("n_tokens") * log_mass).alias("base_score"),
+            F.least(F.col("log_counts") + F.col("log_factors"), F.lit(0.0)).alias("score"),
         )
 
 
@@ -290,7 +293,10 @@ def _class_errors(texts: DataFrame, model: MaxEnt) -> np.ndarray:
 
 
 def _parcels(texts: DataFrame, tag: str, classes: Classes, shards: np.ndarray) -> DataFrame:
-    """The tokens of a turn, packed by ``shard``: their words, contexts and their text's ``tag``."""
+    """The tokens of a turn, packed by ``shard``: their words, contexts and their text's ``tag``.
+
+    A tag is sent once for each run of tokens that share it, with the length of that run.
+    """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
@@ -299,28 +305,44 @@ def _parcels(texts: DataFrame, tag: str, classes: Classes, shards: np.ndarray) -
             chosen = np.flatnonzero(own >= 0)
             ordered = np.sort(own[chosen] << 32 | chosen)
             own, chosen = ordered >> 32, ordered & (2**32 - 1)
-            bounds = [*np.flatnonzero(run_starts(own)), len(own)]
-            fields = {
-                "words": tokens.hashes[chosen],
-                "contexts": _contexts(tokens, chosen),
-                "tags": part[tag].to_numpy()[tokens.owners[chosen]],
+            tags = part[tag].to_numpy()[tokens.owners[chosen]]
+            firsts = np.flatnonzero(run_starts(own))
+            runs = np.flatnonzero(run_starts(own) | run_starts(tags))
+            first_runs = np.searchsorted(runs, firsts)
+            lengths = np.diff(runs, append=len(own)).astype(np.uint32)
+            packed = {
+                "words": packed_runs(tokens.hashes[chosen], firsts),
+                "contexts": packed_runs(_contexts(tokens, chosen), firsts),
+                "tags": packed_runs(tags[runs], first_runs),
+                "lengths": packed_runs(lengths, first_runs),
             }
-            if runs := list(map(slice, bounds, bounds[1:])):
-                packed = {name: [v[run].tobytes() for run in runs] for name, v in fields.items()}
-                yield pa.record_batch({"shard": own[bounds[:-1]].astype(np.int32), **packed})
+            if len(firsts):
+                yield pa.record_batch({"shard": own[firsts].astype(np.int32), **packed})
 
-    return spread(texts).mapInArrow(pack, "shard int, words binary, contexts binary, tags binary")
+    schema = "shard int, words binary, contexts binary, tags binary, lengths binary"
+    return spread(texts).mapInArrow(pack, schema)
 
 
 def _unpack(parcels: pa.Table | pa.RecordBatch, known: pd.Index) -> tuple[np.ndarray, ...]:
-    """Each token's contexts, outcome and tag. Outcome 0 is the word that was never seen."""
-    contexts = _numbers(parcels["contexts"], np.uint32).reshape(-1, len(TEMPLATES))
-    outcomes = known.get_indexer(_numbers(parcels["words"], np.int64)) + 1
-    return contexts, outcomes, _numbers(parcels["tags"], np.int64)
+    """Each token's contexts and outcome, and each run's tag and length.
 
+    Outcome 0 is the word that was never seen.
+    """
+    contexts = unpacked(parcels["contexts"], np.uint32).reshape(-1, len(TEMPLATES))
+    outcomes = known.get_indexer(unpacked(parcels["words"], np.int64)) + 1
+    tags, lengths = unpacked(parcels["tags"], np.int64), unpacked(parcels["lengths"], np.uint32)
+    return contexts, outcomes, tags, lengths
 
-def _numbers(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.drop_null().to_pylist()), dtype)
+
+def _placed(vocabulary: DataFrame, classes: Classes, shards: np.ndarray) -> DataFrame:
+    """The words whose class has a ``shard``, with that shard."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = shards[classes.of(batch["word"].to_numpy(), batch["initial"].to_numpy())]
+            yield batch.append_column("shard", pa.array(own, pa.int32())).filter(own >= 0)
+
+    return vocabulary.mapInArrow(place, "word long, initial long, count long, shard int")
 
 
 def _word_tree(counts: np.ndarray) -> ChoiceTree:
@@ -338,11 +360,6 @@ def _fit_words(
 ) -> DataFrame:
     """Train the choice of the word in each class of a turn. Classes share none of these weights."""
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = shards[classes.of(batch["word"].to_numpy(), batch["initial"].to_numpy())]
-            yield batch.append_column("shard", pa.array(own, pa.int32())).filter(own >= 0)
-
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
@@ -351,8 +368,8 @@ def _fit_words(
         words, initials, counts = (column.to_numpy() for column in columns)
         order = np.lexsort((words, initials))
         words, counts = words[order], counts[order]
-        contexts, outcomes, steps = _unpack(rows, pd.Index(words))
-        tree = _word_tree(counts)
+        contexts, outcomes, tags, lengths = _unpack(rows, pd.Index(words))
+        steps, tree = np.repeat(tags, lengths), _word_tree(counts)
         weights = tree.zero_weights(len(TEMPLATES), CELLS_PER_CLASS)
         curvature = np.zeros_like(weights)
         for step in range(descent.steps):
@@ -363,32 +380,33 @@ def _fit_words(
         packed = {name: [values.tobytes()] for name, values in model.items()}
         yield pa.record_batch({"shard": batches[0]["shard"][:1], **packed})
 
-    placed = vocabulary.mapInArrow(place, "word long, initial long, count long, shard int")
+    placed = _placed(vocabulary, classes, shards)
     dealt = _by_shard(placed, _parcels(texts, "step", classes, shards), shards)
     schema = "shard int, known binary, counts binary, weights binary"
     return stage(dealt.mapInArrow(train, schema), "word-models")
 
 
-def _word_factors(
-    texts: DataFrame, models: DataFrame, classes: Classes, shards: np.ndarray
+def _word_sums(
+    texts: DataFrame, models: DataFrame, classes: Classes, shards: np.ndarray, least_frequent: float
 ) -> DataFrame:
-    """Per ``row_no``, what its words gain from their contexts within the classes of a turn."""
+    """Per ``row_no``, what its words gain from counts and contexts within the classes of a turn."""
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for number, batch in enumerate(batches):
             if number == 0:
-                known = pd.Index(_numbers(batch["known"], np.int64))
-                tree = _word_tree(_numbers(batch["counts"], np.int64))
-                weights = _numbers(batch["weights"], np.float16).astype(np.float32)
+                known = pd.Index(unpacked(batch["known"], np.int64))
+                counts = unpacked(batch["counts"], np.int64)
+                tree = _word_tree(counts)
+                weights = unpacked(batch["weights"], np.float16).astype(np.float32)
                 weights = weights.reshape(len(TEMPLATES), -1)
-            contexts, outcomes, row_nos = _unpack(batch, known)
-            logs = tree.log10_probabilities(weights, contexts, outcomes)
-            firsts = np.flatnonzero(run_starts(row_nos))
-            factors = np.add.reduceat(logs - tree.log10_shares[outcomes], firsts)
-            yield pa.record_batch({"row_no": row_nos[firsts], "log_factors": factors})
+                # So far every rare word counts as unknown. Those of the vocabulary gain the rest.
+                gains = np.log10(np.append(0, counts * (counts < least_frequent)) / SMOOTHING + 1)
+            contexts, outcomes, row_nos, lengths = _unpack(batch, known)
+            logs, gained = tree.log10_probabilities(weights, contexts, outcomes), gains[outcomes]
+            of_tokens = np.stack((gained > 0, gained, logs - tree.log10_shares[outcomes]))
+            yield row_nos, np.add.reduceat(of_tokens, bounds_of(lengths)[:-1], axis=1)
 
     dealt = _by_shard(models, _parcels(texts, "row_no", classes, shards), shards)
     # The model sorts first, so any number of tokens can stream past it.
     ordered = dealt.sortWithinPartitions(F.col("weights").isNull())
-    factors = ordered.mapInArrow(score, "row_no long, log_factors double").groupBy("row_no")
-    return stage(factors.agg(F.sum("log_factors").alias("log_factors")), "word-factors")
+    return stage(sum_across_tasks(ordered, score, "row_no", _SUMS), "word-sums")
