@@ -181,3 +181,28 @@ def test_quantiles_over_several_blocks_keep_their_rank_error(wide_vectors, last_
 def test_cells_are_fitted_to_the_vectors_of_all_blocks(wide_vectors):
     centres = kmeans.fit_cells(wide_vectors, ["vector_length"], lambda n_rows: n_rows / 5000)
     assert column_by(centres.rows, "cell_id", "embedding") == {0: [2499.5] * 1024}
+
+
+@pytest.fixture
+def points_on_a_line(spark):
+    return spark.range(2000, numPartitions=1).selectExpr(
+        "id AS entry_id", "array(float(id)) AS embedding"
+    )
+
+
+@pytest.fixture
+def many_topics(spark):
+    return spark.range(300).selectExpr("id AS topic_id", "array(float(-id)) AS embedding")
+
+
+def test_many_topics_are_selected_for_a_few_at_a_time(points_on_a_line, many_topics, monkeypatch):
+    def checked(*arguments) -> scoring.Pairs:
+        if len((pairs := scoring.nearest(*arguments)).query) > 300_000:
+            raise MemoryError(f"a kernel kept {len(pairs.query)} pairs at once")
+        return pairs
+
+    monkeypatch.setattr(neighbours, "nearest", checked)
+    hits = topic_selection.nearest_entries(many_topics, points_on_a_line)
+    right = "hit_rank = entry_id + 1 AND distance = pow(entry_id + topic_id, 2) AS is_right"
+    counted = hits.selectExpr(right).groupBy("is_right").count()
+    assert column_by(counted, "is_right", "count") == {True: 300 * 2000}

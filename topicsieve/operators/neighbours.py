@@ -93,7 +93,11 @@ class SimilarityJoin:
         return replace(self, queries=self.queries.successor(queries))
 
     def _pairs(
-        self, choose: Choice, carry: Sequence[str] = (), condense: Condense | None = None
+        self,
+        choose: Choice,
+        carry: Sequence[str] = (),
+        condense: Condense | None = None,
+        keeps: int | None = None,
     ) -> DataFrame:
         query_key, target_key = self.query_key, self.target_key
         target_columns = [*target_key, *carry]
@@ -114,7 +118,7 @@ class SimilarityJoin:
             f"{column_types(self.queries.rows, query_key)}, "
             f"{column_types(self.targets, target_columns)}, distance double"
         )
-        hints = {"row_counts": self.target_counts, "condense": condense}
+        hints = {"row_counts": self.target_counts, "condense": condense, "keeps": keeps}
         return block_join(self.targets, self.queries, self.on, kernel, schema, **hints)
 
     def candidates(self, k: int, carry: Sequence[str] = ()) -> DataFrame:
@@ -136,7 +140,7 @@ class SimilarityJoin:
         def best_so_far(results: Iterable[pa.Table]) -> Iterator[pa.Table]:
             return running_totals(gather_blocks(batches_of(results)), [], best)
 
-        return self._pairs(choose, carry, best_so_far)
+        return self._pairs(choose, carry, best_so_far, keeps=k)
 
     def rank(self, candidates: DataFrame, k: int) -> DataFrame:
         """Keep each query's k best candidates and number them in ``hit_rank``."""
