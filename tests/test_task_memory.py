@@ -206,3 +206,18 @@ def test_many_topics_are_selected_for_a_few_at_a_time(points_on_a_line, many_top
     right = "hit_rank = entry_id + 1 AND distance = pow(entry_id + topic_id, 2) AS is_right"
     counted = hits.selectExpr(right).groupBy("is_right").count()
     assert column_by(counted, "is_right", "count") == {True: 300 * 2000}
+
+
+def test_many_topics_are_summarized_a_few_at_a_time(points_on_a_line, many_topics, monkeypatch):
+    def checked(matrix: np.ndarray) -> pa.ListArray:
+        if matrix.size >= 300_000:
+            raise MemoryError(f"a kernel kept {matrix.size} distances at once")
+        return arrow_blocks.to_lists(matrix)
+
+    monkeypatch.setattr(distance_quantiles, "to_lists", checked)
+    expected = [
+        {"topic_id": n, "per_mille": q, "n_compared": 2000, "distance": (2.0 * q - 1 + n) ** 2}
+        for n in range(300)
+        for q in distance_quantiles.PER_MILLE
+    ]
+    assert_same_rows(distance_quantiles.distance_quantiles(many_topics, points_on_a_line), expected)

@@ -83,7 +83,8 @@ def distance_quantiles(
 
     queries = Side.measure(usable_vectors(topics, "topic_id"))
     vectors = usable_vectors(entries, "entry_id")
-    summaries = block_join(vectors, queries, ["vector_length"], summarize, _SUMMARY)
+    keeps = 2 / rank_error if rank_error else np.inf
+    summaries = block_join(vectors, queries, ["vector_length"], summarize, _SUMMARY, keeps=keeps)
     shares = summaries.groupBy("topic_id", salt(summaries, F.col("block_id")))
     schema = "topic_id bigint, per_mille int, n_compared bigint, distance double"
     return shares.applyInArrow(thin, _SUMMARY).groupBy("topic_id").applyInArrow(read_off, schema)
