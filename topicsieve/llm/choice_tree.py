@@ -4,13 +4,34 @@ Every choice is a log-linear model over hashed contexts (Morin and Bengio, 2005)
 zero, an outcome's probability is its share of the mass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
 # So many tokens go down the tree together, which keeps their arrays near the CPU's cache.
 WALK_TOKENS = 2**14
+# So many choices visit one template's table before the next, which would push it out of the cache.
+SWEEP_CHOICES = 2**19
+# So many weights move together, which spares copies of the whole tables.
+MOVE_CELLS = 2**14
+# So many choices of a token share a logarithm. A longer product might overflow.
+CHOICES_PER_LOG = 8
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The tokens at one depth: their contexts' first cells, their nodes, and who goes up."""
+
+    depth: int
+    tokens: slice | np.ndarray
+    firsts: np.ndarray
+    nodes: np.ndarray
+    upper: np.ndarray
+
+    def cells(self, template: int) -> np.ndarray:
+        return self.firsts[template] + self.nodes
 
 
 class ChoiceTree:
@@ -28,24 +49,39 @@ class ChoiceTree:
         before = np.concatenate(([0], np.cumsum(mass)))
         centres = before[:-1] + mass / 2
         low, high, link = np.array([[0], [self.size], [0]])
+        deeper = np.zeros(self.size + 1, np.int64)
         while (several := high - low > 1).any():
             low, high, link = low[several], high[several], link[several]
+            deeper[low] += 1
+            deeper[high] -= 1
             node = np.searchsorted(centres, (before[low] + before[high]) / 2)
             self.children[link] = node = node.clip(low + 1, high - 1)
             lower, upper = before[node] - before[low], before[high] - before[node]
             self.log_odds[node] = np.log(upper / lower)
             low, high, link = np.r_[low, node], np.r_[node, high], np.r_[2 * node, 2 * node + 1]
+        self.depths = np.cumsum(deeper[:-1]).astype(np.uint8)
 
     def zero_weights(self, n_templates: int, n_cells: int) -> np.ndarray:
         """A context hashes to one of ``n_cells``, from where its weights follow node by node."""
         return np.zeros((n_templates, n_cells + self.size), np.float32)
 
+    def by_depth(self, outcomes: np.ndarray) -> np.ndarray:
+        """The order in which tokens walk fastest, as neighbours leave the tree together."""
+        return np.argsort(self.depths.take(outcomes), kind="stable")
+
     def log10_probabilities(
         self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray
     ) -> np.ndarray:
-        logs = np.zeros(len(outcomes))
-        for tokens, _, log_odds, upper in self._choices(weights, contexts, outcomes):
-            logs[tokens] -= np.log10(1 + np.exp(log_odds * (1.0 - 2.0 * upper)))
+        order = self.by_depth(outcomes)
+        inverses, logs = np.ones(len(order)), np.zeros(len(order))
+        for levels in self._sweeps(weights, contexts.take(order, axis=0), outcomes.take(order)):
+            for level, log_odds in zip(levels, self._log_odds(weights, levels)):
+                log_odds *= 1 - 2 * level.upper.view(np.int8)
+                inverses[level.tokens] *= 1 + np.exp(log_odds, dtype=np.float64)
+                if level.depth % CHOICES_PER_LOG == 0:
+                    logs[order[level.tokens]] -= np.log10(inverses[level.tokens])
+                    inverses[level.tokens] = 1
+        logs[order] -= np.log10(inverses)
         return logs
 
     def add_errors(
@@ -53,34 +89,64 @@ class ChoiceTree:
     ) -> None:
         """Add each weight's gradient and curvature to ``sums[template, cell, 0 or 1]``."""
         # As complex numbers, both are added in one visit to the table.
-        pairs = sums.view(np.result_type(sums, np.complex64)).ravel()
-        for _, cells, log_odds, upper in self._choices(weights, contexts, outcomes):
-            errors = upper - 1 / (1 + np.exp(-log_odds))
-            both = np.empty(len(errors), pairs.dtype)
-            both.real, both.imag = errors, np.abs(errors) / 2
-            for own in cells:
-                np.add.at(pairs, own, both)
-
-    def _choices(
+        pairs = sums.view(np.result_type(sums, np.complex64))[..., 0]
+        for levels in self._sweeps(weights, contexts, outcomes):
+            addends = [np.empty(len(level.nodes), pairs.dtype) for level in levels]
+            for level, log_odds, both in zip(levels, self._log_odds(weights, levels), addends):
+                errors = level.upper - 1 / (1 + np.exp(-log_odds))
+                both.real, both.imag = errors, np.abs(errors) / 2
+            for template, table in enumerate(pairs):
+                for level, both in zip(levels, addends):
+                    np.add.at(table, level.cells(template), both)
+
+    def _log_odds(self, weights: np.ndarray, levels: list[_Level]) -> list[np.ndarray]:
+        """Per level, each token's log odds of the upper half."""
+        # Every index is in range, and "wrap" is faster than the mode that checks it.
+        sums = [weights[0].take(level.cells(0), mode="wrap") for level in levels]
+        for template in range(1, len(weights)):
+            for level, log_odds in zip(levels, sums):
+                log_odds += weights[template].take(level.cells(template), mode="wrap")
+        for level, log_odds in zip(levels, sums):
+            log_odds += self.log_odds.take(level.nodes, mode="wrap")
+        return sums
+
+    def _sweeps(
         self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray
-    ) -> Iterator[tuple]:
-        """Per depth: the tokens, their cells, the log odds of the upper half, and who takes it."""
+    ) -> Iterator[list[_Level]]:
+        """All choices of all tokens, about ``SWEEP_CHOICES`` at a time."""
+        levels, n_choices = [], 0
+        for level in self._levels(weights.shape[1] - self.size, contexts, outcomes):
+            levels.append(level)
+            if (n_choices := n_choices + len(level.nodes)) >= SWEEP_CHOICES:
+                yield levels
+                levels, n_choices = [], 0
+        yield levels
+
+    def _levels(self, n_cells: int, contexts: np.ndarray, outcomes: np.ndarray) -> Iterator[_Level]:
+        """Walk down the tree. Tokens that leave it from the front are sliced off without a copy."""
         if self.size == 1:
             return
-        n_templates, width = weights.shape
         for start in range(0, len(outcomes), WALK_TOKENS):
-            own = outcomes[start : start + WALK_TOKENS]
-            hashes = contexts[start : start + WALK_TOKENS].T.astype(np.int64, order="C")
-            firsts = (hashes * (width - self.size) >> 32) + width * np.arange(n_templates)[:, None]
-            tokens, nodes = start + np.arange(len(own)), np.full(len(own), self.children[0])
-            while len(tokens):
-                cells, upper = firsts + nodes, own >= nodes
-                yield tokens, cells, weights.take(cells).sum(0) + self.log_odds.take(nodes), upper
-                nodes = self.children.take(2 * nodes + upper)
-                if not nodes.all():
-                    going = np.flatnonzero(nodes > 0)
-                    tokens, own, nodes = tokens[going], own[going], nodes[going]
-                    firsts = firsts.take(going, axis=1)
+            tokens = slice(start, min(start + WALK_TOKENS, len(outcomes)))
+            own, firsts = outcomes[tokens], contexts[tokens].T.astype(np.int64, order="C")
+            firsts *= n_cells
+            firsts >>= 32
+            nodes = np.full(len(own), self.children[0])
+            for depth in count(1):
+                upper = own >= nodes
+                yield _Level(depth, tokens, firsts, nodes, upper)
+                nodes = self.children.take(nodes + nodes + upper, mode="wrap")
+                going = nodes > 0
+                n_done = len(nodes) - np.count_nonzero(going)
+                if n_done == len(nodes):
+                    break
+                if isinstance(tokens, slice) and going[n_done:].all():
+                    tokens = slice(tokens.start + n_done, tokens.stop)
+                    own, nodes, firsts = own[n_done:], nodes[n_done:], firsts[:, n_done:]
+                elif n_done:
+                    going = np.flatnonzero(going)
+                    tokens = tokens.start + going if isinstance(tokens, slice) else tokens[going]
+                    own, nodes, firsts = own[going], nodes[going], firsts.take(going, axis=1)
 
 
 @dataclass(frozen=True)
@@ -93,6 +159,17 @@ class Descent:
 
     def move(self, weights: np.ndarray, curvature: np.ndarray, sums: np.ndarray) -> None:
         """Take one step in place, by the ``sums`` of ``ChoiceTree.add_errors``."""
-        curvature += sums[..., 1]
-        gradient = sums[..., 0] - weights * (self.prior / self.steps)
-        weights += self.learning_rate * gradient / (curvature + self.prior)
+        cuts = range(2 * MOVE_CELLS, sums.size, 2 * MOVE_CELLS)
+        self.move_by_pieces(weights, curvature, np.split(sums.ravel(), cuts))
+
+    def move_by_pieces(
+        self, weights: np.ndarray, curvature: np.ndarray, pieces: Iterable[np.ndarray]
+    ) -> None:
+        """``move`` contiguous tables by sums that are cut into consecutive flat pieces."""
+        cells = slice(0, 0)
+        for sums in pieces:
+            cells = slice(cells.stop, cells.stop + len(sums) // 2)
+            own, own_curvature = weights.ravel()[cells], curvature.ravel()[cells]
+            own_curvature += sums[1::2]
+            gradient = sums[0::2] - own * (self.prior / self.steps)
+            own += self.learning_rate * gradient / (own_curvature + self.prior)

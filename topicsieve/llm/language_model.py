@@ -34,6 +34,7 @@ from topicsieve.llm.batches import (
     slices_of,
     sum_across_tasks,
     sum_by_key,
+    sum_in_pieces,
     sum_over_tasks,
     unpacked,
     utf8,
@@ -187,7 +188,7 @@ class LanguageModel:
         for step in range(steps):
             batch = texts.where(F.col("step") == step).select("text")
             batch = batch.coalesce(math.ceil((n_tokens + 1) / steps / TOKENS_PER_TASK))
-            descent.move(model.weights, curvature, _class_errors(batch, model))
+            descent.move_by_pieces(model.weights, curvature, _class_errors(batch, model))
         word_models = [
             _fit_words(texts, vocabulary, classes, shards, descent) for shards in classes.turns()
         ]
@@ -242,9 +243,15 @@ class LanguageModel:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenized = (_tokens(texts) for batch in batches for texts in slices_of(batch["text"]))
-    ones = ((t.hashes, np.stack((_initials(t), np.ones_like(t.starts)))) for t in tokenized)
-    for words, (summed_initials, counts) in sum_by_key(ones):
+    def of_slice(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = _tokens(texts)
+        numbers, words = pd.factorize(tokens.hashes)
+        counts, initials = np.bincount(numbers), np.empty(len(words), np.int64)
+        initials[numbers] = _initials(tokens)
+        return words, np.stack((initials * counts, counts))
+
+    parts = (of_slice(texts) for batch in batches for texts in slices_of(batch["text"]))
+    for words, (summed_initials, counts) in sum_by_key(parts):
         initials = summed_initials // counts
         yield pa.record_batch({"word": words.view(np.int64), "initial": initials, "count": counts})
 
@@ -278,8 +285,8 @@ def _classes_of(vocabulary: DataFrame, n_tokens: int) -> Classes:
     return Classes(edges[firsts[1:] - 1], mass, n_outcomes > 1)
 
 
-def _class_errors(texts: DataFrame, model: MaxEnt) -> np.ndarray:
-    """The gradient and the curvature of every weight that chooses a class."""
+def _class_errors(texts: DataFrame, model: MaxEnt) -> list[np.ndarray]:
+    """The gradient and the curvature of every weight that chooses a class, in pieces."""
     shared = share(texts.sparkSession, model)
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -287,7 +294,7 @@ def _class_errors(texts: DataFrame, model: MaxEnt) -> np.ndarray:
             shared.value.add_errors(sums, _tokens(part))
 
     with freeing_shuffles(texts.sparkSession):
-        sums = sum_over_tasks(texts, add, (*model.weights.shape, 2), np.float32)
+        sums = sum_in_pieces(texts, add, (*model.weights.shape, 2), np.float32)
     shared.destroy()
     return sums
 
@@ -374,6 +381,7 @@ def _fit_words(
         curvature = np.zeros_like(weights)
         for step in range(descent.steps):
             own, sums = np.flatnonzero(steps == step), np.zeros((*weights.shape, 2))
+            own = own[tree.by_depth(outcomes[own])]
             tree.add_errors(sums, weights, contexts.take(own, axis=0), outcomes[own])
             descent.move(weights, curvature, sums)
         model = {"known": words, "counts": counts, "weights": weights.astype(np.float16)}

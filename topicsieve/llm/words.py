@@ -87,7 +87,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A fingerprint of each whole word, taken eight bytes at a time."""
         lengths = self.ends - self.starts
-        hashes = scramble(self.first_bytes(8)) + lengths.view(np.uint64) * GOLDEN
+        hashes = scramble(self._heads) + lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) >> 3
         word, skip = np.repeat(long, further), 8 * (places_in_runs(further) + 1)
@@ -98,7 +98,7 @@ class Words:
 
     def first_bytes(self, count: int) -> np.ndarray:
         """Up to eight leading bytes of each word as one number, the first byte lowest."""
-        return self._read(self.starts, np.minimum(self.ends - self.starts, count))
+        return self._heads & _FIRST_BYTES[min(count, 8)]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the fingerprint of every run of ``size`` words within a text."""
@@ -114,5 +114,9 @@ class Words:
         """Sum one value per word over each text."""
         return sum_runs(values, self.bounds)
 
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        return self._read(self.starts, self.ends - self.starts)
+
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return eight_bytes_at(self.data)[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
