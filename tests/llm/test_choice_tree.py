@@ -105,3 +105,30 @@ def test_a_step_by_pieces_also_moves_weights_that_no_task_met(spark):
     expected = np.full(weights.shape, 0.9)
     expected[2, 7] = 1.125
     np.testing.assert_allclose(weights, expected, rtol=1e-6)
+
+
+def test_no_weights_give_the_errors_of_zero_weights():
+    tree, weights, contexts, outcomes = made_up(300, 1000)
+    found, expected = np.zeros((2, *weights.shape, 2), np.float32)
+    tree.add_errors(found, None, contexts, outcomes)
+    tree.add_errors(expected, np.zeros_like(weights), contexts, outcomes)
+    assert expected.any() and (found == expected).all()
+
+
+def test_fitting_takes_plain_steps_with_the_sums_of_one_template():
+    tree, _, contexts, outcomes = made_up(300, 3000)
+    batches = [(contexts[own], outcomes[own]) for own in np.split(np.arange(3000), [900, 900])]
+    descent = Descent(steps=3, learning_rate=0.5, prior=4.0)
+    weights, curvature = tree.zero_weights(4, 2**18), tree.zero_weights(4, 2**18)
+    for batch in batches:
+        sums = np.zeros((*weights.shape, 2))
+        tree.add_errors(sums, weights, *batch)
+        descent.move(weights, curvature, sums)
+    tracemalloc.start()
+    try:
+        found = tree.fit(4, 2**18, batches, descent)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found == weights).all()
+    assert peak < weights.nbytes + curvature.nbytes + sums.nbytes / 2

@@ -2,12 +2,14 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from topicsieve.llm import language_model, queries
-from topicsieve.llm.choice_tree import ChoiceTree
+from topicsieve.llm.choice_tree import ChoiceTree, Descent
 from topicsieve.llm.language_model import LanguageModel, _tokens
+from topicsieve.llm.words import GOLDEN
 
 from ..helpers import stored_rows
 from .brute_force import unigram_scores
@@ -153,3 +155,61 @@ def test_the_outcomes_of_a_tree_sum_to_one_in_any_context(size):
     np.testing.assert_allclose(untrained, tree.log10_shares, atol=1e-5)
     weights += rng.normal(size=weights.shape)
     assert (10 ** tree.log10_probabilities(weights, contexts, outcomes)).sum() == pytest.approx(1)
+
+
+def test_contexts_do_not_reach_into_the_text_before():
+    tokens = _tokens([b"", b"a", b"", b"a b c d e", b"f g"])
+    expected = np.full((len(tokens.hashes), 3), GOLDEN)
+    for token, owner in enumerate(tokens.owners):
+        earlier = tokens.hashes[tokens.bounds[owner] : token][::-1][:3]
+        expected[token, : len(earlier)] = earlier
+    assert (language_model._contexts(tokens)[:, [0, 2, 3]] == expected >> 32).all()
+    for chosen in (np.arange(0), np.arange(0, 13, 2), np.arange(1, 13, 3)):
+        found = language_model._contexts(tokens, chosen)
+        assert (found[:, [0, 2, 3]] == expected[chosen] >> 32).all()
+
+
+def test_a_token_is_looked_up_in_one_turn_at_most(model, bracketed, monkeypatch):
+    classes, tokens = model.max_ent.classes, _tokens([text.encode() for _, text in bracketed])
+    _, own = classes.events(tokens)
+    sizes, look_up = [], language_model.Classes._of_spellings
+
+    def counting(classes, spellings):
+        sizes.append(len(spellings))
+        return look_up(classes, spellings)
+
+    monkeypatch.setattr(language_model.Classes, "_of_spellings", counting)
+    times_sent = np.zeros(len(own), int)
+    for shards in classes.turns(3):
+        chosen, found = classes.in_turn(tokens, shards)
+        assert (found == shards[own[chosen]]).all()
+        times_sent[chosen] += 1
+    assert times_sent.any() and (times_sent == classes.has_choice[own]).all()
+    assert sum(sizes) <= len(own)
+
+
+def test_a_token_travels_in_twenty_bytes_and_keeps_its_cells(spark):
+    text = " ".join(f"word{n}" for n in range(500)).encode()
+    texts = spark.createDataFrame([(7, text)], "tag long, text binary")
+    one_class = language_model.Classes(np.arange(0), np.ones(1), np.ones(1, bool))
+    parcels = language_model._parcels(texts, "tag", one_class, np.arange(1)).toArrow()
+    (row,) = parcels.drop_columns(["shard", "tags", "lengths"]).to_pylist()
+    assert sum(map(len, row.values())) == 20 * 501
+    sent = language_model._contexts(_tokens([text]))
+    received, *_ = language_model._unpack(parcels, pd.Index([0]))
+    cells = np.array([sent, received], np.int64) * language_model.CELLS_PER_CLASS >> 32
+    assert (cells[0] == cells[1]).all()
+
+
+def test_class_weights_move_without_collecting_the_gradient(spark, model, monkeypatch):
+    classes, tree = model.max_ent.classes, model.max_ent.tree
+    descent, text = Descent(steps=4, learning_rate=0.5, prior=4.0), b"open1 any2 close1"
+    found, expected = np.ones((2, 2, 4, 2**17 + 5), np.float32)
+    sums = np.zeros((*expected[0].shape, 2), np.float32)
+    tree.add_errors(sums, expected[0], *classes.events(_tokens([text])))
+    descent.move(*expected, sums)
+    monkeypatch.setattr(DataFrame, "collect", lambda _: pytest.fail("collected a whole table"))
+    texts = spark.createDataFrame([(text,)], "text binary")
+    moving = language_model.MaxEnt(classes, tree, found[0])
+    language_model._move_class_weights(texts, moving, found[1], descent)
+    assert (found == expected).all()

@@ -34,6 +34,15 @@ class _Level:
         return self.firsts[template] + self.nodes
 
 
+def _add_to_cells(sums: np.ndarray, template: int, errors: list[tuple]) -> None:
+    """Add gradients and curvatures to one template's ``sums[cell, 0 or 1]``."""
+    # As complex numbers, both are added in one visit to the table.
+    table = sums.view(np.result_type(sums, np.complex64))[:, 0]
+    for level, both in errors:
+        addends = both.astype(sums.dtype, copy=False).view(table.dtype)
+        np.add.at(table, level.cells(template), addends)
+
+
 class ChoiceTree:
     """Halves the outcomes by their mass until each stands alone.
 
@@ -74,10 +83,13 @@ class ChoiceTree:
     ) -> np.ndarray:
         order = self.by_depth(outcomes)
         inverses, logs = np.ones(len(order)), np.zeros(len(order))
-        for levels in self._sweeps(weights, contexts.take(order, axis=0), outcomes.take(order)):
+        contexts, outcomes = contexts.take(order, axis=0), outcomes.take(order)
+        for levels in self._sweeps(weights.shape[1], contexts, outcomes):
             for level, log_odds in zip(levels, self._log_odds(weights, levels)):
                 log_odds *= 1 - 2 * level.upper.view(np.int8)
-                inverses[level.tokens] *= 1 + np.exp(log_odds, dtype=np.float64)
+                inverse = np.exp(log_odds, dtype=np.float64)
+                inverse += 1
+                inverses[level.tokens] *= inverse
                 if level.depth % CHOICES_PER_LOG == 0:
                     logs[order[level.tokens]] -= np.log10(inverses[level.tokens])
                     inverses[level.tokens] = 1
@@ -85,23 +97,55 @@ class ChoiceTree:
         return logs
 
     def add_errors(
-        self, sums: np.ndarray, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray
+        self,
+        sums: np.ndarray,
+        weights: np.ndarray | None,
+        contexts: np.ndarray,
+        outcomes: np.ndarray,
     ) -> None:
-        """Add each weight's gradient and curvature to ``sums[template, cell, 0 or 1]``."""
-        # As complex numbers, both are added in one visit to the table.
-        pairs = sums.view(np.result_type(sums, np.complex64))[..., 0]
-        for levels in self._sweeps(weights, contexts, outcomes):
-            addends = [np.empty(len(level.nodes), pairs.dtype) for level in levels]
-            for level, log_odds, both in zip(levels, self._log_odds(weights, levels), addends):
-                errors = level.upper - 1 / (1 + np.exp(-log_odds))
-                both.real, both.imag = errors, np.abs(errors) / 2
-            for template, table in enumerate(pairs):
-                for level, both in zip(levels, addends):
-                    np.add.at(table, level.cells(template), both)
-
-    def _log_odds(self, weights: np.ndarray, levels: list[_Level]) -> list[np.ndarray]:
+        """Add each weight's gradient and curvature to ``sums[template, cell, 0 or 1]``.
+
+        None stands for ``weights`` that are all zero, and spares reading them.
+        """
+        for levels in self._sweeps(sums.shape[1], contexts, outcomes):
+            errors = self._errors(weights, levels)
+            for template, table in enumerate(sums):
+                _add_to_cells(table, template, errors)
+
+    def fit(
+        self, n_templates: int, n_cells: int, batches: Iterable[tuple], descent: "Descent"
+    ) -> np.ndarray:
+        """The weights after one step for each batch of (contexts, outcomes).
+
+        One template's sums are added up and used before the next, all in the same table.
+        """
+        weights = self.zero_weights(n_templates, n_cells)
+        curvature, sums = np.zeros_like(weights), np.empty((weights.shape[1], 2))
+        for step, (contexts, outcomes) in enumerate(batches):
+            errors = []
+            for levels in self._sweeps(len(sums), contexts, outcomes):
+                errors += self._errors(weights if step else None, levels)
+            for template in range(n_templates):
+                sums.fill(0)
+                _add_to_cells(sums, template, errors)
+                descent.move(weights[template], curvature[template], sums)
+        return weights
+
+    def _errors(self, weights: np.ndarray | None, levels: list[_Level]) -> list[tuple]:
+        """Each level with its tokens' gradients and curvatures, which alternate."""
+        found = []
+        for level, log_odds in zip(levels, self._log_odds(weights, levels)):
+            errors = level.upper - 1 / (1 + np.exp(-log_odds))
+            both = np.empty(2 * len(errors), np.float32)
+            both[0::2], both[1::2] = errors, np.abs(errors) / 2
+            found.append((level, both))
+        return found
+
+    def _log_odds(self, weights: np.ndarray | None, levels: list[_Level]) -> list[np.ndarray]:
         """Per level, each token's log odds of the upper half."""
         # Every index is in range, and "wrap" is faster than the mode that checks it.
+        if weights is None:
+            return [self.log_odds.take(level.nodes, mode="wrap") for level in levels]
         sums = [weights[0].take(level.cells(0), mode="wrap") for level in levels]
         for template in range(1, len(weights)):
             for level, log_odds in zip(levels, sums):
@@ -111,11 +155,11 @@ class ChoiceTree:
         return sums
 
     def _sweeps(
-        self, weights: np.ndarray, contexts: np.ndarray, outcomes: np.ndarray
+        self, n_weights: int, contexts: np.ndarray, outcomes: np.ndarray
     ) -> Iterator[list[_Level]]:
         """All choices of all tokens, about ``SWEEP_CHOICES`` at a time."""
         levels, n_choices = [], 0
-        for level in self._levels(weights.shape[1] - self.size, contexts, outcomes):
+        for level in self._levels(n_weights - self.size, contexts, outcomes):
             levels.append(level)
             if (n_choices := n_choices + len(level.nodes)) >= SWEEP_CHOICES:
                 yield levels
@@ -126,6 +170,8 @@ class ChoiceTree:
         """Walk down the tree. Tokens that leave it from the front are sliced off without a copy."""
         if self.size == 1:
             return
+        # A sweep holds the nodes of all its levels, so they are kept in few bytes.
+        narrow = np.min_scalar_type(self.size)
         for start in range(0, len(outcomes), WALK_TOKENS):
             tokens = slice(start, min(start + WALK_TOKENS, len(outcomes)))
             own, firsts = outcomes[tokens], contexts[tokens].T.astype(np.int64, order="C")
@@ -134,7 +180,7 @@ class ChoiceTree:
             nodes = np.full(len(own), self.children[0])
             for depth in count(1):
                 upper = own >= nodes
-                yield _Level(depth, tokens, firsts, nodes, upper)
+                yield _Level(depth, tokens, firsts, nodes.astype(narrow), upper)
                 nodes = self.children.take(nodes + nodes + upper, mode="wrap")
                 going = nodes > 0
                 n_done = len(nodes) - np.count_nonzero(going)

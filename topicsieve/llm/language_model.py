@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm.batches import (
+    each_piece,
     limit_arrow_batches,
     packed_runs,
     row_slices,
@@ -34,24 +35,27 @@ from topicsieve.llm.batches import (
     slices_of,
     sum_across_tasks,
     sum_by_key,
-    sum_in_pieces,
     sum_over_tasks,
+    summed_pieces,
     unpacked,
     utf8,
     with_text_fields,
 )
 from topicsieve.llm.choice_tree import ChoiceTree, Descent
-from topicsieve.llm.tables import freeing_shuffles, stage
+from topicsieve.llm.tables import stage
 from topicsieve.llm.words import GOLDEN, Words, bounds_of, run_starts, scramble
 from topicsieve.operators.partitioning import spread
+from topicsieve.sources.scratch import scratch_scope
 
 SMOOTHING = 0.1
 # One task holds a class's tokens and weights, so a larger corpus gets more classes.
 TOKENS_PER_CLASS, MIN_CLASSES = 2**20, 16
 # Weights per template: within each class, and between classes per root of the number of tokens.
+# The first is a power of two up to 2**24, so that three bytes of a context choose among them.
 CELLS_PER_CLASS, CELLS_PER_ROOT = TOKENS_PER_CLASS // 2, 128
 # The classes take turns, so that only a part of the tokens lies in shuffle files at any time.
-TURNS = 3
+# Every turn reads all texts. Scoring takes more turns, as it also keeps the texts on disk.
+TRAINING_TURNS, SCORING_TURNS = 2, 3
 # The distances of the earlier tokens in each feature: a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 # A task sends a whole gradient table, so it should have read about this many tokens.
@@ -71,7 +75,7 @@ def _tokens(texts: list[bytes]) -> Words:
 
 def _initials(tokens: Words) -> np.ndarray:
     """The first four bytes of each token, as a number that sorts like them."""
-    return tokens.first_bytes(4).astype(np.uint32).byteswap().astype(np.int64)
+    return tokens.first_bytes(4).astype("<u4").view(">u4").astype(np.int64)
 
 
 def _spellings(hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
@@ -79,13 +83,27 @@ def _spellings(hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
     return initials << 30 | hashes.view(np.int64) & (2**30 - 1)
 
 
-def _contexts(tokens: Words, chosen: np.ndarray) -> np.ndarray:
-    """Per chosen token and template, a hash of the fingerprints of the earlier words."""
-    places, earlier = chosen - tokens.bounds[tokens.owners[chosen]], {}
-    for distance in set().union(*TEMPLATES):
+def _earlier(tokens: Words, distance: int, chosen: np.ndarray | None) -> np.ndarray:
+    """The fingerprint of the word so far before each token; a mark if its text starts later."""
+    opening = tokens.bounds[:-1, None] + np.arange(distance)
+    opening = opening[opening < tokens.bounds[1:, None]]
+    if chosen is None:
+        words = np.roll(tokens.hashes, distance)
+    else:
         words = tokens.hashes.take(chosen - distance, mode="clip")
-        earlier[distance] = np.where(places >= distance, words, GOLDEN)
-    contexts = np.empty((len(chosen), len(TEMPLATES)), np.uint32)
+        places = np.searchsorted(chosen, opening)
+        opening = places[places < np.searchsorted(chosen, opening, side="right")]
+    words[opening] = GOLDEN
+    return words
+
+
+def _contexts(tokens: Words, chosen: np.ndarray | None = None) -> np.ndarray:
+    """Per token and template, a hash of the fingerprints of the earlier words.
+
+    ``chosen`` lists the wanted tokens in rising order, if not all are.
+    """
+    earlier = {distance: _earlier(tokens, distance, chosen) for distance in set().union(*TEMPLATES)}
+    contexts = np.empty((len(earlier[1]), len(TEMPLATES)), np.uint32)
     for template, distances in enumerate(TEMPLATES):
         context = earlier[distances[0]]
         for distance in distances[1:]:
@@ -103,8 +121,29 @@ class Classes:
     has_choice: np.ndarray
 
     def of(self, hashes: np.ndarray, initials: np.ndarray) -> np.ndarray:
-        """Each word's class. Bisecting for all at once is faster than ``np.searchsorted``."""
-        spellings, found = _spellings(hashes, initials), np.zeros(len(hashes), np.int64)
+        """Each word's class."""
+        return self._of_spellings(_spellings(hashes, initials))
+
+    def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's contexts and class."""
+        return _contexts(tokens), self.of(tokens.hashes, _initials(tokens))
+
+    def in_turn(self, tokens: Words, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens whose class has a shard, and those shards.
+
+        The classes of a turn are neighbours, so the tokens of other turns need no look-up.
+        """
+        first, last = np.flatnonzero(shards >= 0)[[0, -1]]
+        limits = np.concatenate(([0], self.edges, [np.iinfo(np.int64).max]))
+        spellings = _spellings(tokens.hashes, _initials(tokens))
+        near = np.flatnonzero((spellings >= limits[first]) & (spellings < limits[last + 1]))
+        own = shards[self._of_spellings(spellings[near])]
+        kept = np.flatnonzero(own >= 0)
+        return near[kept], own[kept]
+
+    def _of_spellings(self, spellings: np.ndarray) -> np.ndarray:
+        """Bisecting for all at once is faster than ``np.searchsorted``."""
+        found = np.zeros(len(spellings), np.int64)
         n_bits = len(self.edges).bit_length()
         edges = np.full(2**n_bits, np.iinfo(np.int64).max)
         edges[: len(self.edges)] = self.edges
@@ -114,11 +153,15 @@ class Classes:
             found += above
         return found
 
-    def turns(self) -> list[np.ndarray]:
-        """Per turn, the shard of each class; -1 if it has another turn or nothing to choose."""
-        shard, turn = np.divmod(np.cumsum(self.has_choice) - 1, TURNS)
-        turns = (np.where(self.has_choice & (turn == n), shard, -1) for n in range(TURNS))
-        return [shards for shards in turns if shards.max() >= 0]
+    def turns(self, n_turns: int) -> list[np.ndarray]:
+        """Per turn, the shard of each class; -1 if it has another turn or nothing to choose.
+
+        A turn takes neighbouring classes, and all turns take about as many tokens.
+        """
+        mass = self.mass * self.has_choice
+        turn = (np.cumsum(mass) - mass / 2) * n_turns // max(mass.sum(), 1)
+        members = (self.has_choice & (turn == n) for n in range(n_turns))
+        return [np.where(own, np.cumsum(own) - 1, -1) for own in members if own.any()]
 
 
 @dataclass(frozen=True)
@@ -131,23 +174,16 @@ class MaxEnt:
 
     def log10_factors(self, tokens: Words) -> np.ndarray:
         """What turns the smoothed count of each token's class into its probability in context."""
-        contexts, classes = self._events(tokens)
+        contexts, classes = self.classes.events(tokens)
         logs = self.tree.log10_probabilities(self.weights, contexts, classes)
         return logs - np.log10(self.classes.mass)[classes]
 
-    def add_errors(self, sums: np.ndarray, tokens: Words) -> None:
-        self.tree.add_errors(sums, self.weights, *self._events(tokens))
-
-    def _events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        classes = self.classes.of(tokens.hashes, _initials(tokens))
-        return _contexts(tokens, np.arange(len(classes))), classes
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``vocabulary`` holds the exact ``count`` of every training ``word``, by its fingerprint.
 
-    ``word_models`` has a table for each turn, with the words and the weights of its classes.
+    ``word_models`` has a table for each turn of scoring, with its classes' words and weights.
     """
 
     vocabulary: DataFrame
@@ -188,10 +224,8 @@ class LanguageModel:
         for step in range(steps):
             batch = texts.where(F.col("step") == step).select("text")
             batch = batch.coalesce(math.ceil((n_tokens + 1) / steps / TOKENS_PER_TASK))
-            descent.move_by_pieces(model.weights, curvature, _class_errors(batch, model))
-        word_models = [
-            _fit_words(texts, vocabulary, classes, shards, descent) for shards in classes.turns()
-        ]
+            _move_class_weights(batch, model, curvature, descent)
+        word_models = _word_models(texts, vocabulary, classes, descent)
         return cls(vocabulary, n_tokens, n_words, model, word_models)
 
     def score(self, docs: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -227,7 +261,7 @@ class LanguageModel:
         texts = rows.select("row_no", utf8("text").alias("text"))
         of_words = (
             _word_sums(texts, models, classes, shards, least_frequent)
-            for models, shards in zip(self.word_models, classes.turns())
+            for models, shards in zip(self.word_models, classes.turns(SCORING_TURNS))
         )
         sums = reduce(DataFrame.union, of_words, rows.select("row_no", *_SUMS))
         sums = sums.groupBy("row_no").agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -285,48 +319,60 @@ def _classes_of(vocabulary: DataFrame, n_tokens: int) -> Classes:
     return Classes(edges[firsts[1:] - 1], mass, n_outcomes > 1)
 
 
-def _class_errors(texts: DataFrame, model: MaxEnt) -> list[np.ndarray]:
-    """The gradient and the curvature of every weight that chooses a class, in pieces."""
-    shared = share(texts.sparkSession, model)
+def _move_class_weights(
+    texts: DataFrame, model: MaxEnt, curvature: np.ndarray, descent: Descent
+) -> None:
+    """Take one step in place. The summed gradient is staged, and fetched a partition at a time."""
+    spark, shape = texts.sparkSession, (*model.weights.shape, 2)
+    classes, tree = model.classes, model.tree
+    # A bare array is broadcast without a copy in memory.
+    weights = spark.sparkContext.broadcast(model.weights if model.weights.any() else None)
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in slices_of(batch["text"]):
-            shared.value.add_errors(sums, _tokens(part))
+            tree.add_errors(sums, weights.value, *classes.events(_tokens(part)))
 
-    with freeing_shuffles(texts.sparkSession):
-        sums = sum_in_pieces(texts, add, (*model.weights.shape, 2), np.float32)
-    shared.destroy()
-    return sums
+    with scratch_scope(spark):
+        pieces = stage(summed_pieces(texts, add, shape, np.float32), "class-errors")
+        weights.destroy()
+        for start, sums in each_piece(pieces.toLocalIterator(), shape, np.float32):
+            cells = slice(start // 2, (start + len(sums)) // 2)
+            descent.move(model.weights.ravel()[cells], curvature.ravel()[cells], sums)
 
 
 def _parcels(texts: DataFrame, tag: str, classes: Classes, shards: np.ndarray) -> DataFrame:
     """The tokens of a turn, packed by ``shard``: their words, contexts and their text's ``tag``.
 
-    A tag is sent once for each run of tokens that share it, with the length of that run.
+    A tag is sent once for each run of tokens that share it, with the length of that run. Of a
+    context, only the three leading bytes are sent, which decide its cell within a class.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in row_slices(batch["text"])):
             tokens = _tokens(part["text"].to_pylist())
-            own = shards[classes.of(tokens.hashes, _initials(tokens))]
-            chosen = np.flatnonzero(own >= 0)
-            ordered = np.sort(own[chosen] << 32 | chosen)
-            own, chosen = ordered >> 32, ordered & (2**32 - 1)
-            tags = part[tag].to_numpy()[tokens.owners[chosen]]
+            chosen, own = classes.in_turn(tokens, shards)
+            order = np.argsort(own.astype(np.min_scalar_type(len(shards))), kind="stable")
+            tags = part[tag].to_numpy().repeat(np.diff(np.searchsorted(chosen, tokens.bounds)))
+            own, tags = own[order], tags[order]
             firsts = np.flatnonzero(run_starts(own))
             runs = np.flatnonzero(run_starts(own) | run_starts(tags))
             first_runs = np.searchsorted(runs, firsts)
             lengths = np.diff(runs, append=len(own)).astype(np.uint32)
+            contexts = _contexts(tokens, chosen).take(order, axis=0)
             packed = {
-                "words": packed_runs(tokens.hashes[chosen], firsts),
-                "contexts": packed_runs(_contexts(tokens, chosen), firsts),
+                "words": packed_runs(tokens.hashes[chosen][order], firsts),
+                "context_heads": packed_runs((contexts >> 16).astype(np.uint16), firsts),
+                "context_tails": packed_runs((contexts >> 8).astype(np.uint8), firsts),
                 "tags": packed_runs(tags[runs], first_runs),
                 "lengths": packed_runs(lengths, first_runs),
             }
             if len(firsts):
                 yield pa.record_batch({"shard": own[firsts].astype(np.int32), **packed})
 
-    schema = "shard int, words binary, contexts binary, tags binary, lengths binary"
+    schema = (
+        "shard int, words binary, context_heads binary, context_tails binary, tags binary,"
+        " lengths binary"
+    )
     return spread(texts).mapInArrow(pack, schema)
 
 
@@ -335,10 +381,13 @@ def _unpack(parcels: pa.Table | pa.RecordBatch, known: pd.Index) -> tuple[np.nda
 
     Outcome 0 is the word that was never seen.
     """
-    contexts = unpacked(parcels["contexts"], np.uint32).reshape(-1, len(TEMPLATES))
+    contexts = unpacked(parcels["context_heads"], np.uint16).astype(np.uint32)
+    contexts <<= 8
+    contexts |= unpacked(parcels["context_tails"], np.uint8)
+    contexts <<= 8
     outcomes = known.get_indexer(unpacked(parcels["words"], np.int64)) + 1
     tags, lengths = unpacked(parcels["tags"], np.int64), unpacked(parcels["lengths"], np.uint32)
-    return contexts, outcomes, tags, lengths
+    return contexts.reshape(-1, len(TEMPLATES)), outcomes, tags, lengths
 
 
 def _placed(vocabulary: DataFrame, classes: Classes, shards: np.ndarray) -> DataFrame:
@@ -362,6 +411,25 @@ def _by_shard(per_class: DataFrame, parcels: DataFrame, shards: np.ndarray) -> D
     return rows.repartitionById(int(shards.max()) + 1, "shard")
 
 
+def _word_models(
+    texts: DataFrame, vocabulary: DataFrame, classes: Classes, descent: Descent
+) -> list[DataFrame]:
+    """Train all classes, and deal their rows to the turns of scoring."""
+
+    def n_before(shards: np.ndarray) -> int:
+        return int(classes.has_choice[: np.argmax(shards >= 0)].sum())
+
+    shard, fitted, dealt = F.col("shard"), [], []
+    for shards in classes.turns(TRAINING_TURNS):
+        models = _fit_words(texts, vocabulary, classes, shards, descent)
+        fitted.append(models.withColumn("shard", shard + n_before(shards)))
+    for shards in classes.turns(SCORING_TURNS):
+        first = n_before(shards)
+        own = reduce(DataFrame.union, fitted).where(shard.between(first, first + int(shards.max())))
+        dealt.append(own.withColumn("shard", shard - first))
+    return dealt
+
+
 def _fit_words(
     texts: DataFrame, vocabulary: DataFrame, classes: Classes, shards: np.ndarray, descent: Descent
 ) -> DataFrame:
@@ -377,13 +445,10 @@ def _fit_words(
         words, counts = words[order], counts[order]
         contexts, outcomes, tags, lengths = _unpack(rows, pd.Index(words))
         steps, tree = np.repeat(tags, lengths), _word_tree(counts)
-        weights = tree.zero_weights(len(TEMPLATES), CELLS_PER_CLASS)
-        curvature = np.zeros_like(weights)
-        for step in range(descent.steps):
-            own, sums = np.flatnonzero(steps == step), np.zeros((*weights.shape, 2))
-            own = own[tree.by_depth(outcomes[own])]
-            tree.add_errors(sums, weights, contexts.take(own, axis=0), outcomes[own])
-            descent.move(weights, curvature, sums)
+        by_step = (np.flatnonzero(steps == step) for step in range(descent.steps))
+        by_depth = (own[tree.by_depth(outcomes[own])] for own in by_step)
+        events = ((contexts.take(own, axis=0), outcomes[own]) for own in by_depth)
+        weights = tree.fit(len(TEMPLATES), CELLS_PER_CLASS, events, descent)
         model = {"known": words, "counts": counts, "weights": weights.astype(np.float16)}
         packed = {name: [values.tobytes()] for name, values in model.items()}
         yield pa.record_batch({"shard": batches[0]["shard"][:1], **packed})

@@ -18,11 +18,12 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto numbers that look random."""
-    values = values ^ (values >> np.uint64(30))
+    shifted = values >> np.uint64(30)
+    values = values ^ shifted
     values *= _MULTIPLIERS[0]
-    values ^= values >> np.uint64(27)
+    values ^= np.right_shift(values, np.uint64(27), out=shifted)
     values *= _MULTIPLIERS[1]
-    values ^= values >> np.uint64(31)
+    values ^= np.right_shift(values, np.uint64(31), out=shifted)
     return values
 
 
@@ -63,6 +64,14 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """The bytes after which a word starts or ends."""
+    spare = data - np.uint8(9)
+    white = spare <= 4
+    white |= np.equal(data, 32, out=spare.view(bool))
+    return np.flatnonzero(np.not_equal(white[1:], white[:-1], out=spare.view(bool)[1:]))
+
+
 class Words:
     """The runs of bytes other than ASCII white space in some texts, in order.
 
@@ -72,9 +81,8 @@ class Words:
 
     def __init__(self, texts: Sequence[bytes]):
         self.data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
-        white = (self.data == 32) | (self.data - np.uint8(9) <= 4)
-        edges = np.flatnonzero(white[1:] != white[:-1]) + 1
-        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
+        edges = _word_edges(self.data)
+        self.starts, self.ends = edges[0::2] + 1, edges[1::2] + 1
         self.bounds = np.searchsorted(self.starts, bounds_of([len(text) + 1 for text in texts]))
         self.counts = np.diff(self.bounds)
 
@@ -86,13 +94,15 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A fingerprint of each whole word, taken eight bytes at a time."""
-        lengths = self.ends - self.starts
-        hashes = scramble(self._heads) + lengths.view(np.uint64) * GOLDEN
+        lengths = self._lengths
+        hashes = scramble(self._heads)
+        hashes += lengths.view(np.uint64) * GOLDEN
+        # Most long words end within their second eight bytes, which need no list of parts.
         long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        word, skip = np.repeat(long, further), 8 * (places_in_runs(further) + 1)
-        parts = self._read(self.starts[word] + skip, lengths[word] - skip)
-        parts = scramble(scramble(parts) + skip.view(np.uint64) * GOLDEN)
+        hashes[long] += self._part_hashes(long, np.array([8]))
+        long = long[lengths[long] > 16]
+        further = (lengths[long] - 9) >> 3
+        parts = self._part_hashes(np.repeat(long, further), 8 * (places_in_runs(further) + 2))
         hashes[long] += np.add.reduceat(parts, bounds_of(further)[:-1])
         return scramble(hashes)
 
@@ -114,9 +124,19 @@ class Words:
         """Sum one value per word over each text."""
         return sum_runs(values, self.bounds)
 
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return self.ends - self.starts
+
     @cached_property
     def _heads(self) -> np.ndarray:
-        return self._read(self.starts, self.ends - self.starts)
+        return self._read(self.starts, self._lengths)
+
+    def _part_hashes(self, words: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        parts = self._read(self.starts[words] + skip, self._lengths[words] - skip)
+        return scramble(scramble(parts) + skip.view(np.uint64) * GOLDEN)
 
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return eight_bytes_at(self.data)[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+        parts = eight_bytes_at(self.data)[starts]
+        parts &= _FIRST_BYTES.take(lengths, mode="clip")
+        return parts
